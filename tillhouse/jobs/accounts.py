@@ -46,7 +46,7 @@ def apply_account_requests(store: Store, log: DataFrame) -> None:
     """Commit the verdicts on the account requests that have none yet, together with both account tables."""
     shop = Shop(store.table)
     requests = accounts.mask_passwords(log.where(accounts.is_sign_up() | accounts.is_deletion()))
-    verdicts = accounts.replay_account_requests(shop, store.unseen(requests, "account_verdicts", "request_id"))
+    verdicts = accounts.replay_account_requests(shop, store.unseen(requests, "request_id", "account_verdicts"))
     changes = accounts.account_changes(shop, verdicts)
     with store.transaction() as pending:
         change_accounts(pending, changes)

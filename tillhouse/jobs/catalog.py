@@ -40,7 +40,7 @@ def catalog_import(
 
 def apply_uploads(store: Store, uploads: DataFrame) -> None:
     """Commit the verdicts on the uploads that have none yet, together with all that they add."""
-    imported = catalog.load_catalog(Shop(store.table), store.unseen(uploads, "upload_verdicts", "upload_id"))
+    imported = catalog.load_catalog(Shop(store.table), store.unseen(uploads, "upload_id", "upload_verdicts"))
     category_ids = imported.product_categories.groupBy("product_id").agg(
         F.sort_array(F.collect_list(F.struct("link_id", "category_id")))["category_id"].alias("category_ids")
     )

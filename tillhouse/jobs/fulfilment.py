@@ -18,8 +18,9 @@ Rules = Callable[[Shop, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class EventBatch:
-    """The verdicts on new events, the rows they change, and the open transaction that will record both."""
+    """Events as they came, the verdicts on the new ones, the rows these change, and the open transaction."""
 
+    events: DataFrame
     verdicts: DataFrame
     changes: lifecycle.OrderChanges
     pending: Transaction
@@ -69,9 +70,9 @@ def applying_events(
 ) -> Iterator[EventBatch]:
     """Decide the events that have no verdict yet. What the caller adds to the batch is committed with them."""
     shop = Shop(store.table)
-    verdicts = materialize(rules(shop, store.unseen(events, "event_verdicts", "seq")))
+    verdicts = materialize(rules(shop, store.unseen(events, "seq", "event_verdicts")))
     with store.transaction() as pending:
-        batch = EventBatch(verdicts, lifecycle.order_changes(shop, verdicts), pending)
+        batch = EventBatch(events, verdicts, lifecycle.order_changes(shop, verdicts), pending)
         move_orders(pending, batch.changes)
         pending.append("event_verdicts", verdicts)
         yield batch

@@ -45,7 +45,7 @@ def place_orders(
 def apply_order_requests(store: Store, requests: DataFrame, owner_address: str | None = None) -> None:
     """Commit the verdicts on the requests that have none yet, together with the orders they place."""
     shop = Shop(store.table)
-    validated = orders.validate_orders(shop, store.unseen(requests, "order_verdicts", "request_id"))
+    validated = orders.validate_orders(shop, store.unseen(requests, "request_id", "order_verdicts"))
     validated = materialize(validated.withColumn("body", F.when(~F.col("accepted"), F.col("body"))))
     placement = orders.place_orders(shop, validated, owner_address)
     with store.transaction() as pending:

@@ -50,7 +50,7 @@ def settle_orders(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 def unsettled(store: Store, escrows: DataFrame) -> DataFrame:
     """The payouts for delivered escrows that the store has not yet paid."""
-    return store.unseen(settlement.settle_orders(escrows), "payouts", "order_id")
+    return store.unseen(settlement.settle_orders(escrows), "order_id", "payouts")
 
 
 def publish_product_report(pending: Transaction, report: DataFrame) -> None:

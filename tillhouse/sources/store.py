@@ -21,7 +21,7 @@ from tillhouse.plans.concurrency import side_by_side
 from tillhouse.plans.lineage import materialize, scratch_path
 from tillhouse.plans.ordering import top_k
 from tillhouse.sources import files, schemas
-from tillhouse.sources.tables import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, constant_table, table_path
+from tillhouse.sources.tables import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, constant_table, stack, table_path
 
 
 @dataclass
@@ -79,13 +79,14 @@ class Store:
         """The current rows of a table. Later commits do not change the returned DataFrame."""
         return self.listings[name].read(self.spark)
 
-    def unseen(self, requests: DataFrame, ledger: str, key: str) -> DataFrame:
-        """The requests whose ``key`` is not yet in the table ``ledger``. This makes any rerun harmless."""
-        if ledger not in self:
+    def unseen(self, requests: DataFrame, key: str, *ledgers: str) -> DataFrame:
+        """The requests whose ``key`` is in none of the tables ``ledgers``. This makes any rerun harmless."""
+        seen = [self.table(ledger).select(key) for ledger in ledgers if ledger in self]
+        if not seen:
             return requests
         # Ids rise, so this bound lets Parquet statistics skip nearly all of a long ledger.
-        recent = self.table(ledger).where(F.col(key) >= requests.select(F.min(key)).scalar())
-        return materialize(requests.dropDuplicates([key]).join(recent.select(key), key, "left_anti"))
+        recent = stack(seen).where(F.col(key) >= requests.select(F.min(key)).scalar())
+        return materialize(requests.dropDuplicates([key]).join(recent, key, "left_anti"))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -133,6 +134,7 @@ class Transaction:
 
     def __init__(self, store: Store):
         self._store = store
+        self.root = store.root
         self.listings = copy.deepcopy(store.listings)
         self.progress = dict(store.progress)
         self._writes: list[Callable[[], None]] = []
