@@ -9,6 +9,9 @@ from tillhouse.sources.documents import publish_document
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store, Transaction
 
+# A customer's orders lie together in one file of the history export, unless they are more than this many.
+ORDERS_PER_STRETCH = 100_000
+
 
 def product_statistics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the owner's product report: units sold and units still waiting, in name order."""
@@ -31,7 +34,9 @@ def order_history(
 ) -> DataFrame:
     """Export all orders, or those of one ``email``, as nested JSON in each customer's own sequence."""
     orders = history.order_history(Shop.open(spark, data_dir), email)
-    return Store(spark, store_dir).publish("order_history", orders.orderBy("email", "order_no"), "json")
+    stretch = F.floor(F.col("order_no") / ORDERS_PER_STRETCH)
+    arranged = orders.repartition("email", stretch).sortWithinPartitions("email", "order_no")
+    return Store(spark, store_dir).publish("order_history", arranged, "json")
 
 
 def orders_to_deliver(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.functions.times import day_of, month_of
 from tillhouse.operators import lifecycle, statistics
 from tillhouse.operators.categories import product_cards
 from tillhouse.operators.history import customer_orders
-from tillhouse.plans.skew import lookup
+from tillhouse.plans.lineage import materialize
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
@@ -24,24 +24,23 @@ def sales_table_load(
     orders still change. Lines with an unknown order or product go to ``sales_quarantine``.
     """
     shop, store = Shop.open(spark, data_dir), Store(spark, store_dir)
+    orders = customer_orders(shop).withColumn("month", month_of("created_at"))
+    cards = materialize(product_cards(shop))
     if "sales" not in store:
         with store.transaction() as pending:
-            pending.replace("sales", sales_lines(shop), partition_by="month")
-    month = month.replace(day=1) if month else shop.shop_orders.select(F.max(month_of("created_at"))).first()[0]
+            pending.replace("sales", sales_lines(shop.order_lines, orders, cards), partition_by="month")
+    month = month.replace(day=1) if month else orders.select(F.max("month")).first()[0]
     with store.transaction() as pending:
         if month is not None:
-            orders = shop.shop_orders.where(month_of("created_at") == month)
-            lines = shop.order_lines.join(orders, "order_id", "left_semi")
-            reloaded = sales_lines(shop.replacing(shop_orders=orders, order_lines=lines))
+            reloaded = sales_lines(shop.order_lines, orders.where(F.col("month") == month), cards)
             pending.replace_partition("sales", month.isoformat(), reloaded)
         pending.replace("sales_quarantine", _orphan_lines(shop))
     return store.table("sales")
 
 
-def sales_lines(shop: Shop) -> DataFrame:
-    """The rows of the sales table, arranged in files of even size within each month."""
-    orders = customer_orders(shop).select("order_id", month_of("created_at").alias("month"), "email", "status")
-    lines = lookup(shop.order_lines, product_cards(shop), ["product_id"]).join(orders, "order_id")
+def sales_lines(lines: DataFrame, orders: DataFrame, cards: DataFrame) -> DataFrame:
+    """The rows of the sales table for orders with a ``month``, arranged in files of even size within each."""
+    lines = lines.join(orders.select("order_id", "month", "email", "status"), "order_id").join(cards, "product_id")
     return lines.select(
         "line_id",
         "month",

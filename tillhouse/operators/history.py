@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import iso_seconds
 from tillhouse.operators.categories import product_cards
+from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import number_rows
 from tillhouse.plans.skew import lookup
 from tillhouse.sources.schemas import CREATED
@@ -27,7 +28,7 @@ def order_history(shop: Shop, email: str | None = None) -> DataFrame:
         lines = lines.join(orders, "order_id", "left_semi")
     line = F.struct("line_id", F.struct("categories", "name", "price", "quantity").alias("product"))
     nested = (
-        lookup(lines, product_cards(shop), ["product_id"])
+        lookup(lines, materialize(product_cards(shop)), ["product_id"])
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list(line))["product"].alias("products"))
     )
