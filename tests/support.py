@@ -1,20 +1,28 @@
 """Building small data folders, and comparing results with SQL."""
 
+import itertools
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark import SparkContext
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.sources import schemas
+from tillhouse.sources import files, schemas
+from tillhouse.sources.shop import Shop
+from tillhouse.sources.store import Store
 
 START = datetime(2025, 7, 1)
 
@@ -24,6 +32,41 @@ def sample_data(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit_of(table: str, after: int = 0) -> Iterator[None]:
+    """Stop a job that has written its files, just before a commit that lists ``table``; let ``after`` of them pass."""
+    create_text, commits = files.create_text, itertools.count()
+
+    def create_or_stop(context: SparkContext, location: str, text: str) -> None:
+        if f'"{table}"' in text and next(commits) >= after:
+            raise Stopped("stopped on purpose")
+        create_text(context, location, text)
+
+    with mock.patch.object(files, "create_text", create_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
 def at(**offset: float) -> datetime:
     """A time relative to ``START``."""
     return START + timedelta(**offset)
@@ -53,6 +96,25 @@ def write_data(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def shop_of(spark: SparkSession, **tables: Sequence[tuple]) -> Shop:
+    """A shop that has the given rows, and no rows in its other tables."""
+    frames = {table: spark.createDataFrame(arrow_table(table, rows), schemas.ddl(table)) for table, rows in tables.items()}
+    return Shop.empty(spark).replacing(**frames)
+
+
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A small DataFrame with the given DDL schema."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def files_of(store: Store, table: str) -> list[Path]:
+    """The data files of a table in a local store."""
+    folders = [Path(folder.removeprefix("file:")) for folder in store.listings[table].folders]
+    return [path for folder in folders for path in sorted(folder.glob("part-*"))]
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

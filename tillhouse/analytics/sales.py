@@ -135,8 +135,8 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_idle_for(shop: Shop, days: int = IDLE_DAYS) -> DataFrame:
     """The products that no order has held for at least ``days`` days, or ever."""
-    ordered = shop.order_lines.join(shop.shop_orders, "order_id").select("product_id", "order_id", "created_at")
-    history = ordered.distinct().groupBy("product_id")
+    ordered = shop.order_lines.select("product_id", "order_id").distinct()
+    history = ordered.join(shop.shop_orders, "order_id").groupBy("product_id")
     history = history.agg(F.max("created_at").alias("last_ordered_at"), F.count("*").alias("order_count"))
     idle_days = F.datediff(last_day(shop.shop_orders), day_of("last_ordered_at"))
     return (
