@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_tables
-from tests.support import settings, write_data
+from tests.support import sample_data, settings, write_data
 from tillhouse.plans.skew import HOT_KEY_ROWS_SETTING
 from tillhouse.session import build_session
 
@@ -45,3 +45,18 @@ def everything_hot(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data(tmp_path_factory.mktemp("odd"), **odd_tables(0))
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return sample_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

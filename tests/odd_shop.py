@@ -13,6 +13,7 @@ from tests.support import wallet
 LOG_START = datetime(2025, 3, 9, 2)
 
 EMAILS = [f"{name}@shop.example" for name in ("ana", "ANA", "bo", "cy", "Cy", "dee", "émile", "ÉMILE", "flo", "gus", "hal")]
+PASSWORD = "made-up-secret"
 ODD_EMAILS = ["", " ana@shop.example", "no-at-sign", "a@b.c", "ana@shop.example\n", "a b@shop.example"]
 CATEGORY_NAMES = ["", " ", "Garden", "garden", " Garden", "Garden", "Kitchen", "Été", "100% wool", "a_b", "雑貨", "😀", "～"]
 WORDS = ["oak", "OAK", "ork", "lamp", "Lamp", "crème", "mixer", "100%", "a\\b", 'say "hi"', "it's", "x,y", "😀", "(.*)", " "]
@@ -136,7 +137,7 @@ def _upload(dice: random.Random, products: list[tuple]) -> str | None:
 
     ending = dice.choice(["\n", "\r\n"])
     text = ending.join(record() for _ in range(dice.randint(1, 4))) + dice.choice([ending, ""])
-    return dice.choice([None, "", "\n"]) if dice.random() < 0.12 else text
+    return dice.choice([None, "", "\n", 'a,unclosed,"1']) if dice.random() < 0.12 else text
 
 
 def _body(dice: random.Random, product_ids: list[int]) -> str | None:
@@ -177,7 +178,7 @@ def _call(dice: random.Random, number: int) -> tuple:
 
     routes = ["search"] * 8 + ["register_customer"] * 3 + ["register_courier", "delete", "delete", "update", "pay", "Search"]
     sent = _time(dice, number // 2)
-    password = dice.choice(["made-up-secret"] * 6 + ["1234567", "😀😀😀😀", "😀" * 8])
+    password = dice.choice([PASSWORD] * 6 + ["1234567", "😀😀😀😀", "😀" * 8])
     signup = (typed("Ann"), typed("Öz"), typed(_email(dice)), typed(password))
     return (
         number * 2,

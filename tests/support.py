@@ -4,7 +4,7 @@ import itertools
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -53,18 +53,31 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before_commit_of(table: str, after: int = 0) -> Iterator[None]:
-    """Stop a job that has written its files, just before a commit that lists ``table``; let ``after`` of them pass."""
+def stopping_before_commit_of(table: str, passed: int = 0) -> Iterator[None]:
+    """Stop a job that has written its files just before a commit that lists ``table``, once ``passed`` have gone by."""
     create_text, commits = files.create_text, itertools.count()
 
-    def create_or_stop(context: SparkContext, location: str, text: str) -> None:
-        if f'"{table}"' in text and next(commits) >= after:
+    def stop_or_create(context: SparkContext, location: str, text: str) -> None:
+        if f'"{table}"' in text and next(commits) >= passed:
             raise Stopped("stopped on purpose")
         create_text(context, location, text)
 
-    with mock.patch.object(files, "create_text", create_or_stop):
-        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
-            yield
+    with mock.patch.object(files, "create_text", stop_or_create), _expecting_the_stop():
+        yield
+
+
+@contextmanager
+def stopping_after_commit_of(table: str) -> Iterator[None]:
+    """Stop a job right after a commit that lists ``table``, before its stream has noted the batch as done."""
+    create_text = files.create_text
+
+    def create_and_stop(context: SparkContext, location: str, text: str) -> None:
+        create_text(context, location, text)
+        if f'"{table}"' in text:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(files, "create_text", create_and_stop), _expecting_the_stop():
+        yield
 
 
 def at(**offset: float) -> datetime:
@@ -141,6 +154,10 @@ def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
         assert all(map(_equal, ours, theirs)), f"{ours} is not {theirs}"
 
 
+def _expecting_the_stop() -> AbstractContextManager:
+    return pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose")
+
+
 def _sort_key(value: object) -> tuple:
     return (value is not None, repr(value) if isinstance(value, (list, dict)) else value)
 

@@ -12,7 +12,8 @@ from tillhouse.operators.history import customer_orders
 from tillhouse.plans.components import connected_components
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import number_rows
-from tillhouse.plans.skew import find_hot_keys, lookup, spread
+from tillhouse.plans.sizing import spread
+from tillhouse.plans.skew import find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
 MIN_PRODUCTS = 5

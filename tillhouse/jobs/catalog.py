@@ -107,9 +107,17 @@ def merge_duplicate_categories(spark: SparkSession, data_dir: str, store_dir: st
     with store.transaction() as pending:
         pending.replace("categories", merged.categories)
         pending.replace("product_categories", links.select("link_id", "product_id", "category_id"))
-        pending.replace("category_id_map", merged.id_map)
+        pending.replace("category_id_map", _with_earlier_moves(store, merged.id_map))
     return links
 
 
+def _with_earlier_moves(store: Store, id_map: DataFrame) -> DataFrame:
+    """Ids that an earlier run merged away stay in the map, and follow their survivor if it moves."""
+    if "category_id_map" not in store:
+        return id_map
+    earlier = store.table("category_id_map").join(id_map, "old_category_id", "left_anti").toDF("old_category_id", "via")
+    return id_map.unionByName(earlier.join(id_map.toDF("via", "category_id"), "via").drop("via"))
+
+
 def _searches(name: str | None, category: str | None) -> tuple[Search, ...]:
     return STANDING_SEARCHES if name is None and category is None else (Search(name or "", category or ""),)

@@ -8,7 +8,7 @@ WITH grammar AS (
     )
 ), split AS (
     SELECT upload_id, place, list_transform(
-        regexp_extract_all(if(ending = '', text, regexp_replace(text, '\r\z', '')) || ',', '(' || field || '),', 1),
+        regexp_extract_all(',' || if(ending = '', text, regexp_replace(text, '\r\z', '')), ',(' || field || ')', 1),
         lambda raw: if(
             raw LIKE '"%',
             replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(raw, '^"(?:[^"]|"")*"?', ''),

@@ -14,7 +14,7 @@ from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
 FOLDS = 8
-# The rules under this fold number come from all products, and are the ones to use for new products.
+# The rules under this fold number come from all products, and serve those without a category.
 ALL_FOLDS = FOLDS
 RULES = "category_rules"
 
@@ -48,8 +48,8 @@ def suggest_categories(rules: DataFrame, products: DataFrame) -> DataFrame:
 def category_suggestions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Learn categories from product names, to suggest one for products without any and to spot misfiled ones."""
     shop = Shop.open(spark, data_dir)
-    fold = F.pmod(F.hash("product_id"), F.lit(FOLDS))
-    products = materialize(shop.products.withColumn("fold", fold).join(category_lists(shop), "product_id", "left"))
+    fold = F.when(F.col("categories").isNull(), ALL_FOLDS).otherwise(F.pmod(F.hash("product_id"), F.lit(FOLDS)))
+    products = materialize(shop.products.join(category_lists(shop), "product_id", "left").withColumn("fold", fold))
     rules = Store(spark, store_dir).publish(RULES, learn_category_rules(products))
     agrees = F.coalesce(F.array_contains("categories", F.col("suggested")), F.lit(False))
     return products.join(suggest_categories(rules, products), "product_id", "left").select(

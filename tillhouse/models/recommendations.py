@@ -13,7 +13,7 @@ from tillhouse.operators.history import customer_orders
 from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import number_rows, top_k
-from tillhouse.plans.skew import spread
+from tillhouse.plans.sizing import spread
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 

@@ -27,13 +27,15 @@ def segment_customers(shop: Shop, segments: int = SEGMENTS) -> DataFrame:
     )
     logs = [F.log1p(F.greatest(F.col(trait).cast("double"), F.lit(0.0))) for trait in TRAITS]
     customers, measured = materialize_measuring(summed, count=F.count("*"))
-    if not measured["count"]:
+    # Rounding hides the last bits of these sums, which depend on the order of adding.
+    moments = [F.struct(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs]
+    moments = customers.select(*moments).first()
+    if not any(spread for _, spread in moments):
         return customers.withColumn("segment", F.lit(0))
 
-    # The seeded start draws by partition and position, so both are made to depend on the data alone.
-    moments = customers.select(*[F.struct(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs]).first()
     point = F.array(*[(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)])
     points = customers.withColumn("features", array_to_vector(point))
+    # The seeded start draws by partition and position, so both are made to depend on the data alone.
     arranged = points.repartition(math.ceil(measured["count"] / _CUSTOMERS_PER_TASK), "email")
     learner = KMeans(k=segments, seed=0, tol=0.01, predictionCol="segment")
     return learner.fit(arranged.sortWithinPartitions("email")).transform(points).drop("features")

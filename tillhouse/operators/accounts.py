@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.rules import first_failure, is_blank, is_true, translate
 from tillhouse.functions.text import is_email
 from tillhouse.plans.lineage import materialize
-from tillhouse.plans.ordering import largest, number_rows, with_preceding
+from tillhouse.plans.ordering import largest, with_preceding
+from tillhouse.plans.sizing import narrowed
 from tillhouse.plans.skew import find_hot_keys, lookup
 from tillhouse.sources.schemas import COURIER, CUSTOMER, ROLE_CODES
 from tillhouse.sources.shop import Shop
@@ -65,7 +66,8 @@ def replay_account_requests(shop: Shop, log: DataFrame) -> DataFrame:
     """
     requests = _screen(log)
     hot = find_hot_keys(requests, ["email_key"])
-    stored = shop.shop_users.select(F.lower("email").alias("email_key"), F.lit(True).alias("stored")).distinct()
+    stored = shop.shop_users.select(F.lower("email").alias("email_key"), F.lit(True).alias("stored"))
+    stored = narrowed(stored, requests, "email_key").distinct()
     requests = lookup(requests.dropDuplicates(["request_id"]), stored, ["email_key"], "left", hot)
     effect = F.when(F.col("form_fault").isNull(), F.struct("request_id", is_sign_up().alias("live")))
     in_turn = with_preceding(requests, ["email_key"], ["request_id"], {"previous": (F.max, effect)}, hot=hot)

@@ -13,6 +13,7 @@ from tillhouse.functions.money import whole_units
 from tillhouse.functions.rules import first_failure, is_blank, is_true
 from tillhouse.functions.text import is_wallet, parse_integer, wallet_key
 from tillhouse.plans.ordering import with_preceding
+from tillhouse.plans.sizing import narrowed
 from tillhouse.plans.skew import find_hot_keys, lookup
 from tillhouse.sources.schemas import COMPLETE, CREATED, PENDING
 from tillhouse.sources.shop import Shop
@@ -60,7 +61,8 @@ def replay_order_events(shop: Shop, events: DataFrame, order_exists: Column | No
     """
     events = events.where(is_order_step()).withColumn("order_id", parse_integer(F.col("order_ref")))
     hot = find_hot_keys(events, ["order_id"])
-    stored = shop.shop_orders.drop("email").join(shop.escrows.drop("courier_address", "amount"), "order_id")
+    orders, escrows = (narrowed(table, events, "order_id") for table in (shop.shop_orders, shop.escrows))
+    stored = orders.drop("email").join(escrows.drop("courier_address", "amount"), "order_id")
     attempts = lookup(events.dropDuplicates(["seq"]), stored, ["order_id"], "left", hot)
     attempts = attempts.select(
         *events.columns,

@@ -18,6 +18,7 @@ from tillhouse.functions.rules import first_failure, is_true
 from tillhouse.functions.text import is_wallet
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import largest, with_preceding
+from tillhouse.plans.sizing import narrowed
 from tillhouse.sources.schemas import CREATED
 from tillhouse.sources.shop import Shop
 
@@ -51,8 +52,9 @@ def validate_orders(shop: Shop, requests: DataFrame, on_sale: Column | None = No
     optional further condition on a product's columns and the request's ``ts``.
     """
     allow_repeated_keys(requests.sparkSession)
-    catalog = shop.products.withColumnRenamed("price", "unit_price")
-    items = _read_items(requests.dropDuplicates(["request_id"])).join(catalog, "product_id", "left")
+    items = _read_items(requests.dropDuplicates(["request_id"]))
+    catalog = narrowed(shop.products, items, "product_id").withColumnRenamed("price", "unit_price")
+    items = items.join(catalog, "product_id", "left")
     known = F.col("unit_price").isNotNull() & (F.lit(True) if on_sale is None else on_sale)
     fault = F.coalesce("item_fault", F.when(~known, UNKNOWN_PRODUCT))
     item_message = F.concat(fault, F.format_string(ITEM_SUFFIX, "item_no"))

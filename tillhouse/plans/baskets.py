@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.fingerprints import set_fingerprint
 from tillhouse.plans.lineage import materialize, materialize_measuring
 from tillhouse.plans.ordering import top_k
-from tillhouse.plans.skew import find_hot_keys, lookup, spread
+from tillhouse.plans.sizing import spread
+from tillhouse.plans.skew import find_hot_keys, lookup
 
 # A basket is wide if its order has more lines than this.
 MAX_ORDINARY_LINES = 256

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.lineage import materialize, materialize_measuring
-from tillhouse.plans.skew import spread
+from tillhouse.plans.sizing import spread
 from tillhouse.sources.tables import stack
 
 MAX_EDITS = 2

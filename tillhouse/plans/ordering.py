@@ -56,10 +56,10 @@ def largest(rows: DataFrame, column: str) -> Column:
     return rows.select(F.zeroifnull(F.max(column))).scalar()
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``rank``. Spark trims groups before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group, numbered in the column ``name``. Spark trims groups before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: Fraction) -> DataFrame:

@@ -7,9 +7,11 @@ joins of stored tables, but not a join back to an aggregate on the same key; ``l
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.plans.sizing import input_bytes, task_count
+
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -19,9 +21,6 @@ MAX_HOT_KEYS = 1_000
 _HITS_AT_THRESHOLD = 100
 # Files with less than this many bytes for each row that a task may take are too small to need an estimate.
 _BYTES_PER_ROW = 64
-_TINY_BYTES = 256 << 10
-# A scan cannot split a Parquet row group, which is usually this large.
-_ROW_GROUP_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
     """Estimate which keys are too much for one task, if each of their rows becomes ``fan_out`` rows."""
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     threshold = max(2, limit // fan_out)
-    if _input_bytes(rows) < threshold * _BYTES_PER_ROW:
+    if input_bytes(rows) < threshold * _BYTES_PER_ROW:
         return HotKeys(tuple(keys), ())
     fraction = min(1.0, _HITS_AT_THRESHOLD / threshold)
     hottest = (
@@ -74,25 +73,3 @@ def lookup(
     all_salts = F.sequence(F.lit(0), F.when(hot.holds, salts - 1).otherwise(0))
     replicated = table.withColumn("_salt", F.explode(all_salts))
     return facts.withColumn("_salt", one_salt).join(replicated, [*keys, "_salt"], how).drop("_salt")
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all tasks before a step that multiplies them, however few bytes they are now."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
-def use_all_tasks(rows: DataFrame) -> DataFrame:
-    """``spread`` rows that are costly to process, unless their files are tiny or fill all tasks as they are."""
-    tasks = task_count(rows.sparkSession)
-    return spread(rows) if _TINY_BYTES < _input_bytes(rows) < tasks * _ROW_GROUP_BYTES else rows
-
-
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that the session uses for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all files that ``rows`` is computed from. Spark knows it without running a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.patterns import filter_regex, is_plain, literal_runs
 from tillhouse.plans.lineage import materialize
-from tillhouse.plans.skew import spread
+from tillhouse.plans.sizing import spread
 
 # Lengths of the pieces of text that are indexed. A filter uses the longest that its literal text allows.
 GRAM_SIZES = (6, 3, 2, 1)

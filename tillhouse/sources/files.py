@@ -49,9 +49,11 @@ def create_text(context: SparkContext, location: str, text: str) -> None:
 
 
 def set_modified(context: SparkContext, location: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
+    """Set a file's modification time. Object stores ignore the request, which is reported as an error."""
     file_system, path = _resolve(context, location)
     file_system.setTimes(path, epoch_millis, -1)
+    if file_system.getFileStatus(path).getModificationTime() != epoch_millis:
+        raise OSError(f"The file system of {location} does not let modification times be set.")
 
 
 def create_transient_folder(context: SparkContext, parent: str, prefix: str) -> str:

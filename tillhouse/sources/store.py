@@ -23,6 +23,9 @@ from tillhouse.plans.ordering import top_k
 from tillhouse.sources import files, schemas
 from tillhouse.sources.tables import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, constant_table, stack, table_path
 
+# A table that has gathered this many folders of appended or changed rows has them folded into one.
+MAX_FOLDERS = 32
+
 
 @dataclass
 class Listing:
@@ -36,16 +39,22 @@ class Listing:
     changes: list[str] = field(default_factory=list)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows. Of several changes to one key the latest counts."""
-        rows = self._scan(spark, self.folders, self.columns)
+        """The table's rows."""
+        rows = self.scan(spark, self.folders, self.columns)
         if not self.changes:
             return rows
-        changes = self._scan(spark, self.changes, {**self.columns, "_turn": "int", "_gone": "boolean"})
-        latest = top_k(changes, self.key, [F.desc("_turn")], 1) if len(self.changes) > 1 else changes
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        return latest.where(~F.col("_gone")).select(*self.columns).unionByName(untouched)
-
-    def _scan(self, spark: SparkSession, folders: list[str], columns: dict[str, str]) -> DataFrame:
+        changed_keys = self.scan(spark, self.changes, {column: self.columns[column] for column in self.key})
+        untouched = rows.join(changed_keys, self.key, "left_anti")
+        return self.latest_changes(spark).where(~F.col("_gone")).select(*self.columns).unionByName(untouched)
+
+    def latest_changes(self, spark: SparkSession) -> DataFrame:
+        """The last change to each key: its new row, or ``_gone``."""
+        changes = self.scan(spark, self.changes, {**self.columns, "_gone": "boolean", "_turn": "int"})
+        latest = top_k(changes, self.key, [F.desc("_turn")], 1, "_age") if len(self.changes) > 1 else changes
+        return latest.select(*self.columns, "_gone")
+
+    def scan(self, spark: SparkSession, folders: list[str], columns: dict[str, str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not folders:
             return constant_table(spark, columns, [])
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
@@ -115,6 +124,23 @@ class Store:
                     pending.link(table, data_dir)
         return self
 
+    def compact(self) -> None:
+        """Rewrite each table that has changes, so that any Parquet reader can read it from its one folder."""
+        with self.transaction() as pending:
+            for name, listing in self.listings.items():
+                if listing.changes:
+                    pending.replace(name, self.table(name))
+
+    def unused_folders(self) -> list[str]:
+        """The table folders that the latest commit does not need, for a retention policy to deal with."""
+        context, unused = self.spark.sparkContext, []
+        for name, listing in self.listings.items():
+            table_root, used = f"{self.root}/{name}", [*listing.folders, *listing.changes]
+            entries = files.list_names(context, table_root) if files.exists(context, table_root) else []
+            written = [f"{table_root}/{entry}" for entry in entries]
+            unused += [folder for folder in written if not any(path.startswith(folder) for path in used)]
+        return unused
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
@@ -164,8 +190,13 @@ class Transaction:
         listing = self.listings.setdefault(name, Listing(dict(rows.dtypes)))
         if listing.changes:
             self.merge(name, listing.key, rows)
-        else:
-            self._write(name, rows.select(*_typed(listing.columns)), listing.folders)
+            return
+        rows = rows.select(*_typed(listing.columns))
+        if len(listing.folders) >= MAX_FOLDERS and not listing.partition_by:
+            self.flush()
+            rows = rows.union(listing.scan(self._store.spark, listing.folders[1:], listing.columns))
+            del listing.folders[1:]
+        self._write(name, rows, listing.folders)
 
     def merge(self, name: str, key: Sequence[str], rows: DataFrame, gone: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by key, and drop the keys in ``gone``. No key may occur twice in all."""
@@ -174,10 +205,15 @@ class Transaction:
             return
         listing = self.listings[name]
         listing.key = list(key)
+        if len(listing.changes) >= MAX_FOLDERS:
+            self.flush()
+            folded = listing.latest_changes(self._store.spark)
+            listing.changes.clear()
+            self._write_changes(name, folded)
         changes = rows.select(*_typed(listing.columns), F.lit(False).alias("_gone"))
         if gone is not None:
             changes = changes.unionByName(gone.select(*key, F.lit(True).alias("_gone")), allowMissingColumns=True)
-        self._write(name, changes.withColumn("_turn", F.lit(len(listing.changes))), listing.changes)
+        self._write_changes(name, changes)
 
     def flush(self) -> None:
         """Write the files of the changes so far. Readers of the store do not see them yet."""
@@ -189,6 +225,10 @@ class Transaction:
         self.flush()
         return self.listings[name].read(self._store.spark)
 
+    def _write_changes(self, name: str, changes: DataFrame) -> None:
+        listed_in = self.listings[name].changes
+        self._write(name, changes.withColumn("_turn", F.lit(len(listed_in))), listed_in)
+
     def _write(self, name: str, rows: DataFrame, listed_in: list[str]) -> None:
         store, listing = self._store, self.listings[name]
         folder = f"{store.root}/{name}/commit={store.version + 1:010d}_{uuid.uuid4().hex[:12]}"

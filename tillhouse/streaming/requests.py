@@ -6,7 +6,6 @@ Each job's verdict tables are also its memory of what it has seen, so a repeated
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.accounts import apply_account_requests
 from tillhouse.jobs.catalog import apply_uploads
 from tillhouse.operators import accounts, orders
 from tillhouse.plans.lineage import materialize
