@@ -12,16 +12,21 @@ from tests.support import wallet
 # New York's clocks skip the hour after this moment.
 LOG_START = datetime(2025, 3, 9, 2)
 
-EMAILS = [f"{name}@shop.example" for name in ("ana", "ANA", "bo", "cy", "Cy", "dee", "émile", "ÉMILE", "flo", "gus", "hal")]
+EMAILS = [
+    f"{name}@shop.example" for name in ("ana", "ANA", "bo", "cy", "Cy", "dee", "émile", "ÉMILE", "flo", "gus", "hal")
+]
 PASSWORD = "made-up-secret"
 ODD_EMAILS = ["", " ana@shop.example", "no-at-sign", "a@b.c", "ana@shop.example\n", "a b@shop.example"]
-CATEGORY_NAMES = ["", " ", "Garden", "garden", " Garden", "Garden", "Kitchen", "Été", "100% wool", "a_b", "雑貨", "😀", "～"]
-WORDS = ["oak", "OAK", "ork", "lamp", "Lamp", "crème", "mixer", "100%", "a\\b", 'say "hi"', "it's", "x,y", "😀", "(.*)", " "]
-FILTERS = [None, "", "lamp", "OAK", "o_k", "%", "_", "__%_", "oak%lamp", "100\\%", "100\\", "a\\\\b", "\\o\\ak", "😀", "_ 😀"]
-FILTERS += ["(.*)", ".", "e", "rd", "GARDEN", "a\\_b", "crème mixer", " ", "%" * 40 + "z", "\n"]
+CATEGORY_NAMES = ["", " ", "Garden", "garden", " Garden", "Garden", "Kitchen", "Été"]
+CATEGORY_NAMES += ["100% wool", "a_b", "雑貨", "😀", "～"]
+WORDS = ["oak", "OAK", "ork", "lamp", "Lamp", "crème", "mixer"]
+WORDS += ["100%", "a\\b", 'say "hi"', "it's", "x,y", "😀", "(.*)", " "]
+FILTERS = [None, "", "lamp", "OAK", "o_k", "%", "_", "__%_", "oak%lamp", "100\\%", "100\\", "a\\\\b", "\\o\\ak"]
+FILTERS += ["😀", "_ 😀", "(.*)", ".", "e", "rd", "GARDEN", "a\\_b", "crème mixer", " ", "%" * 40 + "z", "\n"]
 PRICES = ["1.5", "20", ".99", "3.", " 7.005 ", "+2e1", "1E-2", "0.005"]
 BAD_PRICES = ["", "x", "0", "-1", "0.004", "nan", "inf", "1e16", "1_0", "1e-999999999", "1,5", "2d"]
-BAD_NUMBERS = [None, False, 0, 0.0, "", [], {}, "0", -1, 0.5, "x", " ", "2.7", "1e1", [1], {"n": 1}, 2**31, 2**63, 1e30, "1\n"]
+BAD_NUMBERS = [None, False, 0, 0.0, "", [], {}, "0", -1, 0.5]
+BAD_NUMBERS += ["x", " ", "2.7", "1e1", [1], {"n": 1}, 2**31, 2**63, 1e30, "1\n"]
 BAD_BODIES = [None, "", "{", "[]", "7", "null", '{"requests":[]}', '{"requests":{"id":1}}', '{"requests":"[1]"}']
 
 
@@ -48,7 +53,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "catalog_uploads": [(number * 7, _time(dice, number * 4), _upload(dice, products)) for number in range(-2, 60)],
         "order_requests": _with_copies(
-            dice, [(number * 5, _email(dice), _time(dice, number * 2), _body(dice, product_ids)) for number in range(120)]
+            dice,
+            [(number * 5, _email(dice), _time(dice, number * 2), _body(dice, product_ids)) for number in range(120)],
         ),
         "order_events": _with_copies(dice, [_event(dice, number, escrows) for number in range(-5, 600)]),
         "request_log": _with_copies(dice, [_call(dice, number) for number in range(400)]),
@@ -81,7 +87,9 @@ def _products(dice: random.Random) -> list[tuple]:
 
 
 def _orders(dice: random.Random) -> list[tuple]:
-    days = [datetime(2024, 2, 29), datetime(2024, 11, 3, 1), LOG_START, datetime(2025, 4, 1), datetime(2025, 5, 31, 23, 50)]
+    days = [
+        datetime(2024, 2, 29), datetime(2024, 11, 3, 1), LOG_START, datetime(2025, 4, 1), datetime(2025, 5, 31, 23, 50)
+    ]
     days += [datetime(2025, 6, 30) - timedelta(days=age) for age in (0, 1, 2, 7, 8, 31, 89, 91)]
     return [
         (
@@ -101,7 +109,9 @@ def _lines(dice: random.Random, orders: list[tuple], product_ids: list[int]) ->
     for order_id in [row[0] for row in orders] + [131, 9_999]:
         usual = dice.choice([[(1, 2)], [(1, 1), (1, 1)]]) + [(product, 1) for product in (2, 3, 4, 5)]
         mixed = [(dice.choice([*product_ids, 999]), dice.choice([1, 1, 2, 0, -3, 2**31 - 1])) for _ in range(4)]
-        lines += [(product, order_id, quantity) for product, quantity in dice.choice([usual, mixed[: dice.randint(0, 4)]])]
+        lines += [
+            (product, order_id, quantity) for product, quantity in dice.choice([usual, mixed[: dice.randint(0, 4)]])
+        ]
     dice.shuffle(lines)
     return [(2**33 + 2 * place, *line) for place, line in enumerate(lines)]
 
@@ -118,7 +128,9 @@ def _escrows(dice: random.Random, orders: list[tuple]) -> list[tuple]:
         courier = dice.choice([None, _spelled(dice, wallet(dice.randint(1, 4)))])
         amount = dice.choice([0, 4, 179, 385, -7, 2**55 + 3])
         if dice.random() < 0.93:
-            escrows.append((order_id, _spelled(dice, wallet(dice.randint(10, 700))), wallet(9), courier, *flags, amount))
+            escrows.append(
+                (order_id, _spelled(dice, wallet(dice.randint(10, 700))), wallet(9), courier, *flags, amount)
+            )
     return escrows
 
 
@@ -128,8 +140,12 @@ def _upload(dice: random.Random, products: list[tuple]) -> str | None:
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     def record() -> str:
-        categories = "|".join(dice.choices([*CATEGORY_NAMES, "New", "NEW", f"new {dice.randint(1, 9)}"], k=dice.randint(1, 3)))
-        fresh = dice.choice(["item {}", "ITEM {}", "item {}", 'two\nlines, "{}"', "lone\r{}"]).format(dice.randint(1, 40))
+        categories = "|".join(
+            dice.choices([*CATEGORY_NAMES, "New", "NEW", f"new {dice.randint(1, 9)}"], k=dice.randint(1, 3))
+        )
+        fresh = dice.choice(["item {}", "ITEM {}", "item {}", 'two\nlines, "{}"', "lone\r{}"]).format(
+            dice.randint(1, 40)
+        )
         name = dice.choice(products)[1].upper() if dice.random() < 0.04 else fresh
         price = dice.choice(BAD_PRICES if dice.random() < 0.08 else PRICES)
         sound = ",".join(map(field, (categories, name, price)))
@@ -153,21 +169,25 @@ def _body(dice: random.Random, product_ids: list[int]) -> str | None:
     odd_addresses = [None, "", 0, 10**39, [], [wallet(1)], "0x12", wallet(1) + "\n", True]
     address = dice.choice(odd_addresses) if dice.random() < 0.15 else _spelled(dice, wallet(5))
     text = json.dumps({"requests": [item() for _ in range(dice.randint(1, 3))], "address": address, "note": "é\\"})
-    return dice.choice([*BAD_BODIES, text[:-1], text + "x", f"[{text}]", f"{text},{text}"]) if dice.random() < 0.15 else text
+    broken = [*BAD_BODIES, text[:-1], text + "x", f"[{text}]", f"{text},{text}"]
+    return dice.choice(broken) if dice.random() < 0.15 else text
 
 
 def _event(dice: random.Random, number: int, escrows: list[tuple]) -> tuple:
     order_id, customer, *_ = dice.choice([*escrows[:40], *[(new, wallet(5)) for new in (130, 131, 135, 150)]])
     odd_refs = [None, "", "0", "00", "x", f"{order_id}.0", f"{order_id}\n", "9" * 30, "7777", "8888"]
     sound_refs = [str(order_id), str(order_id), f" {order_id} ", f"{order_id:+04d}"]
+    failure_rate = 0.9 if number < 40 else 0.1
     return (
         number * 3,
         _time(dice, number // 2),
         _email(dice) if dice.random() < 0.5 else EMAILS[0],
         dice.choice(["pay", "pick_up", "deliver"] * 6 + ["refund", "PAY"]),
         dice.choice(odd_refs if dice.random() < 0.1 else sound_refs),
-        dice.choice([None, "", "0x12", wallet(3), f" {wallet(3)}"]) if dice.random() < 0.15 else _spelled(dice, customer),
-        dice.choice(["Missing keys.", "Invalid credentials.", ""]) if dice.random() < (0.9 if number < 40 else 0.1) else None,
+        dice.choice([None, "", "0x12", wallet(3), f" {wallet(3)}"]) if dice.random() < 0.15 else _spelled(
+            dice, customer
+        ),
+        dice.choice(["Missing keys.", "Invalid credentials.", ""]) if dice.random() < failure_rate else None,
         dice.choice([True, True, True, None, False]),
     )
 
@@ -176,7 +196,8 @@ def _call(dice: random.Random, number: int) -> tuple:
     def typed(text: str) -> str | None:
         return dice.choice([None, "", " "]) if dice.random() < 0.06 else text
 
-    routes = ["search"] * 8 + ["register_customer"] * 3 + ["register_courier", "delete", "delete", "update", "pay", "Search"]
+    routes = ["search"] * 8 + ["register_customer"] * 3
+    routes += ["register_courier", "delete", "delete", "update", "pay", "Search"]
     sent = _time(dice, number // 2)
     password = dice.choice([PASSWORD] * 6 + ["1234567", "😀😀😀😀", "😀" * 8])
     signup = (typed("Ann"), typed("Öz"), typed(_email(dice)), typed(password))

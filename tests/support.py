@@ -111,7 +111,9 @@ def write_data(folder: Path, **tables: Sequence[tuple]) -> str:
 
 def shop_of(spark: SparkSession, **tables: Sequence[tuple]) -> Shop:
     """A shop that has the given rows, and no rows in its other tables."""
-    frames = {table: spark.createDataFrame(arrow_table(table, rows), schemas.ddl(table)) for table, rows in tables.items()}
+    frames = {
+        table: spark.createDataFrame(arrow_table(table, rows), schemas.ddl(table)) for table, rows in tables.items()
+    }
     return Shop.empty(spark).replacing(**frames)
 
 

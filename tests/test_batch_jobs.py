@@ -94,7 +94,9 @@ def test_a_close_resumes_at_the_stage_where_it_stopped(spark, tmp_path, odd_dir)
     store = Store(spark, tmp_path)
     assert [len(store.listings[table].folders) for table in stage_tables] == [1, 1, 1, 1]
 
-    final_dir = write_data(tmp_path / "final", **contents(spark, tmp_path, *schemas.CATALOG_TABLES, *schemas.ORDER_TABLES))
+    final_dir = write_data(
+        tmp_path / "final", **contents(spark, tmp_path, *schemas.CATALOG_TABLES, *schemas.ORDER_TABLES)
+    )
     assert_equals_sql(store.table("payouts"), equivalent_sql(reports.settle_orders), final_dir)
     entries = store.table("product_statistics").select(F.inline("statistics"))
     assert_equals_sql(entries, equivalent_sql(reports.product_statistics), final_dir)
@@ -136,7 +138,9 @@ def test_search_takes_its_filters_as_parameters(spark, tmp_path):
     catalog.catalog_search(spark, data_dir, tmp_path / "out", name="o_k", category="GARD")
     store = Store(spark, tmp_path / "out")
     (products,), (categories,) = files_of(store, "found_products"), files_of(store, "found_categories")
-    assert json.loads(products.read_text()) == {"product_id": 1, "name": "Oak rake", "price": 9, "categories": ["Garden", "Tools"]}
+    assert json.loads(products.read_text()) == {
+        "product_id": 1, "name": "Oak rake", "price": 9, "categories": ["Garden", "Tools"]
+    }
     assert json.loads(categories.read_text()) == {"category_id": 1, "name": "Garden"}
 
 
@@ -159,7 +163,9 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
     before = set(files_of(Store(spark, store_dir), "sales"))
     sales = warehouse.sales_table_load(spark, data_dir("PENDING", 1, 2, 3), store_dir, date(2025, 2, 14))
     assert rows_of(sales, "line_id", "status") == [(1, "CREATED"), (2, "PENDING"), (3, "CREATED")]
-    assert {path.parent.name for path in before ^ set(files_of(Store(spark, store_dir), "sales"))} == {"month=2025-02-01"}
+    assert {path.parent.name for path in before ^ set(files_of(Store(spark, store_dir), "sales"))} == {
+        "month=2025-02-01"
+    }
     emptied = warehouse.sales_table_load(spark, data_dir("COMPLETE", 2, 3), store_dir, date(2025, 1, 1))
     assert rows_of(emptied, "line_id") == [(2,), (3,)]
     quarantine = Store(spark, store_dir).table("sales_quarantine")
@@ -198,7 +204,9 @@ def test_refused_calls_and_offending_rows_are_written_apart(spark, tmp_path, odd
     decisions = rows_of(accounts.authorize_requests(spark, odd_dir, tmp_path), "request_id", "outcome")
     store_integrity_audit(spark, odd_dir, tmp_path)
     store = Store(spark, tmp_path)
-    assert rows_of(store.table("refused_calls"), "request_id", "outcome") == [row for row in decisions if row[1] != "ok"]
+    assert rows_of(store.table("refused_calls"), "request_id", "outcome") == [
+        row for row in decisions if row[1] != "ok"
+    ]
     offenders = rows_of(store.table("integrity_offenders"))
     assert [row_id for check, row_id in offenders if check == "category_name"] == [9, 15]
     empty_lines = sorted(line[0] for line in odd_tables(0)["order_lines"] if line[3] < 1)

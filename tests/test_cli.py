@@ -36,6 +36,8 @@ def test_connection_settings_come_from_options(spark, tmp_path):
     with in_process_database(spark) as database:
         for table in EXPORTED_TABLES:
             database.append(table, shop[table])
-        connection = ["--database-url", database.url, "--database-options", str(settings), "--database-connections", "2"]
+        connection = [
+            "--database-url", database.url, "--database-options", str(settings), "--database-connections", "2"
+        ]
         cli.main(["database_export", "--store-dir", str(tmp_path / "out"), *connection])
     assert rows_of(Store(spark, tmp_path / "out").table("categories")) == [(1, "Garden")]

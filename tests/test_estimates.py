@@ -29,7 +29,8 @@ def assert_counts_are_close(found, exact, exact_columns):
 def test_category_buyers(spark, any_dir):
     exact = database(any_dir).sql("""
         WITH filed AS (
-            SELECT DISTINCT line_id, category_name, date_trunc('month', created_at)::DATE AS month, lower(email) AS email
+            SELECT DISTINCT line_id, category_name,
+                   date_trunc('month', created_at)::DATE AS month, lower(email) AS email
             FROM order_lines JOIN shop_orders USING (order_id)
             JOIN product_categories USING (product_id) JOIN categories USING (category_id)
         )
@@ -37,7 +38,9 @@ def test_category_buyers(spark, any_dir):
                (SELECT count(DISTINCT email) FROM filed WHERE category_name = own.category_name AND month <= own.month)
         FROM filed AS own GROUP BY category_name, month
     """)
-    assert_counts_are_close(rows_of(sketches.category_buyers_approx(spark, any_dir)), rows_of(exact.to_arrow_table()), 3)
+    assert_counts_are_close(
+        rows_of(sketches.category_buyers_approx(spark, any_dir)), rows_of(exact.to_arrow_table()), 3
+    )
 
 
 def test_active_customers(spark, any_dir):
@@ -52,7 +55,9 @@ def test_active_customers(spark, any_dir):
             ON placed BETWEEN day - 29 AND day
         GROUP BY day
     """)
-    assert_counts_are_close(rows_of(sketches.active_customers_approx(spark, any_dir)), rows_of(exact.to_arrow_table()), 2)
+    assert_counts_are_close(
+        rows_of(sketches.active_customers_approx(spark, any_dir)), rows_of(exact.to_arrow_table()), 2
+    )
 
 
 def test_quantiles_are_prices_near_their_place(spark):
@@ -70,7 +75,10 @@ def test_quantiles_are_prices_near_their_place(spark):
 def test_frequent_terms_among_more_than_can_be_tracked(spark):
     counts = {"lamp": 6000, "oak": 300, "rake": 239} | {f"typo {number}": 1 for number in range(53_461)}
     terms = [f" {term.upper()}" for term in Counter(counts).elements()] + [None, "", "  "] * 500
-    log = [(number * 7919 % 65_537, START, "search", None, None, None, None, (term, None)) for number, term in enumerate(terms)]
+    log = [
+        (number * 7919 % 65_537, START, "search", None, None, None, None, (term, None))
+        for number, term in enumerate(terms)
+    ]
     found = dict(rows_of(sketches.frequent_search_terms(shop_of(spark, request_log=log + log[6300:6539]))))
     assert found == {"lamp": pytest.approx(6000, abs=60), "oak": pytest.approx(300, abs=60)}
 
@@ -118,7 +126,9 @@ def test_communities_are_modular_and_repeatable(spark, sample_dir):
     home, mass = {row[0]: row[2] for row in found}, Counter()
     for _, strength, community, _ in found:
         mass[community] += strength
-    inner = sum(weight for one, other, weight in database(sample_dir).execute(EDGES, [3]).fetchall() if home[one] == home[other])
+    inner = sum(
+        weight for one, other, weight in database(sample_dir).execute(EDGES, [3]).fetchall() if home[one] == home[other]
+    )
     assert inner / mass.total() - sum((part / mass.total()) ** 2 for part in mass.values()) >= 0.3
 
 
@@ -126,8 +136,10 @@ def test_each_kind_of_abuse_outranks_an_ordinary_customer(spark):
     # The accounts and their misdeeds are made up for the test.
     buyers = [("plain", 1, True)] * 3 + [("debtor", 2, False)] * 6 + [(f"twin{number}", 3, True) for number in range(5)]
     searchers = ["CRAWLER"] * 90 + ["plain"] * 3
-    guesses = [("guesser", "pay", "404", None, "Invalid credentials.")] * 20 + [("plain", "pay", "0", None, "Missing keys.")]
-    pries = [("prier", "deliver", str(number)) for number in range(8)] + [("rider", "pick_up", str(number)) for number in range(8)]
+    guesses = [("guesser", "pay", "404", None, "Invalid credentials.")] * 20
+    guesses += [("plain", "pay", "0", None, "Missing keys.")]
+    pries = [("prier", "deliver", str(number)) for number in range(8)]
+    pries += [("rider", "pick_up", str(number)) for number in range(8)]
     shop = shop_of(
         spark,
         shop_orders=[(number, "1.00", "CREATED", START, email) for number, (email, _, _) in enumerate(buyers)],

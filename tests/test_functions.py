@@ -63,7 +63,9 @@ def test_a_filter_with_many_wildcards_does_not_backtrack(spark):
 
 def test_a_pasted_filter_of_any_length(spark):
     filters = ["a%b_\\." * 20_000, "%" * 100_000 + "a", "_" * 100_000]
-    assert evaluate(spark, lambda wanted: F.rlike(F.lit("ab"), patterns.filter_regex(wanted)), filters) == [False, True, False]
+    assert evaluate(spark, lambda wanted: F.rlike(F.lit("ab"), patterns.filter_regex(wanted)), filters) == [
+        False, True, False
+    ]
 
 
 def test_prices(spark):
@@ -88,6 +90,8 @@ def test_a_document_is_exactly_one_json_value(spark):
 
 
 def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
-    pair = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2025, 3, 9, 2, 30, 0, 750_000), datetime(2025, 3, 9, 4))])
+    pair = frame(
+        spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2025, 3, 9, 2, 30, 0, 750_000), datetime(2025, 3, 9, 4))]
+    )
     found = pair.select(times.iso_seconds("a"), times.seconds_apart(F.col("a"), F.col("b")))
     assert rows_of(found) == [("2025-03-09T02:30:00Z", Decimal("5399.25"))]

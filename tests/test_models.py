@@ -11,8 +11,12 @@ from tests.support import START, database, frame, rows_of, settings, shop_of, wr
 from tillhouse.models import categorizer, churn, forecast, recommendations, segments, unpaid_orders
 from tillhouse.sources.store import Store
 
-AGED = "(SELECT * REPLACE (lower(email) AS email), max(created_at::DATE) OVER () - created_at::DATE AS age FROM shop_orders)"
-PURCHASES = f"SELECT email, product_id, age FROM {AGED} JOIN order_lines USING (order_id) SEMI JOIN products USING (product_id)"
+AGED = """(
+    SELECT * REPLACE (lower(email) AS email), max(created_at::DATE) OVER () - created_at::DATE AS age FROM shop_orders
+)"""
+PURCHASES = f"""
+    SELECT DISTINCT email, product_id FROM {AGED} JOIN order_lines USING (order_id) JOIN products USING (product_id)
+"""
 
 
 def exact(data_dir, statement):
@@ -36,8 +40,12 @@ def test_unpaid_risk_ignores_what_became_of_young_orders(spark, tmp_path, odd_di
     assert all(0 <= risk <= 1 for _, _, risk in found)
 
     tables = odd_tables(0)
-    tables["escrows"] = [(*row[:4], not row[4], False, False, 1) if row[0] in young else row for row in tables["escrows"]]
-    tables["shop_orders"] = [(*row[:2], "PENDING", *row[3:]) if row[0] in young else row for row in tables["shop_orders"]]
+    tables["escrows"] = [
+        (*row[:4], not row[4], False, False, 1) if row[0] in young else row for row in tables["escrows"]
+    ]
+    tables["shop_orders"] = [
+        (*row[:2], "PENDING", *row[3:]) if row[0] in young else row for row in tables["shop_orders"]
+    ]
     changed = rows_of(unpaid_orders.unpaid_order_risk(spark, write_data(tmp_path, **tables)))
     assert changed == [(order_id, not unpaid, risk) for order_id, unpaid, risk in found]
 
@@ -48,12 +56,16 @@ def test_churn_risk_is_accurate(spark, sample_dir):
 
 def test_churn_risk_ignores_who_placed_young_orders(spark, tmp_path, odd_dir):
     found = rows_of(churn.customer_churn_risk(spark, odd_dir))
-    customers = f"SELECT email, count(*) FILTER (age >= 90) AS past, min(age) >= 90 FROM {AGED} GROUP BY email HAVING past > 0"
+    customers = f"""
+        SELECT email, count(*) FILTER (age >= 90) AS past, min(age) >= 90 FROM {AGED} GROUP BY email HAVING past > 0
+    """
     assert [row[:3] for row in found] == exact(odd_dir, customers)
 
     tables = odd_tables(0)
     first_young_day = datetime(2025, 4, 2)
-    tables["shop_orders"] = [(*row[:4], "new@shop.example") if row[3] >= first_young_day else row for row in tables["shop_orders"]]
+    tables["shop_orders"] = [
+        (*row[:4], "new@shop.example") if row[3] >= first_young_day else row for row in tables["shop_orders"]
+    ]
     changed = rows_of(churn.customer_churn_risk(spark, write_data(tmp_path, **tables)))
     assert changed == [(email, past_orders, True, risk) for email, past_orders, _, risk in found]
 
@@ -67,7 +79,8 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir):
     found = rows_of(segments.customer_segments(spark, sample_dir))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows_of(segments.customer_segments(spark, sample_dir)) == found
-    assert [row[:4] for row in found] == exact(sample_dir, f"SELECT email, min(age), count(*), sum(price) FROM {AGED} GROUP BY 1")
+    traits = exact(sample_dir, f"SELECT email, min(age), count(*), sum(price) FROM {AGED} GROUP BY email")
+    assert [row[:4] for row in found] == traits
     logs = np.log1p(pd.DataFrame([row[1:4] for row in found], dtype=float))
     points, labels = (logs - logs.mean()) / logs.std(ddof=0), np.array([row[4] for row in found])
     assert set(labels) == set(range(5))
@@ -76,14 +89,15 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir):
 
 @pytest.mark.parametrize("customers", [0, 1, 7])
 def test_equal_customers_share_a_segment(spark, customers):
-    shop = shop_of(spark, shop_orders=[(number, "-1.00", "", START, f"{number}@shop.example") for number in range(customers)])
+    shop = shop_of(
+        spark, shop_orders=[(number, "-1.00", "", START, f"{number}@shop.example") for number in range(customers)]
+    )
     assert rows_of(segments.segment_customers(shop), "segment") == [(0,)] * customers
 
 
 def test_recommendations_are_new_complete_and_ordered(spark, any_dir, sample_dir):
     found = recommendations.product_recommendations(spark, any_dir).toPandas().sort_values(["email", "rank"])
-    purchases = database(any_dir).sql(PURCHASES).df()
-    past, later = (rows[["email", "product_id"]].drop_duplicates() for rows in (purchases.query("age >= 60"), purchases.query("age < 60")))
+    past, later = (database(any_dir).sql(f"{PURCHASES} WHERE {ages}").df() for ages in ("age >= 60", "age < 60"))
     popular = past.groupby("product_id").size().sort_values(ascending=False, kind="stable").index
     lists, baseline = dict(list(found.groupby("email"))), []
     assert set(lists) <= set(past.email)
@@ -115,7 +129,9 @@ def test_a_product_never_learns_from_its_own_labels(spark, tmp_path):
     each_alone = write_data(tmp_path / "all", **tables, product_categories=[(number,) * 3 for number in range(40)])
     assert set(rows_of(categorizer.category_suggestions(spark, each_alone), "label_count", "agrees")) == {(1, False)}
     one_label = write_data(tmp_path / "one", **tables, product_categories=[(0, 0, 0), (1, 0, 0), (2, 1, 404)])
-    found = rows_of(categorizer.category_suggestions(spark, one_label), "product_id", "label_count", "suggested", "agrees")
+    found = rows_of(
+        categorizer.category_suggestions(spark, one_label), "product_id", "label_count", "suggested", "agrees"
+    )
     assert found == [(0, 1, None, False), *[(number, 0, "only 0", None) for number in range(1, 40)]]
 
 

@@ -57,7 +57,9 @@ def test_top_lists_are_trimmed_before_the_shuffle(shop, plan_of):
 def test_a_giant_order_is_split_when_lines_meet_orders(spark, plan_of):
     number = F.col("id")
     lines = spark.range(90_000).select(
-        F.when(number % 3 > 0, number).otherwise(0).alias("order_id"), F.hash(number).alias("product_id"), number.alias("quantity")
+        F.when(number % 3 > 0, number).otherwise(0).alias("order_id"),
+        F.hash(number).alias("product_id"),
+        number.alias("quantity"),
     )
     placed = spark.range(90_000).select(number.alias("order_id"), F.lit("COMPLETE").alias("status"))
     as_on_a_cluster = {

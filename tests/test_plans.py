@@ -167,7 +167,9 @@ def test_pair_counts_with_wide_baskets(everything_hot, mixed_baskets, min_togeth
 
 def test_frequent_sets_with_wide_baskets(mixed_baskets):
     contents, baskets = mixed_baskets
-    counts = Counter(subset for products in contents for size in (2, 3, 4) for subset in itertools.combinations(products, size))
+    counts = Counter(
+        subset for products in contents for size in (2, 3, 4) for subset in itertools.combinations(products, size)
+    )
     found = {tuple(subset): count for subset, count in rows_of(frequent_sets(baskets, 5), "product_ids", "baskets")}
     assert found == {subset: count for subset, count in counts.items() if count >= 5}
     assert {len(subset) for subset in found} == {2, 3, 4}

@@ -45,7 +45,10 @@ def messages(verdicts):
 @pytest.fixture(scope="module")
 def tables(spark):
     """The rows after the catalog has been imported and the four orders placed."""
-    sent = [(number, EMAIL, START, body(*[item(*line) for line in lines], address=CUSTOMER)) for number, lines in enumerate(BASKETS)]
+    sent = [
+        (number, EMAIL, START, body(*[item(*line) for line in lines], address=CUSTOMER))
+        for number, lines in enumerate(BASKETS)
+    ]
     shop = shop_of(spark, catalog_uploads=[(1, START, CATALOG)], order_requests=sent)
     imported = catalog.load_catalog(shop, shop.catalog_uploads)
     shop = shop.replacing(products=imported.products.drop("upload_id"))
@@ -125,7 +128,9 @@ def test_a_refused_order_names_its_first_error(spark, tables):
 
 def test_placed_orders_have_exact_totals_and_unpaid_escrows(tables):
     totals = ["179.00", "386.20", "742.06", "789.90"]
-    assert tables["shop_orders"] == [(n, Decimal(total), "CREATED", START, EMAIL, None) for n, total in enumerate(totals, 1)]
+    assert tables["shop_orders"] == [
+        (n, Decimal(total), "CREATED", START, EMAIL, None) for n, total in enumerate(totals, 1)
+    ]
     assert tables["escrows"] == [(n, CUSTOMER, OWNER, None, False, False, False, 0) for n in range(1, 5)]
 
 
@@ -213,7 +218,9 @@ def test_sign_ups_and_deletions(spark):
         (("Jon", "Doe", "John@shop.example", "12345678"), None),
     ]
     log = [
-        (number, START, "delete", sent) if isinstance(sent, str) else (number, START, "register_courier", None, None, None, sent)
+        (number, START, "delete", sent)
+        if isinstance(sent, str)
+        else (number, START, "register_courier", None, None, None, sent)
         for number, (sent, _) in enumerate(cases)
     ]
     shop = shop_of(spark, request_log=log, shop_users=[(1, "owner@shop.example", "O", "O")], user_roles=[(5, 1, 2)])
@@ -224,6 +231,9 @@ def test_sign_ups_and_deletions(spark):
 
 
 def test_the_owner_has_no_other_role(spark):
-    log = [(number, START, route, "owner@shop.example", ["owner"], START) for number, route in enumerate(access.ROUTE_ROLES)]
+    log = [
+        (number, START, route, "owner@shop.example", ["owner"], START)
+        for number, route in enumerate(access.ROUTE_ROLES)
+    ]
     decisions = rows_of(access.authorize_requests(shop_of(spark, request_log=log).request_log), "route", "allowed")
     assert [route for route, allowed in decisions if allowed] == ["category_statistics", "product_statistics", "update"]

@@ -98,7 +98,9 @@ def test_each_page_of_a_report_is_one_json_document(spark, tmp_path, names, page
     with store.transaction() as pending:
         ranked = frame(spark, "rank bigint, name string", list(enumerate(names, start=1)))
         publish_document(pending, "report", ranked, "statistics", F.col("name"), page_entries=2)
-    assert [json.loads(path.read_text()) for path in files_of(store, "report")] == [{"statistics": page} for page in pages]
+    assert [json.loads(path.read_text()) for path in files_of(store, "report")] == [
+        {"statistics": page} for page in pages
+    ]
 
 
 def test_uploads_survive_a_folder_of_files(spark, tmp_path):
@@ -122,7 +124,8 @@ def test_rows_survive_a_database_however_it_is_read(spark, connections):
     texts = ["", "  padded  ", "雑貨 😀", "x" * 40_000]
     moment = datetime(2025, 3, 9, 2, 30, 0, 123_456)
     orders = [
-        (number, "9999999999999999.99", "CREATED", moment, texts[number % 4], None if number % 2 else "c") for number in ids
+        (number, "9999999999999999.99", "CREATED", moment, texts[number % 4], None if number % 2 else "c")
+        for number in ids
     ]
     rows = shop_of(spark, shop_orders=orders).shop_orders
     with in_process_database(spark, connections) as database:

@@ -56,7 +56,7 @@ class Feed:
         (activity.user_sessions_stream, "request_log", "sessions"),
     ],
 )
-def test_a_batch_that_is_committed_and_then_comes_again_counts_once(spark, tmp_path, odd_dir, job, table, written_table):
+def test_a_committed_batch_that_comes_again_counts_once(spark, tmp_path, odd_dir, job, table, written_table):
     rows, feed = odd_tables(0)[table], Feed(spark, tmp_path, job, table, odd_dir)
     feed.deliver(rows[: len(rows) // 3])
     with stopping_after_commit_of(written_table):
@@ -120,6 +120,8 @@ def test_no_password_is_written_anywhere(spark, tmp_path, odd_dir):
     replay_account_requests(spark, odd_dir, tmp_path / "batch")
     folders = [tmp_path, *set(scratch.iterdir()) - earlier]
     written = [path for folder in folders for path in folder.rglob("*") if path.is_file()]
-    texts = [str(pq.read_table(path).to_pylist() if path.suffix == ".parquet" else path.read_bytes()) for path in written]
+    texts = [
+        str(pq.read_table(path).to_pylist() if path.suffix == ".parquet" else path.read_bytes()) for path in written
+    ]
     assert any("ana@shop.example" in text for text in texts)
     assert not any(PASSWORD in text for text in texts)

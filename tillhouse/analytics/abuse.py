@@ -45,6 +45,7 @@ def abuse_signals(shop: Shop) -> DataFrame:
     attempts = shop.order_events.where(F.col("event_type").isin(PAY, DELIVER))
     touched = attempts.select(email, parse_integer(F.col("order_ref")).alias("order_id")).distinct()
     owners = customer_orders(shop).select("order_id", F.col("email").alias("owner"))
+    foreign = touched.join(owners, "order_id").where(F.col("email") != F.col("owner"))
 
     links = materialize(wallet_links(shop))
     shared = lookup(links, links.groupBy("wallet").count(), ["wallet"])
@@ -54,7 +55,7 @@ def abuse_signals(shop: Shop) -> DataFrame:
     counts = {
         "peak_daily_searches": daily.groupBy("email").agg(F.max("count")),
         "credential_failures": shop.order_events.groupBy(email).agg(F.count_distinct(failure)),
-        "foreign_orders": touched.join(owners, "order_id").groupBy("email").agg(F.count_if(F.col("email") != F.col("owner"))),
+        "foreign_orders": foreign.groupBy("email").count(),
         "wallet_sharers": shared.groupBy("email").agg(F.max("count") - 1),
         "excess_unpaid_orders": orders.groupBy("email").agg(excess_unpaid),
     }

@@ -70,7 +70,8 @@ def _sweep(nodes: DataFrame, edges: DataFrame, total_strength: int, salt: int) -
         (F.col("mass") == F.col("strength")) & (F.col("community") < F.col("home"))
     )
     best = F.max(F.struct(gain, stays, "community"))["community"]
-    return options.where(stays | (F.col("size") > 1) | stronger).groupBy("node", "strength").agg(best.alias("community"))
+    allowed = options.where(stays | (F.col("size") > 1) | stronger)
+    return allowed.groupBy("node", "strength").agg(best.alias("community"))
 
 
 def _contract(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -55,7 +55,8 @@ def wallet_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_customers(shop: Shop, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Every pair of customers with five or more products whose sets have this Jaccard similarity or more."""
-    owned = materialize(shop.order_lines.join(customer_orders(shop), "order_id").select("email", "product_id").distinct())
+    lines = shop.order_lines.join(customer_orders(shop), "order_id")
+    owned = materialize(lines.select("email", "product_id").distinct())
     customers = owned.groupBy("email").agg(set_fingerprint("product_id").alias("products"))
     customers = materialize(customers.where(F.col("products.size") >= MIN_PRODUCTS))
     # Customers with equal sets are matched once, as one set, and take its partners afterwards.

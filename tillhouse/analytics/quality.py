@@ -106,7 +106,10 @@ def resubmitted_orders(shop: Shop, within_seconds: int = RESUBMISSION_SECONDS) -
     followed = with_preceding(orders, ["email", "basket"], in_turn, {"previous": (F.max, F.struct(*in_turn))})
     gap = seconds_apart(F.col("previous.created_at"), F.col("created_at"))
     return followed.where(gap <= within_seconds).select(
-        "order_id", "email", F.col("previous.order_id").alias("previous_order_id"), gap.cast("bigint").alias("gap_seconds")
+        "order_id",
+        "email",
+        F.col("previous.order_id").alias("previous_order_id"),
+        gap.cast("bigint").alias("gap_seconds"),
     )
 
 

@@ -60,10 +60,8 @@ def daily_summaries(shop: Shop) -> DataFrame:
 def active_customers(summaries: DataFrame) -> DataFrame:
     """The customers of the 1, 7 and 30 days up to each day, estimated from the daily summaries alone."""
     offered = summaries.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVITY_PERIODS) - 1))))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("days_ago") < days, F.col("sketch")))).alias(f"active_{days}d")
-        for days in ACTIVITY_PERIODS
-    ]
+    within = {days: F.when(F.col("days_ago") < days, F.col("sketch")) for days in ACTIVITY_PERIODS}
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(within[days])).alias(f"active_{days}d") for days in within]
     periods = offered.groupBy(F.date_add("day", "days_ago").alias("day")).agg(*estimates)
     return fill_days(summaries.select("day", "order_count")).join(periods, "day", "left").fillna(0)
 

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE AS day FROM shop_orders
+    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE AS day
+    FROM shop_orders
 ), daily AS (
     SELECT day, count(order_id) AS order_count, coalesce(sum(price), 0) AS total_price,
            coalesce(sum(units), 0)::BIGINT AS units

@@ -1,6 +1,7 @@
 SELECT 'line_product' AS check_name, count(*) AS checked, count(*) - count(product_name) AS failed
 FROM order_lines LEFT JOIN products USING (product_id)
-UNION ALL SELECT 'line_order', count(*), count(*) - count(status) FROM order_lines LEFT JOIN shop_orders USING (order_id)
+UNION ALL SELECT 'line_order', count(*), count(*) - count(status)
+    FROM order_lines LEFT JOIN shop_orders USING (order_id)
 UNION ALL SELECT 'link_product', count(*), count(*) - count(product_name)
     FROM product_categories LEFT JOIN products USING (product_id)
 UNION ALL SELECT 'link_category', count(*), count(*) - count(category_name)

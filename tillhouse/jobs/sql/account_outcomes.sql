@@ -13,7 +13,8 @@ WITH RECURSIVE requests AS MATERIALIZED (
     FROM request_log
     WHERE route IN ('register_customer', 'register_courier') OR route = 'delete' AND request_log.email IS NOT NULL
 ), sound AS MATERIALIZED (
-    SELECT request_id, route, lower(email) AS email_key, row_number() OVER (PARTITION BY email_key ORDER BY request_id) AS turn
+    SELECT request_id, route, lower(email) AS email_key,
+           row_number() OVER (PARTITION BY email_key ORDER BY request_id) AS turn
     FROM requests WHERE fault IS NULL
 ), walk(email_key, turn, request_id, conflict, live) AS (
     SELECT email_key, 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, email_key IN (SELECT lower(email) FROM shop_users)

@@ -11,7 +11,8 @@ WITH mentions AS MATERIALIZED (
     SELECT name_key, (SELECT coalesce(max(category_id), 0) FROM categories) + row_number() OVER (ORDER BY min(turn))
     FROM mentions ANTI JOIN stored USING (name_key) GROUP BY name_key
 )
-SELECT (SELECT coalesce(max(product_id), 0) FROM products) + row_number() OVER (ORDER BY upload_id, line_no) AS product_id,
+SELECT (SELECT coalesce(max(product_id), 0)
+FROM products) + row_number() OVER (ORDER BY upload_id, line_no) AS product_id,
        upload_id, name, price, list(category_id ORDER BY place) AS category_ids
 FROM mentions JOIN (FROM stored UNION ALL FROM created) USING (name_key)
 GROUP BY upload_id, line_no, name, price

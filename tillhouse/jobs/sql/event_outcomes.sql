@@ -32,7 +32,8 @@ WITH RECURSIVE attempts AS MATERIALIZED (
             WHEN event_type = 'deliver' AND delivered THEN 'Already delivered'
             WHEN NOT funds_ok THEN 'Insufficient funds.'
         END AS fault, if(fault IS NULL, event_type, 'nothing') AS done
-        FROM walk JOIN attempts ON attempts.order_id IS NOT DISTINCT FROM walk.order_id AND attempts.turn = walk.turn + 1
+        FROM walk JOIN attempts ON attempts.order_id IS NOT DISTINCT
+            FROM walk.order_id AND attempts.turn = walk.turn + 1
     )
 )
 SELECT seq, ts, email, event_type, message IS NULL AS accepted, message, paid AS paid_after,

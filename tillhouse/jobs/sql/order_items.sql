@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT request_id, item_no, unnest(['id', 'quantity']) AS member, unnest([item -> '$.id', item -> '$.quantity']) AS raw
+    SELECT request_id, item_no, unnest(['id', 'quantity']) AS member,
+           unnest([item -> '$.id', item -> '$.quantity']) AS raw
     FROM (SELECT request_id, generate_subscripts(items, 1) - 1 AS item_no, unnest(items) AS item FROM ${order_bodies})
 ), read AS (
     SELECT *, json_type(raw) AS kind, raw ->> '$' AS text,

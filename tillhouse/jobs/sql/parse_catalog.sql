@@ -11,7 +11,8 @@ WITH grammar AS (
         regexp_extract_all(',' || if(ending = '', text, regexp_replace(text, '\r\z', '')), ',(' || field || ')', 1),
         lambda raw: if(
             raw LIKE '"%',
-            replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(raw, '^"(?:[^"]|"")*"?', ''),
+            replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"')
+                || regexp_replace(raw, '^"(?:[^"]|"")*"?', ''),
             raw
         )
     ) AS found

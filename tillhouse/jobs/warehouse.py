@@ -82,7 +82,7 @@ def merge_units(store: Store, report: str, load: int, units: DataFrame, products
     marker = f"last load of {report}"
     if marker in store.progress and store.progress[marker] >= load:
         return
-    rows = units.join(products, "product_id").select("product_id", F.col("product_name").alias("name"), "sold", "waiting")
+    rows = products.select("product_id", F.col("product_name").alias("name")).join(units, "product_id")
     if report in store:
         before = store.table(report).select("product_id", F.struct("sold", "waiting").alias("before"))
         rows = rows.join(before, "product_id", "left").withColumns(
@@ -105,7 +105,8 @@ def order_versions(shop: Shop, verdicts: DataFrame) -> DataFrame:
     stored = shop.shop_orders.join(shop.escrows, "order_id", "left").select(
         "order_id", F.lit(None).alias("seq"), "status", "paid", F.col("created_at").alias("valid_from")
     )
-    moves = verdicts.where("accepted").select("order_id", "seq", "status_after", lifecycle.is_event(lifecycle.PAY), "ts")
+    pays = lifecycle.is_event(lifecycle.PAY)
+    moves = verdicts.where("accepted").select("order_id", "seq", "status_after", pays, "ts")
     in_turn = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("seq"))
     return stored.union(moves).select(
         "order_id",

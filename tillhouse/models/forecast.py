@@ -46,7 +46,8 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _daily_units(shop: Shop, days: int) -> DataFrame:
     """``(category_name, age, units)`` for every category on each of the last ``days`` days."""
     orders = with_age(shop.shop_orders).where(F.col("age") < days)
-    per_product = shop.order_lines.join(orders, "order_id").groupBy("product_id", "age").agg(F.sum("quantity").alias("units"))
+    lines = shop.order_lines.join(orders, "order_id")
+    per_product = lines.groupBy("product_id", "age").agg(F.sum("quantity").alias("units"))
     ordered = per_product.join(product_labels(shop), "product_id").groupBy("category_name", "age")
     names = shop.categories.select("category_name").distinct()
     calendar = names.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

@@ -18,7 +18,7 @@ from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
 RECOMMENDATIONS = 10
-COMPANIONS = 20
+COMPANIONS = 10
 HELD_BACK_DAYS = 60
 
 # Scores are summed as integers of this many parts, so that their order never depends on the order of adding.

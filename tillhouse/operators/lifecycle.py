@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import whole_units
-from tillhouse.functions.rules import first_failure, is_blank, is_true
+from tillhouse.functions.rules import Rule, first_failure, is_blank, is_true, translate
 from tillhouse.functions.text import is_wallet, parse_integer, wallet_key
 from tillhouse.plans.ordering import with_preceding
 from tillhouse.plans.sizing import narrowed
@@ -19,6 +19,7 @@ from tillhouse.sources.schemas import COMPLETE, CREATED, PENDING
 from tillhouse.sources.shop import Shop
 
 PAY, PICK_UP, DELIVER = "pay", "pick_up", "deliver"
+STATUS_AFTER = {PAY: CREATED, PICK_UP: PENDING, DELIVER: COMPLETE}
 
 # Why an event is refused. Clients compare these texts, so ALREADY_DELIVERED stays without a full stop.
 NO_ORDER_ID = "Missing order id."
@@ -33,6 +34,9 @@ ALREADY_PICKED_UP = "Already picked up."
 NOT_PICKED_UP = "Delivery not complete."
 ALREADY_DELIVERED = "Already delivered"
 
+# For each step, whether earlier events have added it to the order's stored state.
+Taken = dict[str, Column]
+
 
 @dataclass(frozen=True)
 class OrderChanges:
@@ -72,16 +76,17 @@ def replay_order_events(shop: Shop, events: DataFrame, order_exists: Column | No
         "delivered",
         F.when(F.lit(True) if order_exists is None else order_exists, F.col("status")).alias("status"),
         is_true(wallet_key("address") == wallet_key("customer_address")).alias("by_customer"),
-        is_true(is_wallet(F.col("address"))).alias("by_wallet"),
+        (is_event(PICK_UP) & is_true(is_wallet(F.col("address")))).alias("by_wallet"),
+        (is_blank(F.col("order_ref")) | (F.col("order_ref") == "0")).alias("no_order_id"),
     )
 
     # A step has been taken once an earlier event would succeed at it, given only the steps before it.
-    taken, steps = {PAY: F.lit(False), PICK_UP: F.lit(False), DELIVER: F.lit(False)}, []
-    for step in (PAY, PICK_UP, DELIVER):
-        steps.append({f"after_{step}": (F.max, is_event(step) & _refusals(taken)[step].isNull())})
+    taken, steps = dict.fromkeys(_REFUSALS, F.lit(False)), []
+    for step, refusal in _REFUSALS.items():
+        steps.append({f"after_{step}": (F.max, is_event(step) & refusal(taken).isNull())})
         taken[step] = is_true(F.col(f"after_{step}"))
-    decided = with_preceding(attempts, ["order_id"], ["seq"], *steps, hot=hot)
-    decided = decided.withColumn("message", _by_event_type(_refusals(taken)))
+    message = translate(F.col("event_type"), {step: refusal(taken) for step, refusal in _REFUSALS.items()})
+    decided = with_preceding(attempts, ["order_id"], ["seq"], *steps, hot=hot).withColumn("message", message)
 
     accepted = F.col("message").isNull()
     return decided.select(
@@ -92,7 +97,7 @@ def replay_order_events(shop: Shop, events: DataFrame, order_exists: Column | No
         accepted.alias("accepted"),
         "message",
         F.when(accepted, F.col("order_id")).alias("order_id"),
-        F.when(accepted, _by_event_type({PAY: CREATED, PICK_UP: PENDING, DELIVER: COMPLETE})).alias("status_after"),
+        F.when(accepted, translate(F.col("event_type"), STATUS_AFTER)).alias("status_after"),
         F.when(accepted & is_event(PAY), whole_units(F.col("price"))).alias("amount"),
         F.when(accepted & is_event(PICK_UP), F.col("address")).alias("courier_address"),
     )
@@ -139,37 +144,42 @@ def order_changes(shop: Shop, verdicts: DataFrame) -> OrderChanges:
     return OrderChanges(orders.select(*shop.shop_orders.columns), escrows.select(*shop.escrows.columns))
 
 
-def _refusals(taken: dict[str, Column]) -> dict[str, Column]:
-    """For each event type, why it is refused once the steps in ``taken`` are added to the stored state."""
+def _payment_refusal(taken: Taken) -> Column:
+    return first_failure(
+        *_names_order_that_is(CREATED, taken),
+        *_is_signed_by_customer(),
+        (F.col("paid") | taken[PAY], ALREADY_PAID),
+        (~F.col("funds_ok"), NO_FUNDS),
+    )
+
+
+def _pick_up_refusal(taken: Taken) -> Column:
+    return first_failure(
+        *_names_order_that_is(CREATED, taken),
+        (is_blank(F.col("address")), NO_ADDRESS),
+        (~F.col("by_wallet"), WRONG_ADDRESS),
+        (~(F.col("paid") | taken[PAY]), NOT_PAID),
+        (F.col("picked"), ALREADY_PICKED_UP),
+    )
+
+
+def _delivery_refusal(taken: Taken) -> Column:
+    return first_failure(
+        *_names_order_that_is(PENDING, taken),
+        *_is_signed_by_customer(),
+        (~(F.col("picked") | taken[PICK_UP]), NOT_PICKED_UP),
+        (F.col("delivered"), ALREADY_DELIVERED),
+        (~F.col("funds_ok"), NO_FUNDS),
+    )
+
+
+def _names_order_that_is(wanted: str, taken: Taken) -> list[Rule]:
     status = F.when(taken[DELIVER], COMPLETE).when(taken[PICK_UP], PENDING).otherwise(F.col("status"))
-    paid, picked = F.col("paid") | taken[PAY], F.col("picked") | taken[PICK_UP]
-    names_order = (is_blank(F.col("order_ref")) | (F.col("order_ref") == "0"), NO_ORDER_ID)
-    is_created = (~status.eqNullSafe(CREATED), WRONG_ORDER_ID)
-    is_pending = (~status.eqNullSafe(PENDING), WRONG_ORDER_ID)
-    unlocks_wallet = (F.col("credential_error").isNotNull(), F.col("credential_error"))
-    is_customer = (~F.col("by_customer"), WRONG_ACCOUNT)
-    has_funds = (~F.col("funds_ok"), NO_FUNDS)
-    return {
-        PAY: first_failure(names_order, is_created, unlocks_wallet, is_customer, (paid, ALREADY_PAID), has_funds),
-        PICK_UP: first_failure(
-            names_order,
-            is_created,
-            (is_blank(F.col("address")), NO_ADDRESS),
-            (~F.col("by_wallet"), WRONG_ADDRESS),
-            (~paid, NOT_PAID),
-            (picked, ALREADY_PICKED_UP),
-        ),
-        DELIVER: first_failure(
-            names_order,
-            is_pending,
-            unlocks_wallet,
-            is_customer,
-            (~picked, NOT_PICKED_UP),
-            (F.col("delivered"), ALREADY_DELIVERED),
-            has_funds,
-        ),
-    }
-
-
-def _by_event_type(values: dict[str, Column | str]) -> Column:
-    return F.when(is_event(PAY), values[PAY]).when(is_event(PICK_UP), values[PICK_UP]).otherwise(values[DELIVER])
+    return [(F.col("no_order_id"), NO_ORDER_ID), (~status.eqNullSafe(wanted), WRONG_ORDER_ID)]
+
+
+def _is_signed_by_customer() -> list[Rule]:
+    return [(F.col("credential_error").isNotNull(), F.col("credential_error")), (~F.col("by_customer"), WRONG_ACCOUNT)]
+
+
+_REFUSALS = {PAY: _payment_refusal, PICK_UP: _pick_up_refusal, DELIVER: _delivery_refusal}

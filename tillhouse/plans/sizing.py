@@ -22,15 +22,16 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all tasks before a step that multiplies them, however few bytes they are now."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows over all cores, about a megabyte to a task, before a step that multiplies them."""
+    spark = rows.sparkSession
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, min(task_count(spark), input_bytes(rows) // MB)))
 
 
-def use_all_tasks(rows: DataFrame) -> DataFrame:
-    """``spread`` rows that are costly to process, unless their files are tiny or fill all tasks as they are."""
-    fills_all_tasks = task_count(rows.sparkSession) * _ROW_GROUP_BYTES
-    return spread(rows) if _TINY_BYTES < input_bytes(rows) < fills_all_tasks else rows
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """``spread`` rows that are costly to process, unless their files are tiny or keep all cores busy as they are."""
+    fills_all_cores = rows.sparkSession.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
+    return spread(rows) if _TINY_BYTES < input_bytes(rows) < fills_all_cores else rows
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

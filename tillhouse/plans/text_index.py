@@ -23,7 +23,8 @@ def match_filters(filters: DataFrame, names: DataFrame) -> DataFrame:
     wanted = wanted.select("filter", F.explode(_filter_grams()).alias("gram"))
     wanted = wanted.withColumn("gram", F.xxhash64("gram"))
 
-    frequencies = materialize(postings.join(wanted.select("gram").distinct(), "gram", "left_semi").groupBy("gram").count())
+    asked_for = postings.join(wanted.select("gram").distinct(), "gram", "left_semi")
+    frequencies = materialize(asked_for.groupBy("gram").count())
     rarest = F.min(F.struct(F.zeroifnull("count").alias("names"), "gram"))
     anchors = wanted.join(frequencies, "gram", "left").groupBy("filter").agg(rarest.alias("rarest"))
     anchors = materialize(

@@ -61,7 +61,8 @@ def account_requests_stream(
         shop = Shop.empty(spark).replacing(shop_users=store.table("live_emails"))
         verdicts = accounts.replay_account_requests(shop, store.unseen(requests, "request_id", "account_decisions"))
         verdicts = materialize(verdicts.select("request_id", "route", _email(), "accepted", "message"))
-        last = verdicts.where("accepted").groupBy("email").agg(F.max_by(accounts.is_sign_up(), "request_id").alias("live"))
+        ends_live = F.max_by(accounts.is_sign_up(), "request_id")
+        last = verdicts.where("accepted").groupBy("email").agg(ends_live.alias("live"))
         with store.transaction() as pending:
             pending.append("account_decisions", verdicts)
             pending.merge("live_emails", ["email"], last.where("live"), gone=last.where(~F.col("live")))
