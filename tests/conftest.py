@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_tables
-from tests.support import sample_data, settings, write_data
+from tests.support import sample_data, write_data
 from tillhouse.plans.skew import HOT_KEY_ROWS_SETTING
-from tillhouse.session import build_session
+from tillhouse.session import build_session, changed_settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -38,7 +38,7 @@ def spark() -> SparkSession:
 @pytest.fixture
 def everything_hot(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the paths that huge tables take: every repeated key is hot, and ranges are many."""
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {HOT_KEY_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

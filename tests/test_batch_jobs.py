@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.odd_shop import odd_tables
@@ -16,7 +15,7 @@ from tillhouse.analytics.quality import store_integrity_audit
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.jobs import accounts, catalog, close, fulfilment, orders, reports, setup, warehouse
 from tillhouse.sources import schemas
-from tillhouse.sources.jdbc import Database
+from tillhouse.sources.jdbc import Database, Extent
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import SchemaMismatch
 
@@ -194,7 +193,7 @@ def test_setup_refuses_a_table_that_does_not_fit(spark, tmp_path, columns):
 
 
 def test_an_export_that_lacks_rows_is_not_committed(spark, tmp_path, odd_dir, monkeypatch):
-    monkeypatch.setattr(Database, "extent", lambda *_: Row(row_count=10**4, min_id=0, max_id=9))
+    monkeypatch.setattr(Database, "extent", lambda *_: Extent(row_count=10**4, min_id=0, max_id=9))
     with pytest.raises(setup.IncompleteExport):
         setup.database_export(spark, odd_dir, tmp_path)
     assert Store(spark, tmp_path).version == 0

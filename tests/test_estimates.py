@@ -7,9 +7,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.support import START, at, database, rows_of, settings, shop_of, wallet
+from tests.support import START, at, database, rows_of, shop_of, wallet
 from tillhouse.analytics import abuse, centrality, communities, sketches
 from tillhouse.plans.baskets import gather_baskets
+from tillhouse.session import changed_settings
 from tillhouse.sources.tables import read_table
 
 EDGES = """
@@ -121,7 +122,7 @@ def test_communities_stay_within_connected_products(spark, any_dir):
 
 def test_communities_are_modular_and_repeatable(spark, sample_dir):
     found = rows_of(communities.product_communities(spark, sample_dir))
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert rows_of(communities.product_communities(spark, sample_dir)) == found
     home, mass = {row[0]: row[2] for row in found}, Counter()
     for _, strength, community, _ in found:

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from tests.odd_shop import odd_tables
-from tests.support import START, database, frame, rows_of, settings, shop_of, write_data
+from tests.support import START, database, frame, rows_of, shop_of, write_data
 from tillhouse.models import categorizer, churn, forecast, recommendations, segments, unpaid_orders
+from tillhouse.session import changed_settings
 from tillhouse.sources.store import Store
 
 AGED = """(
@@ -77,7 +78,7 @@ def test_a_shop_without_history_gets_even_odds(spark, tmp_path):
 
 def test_segments_are_tight_and_repeatable(spark, sample_dir):
     found = rows_of(segments.customer_segments(spark, sample_dir))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows_of(segments.customer_segments(spark, sample_dir)) == found
     traits = exact(sample_dir, f"SELECT email, min(age), count(*), sum(price) FROM {AGED} GROUP BY email")
     assert [row[:4] for row in found] == traits

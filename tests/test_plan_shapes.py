@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
 from tillhouse.analytics import sales
 from tillhouse.operators import accounts, catalog, history, lifecycle, orders, search, statistics
+from tillhouse.session import changed_settings
 from tillhouse.sources.shop import Shop
 
 
@@ -24,7 +24,7 @@ def plan_of(capsys):
 
 
 def test_operators_stay_in_the_jvm_and_join_only_on_keys(spark, shop, plan_of):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for rows in (
             statistics.product_statistics(shop),
             statistics.category_totals(shop),
@@ -69,7 +69,7 @@ def test_a_giant_order_is_split_when_lines_meet_orders(spark, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
-    with settings(spark, as_on_a_cluster):
+    with changed_settings(spark, as_on_a_cluster):
         units = statistics.units_by_product(lines, placed)
         units.toArrow()
         assert "skew=true" in plan_of(units)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 from tillhouse.analytics.baskets import frequent_sets
 from tillhouse.plans import ordering, skew
 from tillhouse.plans.baskets import gather_baskets, pair_counts
@@ -19,6 +19,7 @@ from tillhouse.plans.components import connected_components
 from tillhouse.plans.edit_distance import close_pairs
 from tillhouse.plans.lineage import CHECKPOINT_SETTING, materialize
 from tillhouse.plans.sizing import narrowed
+from tillhouse.session import changed_settings
 
 
 @pytest.fixture
@@ -37,7 +38,7 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
 
 def test_hot_keys_are_found_only_where_they_matter(spark, lopsided):
     assert not skew.find_hot_keys(lopsided, ["key"])
-    with settings(spark, {skew.HOT_KEY_ROWS_SETTING: "50"}):
+    with changed_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "50"}):
         hot = skew.find_hot_keys(lopsided, ["key"])
     assert rows_of(lopsided.where(hot.holds).select("key").distinct()) == [(None,), ("hot",)]
 
@@ -49,7 +50,7 @@ def test_lookup_equals_a_join(spark, everything_hot, lopsided, how):
 
 
 def test_lookup_spreads_a_hot_key_over_tasks(spark, everything_hot, lopsided):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = skew.lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
         per_task = Counter(rows_of(joined.select("key", F.spark_partition_id())))
     assert max(per_task.values()) <= 200

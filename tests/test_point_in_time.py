@@ -1,9 +1,12 @@
 """Replaying the four logs interleaved. The people, wallets and passwords are made up for the test."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
+from tests.odd_shop import LOG_START, odd_tables
+from tests.one_by_one import replay_one_by_one
 from tests.support import START, at, rows_of, wallet, write_data
 from tillhouse.jobs.close import shop_point_in_time_replay
 from tillhouse.sources.store import Store
@@ -81,3 +84,15 @@ def test_the_store_as_of_an_earlier_moment(spark, tmp_path, data_dir):
     assert rows_of(store.table("shop_users"), "email") == [(NEW,), (OLD,)]
     assert rows_of(store.table("products"), "product_id", "product_name") == [(1, "Rake"), (2, "Hoe")]
     assert rows_of(store.table("escrows")) == [(1, wallet(1), wallet(2), None, True, False, False, 5)]
+
+
+def test_odd_requests_give_what_handling_them_one_by_one_gives(spark, tmp_path, odd_dir):
+    moment = LOG_START + timedelta(hours=60)
+    shop_point_in_time_replay(spark, odd_dir, tmp_path, moment, wallet(2))
+    store, expected = Store(spark, tmp_path), replay_one_by_one(odd_tables(0), moment, wallet(2))
+    verdicts = rows_of(store.table("replay_verdicts"), "log", "id", "message")
+    outcomes = {None: "accepted", DENIED: "denied"}
+    assert {(log, key): outcomes.get(message, "refused") for log, key, message in verdicts} == expected.outcomes
+    assert len({(log, outcome) for (log, _), outcome in expected.outcomes.items()}) == 11
+    for name, rows in expected.tables.items():
+        assert rows_of(store.table(name)) == sorted(tuple(row.values()) for row in rows.values()), name

@@ -119,7 +119,8 @@ def test_requests_survive_json_files(spark, tmp_path, odd_dir):
 
 
 @pytest.mark.parametrize("connections", [1, 7])
-def test_rows_survive_a_database_however_it_is_read(spark, connections):
+def test_rows_survive_a_database_however_it_is_read(spark, monkeypatch, connections):
+    monkeypatch.setattr("tillhouse.sources.jdbc.ROWS_WORTH_BALANCING", 1)
     ids = [-(2**63), -1, 0, *range(5_000_000_000, 5_000_000_060), 2**63 - 1]
     texts = ["", "  padded  ", "雑貨 😀", "x" * 40_000]
     moment = datetime(2025, 3, 9, 2, 30, 0, 123_456)
@@ -132,4 +133,5 @@ def test_rows_survive_a_database_however_it_is_read(spark, connections):
         database.append("shop_orders", rows)
         read = database.read(spark, "shop_orders")
         assert (read.dtypes, rows_of(read)) == (rows.dtypes, rows_of(rows))
-        assert read.rdd.getNumPartitions() >= connections
+        per_task = rows_of(read.groupBy(F.spark_partition_id()).count(), "count")
+        assert per_task[-1][0] <= 2 * len(ids) / connections

@@ -1,5 +1,6 @@
 """Streams whose rows are repeated in later batches, and that are stopped and started again."""
 
+import contextlib
 import json
 from pathlib import Path
 
@@ -113,7 +114,15 @@ def test_a_late_call_joins_two_sessions(spark, tmp_path, everything_hot):
     assert joined == [(at(minutes=-20), at(minutes=40), 5, 4), (at(minutes=100), at(minutes=100), 1, 1)]
 
 
-def test_no_password_is_written_anywhere(spark, tmp_path, odd_dir):
+def test_a_micro_batch_leaves_no_scratch_files(spark, tmp_path, odd_dir):
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    earlier = set(scratch.iterdir())
+    requests.order_intake_stream(spark, odd_dir, tmp_path)
+    assert set(scratch.iterdir()) == earlier
+
+
+def test_no_password_is_written_anywhere(spark, tmp_path, odd_dir, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.inbox.scratch_scope", contextlib.nullcontext)
     scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
     earlier = set(scratch.iterdir())
     requests.account_requests_stream(spark, odd_dir, tmp_path / "stream")

@@ -1,7 +1,5 @@
 """Groups of products that sell together, by the Louvain method (Blondel et al., 2008) with parallel moves."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +9,13 @@ from tillhouse.plans.skew import find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
 MIN_EDGE_WEIGHT = 3
-# How often the products, and then their groups, get to move. More sweeps hardly raise the modularity.
-SWEEPS_PER_LEVEL = (4, 2)
+# Sweeps, and then levels, go on for as long as each adds this much modularity.
+MIN_GAIN = 0.02
 # One node in this many sits a sweep out, so that neighbours do not keep swapping places.
 RESTING_ONE_IN = 5
 
 
-def louvain(edges: DataFrame, sweeps_per_level: Sequence[int] = SWEEPS_PER_LEVEL) -> DataFrame:
+def louvain(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """``(node, strength, community)`` for edges ``(node, other, weight)`` that are given in both directions.
 
     Weights are integers and ties go by id, so the result does not depend on how the rows are partitioned.
@@ -25,13 +23,12 @@ def louvain(edges: DataFrame, sweeps_per_level: Sequence[int] = SWEEPS_PER_LEVEL
     edges, measured = materialize_measuring(edges, weight=F.sum("weight"))
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
     levels = []
-    for sweeps in sweeps_per_level:
-        if levels:
-            nodes, edges = _contract(levels[-1], edges)
-        nodes = nodes.withColumn("community", F.col("node"))
-        for sweep in range(sweeps):
-            nodes = materialize(_sweep(nodes, edges, measured["weight"] or 1, sweep))
-        levels.append(nodes)
+    while True:
+        grouped, gain = _settle(nodes, edges, measured["weight"] or 1, min_gain)
+        levels.append(grouped)
+        if gain < min_gain:
+            break
+        nodes, edges = _contract(grouped, edges)
 
     members = levels[0]
     for level in levels[1:]:
@@ -48,10 +45,22 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(members, groups, ["group"]).drop("group")
 
 
+def _settle(nodes: DataFrame, edges: DataFrame, total_strength: int, min_gain: float) -> tuple[DataFrame, float]:
+    """Start each node alone and sweep. Returns the best grouping seen, and the modularity it adds."""
+    grouping, seen = nodes.withColumn("community", F.col("node")), []
+    while len(seen) < 2 or seen[-1][1] - seen[-2][1] >= min_gain:
+        moved, measured = materialize_measuring(_sweep(grouping, edges, total_strength, len(seen)), fit=F.sum("fit"))
+        seen.append((grouping, round((measured["fit"] or 0) / total_strength, 9)))
+        grouping = moved.drop("fit")
+    return max(seen, key=lambda rated: rated[1])
+
+
 def _sweep(nodes: DataFrame, edges: DataFrame, total_strength: int, salt: int) -> DataFrame:
-    """Move each node that is not resting to the neighbouring community where it adds the most modularity."""
-    awake = edges.where(F.pmod(F.xxhash64(F.lit(salt), "node"), F.lit(RESTING_ONE_IN)) != 0)
-    to_neighbours = awake.join(nodes.select(F.col("node").alias("other"), "community"), "other")
+    """Move each node that is not resting to the neighbouring community where it adds the most modularity.
+
+    ``fit`` is what a node added where it was, so its sum rates the grouping before the sweep.
+    """
+    to_neighbours = edges.join(nodes.select(F.col("node").alias("other"), "community"), "other")
     ties = (
         to_neighbours.select("node", "community", "weight")
         .union(nodes.select("node", "community", F.lit(0)))
@@ -69,9 +78,12 @@ def _sweep(nodes: DataFrame, edges: DataFrame, total_strength: int, salt: int) -
     stronger = (F.col("mass") > F.col("strength")) | (
         (F.col("mass") == F.col("strength")) & (F.col("community") < F.col("home"))
     )
-    best = F.max(F.struct(gain, stays, "community"))["community"]
-    allowed = options.where(stays | (F.col("size") > 1) | stronger)
-    return allowed.groupBy("node", "strength").agg(best.alias("community"))
+    awake = F.pmod(F.xxhash64(F.lit(salt), "node"), F.lit(RESTING_ONE_IN)) != 0
+    allowed = options.where(stays | (awake & ((F.col("size") > 1) | stronger)))
+    return allowed.groupBy("node", "strength").agg(
+        F.max(F.struct(gain, stays, "community"))["community"].alias("community"),
+        F.max(F.when(stays, gain)).alias("fit"),
+    )
 
 
 def _contract(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,9 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,11 +14,23 @@ from tillhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path on shared storage. What is written there is removed when the application ends."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or _unset_checkpoint_dir(spark.sparkContext)
-    return f"{_application_folder(spark.sparkContext, shared)}/{label}-{uuid.uuid4().hex}"
+    """A new path on shared storage. It lasts until the enclosing ``scratch_scope``, or the application, ends."""
+    return f"{_scope_folder.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the intermediate results of a block when it ends, so that an endless job does not pile them up."""
+    with files.temporary_folder(spark.sparkContext, _scratch_root(spark), "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,6 +51,11 @@ def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return written, observation.get
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or _unset_checkpoint_dir(spark.sparkContext)
+    return _application_folder(spark.sparkContext, shared)
+
+
 def _unset_checkpoint_dir(context: SparkContext) -> str:
     if context.getCheckpointDir() is None:
         if context.master.split("[")[0] != "local":

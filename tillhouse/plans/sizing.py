@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 MB = 1 << 20
 # Below this much input, any extra shuffle costs more than it can save.
 _TINY_BYTES = MB // 4
@@ -19,7 +21,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session uses for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that Spark can read. Table data never passes here."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -58,11 +60,25 @@ def set_modified(context: SparkContext, location: str, epoch_millis: int) -> Non
 
 def create_transient_folder(context: SparkContext, parent: str, prefix: str) -> str:
     """Make a new folder with a random name under ``parent``. It is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(context, folder)
-    file_system.mkdirs(path)
+    file_system, path = _create_random_folder(context, parent, prefix)
     file_system.deleteOnExit(path)
-    return folder
+    return path.toString()
+
+
+@contextmanager
+def temporary_folder(context: SparkContext, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder with a random name under ``parent``. It is removed when the block ends."""
+    file_system, path = _create_random_folder(context, parent, prefix)
+    try:
+        yield path.toString()
+    finally:
+        file_system.delete(path, True)
+
+
+def _create_random_folder(context: SparkContext, parent: str, prefix: str) -> tuple[JavaObject, JavaObject]:
+    file_system, path = _resolve(context, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    file_system.mkdirs(path)
+    return file_system, path
 
 
 def _resolve(context: SparkContext, location: str) -> tuple[JavaObject, JavaObject]:

@@ -86,6 +86,8 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table. Later commits do not change the returned DataFrame."""
+        if name not in self:
+            raise LookupError(f"The store at {self.root} has no table {name}; it has {sorted(self.listings)}.")
         return self.listings[name].read(self.spark)
 
     def unseen(self, requests: DataFrame, key: str, *ledgers: str) -> DataFrame:
