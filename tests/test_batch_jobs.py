@@ -28,7 +28,7 @@ def contents(spark, store_dir, *tables):
 @pytest.mark.parametrize(
     ("job", "written_table", "commits_before_stop"),
     [
-        (orders.place_orders, "order_verdicts", 0),
+        (orders.place_orders, "placed_orders", 0),
         (fulfilment.fulfil_orders, "event_verdicts", 0),
         (reports.settle_orders, "payouts", 0),
         (accounts.replay_account_requests, "account_verdicts", 0),
@@ -80,11 +80,11 @@ def test_placing_orders_enlarges_the_tables_and_replaces_a_stray_escrow(spark, t
     assert tables["shop_orders"] == [(1, 18, "CREATED", START, "bo@shop.example", None)]
     assert tables["order_lines"] == [(1, 7, 1, 2)]
     assert tables["escrows"] == [(1, wallet(1), wallet(2), None, False, False, False, 0)]
-    assert tables["order_verdicts"][0] == (1, "bo@shop.example", START, False, "Field requests is missing.", "{")
+    assert tables["refused_orders"] == [(1, "bo@shop.example", START, "{", "Field requests is missing.")]
 
 
 def test_a_close_resumes_at_the_stage_where_it_stopped(spark, tmp_path, odd_dir):
-    stage_tables = ["upload_verdicts", "order_verdicts", "event_verdicts", "payouts"]
+    stage_tables = ["upload_verdicts", "placed_orders", "event_verdicts", "payouts"]
     for table in stage_tables[1:]:
         with stopping_before_commit_of(table):
             close.shop_batch_close(spark, odd_dir, tmp_path)

@@ -89,6 +89,19 @@ def test_a_document_is_exactly_one_json_value(spark):
     assert [value and json.loads(value) for value in found] == [*map(json.loads, sound), *[None] * len(broken)]
 
 
+def test_loose_integers(spark):
+    def read(value):
+        document = json_values.parse_document(F.format_string('{"n": %s}', value))
+        return json_values.as_integer(json_values.member(document, "n"))
+
+    cases = {"7": 7, "-2.9": -2, "0.0000001": 0, "1e3": 1000, "2.5e10": 25 * 10**9, "true": 1, '" +08 "': 8}
+    cases |= {'"\\u0031"': 1, f"{2**63 - 1}.5": 2**63 - 1}
+    cases |= dict.fromkeys(
+        [str(2**63), "1e19", "1e999", '"2.7"', '"1e3"', '"1\\n"', "[1.5]", '{"E": 1}', "false", "null"]
+    )
+    assert evaluate(spark, read, cases) == list(cases.values())
+
+
 def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     pair = frame(
         spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2025, 3, 9, 2, 30, 0, 750_000), datetime(2025, 3, 9, 4))]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import sales
 from tillhouse.operators import accounts, catalog, history, lifecycle, orders, search, statistics
 from tillhouse.session import changed_settings
+from tillhouse.sources.bucketed import open_bucketed, save_bucketed
 from tillhouse.sources.shop import Shop
 
 
@@ -73,3 +74,13 @@ def test_a_giant_order_is_split_when_lines_meet_orders(spark, plan_of):
         units = statistics.units_by_product(lines, placed)
         units.toArrow()
         assert "skew=true" in plan_of(units)
+
+
+def test_bucketed_order_tables_join_without_a_shuffle(spark, tmp_path, shop, plan_of):
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    save_bucketed(shop, "bucketed", buckets=4)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = statistics.product_statistics(open_bucketed(spark, "bucketed"))
+        assert "hashpartitioning(order_id" in plan_of(statistics.product_statistics(shop))
+        assert "hashpartitioning(order_id" not in plan_of(report)
+        assert rows_of(report) == rows_of(statistics.product_statistics(shop))

@@ -36,6 +36,26 @@ def courier_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return courier_statements(Shop.open(spark, data_dir))
 
 
+def wallet_flows(shop: Shop) -> DataFrame:
+    """Per wallet, in any role: what it has deposited, how much of that is still held, and what it has received."""
+    amount, paid, delivered = F.col("amount"), F.col("paid"), F.col("delivered")
+    parties = ["customer_address", "owner_address", "courier_address"]
+    involved = shop.escrows.unpivot(["amount", "paid", "delivered"], parties, "party", "address").dropna()
+    is_customer, is_owner, is_courier = (F.col("party") == party for party in parties)
+    flows = involved.groupBy(wallet_key("address").alias("wallet")).agg(
+        sum_if(is_customer & paid, amount).alias("deposited"),
+        sum_if(is_customer & paid & ~delivered, amount).alias("held"),
+        sum_if(is_owner & delivered, owner_share(amount)).alias("received_as_owner"),
+        sum_if(is_courier & delivered, courier_share(amount)).alias("received_as_courier"),
+    )
+    return flows.withColumn("net", F.col("received_as_owner") + F.col("received_as_courier") - F.col("deposited"))
+
+
+def wallet_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the shop's escrows have taken from and paid to each wallet, to check its balance against."""
+    return wallet_flows(Shop.open(spark, data_dir))
+
+
 def monthly_money_flow(shop: Shop) -> DataFrame:
     """The paid orders of each month. Their deposits are either held, paid out or stranded by dropped fractions."""
     amount, delivered = F.col("amount"), F.col("delivered")

@@ -24,26 +24,31 @@ def parse_document(text: Column) -> Column:
     return F.when((parsed["end"] == mark) & (F.size(parsed["value"]) == 1), F.get(parsed["value"], 0))
 
 
-def member(document: Column, name: str, data_type: str = "variant") -> Column:
-    """A member of a JSON object; null if it is absent, has another type, or there is no object."""
-    return F.try_variant_get(document, f"$.{name}", data_type)
+def elements(document: Column, name: str) -> Column:
+    """The elements of an object's array member; null if there is no such array."""
+    return F.try_variant_get(document, f"$.{name}", "array<variant>")
+
+
+def member(document: Column, name: str) -> Column:
+    """An object's member as normalized JSON text, which the functions below take; null if it is absent."""
+    return F.to_json(F.try_variant_get(document, f"$.{name}", "variant"))
 
 
 def is_missing(value: Column) -> Column:
     """True for a value that is absent, null, false, numeric zero or empty."""
-    return value.isNull() | F.to_json(value).isin(*_EMPTY_VALUES)
+    return value.isNull() | value.isin(*_EMPTY_VALUES)
 
 
-def as_string(value: Column) -> Column:
-    """The content of a JSON string; null for any other value."""
-    return F.when(_is_string(value), value.try_cast("string"))
+def string_content(value: Column) -> Column:
+    """What stands between the quotes of a JSON string, with its escapes unresolved; null for other values."""
+    return F.when(value.startswith('"'), F.substr(value, F.lit(2), F.length(value) - 2))
 
 
 def as_integer(value: Column) -> Column:
     """A number without its fraction, ``true`` as 1 or a string of digits, as a bigint; otherwise null."""
-    digits = parse_integer(value.try_cast("string"))
-    return F.when(_is_string(value), digits).otherwise(value.try_cast("bigint"))
-
-
-def _is_string(value: Column) -> Column:
-    return F.to_json(value).startswith('"')
+    return (
+        F.when(value.startswith('"'), parse_integer(string_content(value)))
+        .when(value == "true", 1)
+        .when(value.contains("E"), value.try_cast("double").try_cast("bigint"))
+        .otherwise(F.substring_index(value, ".", 1).try_cast("bigint"))
+    )

@@ -76,3 +76,9 @@ def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag logged calls whose token claims a role that the stored account lacks."""
     shop = Shop.open(spark, data_dir)
     return access.review_access(shop, shop.request_log)
+
+
+def calls_after_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find calls that were let through on the token of an account that had already been deleted."""
+    shop = Shop.open(spark, data_dir)
+    return access.calls_after_deletion(shop, shop.request_log)

@@ -71,6 +71,12 @@ def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.validate_catalog(shop, shop.catalog_uploads)
 
 
+def upload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every failing record of every upload, so that a file can be corrected in one go."""
+    shop = Shop.open(spark, data_dir)
+    return catalog.upload_errors(shop, shop.catalog_uploads)
+
+
 def resolve_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of the uploads' category names an import would reuse and which it would create."""
     shop = Shop.open(spark, data_dir)

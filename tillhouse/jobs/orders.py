@@ -1,7 +1,6 @@
 """Checking, pricing and placing order requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators import orders
 from tillhouse.plans.lineage import materialize, scratch_path
@@ -43,14 +42,13 @@ def place_orders(
 
 
 def apply_order_requests(store: Store, requests: DataFrame, owner_address: str | None = None) -> None:
-    """Commit the verdicts on the requests that have none yet, together with the orders they place."""
-    shop = Shop(store.table)
-    validated = orders.validate_orders(shop, store.unseen(requests, "request_id", "order_verdicts"))
-    validated = materialize(validated.withColumn("body", F.when(~F.col("accepted"), F.col("body"))))
+    """Place or refuse the requests that the store has not seen, in one commit."""
+    shop, requests = Shop(store.table), store.unseen(requests, "request_id", "placed_orders", "refused_orders")
+    validated = materialize(orders.validate_orders(shop, requests))
     placement = orders.place_orders(shop, validated, owner_address)
     with store.transaction() as pending:
         add_orders(pending, placement)
-        pending.append("order_verdicts", validated.select("request_id", "email", "ts", "accepted", "message", "body"))
+        pending.append("refused_orders", orders.refused_requests(validated, requests))
         pending.append("placed_orders", placement.placed)
 
 

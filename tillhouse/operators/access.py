@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import first_failure, is_true, translate
-from tillhouse.operators.accounts import roles_by_email
+from tillhouse.operators.accounts import is_deletion, replay_account_requests, roles_by_email
+from tillhouse.plans.lineage import materialize
+from tillhouse.plans.ordering import with_preceding
 from tillhouse.plans.skew import find_hot_keys, lookup
 from tillhouse.sources.schemas import COURIER, CUSTOMER, OWNER
 from tillhouse.sources.shop import Shop
@@ -63,6 +65,23 @@ def review_access(shop: Shop, log: DataFrame) -> DataFrame:
     )
 
 
+def calls_after_deletion(shop: Shop, log: DataFrame) -> DataFrame:
+    """The allowed calls whose token dates from before the last deletion of its account, with that deletion.
+
+    A token is never revoked, so it keeps working for the rest of its hour.
+    """
+    email = F.lower("email").alias("email")
+    erased = replay_account_requests(shop, log).where(F.col("accepted") & is_deletion())
+    deletions = erased.select("request_id", email, F.struct("request_id", "ts").alias("deletion"))
+    allowed = _guarded_calls(log).where(token_fault().isNull() & _claims_role())
+    calls = allowed.select("request_id", email, "route", "ts", "token_issued_at").distinct()
+    timeline = materialize(calls.unionByName(deletions, allowMissingColumns=True))
+    followed = with_preceding(timeline, ["email"], ["request_id"], {"last": (F.max, F.col("deletion"))})
+    return followed.where(F.col("token_issued_at") <= F.col("last.ts")).select(
+        *calls.columns, F.col("last.request_id").alias("deletion_id"), F.col("last.ts").alias("deleted_at")
+    )
+
+
 def _guarded_calls(log: DataFrame) -> DataFrame:
     route = F.col("route")
     return log.where(route.isin(*ROUTE_ROLES)).withColumn("required_role", translate(route, ROUTE_ROLES))

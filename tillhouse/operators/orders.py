@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_values import (
     allow_repeated_keys,
     as_integer,
-    as_string,
+    elements,
     is_missing,
     member,
     parse_document,
+    string_content,
 )
 from tillhouse.functions.money import PRICE, TOTAL
 from tillhouse.functions.rules import first_failure, is_true
@@ -33,6 +34,8 @@ ITEM_SUFFIX = " for request number %d."
 NO_ADDRESS = "Field address is missing."
 WRONG_ADDRESS = "Invalid address."
 
+_REQUEST_COLUMNS = ("email", "address", "address_fault")
+
 
 @dataclass(frozen=True)
 class Placement:
@@ -45,7 +48,7 @@ class Placement:
 
 
 def validate_orders(shop: Shop, requests: DataFrame, on_sale: Column | None = None) -> DataFrame:
-    """Check and price each distinct request, adding ``accepted``, ``message`` and ``address`` to it.
+    """Check and price each distinct request: ``(request_id, email, ts, address, accepted, message)``.
 
     Accepted requests also get ``price``, ``item_count`` and ``items``, a list of ``(item_no, product_id,
     quantity, unit_price)``. Spark computes only the columns that a caller goes on to use. ``on_sale`` is an
@@ -60,7 +63,7 @@ def validate_orders(shop: Shop, requests: DataFrame, on_sale: Column | None = No
     item_message = F.concat(fault, F.format_string(ITEM_SUFFIX, "item_no"))
     failure = F.when(fault.isNotNull(), F.struct("item_no", item_message.alias("message")))
     summed = items.groupBy("request_id", "ts").agg(
-        *[F.max(name).alias(name) for name in ("email", "body", "address", "address_fault")],
+        *[F.max(name).alias(name) for name in _REQUEST_COLUMNS],
         F.min(failure).alias("failure"),
         F.count("item_no").cast("int").alias("item_count"),
         F.sum(F.col("unit_price") * F.col("quantity")).cast(TOTAL).alias("price"),
@@ -71,7 +74,6 @@ def validate_orders(shop: Shop, requests: DataFrame, on_sale: Column | None = No
         "request_id",
         "email",
         "ts",
-        "body",
         "address",
         message.isNull().alias("accepted"),
         message.alias("message"),
@@ -79,6 +81,12 @@ def validate_orders(shop: Shop, requests: DataFrame, on_sale: Column | None = No
     )
 
 
+def refused_requests(validated: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests that were refused, each once, as it was sent and with its ``message``."""
+    messages = validated.where(~F.col("accepted")).select("request_id", "message")
+    return requests.dropDuplicates(["request_id"]).join(messages, "request_id")
+
+
 def price_orders(validated: DataFrame) -> DataFrame:
     """One row per item of each accepted request, with its amount, the request's total and the amount due."""
     total = F.col("price")
@@ -149,22 +157,19 @@ def _unpaid_escrows(shop: Shop, placed: DataFrame, owner_address: str | None) ->
 def _read_items(requests: DataFrame) -> DataFrame:
     """One row per item with the faults that need no catalog, or one row with null ``item_no`` if it has none.
 
-    What belongs to the whole request is kept on its first row only, so a long body is not shuffled per item.
+    What belongs to the whole request is kept on its first row only, so that it is not shuffled once per item.
     """
-    document, address = F.col("document"), F.col("address")
-    parsed = requests.withColumn("document", parse_document(F.col("body"))).withColumns(
-        {"listed": member(document, "requests", "array<variant>"), "address": member(document, "address")}
-    )
-    address_fault = first_failure(
-        (is_missing(address), NO_ADDRESS), (~is_true(is_wallet(as_string(address))), WRONG_ADDRESS)
-    )
+    document, item, address = F.col("document"), F.col("item"), F.col("address")
+    wallet = F.when(is_wallet(string_content(address)), string_content(address))
+    address_fault = first_failure((is_missing(address), NO_ADDRESS), (wallet.isNull(), WRONG_ADDRESS))
     items = (
-        parsed.withColumns({"address_fault": address_fault, "address": as_string(address)})
+        requests.withColumn("document", parse_document(F.col("body")))
+        .withColumns({"listed": elements(document, "requests"), "address": member(document, "address")})
+        .withColumns({"address_fault": address_fault, "address": wallet})
         .select("*", F.posexplode_outer("listed").alias("item_no", "item"))
-        .withColumns({"raw_id": member(F.col("item"), "id"), "raw_quantity": member(F.col("item"), "quantity")})
-        .withColumns(
-            {"product_id": as_integer(F.col("raw_id")), "quantity": as_integer(F.col("raw_quantity")).try_cast("int")}
-        )
+        .withColumns({"raw_id": member(item, "id"), "raw_quantity": member(item, "quantity")})
+        .withColumn("product_id", as_integer(F.col("raw_id")))
+        .withColumn("quantity", as_integer(F.col("raw_quantity")).try_cast("int"))
     )
     item_fault = first_failure(
         (is_missing(F.col("raw_id")), NO_PRODUCT_ID),
@@ -180,5 +185,5 @@ def _read_items(requests: DataFrame) -> DataFrame:
         "product_id",
         "quantity",
         item_fault.alias("item_fault"),
-        *[F.when(is_first, F.col(name)).alias(name) for name in ("email", "body", "address", "address_fault")],
+        *[F.when(is_first, F.col(name)).alias(name) for name in _REQUEST_COLUMNS],
     )

@@ -63,7 +63,7 @@ def replay_shop(shop: Shop, as_of: datetime | None = None, owner_address: str |
 
     existed = F.col("exists_from").isNull() | (F.col("exists_from") <= F.col("ts"))
     shop = shop.replacing(products=shop.products.unionByName(listed, allowMissingColumns=True))
-    validated = materialize(orders.validate_orders(shop, requests.where("admitted"), existed).drop("body"))
+    validated = materialize(orders.validate_orders(shop, requests.where("admitted"), existed))
     placement = orders.place_orders(shop, validated, owner_address)
 
     placed = placement.shop_orders.withColumn("exists_from", F.col("created_at"))

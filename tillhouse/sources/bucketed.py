@@ -1,0 +1,32 @@
+"""A copy of the stored tables in Spark's catalog, bucketed so that the commonest joins need no shuffle.
+
+It pays when many reports run on one snapshot. A bucket is read by one task and cannot be split, so a shop in
+which a single order or product holds a large share of a table should stay with plain files.
+"""
+
+from pyspark.sql import SparkSession
+
+from tillhouse.sources.shop import Shop
+
+BUCKET_KEYS = {
+    "shop_orders": "order_id",
+    "order_lines": "order_id",
+    "escrows": "order_id",
+    "products": "product_id",
+    "product_categories": "product_id",
+    "shop_users": "user_id",
+    "user_roles": "user_id",
+}
+
+
+def save_bucketed(shop: Shop, database: str, buckets: int) -> None:
+    """Create the stored tables in a catalog database that does not have them yet, with one file per bucket."""
+    shop.categories.write.saveAsTable(f"{database}.categories")
+    for table, key in BUCKET_KEYS.items():
+        writer = shop[table].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(f"{database}.{table}")
+
+
+def open_bucketed(spark: SparkSession, database: str) -> Shop:
+    """The shop whose tables are in a catalog database."""
+    return Shop(lambda table: spark.table(f"{database}.{table}"))

@@ -22,19 +22,18 @@ def order_intake_stream(
     """Validate and price order requests as they arrive, sending accepted and refused ones to separate tables."""
     store = Store(spark, store_dir).adopt(data_dir, "products")
     inbox = inbox or replay_inbox(store, read_table(spark, data_dir, "order_requests"), "json")
-    verdict = ["request_id", "email", "ts", "accepted", "message"]
 
     def on_batch(requests: DataFrame, _: int) -> None:
         new = store.unseen(requests, "request_id", "accepted_requests", "refused_requests")
-        validated = materialize(orders.validate_orders(Shop(store.table), new).drop("items"))
-        accepted, refused = validated.where("accepted"), validated.where(~F.col("accepted"))
+        validated = materialize(orders.validate_orders(Shop(store.table), new))
         with store.transaction() as pending:
-            pending.append("accepted_requests", accepted.select(*verdict, "body", "price", "item_count"))
-            pending.append("refused_requests", refused.select(*verdict, "body"))
+            pending.append("accepted_requests", validated.where("accepted").drop("accepted", "message"))
+            pending.append("refused_requests", orders.refused_requests(validated, new))
 
     inbox.run(store, inbox.read(spark, "order_requests"), on_batch)
     both = store.table("accepted_requests").unionByName(store.table("refused_requests"), allowMissingColumns=True)
-    return both.drop("body")
+    accepted = F.col("message").isNull().alias("accepted")
+    return both.select("request_id", "email", "ts", accepted, "message", "price", "item_count")
 
 
 def catalog_import_stream(
