@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import rows_of
 from tillhouse.analytics import sales
 from tillhouse.operators import accounts, catalog, history, lifecycle, orders, search, statistics
 from tillhouse.session import changed_settings

@@ -79,9 +79,12 @@ def test_a_batch_that_is_stopped_before_its_commit_is_not_lost(spark, tmp_path,
     assert_equals_sql(feed.run(), equivalent_sql(job), odd_dir)
 
 
-def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path, odd_dir):
-    result = Feed(spark, tmp_path, requests.order_intake_stream, "order_requests", odd_dir).run()
+def test_an_empty_inbox_gives_an_empty_table_and_reserves_the_store(spark, tmp_path, odd_dir):
+    feed = Feed(spark, tmp_path, requests.order_intake_stream, "order_requests", odd_dir)
+    result = feed.run()
     assert (result.columns[0], rows_of(result)) == ("request_id", [])
+    with pytest.raises(ValueError, match="belongs to the stream of order intake"):
+        sales.product_statistics_stream(spark, odd_dir, feed.store_dir)
 
 
 def test_an_alert_is_raised_by_other_orders_events_and_withdrawn_by_a_late_pick_up(spark, tmp_path):

@@ -57,20 +57,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(SHOWN_ROWS)
     if options["store_dir"]:
         store = Store(spark, options["store_dir"])
-        print(f"Commit {store.version} of {store.root} holds: {', '.join(sorted(store.listings))}")
+        if options["compact"]:
+            store.compact()
+        _print_contents(store)
     else:
         print("This was a trial run. Pass --store-dir to keep the output.")
 
 
+def _print_contents(store: Store) -> None:
+    print(f"Commit {store.version} of {store.root}:")
+    for name, listing in sorted(store.listings.items()):
+        print(f"  {name}", *listing.folders, *[f"{folder} (changes)" for folder in listing.changes], sep="\n    ")
+
+
 def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Data jobs for an online shop.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         needs_data = typing.get_type_hints(job)["data_dir"] is str
         command.add_argument("--data-dir", required=needs_data, help="a folder of <table>.parquet, or a store")
         command.add_argument("--store-dir", help="the store that receives the output")
+        command.add_argument("--compact", action="store_true", help="then rewrite changed tables as plain Parquet")
         for parameter, kind in _parameters(job).items():
             if dataclasses.is_dataclass(kind):
                 for part in dataclasses.fields(kind):

@@ -2,7 +2,7 @@
 
 A job handles the files that have arrived in its ``Inbox``, commits each micro-batch to the store and returns
 the table it maintains. Called again with the same store, it resumes. Without an inbox it replays the log
-that is archived in ``data_dir``. Each running job needs a store of its own.
+that is archived in ``data_dir``. Each job needs a store of its own.
 
 No job sets a watermark, because a request counts however late it arrives.
 """

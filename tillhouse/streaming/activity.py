@@ -92,7 +92,7 @@ def user_sessions_stream(
         F.lit(1).alias("requests"),
         (F.col("route") == "search").cast("int").alias("searches"),
     )
-    inbox.run(store, calls, lambda batch, _: _update_sessions(store, batch))
+    inbox.run(store, "sessions", calls, lambda batch, _: _update_sessions(store, batch))
     return store.table("sessions")
 
 
@@ -116,7 +116,7 @@ def _keep_current(store: Store, inbox: Inbox, table: str, key: Sequence[str], ag
         with store.transaction() as pending:
             pending.merge(table, key, changed)
 
-    inbox.run(store, aggregate, on_batch, output_mode="update")
+    inbox.run(store, table, aggregate, on_batch, output_mode="update")
     return store.table(table)
 
 

@@ -36,7 +36,8 @@ def track_orders(store: Store, inbox: Inbox, *views: Callable[[Store, EventBatch
             for update in views:
                 update(store, batch)
 
-    inbox.run(store, inbox.read(store.spark, "order_events"), on_batch)
+    name = ", ".join(["order events", *[update.__name__ for update in views]])
+    inbox.run(store, name, inbox.read(store.spark, "order_events"), on_batch)
 
 
 def track_orders_stream(

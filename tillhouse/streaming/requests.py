@@ -30,7 +30,7 @@ def order_intake_stream(
             pending.append("accepted_requests", validated.where("accepted").drop("accepted", "message"))
             pending.append("refused_requests", orders.refused_requests(validated, new))
 
-    inbox.run(store, inbox.read(spark, "order_requests"), on_batch)
+    inbox.run(store, "order intake", inbox.read(spark, "order_requests"), on_batch)
     both = store.table("accepted_requests").unionByName(store.table("refused_requests"), allowMissingColumns=True)
     accepted = F.col("message").isNull().alias("accepted")
     return both.select("request_id", "email", "ts", accepted, "message", "price", "item_count")
@@ -42,7 +42,8 @@ def catalog_import_stream(
     """Import uploads as they arrive, checking each against the catalog as earlier ones have left it."""
     store = Store(spark, store_dir).adopt(data_dir, *CATALOG_TABLES)
     inbox = inbox or replay_inbox(store, read_table(spark, data_dir, "catalog_uploads"))
-    inbox.run(store, inbox.read(spark, "catalog_uploads"), lambda uploads, _: apply_uploads(store, uploads))
+    uploads = inbox.read(spark, "catalog_uploads")
+    inbox.run(store, "catalog imports", uploads, lambda batch, _: apply_uploads(store, batch))
     return store.table("upload_verdicts")
 
 
@@ -66,7 +67,7 @@ def account_requests_stream(
             pending.append("account_decisions", verdicts)
             pending.merge("live_emails", ["email"], last.where("live"), gone=last.where(~F.col("live")))
 
-    inbox.run(store, inbox.read(spark, "request_log"), on_batch)
+    inbox.run(store, "account requests", inbox.read(spark, "request_log"), on_batch)
     return store.table("account_decisions")
 
 

@@ -20,5 +20,5 @@ def product_statistics_stream(
         units = statistics.units_by_product(lines, shop.shop_orders)
         merge_units(store, "live_product_report", batch_id, units, shop.products)
 
-    inbox.run(store, inbox.read(spark, "order_lines"), on_batch)
+    inbox.run(store, "product sales", inbox.read(spark, "order_lines"), on_batch)
     return statistics.totals_by_name(store.table("live_product_report"))
