@@ -38,8 +38,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def everything_hot(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the paths that huge tables take: every repeated key is hot, and ranges are many."""
-    with changed_settings(spark, {HOT_KEY_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Make a few rows take the paths that huge tables take: repeated keys are hot, ranges many, broadcasts off."""
+    as_if_huge = {
+        HOT_KEY_ROWS_SETTING: "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with changed_settings(spark, as_if_huge):
         yield
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.baskets import PAIR, Baskets, ascending_pairs, gather_baskets, pair_counts
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.sizing import facing_exploded
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import stack
 
@@ -43,7 +44,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int = MIN_SET_BASKETS, max_size
     Sets grow by one product per step, and only from two frequent sets of one basket that differ in their
     last product. MLlib's FP-growth has no limit on the size and mines a hot product in a single task.
     """
-    pairs = _frequent_pairs(baskets, min_baskets)
+    pairs = materialize(_frequent_pairs(baskets, min_baskets))
     found, occurrences = [pairs.select(*_SET, "baskets")], _pair_occurrences(baskets, pairs)
     for _ in range(2, max_size):
         endings = occurrences.groupBy("order_id", "stem").agg(F.sort_array(F.collect_list("last")).alias("products"))
@@ -81,7 +82,8 @@ def _frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 
 def _pair_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    occurrences = ascending_pairs(baskets.ordinary, "order_id").join(pairs, PAIR).select("order_id", *_SET)
+    listed = ascending_pairs(baskets.ordinary, "order_id")
+    occurrences = listed.join(facing_exploded(pairs), PAIR).select("order_id", *_SET)
     if not baskets.any_wide:
         return occurrences
     wide = baskets.members.where("wide").drop("wide")

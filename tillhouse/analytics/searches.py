@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans.concurrency import side_by_side
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import with_preceding
+from tillhouse.plans.sizing import facing_exploded
 from tillhouse.plans.text_index import match_filters
 from tillhouse.sources.shop import Shop
 
@@ -36,7 +37,7 @@ def search_yields(shop: Shop) -> DataFrame:
 
     shelved = hits.withColumn("category_id", F.explode_outer("category_ids")).drop("category_ids")
     found = shelved.withColumn("category_filter", F.lit("")).unionByName(
-        shelved.join(wanted, ["name_filter", "category_id"])
+        shelved.join(facing_exploded(wanted), ["name_filter", "category_id"])
     )
     products = found.drop("category_id").distinct().groupBy(*FILTERS).agg(F.sum("products").alias("product_count"))
     categories = found.groupBy(*FILTERS).agg(F.count_distinct("category_id").alias("category_count"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.categories import category_lists
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.sizing import facing_exploded
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
@@ -40,7 +41,7 @@ def suggest_categories(rules: DataFrame, products: DataFrame) -> DataFrame:
     """``(product_id, suggested, confidence)``. Products without a ``fold`` use the rules from all products."""
     if "fold" not in products.columns:
         products = products.withColumn("fold", F.lit(ALL_FOLDS))
-    applicable = _with_words(products).join(rules, ["word", "fold"])
+    applicable = _with_words(products).join(facing_exploded(rules), ["word", "fold"])
     surest = applicable.groupBy("product_id").agg(F.max(F.struct("confidence", "suggested")).alias("rule"))
     return surest.select("product_id", "rule.suggested", "rule.confidence")
 

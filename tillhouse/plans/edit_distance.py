@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.lineage import materialize, materialize_measuring
-from tillhouse.plans.sizing import spread
+from tillhouse.plans.sizing import facing_exploded, spread
 from tillhouse.sources.tables import stack
 
 MAX_EDITS = 2
@@ -85,7 +85,7 @@ def _in_shared_buckets(entries: DataFrame, max_comparisons: int) -> DataFrame:
     shared = materialize(sizes.where((F.col("anchors") > 0) & (F.col("entries") > 1)).drop("entries"))
     # With only two characters left, nearly everything in a bucket is a true pair and splitting cannot help.
     crowded = (F.col("anchors") > max_comparisons) & (F.col("length") > MAX_EDITS)
-    return entries.join(shared, "bucket").select(*entries.columns, crowded.alias("crowded"))
+    return entries.join(facing_exploded(shared), "bucket").select(*entries.columns, crowded.alias("crowded"))
 
 
 def _compare(entries: DataFrame) -> DataFrame:

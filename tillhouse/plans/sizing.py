@@ -1,6 +1,7 @@
 """Plan choices that depend on how large the inputs are. None of them changes a result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -19,6 +20,20 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def facing_exploded(table: DataFrame) -> DataFrame:
+    """A written table, ready for an inner join with exploded rows: broadcast if it fits, and shuffled if not.
+
+    Spark sizes exploded rows like the few they came from, and might otherwise try to broadcast those.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session uses for a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

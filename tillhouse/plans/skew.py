@@ -4,39 +4,50 @@ Adaptive execution splits a skewed join only when both sides come straight from
 joins of stored tables, but not a join back to an aggregate on the same key; ``lookup`` is for those.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.sizing import input_bytes, task_count
+from tillhouse.plans.sizing import fits_broadcast, input_bytes, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key outside the hottest thousand holds less than a thousandth of the rows and needs no splitting.
 MAX_HOT_KEYS = 1_000
-# Rows that a key at the threshold is expected to contribute to the estimate.
+# For a key just at the threshold: the rows it should contribute to the estimate, and the tasks it gets.
 _HITS_AT_THRESHOLD = 100
+_TASKS_AT_THRESHOLD = 4
 # Files with less than this many bytes for each row that a task may take are too small to need an estimate.
 _BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that hold many rows. They steer partitioning and never change a result."""
+    """The values of ``keys`` that hold many rows. They steer partitioning and never change a result.
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    ``tasks`` maps the hash of each such value to the number of tasks it deserves, hottest first.
+    """
+
+    keys: Sequence[str]
+    tasks: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.tasks)
 
     @property
     def holds(self) -> Column:
         """True for the rows of a hot key, which may be null."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.tasks)
+
+    @property
+    def salts(self) -> Column:
+        """The number of tasks for a row's key: 1 unless it is hot."""
+        tasks = F.map_from_arrays(F.lit(list(self.tasks)), F.lit(list(self.tasks.values())))
+        return F.when(self.holds, tasks[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
@@ -44,7 +55,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     threshold = max(2, limit // fan_out)
     if input_bytes(rows) < threshold * _BYTES_PER_ROW:
-        return HotKeys(tuple(keys), ())
+        return HotKeys(keys, {})
     fraction = min(1.0, _HITS_AT_THRESHOLD / threshold)
     hottest = (
         rows.sample(fraction, seed=0)
@@ -54,22 +65,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return HotKeys(tuple(keys), tuple(row.key_hash for row in hottest))
+    most_tasks, hits_per_task = task_count(rows.sparkSession), threshold * fraction / _TASKS_AT_THRESHOLD
+    return HotKeys(keys, {key_hash: min(most_tasks, math.ceil(hits / hits_per_task)) for key_hash, hits in hottest})
 
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the hot keys of ``facts`` are salted.
+    """An inner, left, semi or anti join that broadcasts ``table`` if it fits, and else salts the hot keys.
 
     Their facts are dealt over many tasks, and only their rows of ``table`` are replicated. The salt is a
     hash of the row, so a retried task deals the same way. Pass ``hot`` to reuse an earlier estimate.
     """
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), list(keys), how)
     hot = find_hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return facts.join(table, list(keys), how)
-    salts = task_count(facts.sparkSession)
-    one_salt = F.when(hot.holds, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(hot.holds, salts - 1).otherwise(0))
-    replicated = table.withColumn("_salt", F.explode(all_salts))
-    return facts.withColumn("_salt", one_salt).join(replicated, [*keys, "_salt"], how).drop("_salt")
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), hot.salts))
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
+    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")

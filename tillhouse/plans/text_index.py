@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.patterns import filter_regex, is_plain, literal_runs
 from tillhouse.plans.lineage import materialize
-from tillhouse.plans.sizing import spread
+from tillhouse.plans.sizing import facing_exploded, spread
 
 # Lengths of the pieces of text that are indexed. A filter uses the longest that its literal text allows.
 GRAM_SIZES = (6, 3, 2, 1)
@@ -32,9 +32,9 @@ def match_filters(filters: DataFrame, names: DataFrame) -> DataFrame:
             "filter", "rarest.gram", F.when(~is_plain(F.col("filter")), filter_regex(F.col("filter"))).alias("regex")
         )
     )
-    text = F.col("text")
+    candidates, text = postings.join(facing_exploded(anchors), "gram"), F.col("text")
     fits = F.when(F.col("regex").isNull(), text.contains(F.col("filter"))).otherwise(F.rlike(text, "regex"))
-    return postings.join(anchors, "gram").join(names, "id").where(fits).select("filter", *names.columns)
+    return candidates.join(names, "id").where(fits).select("filter", *names.columns)
 
 
 def _grams(text: Column, size: int) -> Column:
