@@ -18,8 +18,7 @@ from tillhouse.sources.shop import Shop
 
 MIN_PRODUCTS = 5
 MIN_SIMILARITY = Fraction(1, 2)
-# Two sets are compared in full only if this many of their rarest products agree.
-RARE_MATCHES = 2
+# How many other sets a rare product is expected to lead to, when looking for products that lead to too many.
 _EXPECTED_PARTNERS = 100
 
 
@@ -102,7 +101,7 @@ def _similar_sets(items: DataFrame, threshold: Fraction) -> DataFrame:
         .where((needed <= size) & _near_start("place", size, needed) & _near_start("other_place", other_size, needed))
         .groupBy("id", "other_id", "size", "other_size")
         .count()
-        .where(F.col("count") >= F.least(F.lit(RARE_MATCHES), needed))
+        .where(F.col("count") >= F.least(_early_matches(needed), needed))
     )
     others = items.select(F.col("id").alias("other_id"), "product_id")
     shared = F.col("shared_products")
@@ -118,7 +117,12 @@ def _similar_sets(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _near_start(place: str, size: Column, overlap: Column) -> Column:
-    return F.col(place) <= size - overlap + RARE_MATCHES
+    return F.col(place) <= size - overlap + _early_matches(overlap)
+
+
+def _early_matches(overlap: Column) -> Column:
+    """How many products must agree near the start. Any number is exact; a few more spare most full comparisons."""
+    return 2 + integer_divide(overlap, 16)
 
 
 def _ceil(count: Column, share: Fraction) -> Column:

@@ -10,7 +10,7 @@ from tillhouse.functions.text import is_email
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import largest, with_preceding
 from tillhouse.plans.sizing import narrowed
-from tillhouse.plans.skew import find_hot_keys, lookup
+from tillhouse.plans.skew import find_hot_keys
 from tillhouse.sources.schemas import COURIER, CUSTOMER, ROLE_CODES
 from tillhouse.sources.shop import Shop
 
@@ -68,9 +68,10 @@ def replay_account_requests(shop: Shop, log: DataFrame) -> DataFrame:
     hot = find_hot_keys(requests, ["email_key"])
     stored = shop.shop_users.select(F.lower("email").alias("email_key"), F.lit(True).alias("stored"))
     stored = narrowed(stored, requests, "email_key").distinct()
-    requests = lookup(requests.dropDuplicates(["request_id"]), stored, ["email_key"], "left", hot)
     effect = F.when(F.col("form_fault").isNull(), F.struct("request_id", is_sign_up().alias("live")))
-    in_turn = with_preceding(requests, ["email_key"], ["request_id"], {"previous": (F.max, effect)}, hot=hot)
+    in_turn = with_preceding(
+        requests.distinct(), ["email_key"], ["request_id"], {"previous": (F.max, effect)}, start=stored, hot=hot
+    )
     live = is_true(F.coalesce("previous.live", "stored"))
     conflict = first_failure((is_sign_up() & live, EMAIL_TAKEN), (~is_sign_up() & ~live, UNKNOWN_USER))
     message = F.coalesce("form_fault", conflict)

@@ -14,7 +14,7 @@ from tillhouse.functions.rules import Rule, first_failure, is_blank, is_true, tr
 from tillhouse.functions.text import is_wallet, parse_integer, wallet_key
 from tillhouse.plans.ordering import with_preceding
 from tillhouse.plans.sizing import narrowed
-from tillhouse.plans.skew import find_hot_keys, lookup
+from tillhouse.plans.skew import find_hot_keys
 from tillhouse.sources.schemas import COMPLETE, CREATED, PENDING
 from tillhouse.sources.shop import Shop
 
@@ -56,28 +56,24 @@ def is_order_step() -> Column:
     return F.col("event_type").isin(PAY, PICK_UP, DELIVER)
 
 
-def replay_order_events(shop: Shop, events: DataFrame, order_exists: Column | None = None) -> DataFrame:
+def replay_order_events(shop: Shop, events: DataFrame) -> DataFrame:
     """The verdict on each distinct pay, pick-up and deliver event when they are handled by ``seq``.
 
     Beside ``accepted`` and ``message``, an accepted event has ``order_id``, ``status_after`` and, by type,
-    the ``amount`` paid or the ``courier_address``. ``order_exists`` is an optional further condition on
-    the columns of an order and the event's ``ts``.
+    the ``amount`` paid or the ``courier_address``.
     """
-    events = events.where(is_order_step()).withColumn("order_id", parse_integer(F.col("order_ref")))
-    hot = find_hot_keys(events, ["order_id"])
+    order_ref, address = F.col("order_ref"), F.col("address")
+    events = events.where(is_order_step()).withColumn("order_id", parse_integer(order_ref))
+    attempts = events.distinct().withColumns(
+        {
+            "no_order_id": is_blank(order_ref) | (order_ref == "0"),
+            "signer": F.when(~is_event(PICK_UP), wallet_key(address)),
+            "courier_address": F.when(is_event(PICK_UP), address),
+        }
+    )
     orders, escrows = (narrowed(table, events, "order_id") for table in (shop.shop_orders, shop.escrows))
-    stored = orders.drop("email").join(escrows.drop("courier_address", "amount"), "order_id")
-    attempts = lookup(events.dropDuplicates(["seq"]), stored, ["order_id"], "left", hot)
-    attempts = attempts.select(
-        *events.columns,
-        "price",
-        "paid",
-        "picked",
-        "delivered",
-        F.when(F.lit(True) if order_exists is None else order_exists, F.col("status")).alias("status"),
-        is_true(wallet_key("address") == wallet_key("customer_address")).alias("by_customer"),
-        (is_event(PICK_UP) & is_true(is_wallet(F.col("address")))).alias("by_wallet"),
-        (is_blank(F.col("order_ref")) | (F.col("order_ref") == "0")).alias("no_order_id"),
+    stored = orders.join(escrows, "order_id").select(
+        "order_id", "price", "status", "paid", "picked", "delivered", wallet_key("customer_address").alias("customer")
     )
 
     # A step has been taken once an earlier event would succeed at it, given only the steps before it.
@@ -86,10 +82,11 @@ def replay_order_events(shop: Shop, events: DataFrame, order_exists: Column | No
         steps.append({f"after_{step}": (F.max, is_event(step) & refusal(taken).isNull())})
         taken[step] = is_true(F.col(f"after_{step}"))
     message = translate(F.col("event_type"), {step: refusal(taken) for step, refusal in _REFUSALS.items()})
-    decided = with_preceding(attempts, ["order_id"], ["seq"], *steps, hot=hot).withColumn("message", message)
+    hot = find_hot_keys(events, ["order_id"])
+    in_turn = with_preceding(attempts, ["order_id"], ["seq"], *steps, start=stored, hot=hot)
 
     accepted = F.col("message").isNull()
-    return decided.select(
+    return in_turn.withColumn("message", message).select(
         "seq",
         "ts",
         "email",
@@ -99,7 +96,7 @@ def replay_order_events(shop: Shop, events: DataFrame, order_exists: Column | No
         F.when(accepted, F.col("order_id")).alias("order_id"),
         F.when(accepted, translate(F.col("event_type"), STATUS_AFTER)).alias("status_after"),
         F.when(accepted & is_event(PAY), whole_units(F.col("price"))).alias("amount"),
-        F.when(accepted & is_event(PICK_UP), F.col("address")).alias("courier_address"),
+        F.when(accepted, F.col("courier_address")).alias("courier_address"),
     )
 
 
@@ -156,8 +153,8 @@ def _payment_refusal(taken: Taken) -> Column:
 def _pick_up_refusal(taken: Taken) -> Column:
     return first_failure(
         *_names_order_that_is(CREATED, taken),
-        (is_blank(F.col("address")), NO_ADDRESS),
-        (~F.col("by_wallet"), WRONG_ADDRESS),
+        (is_blank(F.col("courier_address")), NO_ADDRESS),
+        (~is_wallet(F.col("courier_address")), WRONG_ADDRESS),
         (~(F.col("paid") | taken[PAY]), NOT_PAID),
         (F.col("picked"), ALREADY_PICKED_UP),
     )
@@ -179,7 +176,10 @@ def _names_order_that_is(wanted: str, taken: Taken) -> list[Rule]:
 
 
 def _is_signed_by_customer() -> list[Rule]:
-    return [(F.col("credential_error").isNotNull(), F.col("credential_error")), (~F.col("by_customer"), WRONG_ACCOUNT)]
+    return [
+        (F.col("credential_error").isNotNull(), F.col("credential_error")),
+        (~F.col("signer").eqNullSafe(F.col("customer")), WRONG_ACCOUNT),
+    ]
 
 
 _REFUSALS = {PAY: _payment_refusal, PICK_UP: _pick_up_refusal, DELIVER: _delivery_refusal}

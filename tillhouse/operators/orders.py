@@ -160,12 +160,13 @@ def _read_items(requests: DataFrame) -> DataFrame:
     What belongs to the whole request is kept on its first row only, so that it is not shuffled once per item.
     """
     document, item, address = F.col("document"), F.col("item"), F.col("address")
-    wallet = F.when(is_wallet(string_content(address)), string_content(address))
-    address_fault = first_failure((is_missing(address), NO_ADDRESS), (wallet.isNull(), WRONG_ADDRESS))
+    address_fault = first_failure((is_missing(F.col("raw_address")), NO_ADDRESS), (address.isNull(), WRONG_ADDRESS))
     items = (
         requests.withColumn("document", parse_document(F.col("body")))
-        .withColumns({"listed": elements(document, "requests"), "address": member(document, "address")})
-        .withColumns({"address_fault": address_fault, "address": wallet})
+        .withColumns({"listed": elements(document, "requests"), "raw_address": member(document, "address")})
+        .withColumn("address", string_content(F.col("raw_address")))
+        .withColumn("address", F.when(is_wallet(address), address))
+        .withColumn("address_fault", address_fault)
         .select("*", F.posexplode_outer("listed").alias("item_no", "item"))
         .withColumns({"raw_id": member(item, "id"), "raw_quantity": member(item, "quantity")})
         .withColumn("product_id", as_integer(F.col("raw_id")))

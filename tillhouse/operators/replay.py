@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import is_true
+from tillhouse.functions.text import parse_integer
 from tillhouse.operators import accounts, catalog, lifecycle, orders
 from tillhouse.operators.access import token_fault
 from tillhouse.plans.concurrency import side_by_side
@@ -61,17 +62,17 @@ def replay_shop(shop: Shop, as_of: datetime | None = None, owner_address: str |
         ],
     )
 
-    existed = F.col("exists_from").isNull() | (F.col("exists_from") <= F.col("ts"))
+    on_sale = F.col("listed_at").isNull() | (F.col("listed_at") <= F.col("ts"))
     shop = shop.replacing(products=shop.products.unionByName(listed, allowMissingColumns=True))
-    validated = materialize(orders.validate_orders(shop, requests.where("admitted"), existed))
+    validated = materialize(orders.validate_orders(shop, requests.where("admitted"), on_sale))
     placement = orders.place_orders(shop, validated, owner_address)
 
-    placed = placement.shop_orders.withColumn("exists_from", F.col("created_at"))
     shop = shop.replacing(
-        shop_orders=shop.shop_orders.unionByName(placed, allowMissingColumns=True),
-        escrows=shop.escrows.join(placed, "order_id", "left_anti").unionByName(placement.escrows),
+        shop_orders=shop.shop_orders.unionByName(placement.shop_orders),
+        escrows=shop.escrows.join(placement.escrows, "order_id", "left_anti").unionByName(placement.escrows),
     )
-    decided = materialize(lifecycle.replay_order_events(shop, events.where("admitted"), existed))
+    timely = _blind_to_later_orders(events.where("admitted"), placement.shop_orders)
+    decided = materialize(lifecycle.replay_order_events(shop, timely))
 
     verdicts = (
         account_verdicts.union(upload_verdicts)
@@ -92,7 +93,7 @@ def _replay_accounts(shop: Shop, log: DataFrame) -> tuple[accounts.AccountChange
 def _replay_uploads(shop: Shop, uploads: DataFrame) -> tuple[catalog.CatalogImport, DataFrame, DataFrame]:
     uploads = _in_turn(uploads)
     imported = catalog.load_catalog(shop, uploads)
-    listed = imported.products.join(uploads.select("upload_id", F.col("ts").alias("exists_from")), "upload_id")
+    listed = imported.products.join(uploads.select("upload_id", F.col("ts").alias("listed_at")), "upload_id")
     return imported, listed.drop("upload_id"), _verdicts("catalog_uploads", uploads, imported.verdicts)
 
 
@@ -119,6 +120,14 @@ def _admit(log: DataFrame, timeline: DataFrame, role: Column) -> DataFrame:
     return in_force.where(F.col(key).isNotNull()).select(*log.columns, admitted.alias("admitted"))
 
 
+def _blind_to_later_orders(events: DataFrame, placed: DataFrame) -> DataFrame:
+    """An event that names an order before it is placed names no order."""
+    times = placed.select("order_id", "created_at")
+    named = events.join(times, parse_integer(F.col("order_ref")) == F.col("order_id"), "left")
+    order_ref = F.when(F.col("ts") < F.col("created_at"), "not yet placed").otherwise(F.col("order_ref"))
+    return named.withColumn("order_ref", order_ref).select(*events.columns)
+
+
 def _in_turn(log: DataFrame) -> DataFrame:
     """Renumber a log's id in the order of sending, which the operators then follow. The old id is ``id``."""
     key = log.columns[0]

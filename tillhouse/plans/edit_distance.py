@@ -19,16 +19,18 @@ from tillhouse.sources.tables import stack
 MAX_EDITS = 2
 SEGMENTS = 5
 # A bucket is split further if its entries would each be compared with more texts than this.
-MAX_COMPARISONS = 32
+MAX_COMPARISONS = 256
 
 
 def close_pairs(texts: DataFrame, max_comparisons: int = MAX_COMPARISONS) -> DataFrame:
     """``(id, other_id, distance)`` with ``id < other_id``, for rows ``(id, text)`` whose texts all differ."""
     # An entry stands for a text as the partner of texts with ``length`` characters left. It is an
     # ``anchor`` if it can be the shorter side itself. Only pairs with an anchor are compared.
-    entries = texts.withColumn("surplus", F.explode(F.sequence(F.lit(0), F.least(F.lit(MAX_EDITS), F.length("text")))))
+    surplus = F.explode(F.sequence(F.lit(0), F.least(F.lit(MAX_EDITS), F.length("text"))))
+    entries = spread(texts).withColumn("parity", _parity(F.col("text"))).withColumn("surplus", surplus)
     entries = entries.select(
         "id",
+        "parity",
         F.lit(0).cast("bigint").alias("bucket"),
         (F.length("text") - F.col("surplus")).alias("length"),
         F.col("text").alias("rest"),
@@ -37,12 +39,12 @@ def close_pairs(texts: DataFrame, max_comparisons: int = MAX_COMPARISONS) -> Dat
     candidates = []
     while True:
         entries, measured = materialize_measuring(
-            _in_shared_buckets(_split(spread(entries)), max_comparisons), crowded=F.count_if("crowded")
+            _in_shared_buckets(_split(entries), max_comparisons), crowded=F.count_if("crowded")
         )
         candidates.append(_compare(entries.where(~F.col("crowded"))))
         if not measured["crowded"]:
             break
-        entries = entries.where("crowded")
+        entries = spread(entries.where("crowded"))
 
     both = stack(candidates).distinct().join(texts, "id").join(texts.toDF("other_id", "other_text"), "other_id")
     distance = F.levenshtein("text", "other_text", MAX_EDITS)
@@ -73,6 +75,7 @@ def _split(entries: DataFrame) -> DataFrame:
     kept = (between(F.lit(0), start), between(end, next_start), F.substr("rest", next_end + 1))
     return laid_out.where((start <= end) & (next_start <= next_end)).select(
         "id",
+        "parity",
         F.xxhash64("bucket", "length", first, second, *kept).alias("bucket"),
         (end - start + next_end - next_start - surplus).alias("length"),
         F.concat(between(start, end), between(next_start, next_end)).alias("rest"),
@@ -88,8 +91,21 @@ def _in_shared_buckets(entries: DataFrame, max_comparisons: int) -> DataFrame:
     return entries.join(facing_exploded(shared), "bucket").select(*entries.columns, crowded.alias("crowded"))
 
 
+def _parity(text: Column) -> Column:
+    """Every character flips one of 64 bits. An edit changes at most two, which rules most pairs out at once."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(character), 64)))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit("(?s)."), 0), F.lit(0).cast("bigint"), flip)
+
+
 def _compare(entries: DataFrame) -> DataFrame:
-    anchors = entries.where("anchor").select("bucket", "id", "rest").toDF("bucket", "other_id", "other_rest")
+    anchors = entries.where("anchor").select(
+        "bucket", *[F.col(name).alias(f"other_{name}") for name in ("id", "parity", "rest")]
+    )
     once = F.when(F.col("anchor"), F.col("id") < F.col("other_id")).otherwise(F.col("id") != F.col("other_id"))
-    close = entries.join(anchors, "bucket").where(once & (F.levenshtein("rest", "other_rest", MAX_EDITS) >= 0))
+    plausible = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * MAX_EDITS
+    is_close = F.when(plausible & once, F.levenshtein("rest", "other_rest", MAX_EDITS) >= 0)
+    close = entries.join(anchors, "bucket").where(is_close)
     return close.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))

@@ -26,21 +26,36 @@ _RANGE = "_range"
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Order, *steps: Aggregates, hot: HotKeys | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    *steps: Aggregates,
+    start: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows that come strictly before each row in its group.
 
     A step maps new column names to ``(F.sum or F.max, value)`` and may use the columns of earlier steps.
     The first row of a group gets null. ``order`` must be unique within a group; without ``keys`` the
     whole table is one group. The maximum of a struct that starts with ``order`` is the previous row.
+
+    ``start`` has at most one row per key, such as a stored state. It is left-joined first, in the same shuffle.
     """
     if not keys:
         return _scan_in_ranges(rows, keys, order, steps)
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    scanned = rows.where(~hot.holds) if hot else rows
+    ordinary = rows.where(~hot.holds) if hot else rows
+    if start is not None:
+        ordinary = ordinary.join(start, list(keys), "left")
     for step in steps:
-        scanned = scanned.withColumns(_over(step, _preceding(keys, order)))
-    return scanned.unionByName(_scan_in_ranges(rows.where(hot.holds), keys, order, steps)) if hot else scanned
+        ordinary = ordinary.withColumns(_over(step, _preceding(keys, order)))
+    if not hot:
+        return ordinary
+    crowded = rows.where(hot.holds)
+    if start is not None:
+        # This broadcasts at most MAX_HOT_KEYS rows.
+        crowded = crowded.join(F.broadcast(start.where(hot.holds)), list(keys), "left")
+    return ordinary.unionByName(_scan_in_ranges(crowded, keys, order, steps))
 
 
 def number_rows(

@@ -57,5 +57,5 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     Such a join cannot broadcast ``rows``, so a micro-batch would otherwise shuffle a whole stored table.
     """
     row_bytes = input_bytes(rows)
-    is_worth_it = row_bytes <= _SMALL_KEYS_BYTES and input_bytes(table) > max(_SMALL_TABLE_BYTES, row_bytes // 2)
+    is_worth_it = row_bytes <= _SMALL_KEYS_BYTES and input_bytes(table) > max(_SMALL_TABLE_BYTES, 4 * row_bytes)
     return table.join(rows.select(key).distinct(), key, "left_semi") if is_worth_it else table
