@@ -171,3 +171,19 @@ def test_forecast_follows_the_weekly_rhythm_and_ignores_the_test_days(spark):
     )
     for name, day, _, units in rows_of(forecast.backtest_demand(shop)):
         assert units == pytest.approx(0 if name == "Unused" else 6 if day.weekday() == 6 else 2)
+
+
+def test_forecast_follows_last_years_season_and_growth(spark):
+    days = pd.date_range("2024-01-01", "2025-06-30").to_pydatetime()
+    peaks_in_may = [(1, day, (3000 if day.month == 5 else 1000) * (day.year - 2023)) for day in days]
+    launched_last_june = [(2, day, 500) for day in days if day >= datetime(2024, 6, 1)]
+    sales = list(enumerate(peaks_in_may + launched_last_june))
+    shop = shop_of(
+        spark,
+        categories=[(1, "Cycling"), (2, "New In")],
+        product_categories=[(1, 1, 1), (2, 2, 2)],
+        shop_orders=[(number, "1.00", "CREATED", day, "a@shop.example") for number, (_, day, _) in sales],
+        order_lines=[(number, product_id, number, quantity) for number, (product_id, _, quantity) in sales],
+    )
+    actual, predicted = zip(*rows_of(forecast.backtest_demand(shop), "actual_units", "forecast_units"))
+    assert predicted == pytest.approx(actual, rel=0.06)

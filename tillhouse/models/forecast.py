@@ -1,41 +1,38 @@
-"""Daily demand per category: its typical level in the last quarter, times the shop's weekly rhythm."""
+"""Daily demand per category, as the product of its recent level, its season and the shop's weekly rhythm.
 
-from pyspark.sql import DataFrame, SparkSession
+Levels and seasons are medians, so a bulk order does not lift the forecast for the weeks after it.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.periods import last_day, with_age
+from tillhouse.functions.times import month_of
 from tillhouse.operators.categories import product_labels
 from tillhouse.plans.lineage import materialize
 from tillhouse.sources.shop import Shop
 
 HORIZON_DAYS = 28
-HISTORY_DAYS = 91
-
+LEVEL_DAYS = 56
+# Reaching this much further back covers the same calendar months of the year before.
+YEAR_AND_MONTH_DAYS = 366 + 31
+# Added to a season's daily units, so that the chance ups and downs of a small category hardly count.
+SEASON_PRIOR_UNITS = 3
 
-def backtest_demand(shop: Shop, horizon_days: int = HORIZON_DAYS, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """Actual and forecast units of every category on the last ``horizon_days``, from the days before them.
 
-    The level is a median, so a bulk order does not lift the forecast for the weeks after it.
-    """
-    days = _daily_units(shop, horizon_days + history_days).withColumn("weekday", F.col("age") % 7)
+def backtest_demand(shop: Shop, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Actual and forecast units of every category on the last ``horizon_days``, from the days before them."""
+    recent_days = horizon_days + LEVEL_DAYS
+    days = _daily_units(shop, recent_days + YEAR_AND_MONTH_DAYS, horizon_days)
     is_history = F.col("age") >= horizon_days
-    # Days before the shop's first order would pass for days without demand.
-    opening_age = with_age(shop.shop_orders).select(F.max("age")).scalar()
-    history = days.where(is_history & (F.col("age") <= opening_age))
-    rhythm = materialize(history.groupBy("weekday").agg((F.sum("units") / F.count("*")).alias("usual")))
-    relative = F.when(F.col("usual") > 0, F.col("units") / F.col("usual"))
-    levels = history.join(rhythm, "weekday").groupBy("category_name").agg(F.median(relative).alias("level"))
-    return (
-        days.where(~is_history)
-        .join(levels, "category_name", "left")
-        .join(rhythm, "weekday", "left")
-        .select(
-            "category_name",
-            F.date_sub(last_day(shop.shop_orders), "age").alias("day"),
-            F.col("units").alias("actual_units"),
-            F.greatest(F.col("level") * F.col("usual"), F.lit(0.0)).alias("forecast_units"),
-        )
-    )
+    days = days.join(_weekly_rhythm(days.where(is_history)), "weekday", "left")
+    days = days.withColumn("steady", F.when(F.col("rhythm") > 0, F.col("units") / F.col("rhythm")))
+
+    recent = _with_season(days.where(F.col("age") < recent_days), days.where(is_history))
+    level = F.median(F.when(is_history, F.col("steady") / F.col("season"))).over(Window.partitionBy("category_name"))
+    forecast = F.greatest(level * F.col("season") * F.col("rhythm"), F.lit(0.0))
+    tested = recent.withColumn("forecast_units", forecast).where(~is_history)
+    return tested.select("category_name", "day", F.col("units").alias("actual_units"), "forecast_units")
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +40,36 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_demand(Shop.open(spark, data_dir))
 
 
-def _daily_units(shop: Shop, days: int) -> DataFrame:
-    """``(category_name, age, units)`` for every category on each of the last ``days`` days."""
-    orders = with_age(shop.shop_orders).where(F.col("age") < days)
-    lines = shop.order_lines.join(orders, "order_id")
-    per_product = lines.groupBy("product_id", "age").agg(F.sum("quantity").alias("units"))
+def _daily_units(shop: Shop, most_days: int, least_days: int) -> DataFrame:
+    """One row per category and recent day. Days before the first order would pass for days without demand."""
+    orders = with_age(shop.shop_orders).where(F.col("age") < most_days)
+    per_product = shop.order_lines.join(orders, "order_id").groupBy("product_id", "age").agg(
+        F.sum("quantity").alias("units")
+    )
     ordered = per_product.join(product_labels(shop), "product_id").groupBy("category_name", "age")
-    names = shop.categories.select("category_name").distinct()
-    calendar = names.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    filled = calendar.join(ordered.agg(F.sum("units").alias("units")), ["category_name", "age"], "left")
-    return materialize(filled.fillna(0, ["units"]))
+    names = shop.categories.select("category_name").distinct().withColumn(
+        "oldest", orders.select(F.max("age")).scalar()
+    )
+    ages = F.sequence(F.lit(0), F.greatest("oldest", F.lit(least_days - 1)))
+    calendar = names.dropna().select("category_name", F.explode(ages).alias("age"))
+    days = calendar.join(ordered.agg(F.sum("units").alias("units")), ["category_name", "age"], "left").fillna(0)
+    days = days.withColumn("day", F.date_sub(last_day(shop.shop_orders), "age"))
+    return materialize(days.withColumns({"weekday": F.weekday("day"), "month": month_of("day")}))
+
+
+def _weekly_rhythm(history: DataFrame) -> DataFrame:
+    """Each weekday's demand as a multiple of the average day's."""
+    mean = F.try_divide(F.sum("units"), F.count("*"))
+    by_weekday = history.groupBy("weekday").agg(mean.alias("mean"))
+    return materialize(
+        by_weekday.select("weekday", F.try_divide("mean", history.select(mean).scalar()).alias("rhythm"))
+    )
+
+
+def _with_season(days: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the demand in the same month a year earlier, or 1 throughout if the category did not sell then."""
+    months = history.groupBy("category_name", F.add_months("month", 12).alias("month"))
+    typical = F.when(F.sum("units") > 0, F.greatest(F.median("steady"), F.lit(0.0)) + SEASON_PRIOR_UNITS)
+    seasons = days.join(months.agg(typical.alias("season")), ["category_name", "month"], "left")
+    is_known = F.bool_and(F.col("season").isNotNull()).over(Window.partitionBy("category_name"))
+    return seasons.withColumn("season", F.when(is_known, F.col("season")).otherwise(1.0))
