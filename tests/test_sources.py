@@ -1,7 +1,9 @@
 """The store, and exact round trips through every format. The awkward texts are made up for the test."""
 
+import dataclasses
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +137,13 @@ def test_rows_survive_a_database_however_it_is_read(spark, monkeypatch, connecti
         assert (read.dtypes, rows_of(read)) == (rows.dtypes, rows_of(rows))
         per_task = rows_of(read.groupBy(F.spark_partition_id()).count(), "count")
         assert per_task[-1][0] <= 2 * len(ids) / connections
+
+
+def test_a_database_with_other_names_is_read_through_queries(spark):
+    query = 'SELECT "id" AS "product_id", "name" AS "product_name", "price" FROM articles'
+    with in_process_database(spark) as database:
+        database.append(
+            "articles", frame(spark, "id int, name string, price float", [(1, "Rake", 27.34), (9, "Hoe", 41.3)])
+        )
+        shop = dataclasses.replace(database, queries={"products": query}).shop(spark)
+        assert rows_of(shop.products) == [(1, "Rake", Decimal("27.34")), (9, "Hoe", Decimal("41.30"))]

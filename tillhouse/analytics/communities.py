@@ -9,26 +9,27 @@ from tillhouse.plans.skew import find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
 MIN_EDGE_WEIGHT = 3
-# Sweeps, and then levels, go on for as long as each adds this much modularity.
-MIN_GAIN = 0.02
+# Sweeps, and then levels, go on for as long as each adds more than this share of the modularity gained before it.
+MIN_GAIN = 0.05
 # One node in this many sits a sweep out, so that neighbours do not keep swapping places.
 RESTING_ONE_IN = 5
 
 
-def louvain(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+def louvain(edges: DataFrame) -> DataFrame:
     """``(node, strength, community)`` for edges ``(node, other, weight)`` that are given in both directions.
 
     Weights are integers and ties go by id, so the result does not depend on how the rows are partitioned.
     """
     edges, measured = materialize_measuring(edges, weight=F.sum("weight"))
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
-    levels = []
+    levels, gained = [], 0.0
     while True:
-        grouped, gain = _settle(nodes, edges, measured["weight"] or 1, min_gain)
+        grouped, gain = _settle(nodes, edges, measured["weight"] or 1, gained)
         levels.append(grouped)
-        if gain < min_gain:
+        if gain <= MIN_GAIN * gained:
             break
         nodes, edges = _contract(grouped, edges)
+        gained += gain
 
     members = levels[0]
     for level in levels[1:]:
@@ -45,14 +46,15 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(members, groups, ["group"]).drop("group")
 
 
-def _settle(nodes: DataFrame, edges: DataFrame, total_strength: int, min_gain: float) -> tuple[DataFrame, float]:
-    """Start each node alone and sweep. Returns the best grouping seen, and the modularity it adds."""
-    grouping, seen = nodes.withColumn("community", F.col("node")), []
-    while len(seen) < 2 or seen[-1][1] - seen[-2][1] >= min_gain:
-        moved, measured = materialize_measuring(_sweep(grouping, edges, total_strength, len(seen)), fit=F.sum("fit"))
-        seen.append((grouping, round((measured["fit"] or 0) / total_strength, 9)))
-        grouping = moved.drop("fit")
-    return max(seen, key=lambda rated: rated[1])
+def _settle(nodes: DataFrame, edges: DataFrame, total_strength: int, gained: float) -> tuple[DataFrame, float]:
+    """Start each node alone and sweep. Returns the best grouping seen, and the modularity it adds to ``gained``."""
+    groupings, gains = [nodes.withColumn("community", F.col("node"))], []
+    while len(gains) < 2 or gains[-1] - gains[-2] > MIN_GAIN * (gained + gains[-2]):
+        swept = _sweep(groupings[-1], edges, total_strength, salt=len(gains))
+        swept, measured = materialize_measuring(swept, fit=F.sum("fit"))
+        gains.append(round((measured["fit"] or 0) / total_strength, 9))
+        groupings.append(swept.drop("fit"))
+    return max(zip(groupings, gains), key=lambda rated: rated[1])
 
 
 def _sweep(nodes: DataFrame, edges: DataFrame, total_strength: int, salt: int) -> DataFrame:
