@@ -1,7 +1,5 @@
 """Customer segments by k-means on recency, number of orders and order value."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +13,7 @@ from tillhouse.sources.shop import Shop
 
 SEGMENTS = 5
 TRAITS = ("recency_days", "order_count", "total_price")
-_CUSTOMERS_PER_TASK = 100_000
+_CUSTOMERS_PER_TASK, _MIN_TASKS = 100_000, 4
 
 
 def segment_customers(shop: Shop, segments: int = SEGMENTS) -> DataFrame:
@@ -36,7 +34,7 @@ def segment_customers(shop: Shop, segments: int = SEGMENTS) -> DataFrame:
     point = F.array(*[(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)])
     points = customers.withColumn("features", array_to_vector(point))
     # The seeded start draws by partition and position, so both are made to depend on the data alone.
-    arranged = points.repartition(math.ceil(measured["count"] / _CUSTOMERS_PER_TASK), "email")
+    arranged = points.repartition(max(_MIN_TASKS, measured["count"] // _CUSTOMERS_PER_TASK), "email")
     learner = KMeans(k=segments, seed=0, tol=0.01, predictionCol="segment")
     return learner.fit(arranged.sortWithinPartitions("email")).transform(points).drop("features")
 
