@@ -10,6 +10,7 @@ from tillhouse.functions.money import integer_divide
 from tillhouse.functions.text import wallet_key
 from tillhouse.operators.history import customer_orders
 from tillhouse.plans.components import connected_components
+from tillhouse.plans.copies import pairs_of_members
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import number_rows
 from tillhouse.plans.sizing import spread
@@ -63,15 +64,9 @@ def similar_customers(shop: Shop, min_similarity: Fraction = MIN_SIMILARITY) ->
     sets = materialize(sets.withColumns({"id": F.monotonically_increasing_id(), "size": F.col("products.size")}))
 
     pairs = _similar_sets(owned.join(sets, "email").select("id", "size", "product_id"), min_similarity)
-    equal = sets.where(F.col("copies") > 1).select("id", "id", "size", F.lit(1.0))
-    members = customers.join(sets.select("products", "id"), "products").select("id", "email")
-    named = pairs.union(equal).join(members, "id").join(members.toDF("other_id", "other_email"), "other_id")
-    return named.where((F.col("id") != F.col("other_id")) | (F.col("email") < F.col("other_email"))).select(
-        F.least("email", "other_email").alias("email"),
-        F.greatest("email", "other_email").alias("other_email"),
-        "shared_products",
-        "similarity",
-    )
+    equal = sets.where(F.col("copies") > 1).select("id", "id", "size", F.lit(1.0)).toDF(*pairs.columns)
+    members = customers.join(sets.select("products", "id"), "products").select("id", F.col("email").alias("member"))
+    return pairs_of_members(pairs.union(equal), members).withColumnsRenamed({"one": "email", "other": "other_email"})
 
 
 def similar_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.periods import with_age
@@ -13,6 +13,7 @@ from tillhouse.functions.times import day_of, seconds_apart
 from tillhouse.operators import lifecycle, orders
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import exact_quantiles
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.schemas import COMPLETE, PENDING
 from tillhouse.sources.shop import Shop
 
@@ -28,12 +29,14 @@ def daily_outcomes(shop: Shop) -> DataFrame:
     )
     events = lifecycle.replay_order_events(shop, shop.order_events).select("ts", "email", "event_type", "message")
     reason = F.coalesce("message", F.lit("accepted"))
-    counted = (
+    counted = materialize(
         events.union(requests)
         .groupBy(day_of("ts").alias("day"), F.col("event_type").alias("kind"), reason.alias("reason"))
         .agg(F.count("*").alias("attempts"), F.count_distinct(F.lower("email")).alias("callers"))
     )
-    return counted.withColumn("share", F.col("attempts") / F.sum("attempts").over(Window.partitionBy("day", "kind")))
+    totals = counted.groupBy("day", "kind").agg(F.sum("attempts").alias("total"))
+    share = F.col("attempts") / F.col("total")
+    return lookup(counted, totals, ["day", "kind"]).select(*counted.columns, share.alias("share"))
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tillhouse.functions.money import as_total
 from tillhouse.functions.times import seconds_apart
 from tillhouse.operators.categories import product_labels
 from tillhouse.operators.history import customer_orders
+from tillhouse.plans.copies import pairs_of_members
 from tillhouse.plans.edit_distance import close_pairs
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import exact_quantiles, with_preceding
@@ -121,17 +122,13 @@ def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_products(shop: Shop) -> DataFrame:
     """Every pair of products whose names, ignoring case and extra spaces, are at most two edits apart."""
     name = F.trim(F.regexp_replace(F.lower("product_name"), " +", " "))
-    products = shop.products.select(name.alias("text"), F.struct("product_id", "price").alias("one"))
-    # Equal names are matched once, under their smallest id, and stand for all their products afterwards.
-    names = materialize(products.groupBy("text").agg(F.min("one.product_id").alias("id"), F.count("*").alias("copies")))
-    members = materialize(products.join(names, "text").select("id", "one"))
-    equal = names.where(F.col("copies") > 1).select("id", "id", F.lit(0))
-    pairs = close_pairs(names.select("id", "text")).union(equal)
-    pairs = pairs.join(members, "id").join(members.toDF("other_id", "other"), "other_id")
-    one, other = F.col("one.product_id"), F.col("other.product_id")
-    return pairs.where((F.col("distance") > 0) | (one < other)).select(
-        F.least(one, other).alias("product_id"),
-        F.greatest(one, other).alias("other_product_id"),
+    products = shop.products.select("product_id", "price", name.alias("text"))
+    names = materialize(products.groupBy("text").agg(F.min("product_id").alias("id"), F.count("*").alias("copies")))
+    members = products.join(names, "text").select("id", F.struct("product_id", "price").alias("member"))
+    equal = names.where(F.col("copies") > 1).select("id", F.col("id").alias("other_id"), F.lit(0).alias("distance"))
+    return pairs_of_members(close_pairs(names.select("id", "text")).unionByName(equal), members).select(
+        "one.product_id",
+        F.col("other.product_id").alias("other_product_id"),
         "distance",
         (F.col("one.price") == F.col("other.price")).alias("same_price"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import access, accounts
+from tillhouse.operators import Rules, access, accounts
 from tillhouse.plans.lineage import materialize
 from tillhouse.sources.schemas import ACCOUNT_TABLES
 from tillhouse.sources.shop import Shop
@@ -13,24 +13,21 @@ from tillhouse.sources.tables import read_table
 
 def register_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the valid sign-ups as accounts, one per email, and give the verdict on each."""
-    store = Store(spark, store_dir).adopt(data_dir, *ACCOUNT_TABLES)
-    apply_account_requests(store, read_table(spark, data_dir, "request_log").where(accounts.is_sign_up()))
+    store = _run(spark, data_dir, store_dir, accounts.register_users)
     sign_ups = store.table("account_verdicts").where(accounts.is_sign_up())
     return sign_ups.select("request_id", "email", "role", "accepted", "message", "user_id")
 
 
 def delete_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Erase the accounts and roles of users who asked for it, leaving their orders, and give the verdicts."""
-    store = Store(spark, store_dir).adopt(data_dir, *ACCOUNT_TABLES)
-    apply_account_requests(store, read_table(spark, data_dir, "request_log").where(accounts.is_deletion()))
+    store = _run(spark, data_dir, store_dir, accounts.delete_users)
     deletions = store.table("account_verdicts").where(accounts.is_deletion()).withColumn("email", F.lower("email"))
     return deletions.select("request_id", "email", "accepted", "message", "user_id", "links_removed")
 
 
 def replay_account_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply sign-ups and deletions in turn, so that an erased email may return, and list the live accounts."""
-    store = Store(spark, store_dir).adopt(data_dir, *ACCOUNT_TABLES)
-    apply_account_requests(store, read_table(spark, data_dir, "request_log"))
+    store = _run(spark, data_dir, store_dir, accounts.replay_account_requests)
     roles = store.table("user_roles").groupBy("user_id").agg(F.sort_array(F.collect_set("role_code")).alias("codes"))
     creations = store.table("account_verdicts").where(F.col("accepted") & accounts.is_sign_up())
     return (
@@ -42,17 +39,6 @@ def replay_account_requests(spark: SparkSession, data_dir: str, store_dir: str |
     )
 
 
-def apply_account_requests(store: Store, log: DataFrame) -> None:
-    """Commit the verdicts on the account requests that have none yet, together with both account tables."""
-    shop = Shop(store.table)
-    requests = accounts.mask_passwords(log.where(accounts.is_sign_up() | accounts.is_deletion()))
-    verdicts = accounts.replay_account_requests(shop, store.unseen(requests, "request_id", "account_verdicts"))
-    changes = accounts.account_changes(shop, verdicts)
-    with store.transaction() as pending:
-        change_accounts(pending, changes)
-        pending.append("account_verdicts", changes.verdicts)
-
-
 def change_accounts(pending: Transaction, changes: accounts.AccountChanges) -> None:
     """Merge new and erased accounts into both account tables."""
     pending.merge("shop_users", ["user_id"], changes.new_users, gone=changes.erased_users)
@@ -82,3 +68,15 @@ def calls_after_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find calls that were let through on the token of an account that had already been deleted."""
     shop = Shop.open(spark, data_dir)
     return access.calls_after_deletion(shop, shop.request_log)
+
+
+def _run(spark: SparkSession, data_dir: str, store_dir: str | None, rules: Rules) -> Store:
+    """Commit the verdicts on the account requests that have none yet, together with both account tables."""
+    store = Store(spark, store_dir).adopt(data_dir, *ACCOUNT_TABLES)
+    shop, log = Shop(store.table), read_table(spark, data_dir, "request_log")
+    requests = accounts.mask_passwords(log.where(accounts.is_sign_up() | accounts.is_deletion()))
+    changes = accounts.account_changes(shop, rules(shop, store.unseen(requests, "request_id", "account_verdicts")))
+    with store.transaction() as pending:
+        change_accounts(pending, changes)
+        pending.append("account_verdicts", changes.verdicts)
+    return store

@@ -1,20 +1,18 @@
 """Applying payments, pick-ups and deliveries to the stored orders and escrows."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import lifecycle
+from tillhouse.operators import Rules, lifecycle
 from tillhouse.plans.lineage import materialize
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store, Transaction
 from tillhouse.sources.tables import read_table
 
-Rules = Callable[[Shop, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class EventBatch:

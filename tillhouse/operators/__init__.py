@@ -3,3 +3,12 @@
 Each takes a whole table of requests and gives the results that handling them one by one would give.
 None changes a table: they return the new and changed rows, which ``tillhouse.jobs`` commits.
 """
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tillhouse.sources.shop import Shop
+
+# An operator that takes a shop and a table of requests, and gives the verdict on each.
+Rules = Callable[[Shop, DataFrame], DataFrame]

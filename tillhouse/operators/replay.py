@@ -6,7 +6,7 @@ handled as a whole, with every row knowing from when an account, product or orde
 """
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +41,7 @@ def replay_shop(shop: Shop, as_of: datetime | None = None, owner_address: str |
     A deletion needs a live token. Orders and events are logged without their token, so their caller must
     have an account with the right role at that time.
     """
-    sent = F.lit(True) if as_of is None else F.col("ts") <= F.lit(as_of.isoformat()).cast("timestamp_ntz")
-    spark = shop.request_log.sparkSession
+    spark, sent = shop.request_log.sparkSession, _sent_by(as_of)
     (account_changes, account_verdicts), (imported, listed, upload_verdicts) = side_by_side(
         spark,
         [
@@ -82,6 +81,13 @@ def replay_shop(shop: Shop, as_of: datetime | None = None, owner_address: str |
     return Replay(account_changes, imported, placement, lifecycle.order_changes(shop, decided), verdicts)
 
 
+def _sent_by(moment: datetime | None) -> Column:
+    if moment is None:
+        return F.lit(True)
+    in_utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return F.col("ts") <= F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+
+
 def _replay_accounts(shop: Shop, log: DataFrame) -> tuple[accounts.AccountChanges, DataFrame]:
     calls = accounts.mask_passwords(log.where(accounts.is_sign_up() | (F.col("route") == accounts.DELETE_ROUTE)))
     calls = _in_turn(calls.dropDuplicates(["request_id"]).drop("filters", "token_roles"))

@@ -52,7 +52,7 @@ def gather_baskets(lines: DataFrame, max_ordinary_lines: int = MAX_ORDINARY_LINE
     wide, wide_orders = materialize_measuring(sizes.where(F.col("part_count") > 1), count=F.count("*"))
     part = F.pmod(F.xxhash64("product_id"), "part_count")
     parts = (
-        lines.join(wide, "order_id", "left")
+        lookup(lines, wide, ["order_id"], "left")
         .groupBy("order_id", part.alias("part"))
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         .select("order_id", "products", F.col("part").isNotNull().alias("wide"))
