@@ -5,6 +5,7 @@ import dataclasses
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -50,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = {parameter: _value(parameter, kind, options) for parameter, kind in _parameters(jobs[name]).items()}
     given = {parameter: value for parameter, value in parameters.items() if value is not None}
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session(f"tillhouse {name}")
     result = jobs[name](spark, **{"data_dir": None, **given})
     if "store_dir" not in parameters:

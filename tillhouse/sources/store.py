@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from tillhouse.plans.ordering import top_k
 from tillhouse.sources import files, schemas
 from tillhouse.sources.tables import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, constant_table, stack, table_path
 
+logger = logging.getLogger(__name__)
+
 # A table that has gathered this many folders of appended or changed rows has them folded into one.
 MAX_FOLDERS = 32
 
@@ -110,6 +113,8 @@ class Store:
         tables = {name: asdict(listing) for name, listing in pending.listings.items()}
         commit = json.dumps({"tables": tables, "progress": pending.progress}, indent=1)
         files.create_text(self.spark.sparkContext, self._commit_path(self.version + 1), commit)
+        changed = [name for name, listing in pending.listings.items() if listing != self.listings.get(name)]
+        logger.info("Commit %d of %s: %s", self.version + 1, self.root, ", ".join(changed) or "progress")
         self.version, self.listings, self.progress = self.version + 1, pending.listings, pending.progress
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
