@@ -18,6 +18,8 @@ DAMPING = 0.85
 # The relative error that no score exceeds. It is verified from the residuals, not assumed.
 TOLERANCE = 0.001
 MAX_ITERATIONS = 100
+# The bound on the error uses the current flows for the true ones, so it is held a little below the tolerance.
+_MARGIN = 0.9
 
 
 def page_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -45,9 +47,10 @@ def page_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOL
             error=F.max(F.abs(residual) / allowance),
             least_flow=F.min(flow),
         )
-        if sums["least_flow"] > 0 and sums["error"] * (1 + least_flow / sums["least_flow"]) <= 0.9 * tolerance:
+        if sums["least_flow"] > 0 and sums["error"] * (1 + least_flow / sums["least_flow"]) <= _MARGIN * tolerance:
             return state.select("product_id", "strength", (flow * strength).alias("score"))
         least_flow = max(sums["least_flow"], 0.0)
+        # The next residual's length follows from these sums, which spares a second pass per iteration.
         step = sums["residual"] / sums["curvature"]
         carry = 1 + step * (step * sums["image"] - 2 * sums["mixed"]) / sums["residual"]
         state = state.withColumns({"flow": flow + step * direction, "residual": residual - step * image})

@@ -1,0 +1,24 @@
+"""Counting each request of a stream once, however often and however late it is repeated."""
+
+import functools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``.
+
+    On a stream, ``dropDuplicates`` has no map-side step and would send a flood of copies to a single task.
+    Each Arrow batch therefore sheds its own copies first.
+    """
+    thinned = rows.mapInArrow(functools.partial(_without_copies, key), rows.schema)
+    return thinned.dropDuplicates([key])
+
+
+def _without_copies(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_places = np.unique(batch[key].to_numpy(), return_index=True)
+        yield batch.take(first_places)
