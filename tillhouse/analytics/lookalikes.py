@@ -116,8 +116,11 @@ def _near_start(place: str, size: Column, overlap: Column) -> Column:
 
 
 def _early_matches(overlap: Column) -> Column:
-    """How many products must agree near the start. Any number is exact; a few more spare most full comparisons."""
-    return 2 + integer_divide(overlap, 16)
+    """How many products must agree near the start; any number is exact.
+
+    Asking for more spares large sets most full comparisons, but would make a small set reach its best-sellers.
+    """
+    return 1 + integer_divide(overlap + 8, 16)
 
 
 def _ceil(count: Column, share: Fraction) -> Column:

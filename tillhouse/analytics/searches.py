@@ -35,6 +35,7 @@ def search_yields(shop: Shop) -> DataFrame:
         [lambda: _hits_by_shelving(shop, searches), lambda: _wanted_categories(shop, searches.where(category_on))],
     )
 
+    # Every hit counts for the search with no category filter, and for those whose filter matches one of its categories.
     shelved = hits.withColumn("category_id", F.explode_outer("category_ids")).drop("category_ids")
     found = shelved.withColumn("category_filter", F.lit("")).unionByName(
         shelved.join(facing_exploded(wanted), ["name_filter", "category_id"])

@@ -43,13 +43,11 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _daily_units(shop: Shop, most_days: int, least_days: int) -> DataFrame:
     """One row per category and recent day. Days before the first order would pass for days without demand."""
     orders = with_age(shop.shop_orders).where(F.col("age") < most_days)
-    per_product = shop.order_lines.join(orders, "order_id").groupBy("product_id", "age").agg(
-        F.sum("quantity").alias("units")
-    )
+    lines = shop.order_lines.join(orders, "order_id")
+    per_product = lines.groupBy("product_id", "age").agg(F.sum("quantity").alias("units"))
     ordered = per_product.join(product_labels(shop), "product_id").groupBy("category_name", "age")
-    names = shop.categories.select("category_name").distinct().withColumn(
-        "oldest", orders.select(F.max("age")).scalar()
-    )
+    oldest = orders.select(F.max("age")).scalar()
+    names = shop.categories.select("category_name").distinct().withColumn("oldest", oldest)
     ages = F.sequence(F.lit(0), F.greatest("oldest", F.lit(least_days - 1)))
     calendar = names.dropna().select("category_name", F.explode(ages).alias("age"))
     days = calendar.join(ordered.agg(F.sum("units").alias("units")), ["category_name", "age"], "left").fillna(0)
@@ -61,9 +59,8 @@ def _weekly_rhythm(history: DataFrame) -> DataFrame:
     """Each weekday's demand as a multiple of the average day's."""
     mean = F.try_divide(F.sum("units"), F.count("*"))
     by_weekday = history.groupBy("weekday").agg(mean.alias("mean"))
-    return materialize(
-        by_weekday.select("weekday", F.try_divide("mean", history.select(mean).scalar()).alias("rhythm"))
-    )
+    rhythm = F.try_divide("mean", history.select(mean).scalar())
+    return materialize(by_weekday.select("weekday", rhythm.alias("rhythm")))
 
 
 def _with_season(days: DataFrame, history: DataFrame) -> DataFrame:
