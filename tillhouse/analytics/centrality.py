@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.baskets import Baskets, gather_baskets
 from tillhouse.plans.lineage import materialize_measuring
+from tillhouse.plans.skew import HotKeys, find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
 DAMPING = 0.85
@@ -35,11 +36,12 @@ def page_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOL
     state = nodes.withColumn("flow", F.lit(1 / network["strength"]))
     state = state.withColumn("residual", teleport - (1 - damping) * strength * flow)
     state = state.withColumn("direction", residual / strength)
+    best_sellers = find_hot_keys(baskets.members, ["product_id"])
     for _ in range(MAX_ITERATIONS):
         # If no residual exceeds e times this allowance, no score is off by more than e * (1 + least_flow / flow).
         allowance = teleport + (1 - damping) * least_flow * strength
         state, sums = materialize_measuring(
-            _with_image(baskets, state, damping),
+            _with_image(baskets, state, damping, best_sellers),
             residual=F.sum(residual * residual / strength),
             mixed=F.sum(residual * image / strength),
             image=F.sum(image * image / strength),
@@ -63,9 +65,10 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_rank(gather_baskets(Shop.open(spark, data_dir).order_lines))
 
 
-def _with_image(baskets: Baskets, state: DataFrame, damping: float) -> DataFrame:
+def _with_image(baskets: Baskets, state: DataFrame, damping: float, best_sellers: HotKeys) -> DataFrame:
     """Add ``image``: ``direction`` multiplied by the matrix ``strength - damping * weights``."""
-    totals = baskets.members.join(state, "product_id").groupBy("order_id").agg(F.sum("direction").alias("total"))
+    members = lookup(baskets.members, state.select("product_id", "direction"), ["product_id"], hot=best_sellers)
+    totals = members.groupBy("order_id").agg(F.sum("direction").alias("total"))
     from_neighbours = F.col("total") - F.col("baskets") * F.col("direction")
     image = F.col("strength") * F.col("direction") - damping * from_neighbours
     return state.join(_sum_over_baskets(baskets, totals), "product_id").select(*state.columns, image.alias("image"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.baskets import gather_baskets, pair_counts
 from tillhouse.plans.lineage import materialize, materialize_measuring
-from tillhouse.plans.skew import find_hot_keys, lookup
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 
 MIN_EDGE_WEIGHT = 3
@@ -70,7 +70,7 @@ def _sweep(nodes: DataFrame, edges: DataFrame, total_strength: int, salt: int) -
         .agg(F.sum("weight").alias("weight"))
     )
     communities = nodes.groupBy("community").agg(F.sum("strength").alias("mass"), F.count("*").alias("size"))
-    options = lookup(ties, communities, ["community"], hot=find_hot_keys(nodes, ["community"]))
+    options = lookup(ties, communities, ["community"], hot=nodes)
     options = options.join(nodes.withColumnRenamed("community", "home"), "node")
 
     stays = F.col("community") == F.col("home")

@@ -10,6 +10,7 @@ from tillhouse.functions.times import day_of, month_of, months_apart
 from tillhouse.operators.history import customer_orders
 from tillhouse.plans.lineage import materialize, materialize_measuring
 from tillhouse.plans.ordering import with_preceding
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.schemas import COMPLETE
 from tillhouse.sources.shop import Shop
 
@@ -76,7 +77,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchases(shop: Shop) -> DataFrame:
     """Per product: its buyers, those who came back, and the lower median of the days between their purchases."""
-    lines = shop.order_lines.join(customer_orders(shop), "order_id")
+    lines = lookup(shop.order_lines, customer_orders(shop).select("order_id", "email", "created_at"), ["order_id"])
     purchases = lines.select("product_id", "email", day_of("created_at").alias("day")).distinct()
     # Both windows are bounded by the calendar: one row per day of purchase, and one per length of gap.
     by_day = Window.partitionBy("product_id", "email").orderBy("day")
@@ -110,7 +111,7 @@ def reorder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphaned_orders(shop: Shop) -> DataFrame:
     """Totals for each customer who has orders but no account."""
     users = shop.shop_users.select(F.lower("email").alias("email"))
-    orders = customer_orders(shop).join(users, "email", "left_anti").join(shop.escrows, "order_id", "left")
+    orders = lookup(customer_orders(shop), users, ["email"], "left_anti").join(shop.escrows, "order_id", "left")
     return orders.groupBy("email").agg(
         F.count("*").alias("order_count"),
         F.count_if(F.col("status") != COMPLETE).alias("open_orders"),

@@ -55,7 +55,7 @@ def wallet_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_customers(shop: Shop, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Every pair of customers with five or more products whose sets have this Jaccard similarity or more."""
-    lines = shop.order_lines.join(customer_orders(shop), "order_id")
+    lines = lookup(shop.order_lines, customer_orders(shop).select("order_id", "email"), ["order_id"])
     owned = materialize(lines.select("email", "product_id").distinct())
     customers = owned.groupBy("email").agg(set_fingerprint("product_id").alias("products"))
     customers = materialize(customers.where(F.col("products.size") >= MIN_PRODUCTS))

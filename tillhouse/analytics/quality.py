@@ -28,7 +28,8 @@ MIN_CATEGORY_MEMBERS = 5
 
 def mismatched_totals(shop: Shop) -> DataFrame:
     """The orders that have no line, a line without a price, or a total more than ten cents from their lines'."""
-    summed = shop.order_lines.join(shop.products, "product_id", "left").groupBy("order_id").agg(
+    priced = lookup(shop.order_lines, shop.products.select("product_id", "price"), ["product_id"], "left")
+    summed = priced.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("price").isNull()).alias("unpriced_lines"),
         F.sum(F.col("price") * F.col("quantity")).alias("line_total"),
@@ -54,7 +55,8 @@ def integrity_checks(shop: Shop) -> dict[str, dict[str, DataFrame]]:
     """For each table and each of its checks, the offending rows."""
 
     def dangling(table: str, target: str) -> DataFrame:
-        return shop[table].join(shop[target], id_column(target), "left_anti")
+        key = id_column(target)
+        return lookup(shop[table], shop[target].select(key), [key], "left_anti")
 
     def repeated(table: str, *keys: Column | str) -> DataFrame:
         row_id = id_column(table)

@@ -10,6 +10,7 @@ from tillhouse.operators import statistics
 from tillhouse.operators.categories import product_cards, product_labels
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import top_k, with_preceding
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 
 TOP_PRODUCTS = 10
@@ -28,7 +29,7 @@ def roll_up_categories(shop: Shop) -> DataFrame:
     """Delivered units, revenue and orders by category and month, by each alone, and in total."""
     # Each line is also filed once under a null category, so that the subtotals count it exactly once.
     cards = materialize(product_cards(shop).drop("name"))
-    filed = statistics.delivered_lines(shop).join(cards, "product_id")
+    filed = lookup(statistics.delivered_lines(shop), cards, ["product_id"], hot=shop.order_lines)
     filed = filed.withColumn("category_name", F.explode(F.array_append("categories", F.lit(None))))
     per_order = filed.groupBy("category_name", month_of("created_at").alias("month"), "order_id").agg(
         F.sum("quantity").alias("units"), F.sum(F.col("price") * F.col("quantity")).alias("revenue")
@@ -136,7 +137,8 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_idle_for(shop: Shop, days: int = IDLE_DAYS) -> DataFrame:
     """The products that no order has held for at least ``days`` days, or ever."""
     ordered = shop.order_lines.select("product_id", "order_id").distinct()
-    history = ordered.join(shop.shop_orders, "order_id").groupBy("product_id")
+    times = shop.shop_orders.select("order_id", "created_at")
+    history = lookup(ordered, times, ["order_id"], hot=shop.order_lines).groupBy("product_id")
     history = history.agg(F.max("created_at").alias("last_ordered_at"), F.count("*").alias("order_count"))
     idle_days = F.datediff(last_day(shop.shop_orders), day_of("last_ordered_at"))
     return (

@@ -8,6 +8,8 @@ from tillhouse.analytics.searches import logged_searches
 from tillhouse.functions.money import PRICE
 from tillhouse.functions.times import day_of, month_of
 from tillhouse.operators.categories import product_labels
+from tillhouse.plans.lineage import materialize
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
@@ -29,7 +31,8 @@ MAX_FREQUENT_TERMS = 250
 def category_buyers(shop: Shop) -> DataFrame:
     """Per category and month: its order lines, and estimates of its distinct customers then and to date."""
     orders = shop.shop_orders.select("order_id", month_of("created_at").alias("month"), _customer().alias("customer"))
-    lines = shop.order_lines.join(orders, "order_id").join(product_labels(shop), "product_id")
+    lines = lookup(shop.order_lines, orders, ["order_id"])
+    lines = lookup(lines, materialize(product_labels(shop)), ["product_id"], hot=shop.order_lines)
     # Plain counting first removes a customer's repeats before the slower sketch aggregate sees them.
     per_customer = lines.groupBy("category_name", "month", "customer").count()
     monthly = per_customer.groupBy("category_name", "month").agg(

@@ -11,6 +11,7 @@ from tillhouse.operators import lifecycle, statistics
 from tillhouse.operators.categories import product_cards
 from tillhouse.operators.history import customer_orders
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
@@ -40,8 +41,8 @@ def sales_table_load(
 
 def sales_lines(lines: DataFrame, orders: DataFrame, cards: DataFrame) -> DataFrame:
     """The rows of the sales table for orders with a ``month``, arranged in files of even size within each."""
-    lines = lines.join(orders.select("order_id", "month", "email", "status"), "order_id").join(cards, "product_id")
-    return lines.select(
+    ordered = lookup(lines, orders.select("order_id", "month", "email", "status"), ["order_id"])
+    return lookup(ordered, cards, ["product_id"], hot=lines).select(
         "line_id",
         "month",
         "order_id",
@@ -67,7 +68,8 @@ def product_statistics_merge(
     old = statistics.units_by_product(shop.order_lines, shop.shop_orders.where(is_old))
     recent = statistics.units_by_product(shop.order_lines, shop.shop_orders.where(~is_old))
     deliveries = lifecycle.replay_order_events(shop, shop.order_events).where(lifecycle.is_event(lifecycle.DELIVER))
-    delivered = statistics.sold_by_product(shop.order_lines.join(deliveries, "order_id", "left_semi"))
+    completed = deliveries.where("accepted").select("order_id")
+    delivered = statistics.sold_by_product(lookup(shop.order_lines, completed, ["order_id"], "left_semi"))
     moved = delivered.withColumn("waiting", -F.col("sold"))
     for load, units in ((1, old), (2, recent), (3, moved), (2, recent)):
         merge_units(store, "product_report", load, units, shop.products)
@@ -123,5 +125,6 @@ def order_versions(shop: Shop, verdicts: DataFrame) -> DataFrame:
 def _orphan_lines(shop: Shop) -> DataFrame:
     orders = shop.shop_orders.select("order_id", F.lit(True).alias("has_order"))
     products = shop.products.select("product_id", F.lit(True).alias("has_product"))
-    checked = shop.order_lines.join(orders, "order_id", "left").join(products, "product_id", "left").fillna(False)
+    checked = lookup(shop.order_lines, orders, ["order_id"], "left")
+    checked = lookup(checked, products, ["product_id"], "left", hot=shop.order_lines).fillna(False)
     return checked.where(~F.col("has_order") | ~F.col("has_product"))

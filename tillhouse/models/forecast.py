@@ -10,6 +10,7 @@ from tillhouse.analytics.periods import last_day, with_age
 from tillhouse.functions.times import month_of
 from tillhouse.operators.categories import product_labels
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 
 HORIZON_DAYS = 28
@@ -43,7 +44,7 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _daily_units(shop: Shop, most_days: int, least_days: int) -> DataFrame:
     """One row per category and recent day. Days before the first order would pass for days without demand."""
     orders = with_age(shop.shop_orders).where(F.col("age") < most_days)
-    lines = shop.order_lines.join(orders, "order_id")
+    lines = lookup(shop.order_lines, orders.select("order_id", "age"), ["order_id"])
     per_product = lines.groupBy("product_id", "age").agg(F.sum("quantity").alias("units"))
     ordered = per_product.join(product_labels(shop), "product_id").groupBy("category_name", "age")
     oldest = orders.select(F.max("age")).scalar()

@@ -14,6 +14,7 @@ from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import number_rows, top_k
 from tillhouse.plans.sizing import spread
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
@@ -67,7 +68,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, store_dir: str |
     """Learn from orders aged 60 days or more which ten new products each customer is likely to order next."""
     shop, store = Shop.open(spark, data_dir), Store(spark, store_dir)
     orders = with_age(customer_orders(shop)).where(F.col("age") >= HELD_BACK_DAYS)
-    lines = shop.order_lines.join(shop.products, "product_id", "left_semi").join(orders, "order_id")
+    lines = lookup(shop.order_lines, shop.products.select("product_id"), ["product_id"], "left_semi")
+    lines = lookup(lines, orders.select("order_id", "email"), ["order_id"], hot=shop.order_lines)
     purchases = materialize(lines.select("order_id", "email", "product_id"))
     learn_recommendations(store, purchases)
     return recommend(store, purchases)

@@ -7,6 +7,7 @@ from tillhouse.analytics.periods import with_age
 from tillhouse.models import logistic
 from tillhouse.operators.history import customer_orders
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
@@ -32,7 +33,7 @@ def learn_unpaid_risk(store: Store, settled: DataFrame) -> None:
     with store.transaction() as pending:
         pending.replace(RECORDS, records)
         # An order's own outcome is taken out of the record that it is learned from.
-        examples = settled.join(pending.table(RECORDS), "email").withColumns(
+        examples = lookup(settled, pending.table(RECORDS), ["email"]).withColumns(
             {"left": F.col("left") - unpaid.cast("int"), "paid": F.col("paid") - (~unpaid).cast("int")}
         )
         logistic.save(pending, MODEL, logistic.fit(examples, _features(), unpaid))
@@ -40,7 +41,7 @@ def learn_unpaid_risk(store: Store, settled: DataFrame) -> None:
 
 def score_unpaid_risk(store: Store, orders: DataFrame) -> DataFrame:
     """Add ``risk`` to described orders, using the model saved in the store."""
-    with_record = orders.join(store.table(RECORDS), "email", "left").fillna(0, ["left", "paid"])
+    with_record = lookup(orders, store.table(RECORDS), ["email"], "left").fillna(0, ["left", "paid"])
     return logistic.with_risk(logistic.load(store, MODEL), with_record, _features()).select(*orders.columns, "risk")
 
 

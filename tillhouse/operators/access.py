@@ -9,7 +9,7 @@ from tillhouse.functions.rules import first_failure, is_true, translate
 from tillhouse.operators.accounts import is_deletion, replay_account_requests, roles_by_email
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import with_preceding
-from tillhouse.plans.skew import find_hot_keys, lookup
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.schemas import COURIER, CUSTOMER, OWNER
 from tillhouse.sources.shop import Shop
 
@@ -55,7 +55,7 @@ def review_access(shop: Shop, log: DataFrame) -> DataFrame:
         "request_id", F.lower("email").alias("email"), "required_role", _claims_role().alias("claimed")
     )
     allowed = is_true(F.array_contains("roles", F.col("required_role")))
-    return lookup(calls.distinct(), roles_by_email(shop), ["email"], "left", find_hot_keys(calls, ["email"])).select(
+    return lookup(calls.distinct(), roles_by_email(shop), ["email"], "left", hot=calls).select(
         "request_id",
         "email",
         "required_role",

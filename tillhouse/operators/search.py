@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.patterns import matches
 from tillhouse.operators.categories import product_cards
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 
 
@@ -33,8 +34,9 @@ def search_categories(shop: Shop, searches: Sequence[Search]) -> DataFrame:
     """``(search_no, category_id, name)``: the categories that match a search and hold one of its hits."""
     by_name = _numbers(_passes("product_name", search.name) for search in searches)
     by_category = _numbers(_passes("category_name", search.category) for search in searches)
-    products = shop.products.select("product_id", F.explode(by_name).alias("search_no"))
-    stocked = shop.product_categories.join(products, "product_id").select("search_no", "category_id").distinct()
+    products = shop.products.select("product_id", by_name.alias("found_by")).where(F.size("found_by") > 0)
+    links = lookup(shop.product_categories, products, ["product_id"])
+    stocked = links.select(F.explode("found_by").alias("search_no"), "category_id").distinct()
     matching = shop.categories.select(
         F.explode(by_category).alias("search_no"), "category_id", F.col("category_name").alias("name")
     )

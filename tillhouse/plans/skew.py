@@ -1,7 +1,7 @@
 """Finding hot keys, and joining on them without overloading a task.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. That covers
-joins of stored tables, but not a join back to an aggregate on the same key; ``lookup`` is for those.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and then repeats a
+whole partition of the other side for every piece. ``lookup`` works for any two sides and repeats only the hot rows.
 """
 
 import math
@@ -70,16 +70,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | DataFrame | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join that broadcasts ``table`` if it fits, and else salts the hot keys.
 
     Their facts are dealt over many tasks, and only their rows of ``table`` are replicated. The salt is a
-    hash of the row, so a retried task deals the same way. Pass ``hot`` to reuse an earlier estimate.
+    hash of the row, so a retried task deals the same way. If ``facts`` is costly to compute, pass as ``hot``
+    an earlier estimate, or a cheaper table in which the same keys are hot.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    hot = find_hot_keys(facts, keys) if hot is None else hot
+    if not isinstance(hot, HotKeys):
+        hot = find_hot_keys(facts if hot is None else hot, keys)
     if not hot:
         return facts.join(table, list(keys), how)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), hot.salts))

@@ -17,6 +17,7 @@ from tillhouse.jobs.fulfilment import EventBatch, applying_events
 from tillhouse.jobs.reports import publish_category_report
 from tillhouse.operators import history, lifecycle, settlement, statistics
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.schemas import CATALOG_TABLES
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store, Transaction
@@ -112,7 +113,7 @@ def category_statistics_stream(
 def update_category_ranking(store: Store, batch: EventBatch) -> None:
     """Add the units of the batch's deliveries to their categories and publish the new ranking."""
     shop = Shop(store.table)
-    lines = shop.order_lines.join(_deliveries(batch), "order_id", "left_semi")
+    lines = lookup(shop.order_lines, _deliveries(batch), ["order_id"], "left_semi")
     gains = statistics.sold_by_category(shop, lines).toDF("name", "gain")
     totals = store.table("category_ranking").join(gains, "name", "left")
     raised = [(F.col(name) + F.zeroifnull("gain")).alias(name) for name in ("completed", "gained")]
