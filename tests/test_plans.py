@@ -30,9 +30,9 @@ def lopsided(spark):
     return frame(spark, "key string, turn int, value int", rows)
 
 
-def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
+def test_without_a_checkpoint_folder_intermediate_results_lie_in_the_warehouse(spark):
     (written,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
     assert shared.removeprefix("file:") in written
 
 
@@ -40,7 +40,13 @@ def test_hot_keys_are_found_only_where_they_matter(spark, lopsided):
     assert not skew.find_hot_keys(lopsided, ["key"])
     with changed_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "50"}):
         hot = skew.find_hot_keys(lopsided, ["key"])
-    assert rows_of(lopsided.where(hot.holds).select("key").distinct()) == [(None,), ("hot",)]
+    assert rows_of(hot.split(lopsided)[1].select("key").distinct()) == [(None,), ("hot",)]
+
+
+def test_the_number_of_hot_keys_grows_with_the_cluster(spark):
+    rows = spark.range(15_000).select((F.col("id") % 3_000).alias("key"))
+    with changed_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "5", "spark.sql.shuffle.partitions": "20000"}):
+        assert skew.find_hot_keys(rows, ["key"]).table.count() == 3_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.lineage import materialize, materialize_measuring
+from tillhouse.plans.skew import lookup
+
+# A star of any size collapses in two passes with the same hashes. Fresh ones then keep chains shrinking.
+_PASSES_PER_HASH = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,21 +19,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     length by about half, so the passes grow with the logarithm of the longest chain.
     """
     merges = []
-    for salt in itertools.count():
+    for turn in itertools.count():
         edges, measured = materialize_measuring(_both_ways(edges), edges=F.count("*"))
         if not measured["edges"]:
             break
+        salt = turn // _PASSES_PER_HASH
         own, neighbour = (
             F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("id")) for end in ("node", "other")
         )
         merge = materialize(edges.groupBy("node").agg(F.min(F.least(own, neighbour))["id"].alias("component")))
         merges.append(merge)
-        renamed = edges.join(merge, "node").join(merge.toDF("other", "other_component"), "other")
+        renamed = lookup(lookup(edges, merge, ["node"]), merge.toDF("other", "other_component"), ["other"], hot=edges)
         edges = renamed.select("component", "other_component").toDF("node", "other")
 
     components = edges.toDF("node", "component")
     for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        followed = lookup(merge, components.toDF("component", "final"), ["component"], "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 

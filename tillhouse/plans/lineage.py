@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import functools
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -51,17 +50,14 @@ def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return written, observation.get
 
 
-def _scratch_root(spark: SparkSession) -> str:
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or _unset_checkpoint_dir(spark.sparkContext)
-    return _application_folder(spark.sparkContext, shared)
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: the checkpoint folder or, where none is set, the warehouse."""
+    checkpoints = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return checkpoints or spark.conf.get("spark.sql.warehouse.dir")
 
 
-def _unset_checkpoint_dir(context: SparkContext) -> str:
-    if context.getCheckpointDir() is None:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+def _scratch_root(spark: SparkSession) -> str:
+    return _application_folder(spark.sparkContext, shared_folder(spark))
 
 
 @functools.cache

@@ -44,17 +44,16 @@ def with_preceding(
     if not keys:
         return _scan_in_ranges(rows, keys, order, steps)
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    ordinary = rows.where(~hot.holds) if hot else rows
+    ordinary, crowded = hot.split(rows) if hot else (rows, None)
     if start is not None:
         ordinary = ordinary.join(start, list(keys), "left")
     for step in steps:
         ordinary = ordinary.withColumns(_over(step, _preceding(keys, order)))
     if not hot:
         return ordinary
-    crowded = rows.where(hot.holds)
     if start is not None:
-        # This broadcasts at most MAX_HOT_KEYS rows.
-        crowded = crowded.join(F.broadcast(start.where(hot.holds)), list(keys), "left")
+        # This broadcasts one row per hot key.
+        crowded = crowded.join(F.broadcast(hot.split(start)[1]), list(keys), "left")
     return ordinary.unionByName(_scan_in_ranges(crowded, keys, order, steps))
 
 
@@ -116,7 +115,7 @@ def _add_earlier_ranges(
         F.struct(*[fold(name).over(earlier_ranges).alias(name) for name, (fold, _) in step.items()]).alias("_carry"),
     )
     combined = {name: _COMBINE[fold](F.col("_carry")[name], F.col(name)) for name, (fold, _) in step.items()}
-    # Groups lie side by side, so there are at most (shuffle partitions + MAX_HOT_KEYS) pieces to broadcast.
+    # Groups lie side by side, so there are at most (shuffle partitions + hot keys) pieces to broadcast.
     joined = scanned.join(F.broadcast(carried), piece == F.col("_piece"))
     return joined.withColumns(combined).drop("_piece", "_carry")
 

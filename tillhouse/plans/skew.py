@@ -4,11 +4,10 @@ Adaptive execution splits a skewed join only when both sides come straight from
 whole partition of the other side for every piece. ``lookup`` works for any two sides and repeats only the hot rows.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.sizing import fits_broadcast, input_bytes, task_count
@@ -16,8 +15,9 @@ from tillhouse.plans.sizing import fits_broadcast, input_bytes, task_count
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key outside the hottest thousand holds less than a thousandth of the rows and needs no splitting.
-MAX_HOT_KEYS = 1_000
+# A key outside the hottest (tasks * this many) holds under a sixteenth of an average task's rows. It needs no
+# splitting, and so the table of hot keys is bounded by the number of tasks and can be broadcast.
+_HOT_KEYS_PER_TASK = 16
 # For a key just at the threshold: the rows it should contribute to the estimate, and the tasks it gets.
 _HITS_AT_THRESHOLD = 100
 _TASKS_AT_THRESHOLD = 4
@@ -27,56 +27,58 @@ _BYTES_PER_ROW = 64
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that hold many rows. They steer partitioning and never change a result.
+    """The values of ``keys``, null included, that hold many rows. They steer partitioning and never change a result.
 
-    ``tasks`` maps the hash of each such value to the number of tasks it deserves, hottest first.
+    ``table`` has the hash of each such value and the number of tasks it deserves. It is None if there are none.
     """
 
     keys: Sequence[str]
-    tasks: Mapping[int, int]
+    table: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.tasks)
+        return self.table is not None
 
-    @property
-    def holds(self) -> Column:
-        """True for the rows of a hot key, which may be null."""
-        return F.xxhash64(*self.keys).isin(*self.tasks)
+    def with_tasks(self, rows: DataFrame) -> DataFrame:
+        """Add ``_tasks``, the number of tasks for a row's key. It is null unless the key is hot."""
+        same_key = F.xxhash64(*self.keys) == F.col("_key_hash")
+        return rows.join(F.broadcast(self.table), same_key, "left").drop("_key_hash")
 
-    @property
-    def salts(self) -> Column:
-        """The number of tasks for a row's key: 1 unless it is hot."""
-        tasks = F.map_from_arrays(F.lit(list(self.tasks)), F.lit(list(self.tasks.values())))
-        return F.when(self.holds, tasks[F.xxhash64(*self.keys)]).otherwise(1)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        marked, is_ordinary = self.with_tasks(rows), F.col("_tasks").isNull()
+        return marked.where(is_ordinary).drop("_tasks"), marked.where(~is_ordinary).drop("_tasks")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
     """Estimate which keys are too much for one task, if each of their rows becomes ``fan_out`` rows."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    threshold = max(2, limit // fan_out)
+    threshold = _threshold(rows, fan_out)
     if input_bytes(rows) < threshold * _BYTES_PER_ROW:
-        return HotKeys(keys, {})
+        return HotKeys(keys)
     fraction = min(1.0, _HITS_AT_THRESHOLD / threshold)
-    hottest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    most_tasks, hits_per_task = task_count(rows.sparkSession), threshold * fraction / _TASKS_AT_THRESHOLD
-    return HotKeys(keys, {key_hash: min(most_tasks, math.ceil(hits / hits_per_task)) for key_hash, hits in hottest})
+    hits = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, seed=0).groupBy("_key_hash").count()
+    return _hottest(hits, keys, threshold * fraction)
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+    """The hot keys according to a table that has one row per key, with its number of rows in ``count``."""
+    hits = counts.select(F.xxhash64(*keys).alias("_key_hash"), F.col(count).alias("count"))
+    return _hottest(hits, keys, _threshold(counts))
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | DataFrame | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join that broadcasts ``table`` if it fits, and else salts the hot keys.
 
-    Their facts are dealt over many tasks, and only their rows of ``table`` are replicated. The salt is a
-    hash of the row, so a retried task deals the same way. If ``facts`` is costly to compute, pass as ``hot``
-    an earlier estimate, or a cheaper table in which the same keys are hot.
+    Their facts are dealt over many tasks, and only their rows of ``table`` are replicated. The salt is a hash
+    of the columns ``deal_by``, so a retried task deals the same way. By default those are all columns, which
+    are then all read. If ``facts`` is costly to compute, pass as ``hot`` an earlier estimate, or a cheaper
+    table in which the same keys are hot.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
@@ -84,6 +86,24 @@ def lookup(
         hot = find_hot_keys(facts if hot is None else hot, keys)
     if not hot:
         return facts.join(table, list(keys), how)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), hot.salts))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
-    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    salts = F.coalesce("_tasks", F.lit(1))
+    dealt = hot.with_tasks(facts).withColumn("_salt", F.pmod(F.hash(*deal_by or facts.columns), salts))
+    replicated = hot.with_tasks(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_tasks").join(replicated.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _threshold(rows: DataFrame, fan_out: int = 1) -> int:
+    return max(2, int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))) // fan_out)
+
+
+def _hottest(hits: DataFrame, keys: Sequence[str], threshold: float) -> HotKeys:
+    spark = hits.sparkSession
+    tasks = F.least(F.ceil(F.col("count") * _TASKS_AT_THRESHOLD / threshold), F.lit(task_count(spark)))
+    hottest = (
+        hits.where(F.col("count") >= threshold)
+        .orderBy(F.desc("count"))
+        .limit(task_count(spark) * _HOT_KEYS_PER_TASK)
+        .select("_key_hash", tasks.cast("int").alias("_tasks"))
+        .toArrow()
+    )
+    return HotKeys(keys, spark.createDataFrame(hottest) if hottest.num_rows else None)
