@@ -1,0 +1,134 @@
+"""Scanning every version of every file for secrets, each distinct content only once per rule.
+
+A version's text is a *blob*, named by its SHA-256. A ledger records which versions of which rules have scanned
+each blob, and what they found. A run scans only the pairs of blob and rule version that the ledger lacks, and then
+joins the findings back to all paths. Editing one rule thus reruns only that rule. The ledger holds places, never
+the secrets themselves. Everything here is a Spark SQL expression.
+"""
+
+import hashlib
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.llm.corpus import select_texts
+from tillhouse.plans.lineage import materialize, materialize_measuring
+from tillhouse.plans.skew import lookup
+from tillhouse.sources.store import Store
+
+SCANS, FINDINGS = "blob_scans", "blob_findings"
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Finds the leftmost non-overlapping matches of a Java ``pattern``, which must not match the empty text.
+
+    A match is dropped, and not tried again further on, if its ``group`` has fewer than ``min_length`` characters.
+    """
+
+    kind: str
+    pattern: str
+    group: int = 0
+    min_length: int = 0
+
+    @property
+    def version(self) -> str:
+        """A name that changes whenever the rule does."""
+        return f"{self.kind}-{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
+
+
+# Secrets by their general shape: a value assigned to a telling name, an access key id, a long hexadecimal string.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+GENERIC_RULES = (
+    Rule("assign", _ASSIGNMENT, group=2, min_length=8),
+    Rule("access", r"AKIA[A-Z0-9]{12,}"),
+    Rule("hex", r"[0-9a-f]{32,}"),
+)
+# Credentials in published formats: PEM private keys, JSON web tokens and passwords in URLs.
+FORMAT_RULES = (
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,31}-----)?"),
+    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+"),
+    Rule("url_password", r"://[^\s:/@]{1,128}+:[^\s/@]{4,128}+@"),
+)
+
+
+def scan_for_secrets(
+    versions: DataFrame,
+    ledger_dir: str | None = None,
+    path_columns: Sequence[str] = ("doc_id",),
+    rules: Sequence[Rule] = (*GENERIC_RULES, *FORMAT_RULES),
+) -> DataFrame:
+    """The ``path_columns``, ``blob`` and ``spans`` of every row of ``versions``, and bring the ledger up to date.
+
+    ``versions`` has a ``text`` and the columns that locate it, such as repository, path and revision. ``spans``
+    lists ``(kind, start, end)`` in code points, end exclusive, by start and then in the order of ``rules``. Paths may
+    be null or repeat. The ledger takes a run's scans and findings together or not at all. Without ``ledger_dir`` it
+    starts empty and lasts only for the application.
+    """
+    ledger = Store(versions.sparkSession, ledger_dir)
+    texts = select_texts(versions, F.struct(*path_columns).alias("path")).withColumn("blob", F.sha2("text", 256))
+    paths = materialize(texts.drop("text"))
+    due, measured = materialize_measuring(_due(paths, ledger, rules), blobs=F.count("*"))
+    if measured["blobs"] or SCANS not in ledger:
+        # Each blob is read at one of its paths, so that a much-copied file is no hot key.
+        unseen = texts.select(_holder(), "blob", "text").join(due, ["holder", "blob"])
+        with ledger.transaction() as pending:
+            pending.append(FINDINGS, _scan(unseen, rules))
+            pending.append(SCANS, due.select("blob", "rule_versions"))
+
+    found = lookup(paths, materialize(_spans_by_blob(ledger.table(FINDINGS), rules)), ["blob"], "left")
+    return found.select("path.*", "blob", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def _holder() -> Column:
+    return F.xxhash64("path").alias("holder")
+
+
+def _due(paths: DataFrame, ledger: Store, rules: Sequence[Rule]) -> DataFrame:
+    """``(blob, holder, rule_versions)`` for the blobs that some rule version has not scanned."""
+    blobs = paths.groupBy("blob").agg(F.min(_holder()).alias("holder"))
+    current = F.lit([rule.version for rule in rules])
+    if SCANS not in ledger:
+        return blobs.withColumn("rule_versions", current)
+    done = ledger.table(SCANS).groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
+    missing = F.array_except(current, F.coalesce("done", F.array())).alias("rule_versions")
+    return blobs.join(done, "blob", "left").select("blob", "holder", missing).where(F.size("rule_versions") > 0)
+
+
+def _scan(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``(blob, rule_version, start, end)``. A match ends where the lengths of all gaps and matches so far add up to."""
+    per_rule = [F.struct(F.lit(rule.version).alias("rule_version"), _matches(rule).alias("matches")) for rule in rules]
+    scans = unseen.select("blob", F.inline(F.array(*per_rule))).where(F.col("matches").isNotNull())
+    matches = scans.dropDuplicates(["blob", "rule_version"]).select(
+        "blob", "rule_version", F.posexplode("matches").alias("turn", "match")
+    )
+    so_far = Window.partitionBy("blob", "rule_version").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    placed = matches.withColumn("end", F.sum(F.col("match.gap") + F.col("match.length")).over(so_far))
+    start = (F.col("end") - F.col("match.length")).alias("start")
+    return placed.where("match.passes").select("blob", "rule_version", start, "end")
+
+
+def _matches(rule: Rule) -> Column:
+    """For each match: the length of the ``gap`` before it, its own ``length`` and whether it ``passes``. Else null."""
+    pattern = F.lit(rule.pattern)
+    groups = F.regexp_extract_all("text", pattern, rule.group)
+    measures = F.arrays_zip(
+        F.transform(F.split("text", pattern), lambda gap: F.length(gap)).alias("gap"),
+        F.transform(F.regexp_extract_all("text", pattern, 0), lambda match: F.length(match)).alias("length"),
+        F.transform(groups, lambda group: F.length(group) >= rule.min_length).alias("passes"),
+    )
+    return F.when(F.array_contains("rule_versions", rule.version) & F.col("text").rlike(rule.pattern), measures)
+
+
+def _spans_by_blob(findings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    place = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version")).cast("int")
+    kinds = F.lit([rule.kind for rule in rules])
+    ordered = F.sort_array(F.collect_list(F.struct("start", "place", "end")))
+
+    def named(span: Column) -> Column:
+        return F.struct(kinds[span["place"] - 1].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+    current = findings.withColumn("place", place).where(F.col("place") > 0)
+    return current.groupBy("blob").agg(F.transform(ordered, named).alias("spans"))
