@@ -85,21 +85,6 @@ class QualityModel:
     weights: np.ndarray
     calibration: Calibration
 
-    @classmethod
-    def fit(cls, described: DataFrame, labels: DataFrame, settings: KernelRidge = KernelRidge()) -> QualityModel:
-        """Learn from the result of ``describe`` and ``labels`` with ``doc_id`` and ``quality``.
-
-        Null and contradictory labels are ignored. Without any label, every document scores 1.
-        """
-        features = FourierFeatures.draw(*_center_and_spread(described), settings)
-        labelled = described.join(binary_labels(labels, "quality"), "doc_id").dropDuplicates(["doc_id", "row_key"])
-        examples = materialize(labelled.select("statistics", "label"))
-        gram, moments = _normal_equations(examples, features)
-        # This inverts by eigenvalues. OpenBLAS's threaded LU can hang in a process that has forked, as for the JVM.
-        inverse = np.linalg.pinv(gram + settings.ridge * np.eye(len(gram)), hermitian=True)
-        weights = inverse @ moments
-        return cls(features, weights, _calibrate(examples, features, inverse, weights))
-
     def score(self, described: DataFrame) -> DataFrame:
         """Replace the ``statistics`` of described documents by ``score``, the probability that they are good."""
 
@@ -117,6 +102,21 @@ def describe(documents: DataFrame) -> DataFrame:
     return materialize(map_texts(texts, lambda batch: [arrays.matrix_to_lists(text_statistics(batch))], column))
 
 
+def fit_quality_model(described: DataFrame, labels: DataFrame, settings: KernelRidge = KernelRidge()) -> QualityModel:
+    """Learn from the result of ``describe`` and ``labels`` with ``doc_id`` and ``quality``.
+
+    Null and contradictory labels are ignored, and repeated rows count once. Without any label, all texts score 1.
+    """
+    features = FourierFeatures.draw(*_center_and_spread(described), settings)
+    labelled = described.join(binary_labels(labels, "quality"), "doc_id").dropDuplicates(["doc_id", "row_key"])
+    examples = materialize(labelled.select("statistics", "label"))
+    gram, moments = _normal_equations(examples, features)
+    # This inverts by eigenvalues. OpenBLAS's threaded LU can hang in a process that has forked, as for the JVM.
+    inverse = np.linalg.pinv(gram + settings.ridge * np.eye(len(gram)), hermitian=True)
+    weights = inverse @ moments
+    return QualityModel(features, weights, _calibrate(examples, features, inverse, weights))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, settings: KernelRidge = KernelRidge()) -> DataFrame:
     """``(doc_id, score)`` for every row of ``documents``, learned from those that ``labels`` marks."""
     return _scores(documents, labels, settings).drop("row_key")
@@ -158,7 +158,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 def _scores(documents: DataFrame, labels: DataFrame, settings: KernelRidge) -> DataFrame:
     described = describe(documents)
-    return QualityModel.fit(described, labels, settings).score(described)
+    return fit_quality_model(described, labels, settings).score(described)
 
 
 def _repeated_phrases(offsets: np.ndarray, codes: np.ndarray) -> np.ndarray:
