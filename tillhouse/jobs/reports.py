@@ -4,21 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import history, settlement, statistics
-from tillhouse.plans.ordering import number_rows
-from tillhouse.sources.documents import publish_document
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store, Transaction
 
-# A customer's orders lie together in one file of the history export, unless they are more than this many.
-ORDERS_PER_STRETCH = 100_000
-
 
 def product_statistics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the owner's product report: units sold and units still waiting, in name order."""
     store = Store(spark, store_dir)
     with store.transaction() as pending:
         publish_product_report(pending, statistics.product_statistics(Shop.open(spark, data_dir)))
-    return store.table("product_statistics").select(F.inline("statistics"))
+    return store.table("product_statistics")
 
 
 def category_statistics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -34,9 +29,7 @@ def order_history(
 ) -> DataFrame:
     """Export all orders, or those of one ``email``, as nested JSON in each customer's own sequence."""
     orders = history.order_history(Shop.open(spark, data_dir), email)
-    stretch = F.floor(F.col("order_no") / ORDERS_PER_STRETCH)
-    arranged = orders.repartition("email", stretch).sortWithinPartitions("email", "order_no")
-    return Store(spark, store_dir).publish("order_history", arranged, "json")
+    return Store(spark, store_dir).publish("order_history", orders, "json")
 
 
 def orders_to_deliver(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -59,11 +52,11 @@ def unsettled(store: Store, escrows: DataFrame) -> DataFrame:
 
 
 def publish_product_report(pending: Transaction, report: DataFrame) -> None:
-    """Write ``{"statistics": [{"name", "sold", "waiting"}, ...]}`` in name order."""
-    by_name = number_rows(report, "rank", ["name"])
-    publish_document(pending, "product_statistics", by_name, "statistics", F.struct("name", "sold", "waiting"))
+    """Write one line ``{"name", "sold", "waiting"}`` per product, in name order across the files."""
+    pending.replace("product_statistics", report.orderBy("name"), "json")
 
 
 def publish_category_report(pending: Transaction, ranking: DataFrame) -> None:
-    """Write ``{"statistics": [name, ...]}`` in rank order."""
-    publish_document(pending, "category_statistics", ranking, "statistics", F.col("name"))
+    """Write the one document ``{"statistics": [name, ...]}`` in rank order. Categories do not grow with sales."""
+    names = F.sort_array(F.collect_list(F.struct("rank", "name")))["name"]
+    pending.replace("category_statistics", ranking.select(names.alias("statistics")), "json")

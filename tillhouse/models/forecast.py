@@ -15,8 +15,6 @@ from tillhouse.sources.shop import Shop
 
 HORIZON_DAYS = 28
 LEVEL_DAYS = 56
-# Reaching this much further back covers the same calendar months of the year before.
-YEAR_AND_MONTH_DAYS = 366 + 31
 # Added to a season's daily units, so that the chance ups and downs of a small category hardly count.
 SEASON_PRIOR_UNITS = 3
 
@@ -24,7 +22,7 @@ SEASON_PRIOR_UNITS = 3
 def backtest_demand(shop: Shop, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Actual and forecast units of every category on the last ``horizon_days``, from the days before them."""
     recent_days = horizon_days + LEVEL_DAYS
-    days = _daily_units(shop, recent_days + YEAR_AND_MONTH_DAYS, horizon_days)
+    days = _daily_units(shop, horizon_days)
     is_history = F.col("age") >= horizon_days
     days = days.join(_weekly_rhythm(days.where(is_history)), "weekday", "left")
     days = days.withColumn("steady", F.when(F.col("rhythm") > 0, F.col("units") / F.col("rhythm")))
@@ -41,10 +39,10 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_demand(Shop.open(spark, data_dir))
 
 
-def _daily_units(shop: Shop, most_days: int, least_days: int) -> DataFrame:
-    """One row per category and recent day. Days before the first order would pass for days without demand."""
-    orders = with_age(shop.shop_orders).where(F.col("age") < most_days)
-    lines = lookup(shop.order_lines, orders.select("order_id", "age"), ["order_id"])
+def _daily_units(shop: Shop, least_days: int) -> DataFrame:
+    """One row per category and day. Days before the first order would pass for days without demand."""
+    orders = with_age(shop.shop_orders)
+    lines = lookup(shop.order_lines.drop("line_id"), orders.select("order_id", "age"), ["order_id"])
     per_product = lines.groupBy("product_id", "age").agg(F.sum("quantity").alias("units"))
     ordered = per_product.join(product_labels(shop), "product_id").groupBy("category_name", "age")
     oldest = orders.select(F.max("age")).scalar()
@@ -65,9 +63,23 @@ def _weekly_rhythm(history: DataFrame) -> DataFrame:
 
 
 def _with_season(days: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the demand in the same month a year earlier, or 1 throughout if the category did not sell then."""
-    months = history.groupBy("category_name", F.add_months("month", 12).alias("month"))
+    """Add the demand in the same month of earlier years, or 1 throughout if there is no such year.
+
+    A year counts only if the category then sold in all the months that ``days`` span, so that growth from year
+    to year is not taken for a season.
+    """
     typical = F.when(F.sum("units") > 0, F.greatest(F.median("steady"), F.lit(0.0)) + SEASON_PRIOR_UNITS)
-    seasons = days.join(months.agg(typical.alias("season")), ["category_name", "month"], "left")
-    is_known = F.bool_and(F.col("season").isNotNull()).over(Window.partitionBy("category_name"))
-    return seasons.withColumn("season", F.when(is_known, F.col("season")).otherwise(1.0))
+    past = history.groupBy("category_name", F.col("month").alias("then")).agg(typical.alias("typical")).dropna()
+    by_category = Window.partitionBy("category_name")
+    months = days.select("category_name", "month").distinct().withColumn("wanted", F.count("*").over(by_category))
+    years_back = F.year("month") - F.year("then")
+    seasons = (
+        months.withColumn("of_year", F.month("month"))
+        .join(past.withColumn("of_year", F.month("then")), ["category_name", "of_year"])
+        .where(years_back > 0)
+        .withColumn("known", F.count("*").over(Window.partitionBy("category_name", years_back)))
+        .where(F.col("known") == F.col("wanted"))
+        .groupBy("category_name", "month")
+        .agg(F.avg("typical").alias("season"))
+    )
+    return days.join(seasons, ["category_name", "month"], "left").fillna(1.0, ["season"])

@@ -20,30 +20,26 @@ def customer_orders(shop: Shop) -> DataFrame:
 def order_history(shop: Shop, email: str | None = None) -> DataFrame:
     """Every order, or one customer's, with its lines nested and ``order_no`` counting each customer's orders.
 
-    An order shows the total it was placed at, while its lines show today's catalog prices.
+    An order shows the total it was placed at, while its lines show today's catalog prices. The rows come by
+    ``email`` and ``order_no``. One shuffle of the described lines serves both that order and the nesting.
     """
     orders, lines = customer_orders(shop).drop("contract"), shop.order_lines
     if email is not None:
         orders = orders.where(F.col("email") == F.lower(F.lit(email)))
-        lines = lines.join(orders, "order_id", "left_semi")
+    orders = materialize(number_rows(orders, "order_no", ["order_id"], ["email"]))
+    placed = lookup(lines, orders.select("order_id", "email", "order_no"), ["order_id"]).drop("order_id")
+    described = lookup(placed, materialize(product_cards(shop)), ["product_id"], hot=lines, deal_by=["line_id"])
     line = F.struct("line_id", F.struct("categories", "name", "price", "quantity").alias("product"))
-    nested = (
-        lookup(lines, materialize(product_cards(shop)), ["product_id"])
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(line))["product"].alias("products"))
-    )
+    head = F.struct("order_id", "price", "status", iso_seconds("created_at").alias("timestamp"))
+    keys = ["email", "order_no"]
     return (
-        number_rows(orders, "order_no", ["order_id"], ["email"])
-        .join(nested, "order_id", "left")
-        .select(
-            "order_id",
-            "email",
-            "order_no",
-            "price",
-            "status",
-            iso_seconds("created_at").alias("timestamp"),
-            F.coalesce("products", F.array()).alias("products"),
-        )
+        described.select(*keys, line.alias("line"))
+        .unionByName(orders.select(*keys, head.alias("head")), allowMissingColumns=True)
+        .repartitionByRange(*keys)
+        .groupBy(*keys)
+        .agg(F.max("head").alias("head"), F.sort_array(F.collect_list("line"))["product"].alias("products"))
+        .select("head.order_id", *keys, "head.price", "head.status", "head.timestamp", "products")
+        .sortWithinPartitions(*keys)
     )
 
 

@@ -1,29 +1,65 @@
-"""Reports published as JSON documents of the form ``{"statistics": [...]}``."""
+"""JSON documents of any size, one to a line: ``{"kind": ..., "subject": ..., "document": {"name": [...], ...}}``.
 
-from pyspark.sql import Column, DataFrame
+A document is never gathered into one row. Its entries are sorted and streamed to the file as fragments, each
+followed by a tab. To a JSON reader that is white space, while ``read_entries`` splits on it.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import integer_divide
-from tillhouse.sources.store import Transaction
-from tillhouse.sources.tables import constant_table
+from tillhouse.plans.lineage import materialize
+from tillhouse.plans.ordering import with_preceding
+from tillhouse.sources.tables import FRAGMENT_OPTIONS, stack
+
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROWS_PER_TASK = 1 << 33
+
+
+def document_fragments(kind: str, subjects: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """The text, to be published in the format "text", of one document for each distinct ``subject``, in their order.
+
+    ``lists`` gives each of a document's members as rows ``(subject, place, entry)``. A member without rows is ``[]``.
+    """
+    fragments = []
+    for number, (name, entries) in enumerate(lists.items()):
+        envelope = F.to_json(F.struct(F.lit(kind).alias("kind"), "subject"))
+        before = F.lit("],") if number else F.concat(F.rtrim(envelope, F.lit("}")), F.lit(',"document":{'))
+        opening = F.concat(before, F.lit(f"{json.dumps(name)}:["))
+        # Spark encodes only lists and objects, so an entry is encoded as a list of one and unwrapped.
+        encoded = F.regexp_replace(F.to_json(F.array("entry")), r"\A\[|\]\z", "")
+        fragments.append(subjects.select("subject", F.lit(2 * number), F.lit(None), opening))
+        fragments.append(entries.select("subject", F.lit(2 * number + 1), "place", encoded))
+    fragments.append(subjects.select("subject", F.lit(2 * len(lists)), F.lit(None), F.lit("]}}")))
 
-PAGE_ENTRIES = 50_000
+    order = ["subject", "part", "place"]
+    arranged = materialize(stack(rows.toDF(*order, "text") for rows in fragments)).repartitionByRange("subject")
+    follows_entry = F.lag("part").over(Window.partitionBy("subject").orderBy("part", "place")) == F.col("part")
+    separated = arranged.withColumn("comma", F.when(follows_entry, ",")).sortWithinPartitions(*order)
+    follows_document = (F.col("row") % _ROWS_PER_TASK > 0) & (F.col("part") == 0)
+    value = F.concat_ws("", F.when(follows_document, "\n"), "comma", "text")
+    return separated.withColumn("row", F.monotonically_increasing_id()).select(value.alias("value"))
 
 
-def publish_document(
-    pending: Transaction, name: str, ranked: DataFrame, member: str, entry: Column, page_entries: int = PAGE_ENTRIES
-) -> None:
-    """Publish ``{member: [entry, ...]}`` for rows that a ``rank`` column numbers from 1.
+def read_entries(spark: SparkSession, folders: Sequence[str], entry_schema: str) -> DataFrame:
+    """``(kind, subject, member, place, is_entry, entry)`` from written documents. ``place`` rises within a document.
 
-    Each folder ``page=0``, ``page=1``, ... holds one file with one complete document. A long report thus
-    never has to fit in one task, and an empty one is a single page with an empty list.
+    There is a row for each entry, which is parsed with ``entry_schema``, and one for each list, even an empty one.
     """
-    page = integer_divide(F.col("rank") - 1, page_entries)
-    placed = ranked.select(page.alias("page"), F.struct("rank", entry.alias("entry")).alias("placed"))
-    first_page = constant_table(ranked.sparkSession, {"page": "bigint"}, [(0,)])
-    pages = (
-        placed.unionByName(first_page, allowMissingColumns=True)
-        .groupBy("page")
-        .agg(F.sort_array(F.collect_list("placed"))["entry"].alias(member))
+    text = F.ltrim(F.col("value"), F.lit("\n,"))
+    opens_document, opens_list = text.startswith('{"kind":') & text.endswith("["), text.endswith("[")
+    fragments = materialize(
+        spark.read.options(**FRAGMENT_OPTIONS).text(list(folders)).where(text != "]}}").select(
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
+            F.when(opens_document, F.from_json(F.concat(text, F.lit("]}}")), "kind string, subject string")).alias("of"),
+            F.when(opens_list, F.regexp_extract(text, r'"(\w+)":\[\z', 1)).alias("member"),
+            F.when(~opens_list, F.from_json(text, entry_schema)).alias("entry"),
+        )
     )
-    pending.replace(name, pages, file_format="json", partition_by="page")
+    latest = {f"last_{name}": (F.max, F.when(F.isnotnull(name), F.struct("place", name))) for name in ("of", "member")}
+    placed = with_preceding(fragments, ["file"], ["place"], latest).withColumn("of", F.coalesce("of", "last_of.of"))
+    member = F.coalesce("member", "last_member.member").alias("member")
+    return placed.select("of.*", member, "place", F.isnull("member").alias("is_entry"), "entry")

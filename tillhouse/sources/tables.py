@@ -12,6 +12,8 @@ from tillhouse.sources import schemas
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 # A line that is not a record of the declared schema stops the job, so that no request is lost unseen.
 JSON_READ_OPTIONS = {"mode": "FAILFAST"}
+# The rows of a text table are fragments of JSON. A tab ends each, since JSON has none but as white space.
+FRAGMENT_OPTIONS = {"lineSep": "\t"}
 
 
 class SchemaMismatch(ValueError):
