@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import Rules, lifecycle
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store, Transaction
 from tillhouse.sources.tables import read_table
@@ -67,8 +68,9 @@ def applying_events(
     store: Store, events: DataFrame, rules: Rules = lifecycle.replay_order_events
 ) -> Iterator[EventBatch]:
     """Decide the events that have no verdict yet. What the caller adds to the batch is committed with them."""
-    shop = Shop(store.table)
-    verdicts = materialize(rules(shop, store.unseen(events, "seq", "event_verdicts")))
+    new = store.unseen(events, "seq", "event_verdicts")
+    shop = Shop.narrowed(store, narrowing_to(new.select(lifecycle.named_order()), "order_id"))
+    verdicts = materialize(rules(shop, new))
     with store.transaction() as pending:
         batch = EventBatch(events, verdicts, lifecycle.order_changes(shop, verdicts), pending)
         move_orders(pending, batch.changes)

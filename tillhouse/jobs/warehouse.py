@@ -11,6 +11,7 @@ from tillhouse.operators import lifecycle, statistics
 from tillhouse.operators.categories import product_cards
 from tillhouse.operators.history import customer_orders
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.narrowing import Narrowing
 from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
@@ -76,17 +77,20 @@ def product_statistics_merge(
     return store.table("product_report")
 
 
-def merge_units(store: Store, report: str, load: int, units: DataFrame, products: DataFrame) -> None:
+def merge_units(
+    store: Store, report: str, load: int, units: DataFrame, products: DataFrame, touched: Narrowing | None = None
+) -> None:
     """Add one load of ``(product_id, sold, waiting)`` to a report table, writing only the rows it touches.
 
     Loads come in rising order. The last number is committed with the rows, so no load ever counts twice.
+    With ``touched``, a narrowing to the load's products, the other rows are not even read.
     """
     marker = f"last load of {report}"
     if marker in store.progress and store.progress[marker] >= load:
         return
     rows = products.select("product_id", F.col("product_name").alias("name")).join(units, "product_id")
     if report in store:
-        before = store.table(report).select("product_id", F.struct("sold", "waiting").alias("before"))
+        before = store.table(report, touched).select("product_id", F.struct("sold", "waiting").alias("before"))
         rows = rows.join(before, "product_id", "left").withColumns(
             {name: F.col(name) + F.zeroifnull(f"before.{name}") for name in ("sold", "waiting")}
         )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.rules import first_failure, is_blank, is_true, translate
 from tillhouse.functions.text import is_email
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.plans.ordering import largest, with_preceding
-from tillhouse.plans.sizing import narrowed
 from tillhouse.plans.skew import find_hot_keys
 from tillhouse.sources.schemas import COURIER, CUSTOMER, ROLE_CODES
 from tillhouse.sources.shop import Shop
@@ -52,6 +52,11 @@ def is_deletion() -> Column:
     return (F.col("route") == DELETE_ROUTE) & F.col("email").isNotNull()
 
 
+def concerned_email() -> Column:
+    """The email that a sign-up asks for, or whose account a deletion erases."""
+    return F.when(is_sign_up(), F.col("signup.email")).otherwise(F.col("email"))
+
+
 def mask_passwords(log: DataFrame) -> DataFrame:
     """Make a log safe to copy. Passwords become stars; the rules look only at their length."""
     stars = F.repeat(F.lit("*"), F.length("signup.password"))
@@ -67,7 +72,7 @@ def replay_account_requests(shop: Shop, log: DataFrame) -> DataFrame:
     requests = _screen(log)
     hot = find_hot_keys(requests, ["email_key"])
     stored = shop.shop_users.select(F.lower("email").alias("email_key"), F.lit(True).alias("stored"))
-    stored = narrowed(stored, requests, "email_key").distinct()
+    stored = stored.transform(narrowing_to(requests, "email_key")).distinct()
     effect = F.when(F.col("form_fault").isNull(), F.struct("request_id", is_sign_up().alias("live")))
     in_turn = with_preceding(
         requests.distinct(), ["email_key"], ["request_id"], {"previous": (F.max, effect)}, start=stored, hot=hot
@@ -169,7 +174,7 @@ def _screen(log: DataFrame) -> DataFrame:
         (~is_email(signup["email"]), WRONG_EMAIL),
         (F.length(signup["password"]) < MIN_PASSWORD_LENGTH, WRONG_PASSWORD),
     )
-    email = F.when(is_sign_up(), signup["email"]).otherwise(F.col("email"))
+    email = concerned_email()
     return log.where(is_sign_up() | is_deletion()).select(
         "request_id",
         "ts",

@@ -13,7 +13,6 @@ from tillhouse.functions.money import whole_units
 from tillhouse.functions.rules import Rule, first_failure, is_blank, is_true, translate
 from tillhouse.functions.text import is_wallet, parse_integer, wallet_key
 from tillhouse.plans.ordering import with_preceding
-from tillhouse.plans.sizing import narrowed
 from tillhouse.plans.skew import find_hot_keys
 from tillhouse.sources.schemas import COMPLETE, CREATED, PENDING
 from tillhouse.sources.shop import Shop
@@ -56,6 +55,11 @@ def is_order_step() -> Column:
     return F.col("event_type").isin(PAY, PICK_UP, DELIVER)
 
 
+def named_order() -> Column:
+    """The id of the order that an event names, or null."""
+    return parse_integer(F.col("order_ref")).alias("order_id")
+
+
 def replay_order_events(shop: Shop, events: DataFrame) -> DataFrame:
     """The verdict on each distinct pay, pick-up and deliver event when they are handled by ``seq``.
 
@@ -63,7 +67,7 @@ def replay_order_events(shop: Shop, events: DataFrame) -> DataFrame:
     the ``amount`` paid or the ``courier_address``.
     """
     order_ref, address = F.col("order_ref"), F.col("address")
-    events = events.where(is_order_step()).withColumn("order_id", parse_integer(order_ref))
+    events = events.where(is_order_step()).withColumn("order_id", named_order())
     attempts = events.distinct().withColumns(
         {
             "no_order_id": is_blank(order_ref) | (order_ref == "0"),
@@ -71,8 +75,7 @@ def replay_order_events(shop: Shop, events: DataFrame) -> DataFrame:
             "courier_address": F.when(is_event(PICK_UP), address),
         }
     )
-    orders, escrows = (narrowed(table, events, "order_id") for table in (shop.shop_orders, shop.escrows))
-    stored = orders.join(escrows, "order_id").select(
+    stored = shop.shop_orders.join(shop.escrows, "order_id").select(
         "order_id", "price", "status", "paid", "picked", "delivered", wallet_key("customer_address").alias("customer")
     )
 

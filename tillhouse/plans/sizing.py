@@ -10,8 +10,6 @@ MB = 1 << 20
 _TINY_BYTES = MB // 4
 # A scan cannot split a Parquet row group, which is usually this large.
 _ROW_GROUP_BYTES = 128 * MB
-# Spark can usually broadcast a whole table up to the first size, and one key column of a table up to the second.
-_SMALL_TABLE_BYTES, _SMALL_KEYS_BYTES = 8 * MB, 64 * MB
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -49,13 +47,3 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """``spread`` rows that are costly to process, unless their files are tiny or keep all cores busy as they are."""
     fills_all_cores = rows.sparkSession.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
     return spread(rows) if _TINY_BYTES < input_bytes(rows) < fills_all_cores else rows
-
-
-def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``table``, ready for a left or semi join from ``rows``: cut down to their keys if they are few and it is large.
-
-    Such a join cannot broadcast ``rows``, so a micro-batch would otherwise shuffle a whole stored table.
-    """
-    row_bytes = input_bytes(rows)
-    is_worth_it = row_bytes <= _SMALL_KEYS_BYTES and input_bytes(table) > max(_SMALL_TABLE_BYTES, 4 * row_bytes)
-    return table.join(rows.select(key).distinct(), key, "left_semi") if is_worth_it else table

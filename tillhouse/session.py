@@ -30,6 +30,14 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings. ``spark`` itself stays as it is."""
+    other = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(values)).items() - other.conf.getAll.items():
+        other.conf.set(name, value)
+    return other
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -50,12 +50,16 @@ def create_text(context: SparkContext, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def set_modified(context: SparkContext, location: str, epoch_millis: int) -> None:
-    """Set a file's modification time. Object stores ignore the request, which is reported as an error."""
+def rename(context: SparkContext, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
     file_system, path = _resolve(context, location)
-    file_system.setTimes(path, epoch_millis, -1)
-    if file_system.getFileStatus(path).getModificationTime() != epoch_millis:
-        raise OSError(f"The file system of {location} does not let modification times be set.")
+    if exists(context, new_location) or not file_system.rename(path, _resolve(context, new_location)[1]):
+        raise OSError(f"Could not rename {location} to {new_location}.")
+
+
+def create_folder(context: SparkContext, parent: str, prefix: str) -> str:
+    """Make a new folder with a random name under ``parent``."""
+    return _create_random_folder(context, parent, prefix)[1].toString()
 
 
 def create_transient_folder(context: SparkContext, parent: str, prefix: str) -> str:

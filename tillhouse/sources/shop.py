@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.narrowing import Narrowing
 from tillhouse.sources import schemas
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import constant_table, read_table
@@ -37,6 +38,11 @@ class Shop:
         store = Store(spark, data_dir)
         return cls(store.table if store.version else functools.partial(read_table, spark, data_dir))
 
+    @classmethod
+    def narrowed(cls, store: Store, narrow: Narrowing) -> Shop:
+        """The rows of a store's tables that a batch needs. Only tables with the batch's key can be opened."""
+        return cls(lambda table: store.table(table, narrow))
+
     def replacing(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables exchanged."""
         return Shop(lambda table: tables[table] if table in tables else self[table])

@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.concurrency import side_by_side
 from tillhouse.plans.lineage import materialize, scratch_path
+from tillhouse.plans.narrowing import Narrowing, narrowing_to
 from tillhouse.plans.ordering import top_k
 from tillhouse.sources import files, schemas
-from tillhouse.sources.tables import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, constant_table, stack, table_path
+from tillhouse.sources.tables import FORMAT_OPTIONS, constant_table, stack, table_path
 
 logger = logging.getLogger(__name__)
 
-# A table that has gathered this many folders of appended or changed rows has them folded into one.
-MAX_FOLDERS = 32
+# This many folders of a table that hold about as many commits each are folded into one.
+FOLDED_TOGETHER = 8
 
 
 @dataclass
@@ -41,30 +42,29 @@ class Listing:
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows."""
-        rows = self.scan(spark, self.folders, self.columns)
+    def read(self, spark: SparkSession, narrow: Narrowing | None = None) -> DataFrame:
+        """The table's rows. ``narrow`` filters by a column of the key, and is applied to the files before all else."""
+        rows = self.scan(spark, self.folders, narrow)
         if not self.changes:
             return rows
-        changed_keys = self.scan(spark, self.changes, {column: self.columns[column] for column in self.key})
-        untouched = rows.join(changed_keys, self.key, "left_anti")
-        return self.latest_changes(spark).where(~F.col("_gone")).select(*self.columns).unionByName(untouched)
-
-    def latest_changes(self, spark: SparkSession) -> DataFrame:
-        """The last change to each key: its new row, or ``_gone``."""
-        changes = self.scan(spark, self.changes, {**self.columns, "_gone": "boolean", "_turn": "int"})
-        latest = top_k(changes, self.key, [F.desc("_turn")], 1, "_age") if len(self.changes) > 1 else changes
+        untouched = rows.join(self.scan(spark, self.changes, narrow), self.key, "left_anti")
+        return self.latest(spark, self.changes, narrow).where(~F.col("_gone")).drop("_gone").unionByName(untouched)
+
+    def latest(self, spark: SparkSession, folders: list[str], narrow: Narrowing | None = None) -> DataFrame:
+        """The last change to each key in some folders of changes: its new row, or ``_gone``."""
+        changes = self.scan(spark, folders, narrow, _gone="boolean", _turn="int")
+        latest = top_k(changes, self.key, [F.desc("_turn")], 1, "_age") if len(folders) > 1 else changes
         return latest.select(*self.columns, "_gone")
 
-    def scan(self, spark: SparkSession, folders: list[str], columns: dict[str, str]) -> DataFrame:
-        """The rows in some of the table's folders."""
+    def scan(self, spark: SparkSession, folders: list[str], narrow: Narrowing | None = None, **more: str) -> DataFrame:
+        """The rows in some of the table's folders, which may have ``more`` columns."""
+        columns = self.columns | more
         if not folders:
             return constant_table(spark, columns, [])
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
-        reader = spark.read.format(self.file_format).schema(schema).options(**JSON_READ_OPTIONS)
-        if self.partition_by:
-            reader = reader.option("basePath", folders[0].rpartition("/commit=")[0])
-        return reader.load(folders).select(*columns)
+        base = {"basePath": folders[0].rpartition("/commit=")[0]} if self.partition_by else {}
+        rows = spark.read.load(folders, self.file_format, schema, **FORMAT_OPTIONS[self.file_format], **base)
+        return (narrow(rows) if narrow else rows).select(*columns)
 
 
 class Store:
@@ -78,7 +78,7 @@ class Store:
         self.root = files.qualified(spark.sparkContext, str(root or scratch_path(spark, "store")))
         self.version = self._latest_version()
         self.listings: dict[str, Listing] = {}
-        self.progress: dict[str, int | str] = {}
+        self.progress: dict[str, object] = {}
         if self.version:
             commit = json.loads(files.read_text(spark.sparkContext, self._commit_path(self.version)))
             self.listings = {name: Listing(**listing) for name, listing in commit["tables"].items()}
@@ -87,20 +87,17 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self.listings
 
-    def table(self, name: str) -> DataFrame:
-        """The current rows of a table. Later commits do not change the returned DataFrame."""
+    def table(self, name: str, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows of a table, or those that ``narrow`` keeps. Later commits do not change the result."""
         if name not in self:
             raise LookupError(f"The store at {self.root} has no table {name}; it has {sorted(self.listings)}.")
-        return self.listings[name].read(self.spark)
+        return self.listings[name].read(self.spark, narrow)
 
     def unseen(self, requests: DataFrame, key: str, *ledgers: str) -> DataFrame:
         """The requests whose ``key`` is in none of the tables ``ledgers``. This makes any rerun harmless."""
-        seen = [self.table(ledger).select(key) for ledger in ledgers if ledger in self]
-        if not seen:
-            return requests
-        # Ids rise, so this bound lets Parquet statistics skip nearly all of a long ledger.
-        recent = stack(seen).where(F.col(key) >= requests.select(F.min(key)).scalar())
-        return materialize(requests.dropDuplicates([key]).join(recent, key, "left_anti"))
+        narrow = narrowing_to(requests, key)
+        seen = [self.table(ledger, narrow).select(key) for ledger in ledgers if ledger in self]
+        return materialize(requests.dropDuplicates([key]).join(stack(seen), key, "left_anti")) if seen else requests
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -142,7 +139,7 @@ class Store:
         """The table folders that the latest commit does not need, for a retention policy to deal with."""
         context, unused = self.spark.sparkContext, []
         for name, listing in self.listings.items():
-            table_root, used = f"{self.root}/{name}", [*listing.folders, *listing.changes]
+            table_root, used = f"{self.root}/{name}/_versions", [*listing.folders, *listing.changes]
             entries = files.list_names(context, table_root) if files.exists(context, table_root) else []
             written = [f"{table_root}/{entry}" for entry in entries]
             unused += [folder for folder in written if not any(path.startswith(folder) for path in used)]
@@ -198,12 +195,9 @@ class Transaction:
         if listing.changes:
             self.merge(name, listing.key, rows)
             return
-        rows = rows.select(*_typed(listing.columns))
-        if len(listing.folders) >= MAX_FOLDERS and not listing.partition_by:
-            self.flush()
-            rows = rows.union(listing.scan(self._store.spark, listing.folders[1:], listing.columns))
-            del listing.folders[1:]
-        self._write(name, rows, listing.folders)
+        if not listing.partition_by:
+            self._fold(name, listing.folders, listing.scan)
+        self._write(name, rows.select(*_typed(listing.columns)), listing.folders)
 
     def merge(self, name: str, key: Sequence[str], rows: DataFrame, gone: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by key, and drop the keys in ``gone``. No key may occur twice in all."""
@@ -212,15 +206,11 @@ class Transaction:
             return
         listing = self.listings[name]
         listing.key = list(key)
-        if len(listing.changes) >= MAX_FOLDERS:
-            self.flush()
-            folded = listing.latest_changes(self._store.spark)
-            listing.changes.clear()
-            self._write_changes(name, folded)
+        self._fold(name, listing.changes, listing.latest)
         changes = rows.select(*_typed(listing.columns), F.lit(False).alias("_gone"))
         if gone is not None:
             changes = changes.unionByName(gone.select(*key, F.lit(True).alias("_gone")), allowMissingColumns=True)
-        self._write_changes(name, changes)
+        self._write(name, changes, listing.changes)
 
     def flush(self) -> None:
         """Write the files of the changes so far. Readers of the store do not see them yet."""
@@ -232,14 +222,20 @@ class Transaction:
         self.flush()
         return self.listings[name].read(self._store.spark)
 
-    def _write_changes(self, name: str, changes: DataFrame) -> None:
-        listed_in = self.listings[name].changes
-        self._write(name, changes.withColumn("_turn", F.lit(len(listed_in))), listed_in)
+    def _fold(self, name: str, listed: list[str], read: Callable[[SparkSession, list[str]], DataFrame]) -> None:
+        """Fold the newest folders while they have been folded equally often, so a row is rewritten only a few times."""
+        while len(listed) > FOLDED_TOGETHER and _folds(listed[-FOLDED_TOGETHER]) == _folds(listed[-1]):
+            self.flush()
+            newest, listed[-FOLDED_TOGETHER:] = listed[-FOLDED_TOGETHER:], []
+            self._write(name, read(self._store.spark, newest), listed, _folds(newest[0]) + 1)
 
-    def _write(self, name: str, rows: DataFrame, listed_in: list[str]) -> None:
+    def _write(self, name: str, rows: DataFrame, listed_in: list[str], folds: int = 0) -> None:
         store, listing = self._store, self.listings[name]
-        folder = f"{store.root}/{name}/commit={store.version + 1:010d}_{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(listing.file_format).options(**JSON_WRITE_OPTIONS)
+        if listed_in is listing.changes:
+            rows = (rows.orderBy(*listing.key) if folds else rows).withColumn("_turn", F.lit(len(listed_in)))
+        # Readers of plain folders skip names with an underscore, and so cannot mix the versions.
+        folder = f"{store.root}/{name}/_versions/commit={store.version + 1:010d}_{uuid.uuid4().hex[:12]}_{folds}"
+        writer = rows.write.format(listing.file_format).options(**FORMAT_OPTIONS[listing.file_format])
 
         def write_partitions() -> None:
             writer.partitionBy(listing.partition_by).save(folder)
@@ -253,5 +249,9 @@ class Transaction:
             self._writes.append(lambda: writer.save(folder))
 
 
+def _folds(folder: str) -> int:
+    return int(folder.rpartition("_")[2])
+
+
 def _typed(columns: dict[str, str]) -> list[Column]:
     return [F.col(name).cast(data_type) for name, data_type in columns.items()]

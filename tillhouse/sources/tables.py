@@ -14,6 +14,7 @@ JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ign
 JSON_READ_OPTIONS = {"mode": "FAILFAST"}
 # The rows of a text table are fragments of JSON. A tab ends each, since JSON has none but as white space.
 FRAGMENT_OPTIONS = {"lineSep": "\t"}
+FORMAT_OPTIONS = {"parquet": {}, "json": JSON_WRITE_OPTIONS | JSON_READ_OPTIONS, "text": FRAGMENT_OPTIONS}
 
 
 class SchemaMismatch(ValueError):

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.rules import is_true
 from tillhouse.operators import access, accounts
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.plans.ordering import with_preceding
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.inbox import Inbox, replay_inbox
-from tillhouse.streaming.repeats import first_arrivals
 
 ALERT_FAILURES = 5
 ALERT_WINDOW, ALERT_SLIDE = "10 minutes", "5 minutes"
@@ -25,7 +25,7 @@ _SESSION_KEY = ["email", "started_at"]
 def credential_bursts(events: DataFrame) -> DataFrame:
     """The sliding windows in which a caller's wallet failed to unlock five times. Works on batches and streams."""
     failures = events.where(F.col("credential_error").isNotNull()).select("seq", "ts", F.lower("email").alias("email"))
-    windows = first_arrivals(failures, "seq").groupBy("email", F.window("ts", ALERT_WINDOW, ALERT_SLIDE))
+    windows = failures.dropDuplicates(["seq"]).groupBy("email", F.window("ts", ALERT_WINDOW, ALERT_SLIDE))
     counted = windows.agg(F.count("*").alias("failures"), F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
     return counted.where(F.col("failures") >= ALERT_FAILURES).select(
         "email", F.col("window.start").alias("window_start"), "failures", "first_at", "last_at"
@@ -45,7 +45,7 @@ def credential_alerts_stream(
 def hourly_traffic(log: DataFrame) -> DataFrame:
     """Calls per route and hour of sending, and those without a live token. Works on batches and streams."""
     calls = log.select("request_id", "ts", "route", access.token_fault().alias("fault"))
-    counted = first_arrivals(calls, "request_id").groupBy("route", F.window("ts", "1 hour")).agg(
+    counted = calls.dropDuplicates(["request_id"]).groupBy("route", F.window("ts", "1 hour")).agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("fault") == access.NO_TOKEN).alias("without_token"),
         F.count_if(F.col("fault") == access.EXPIRED).alias("expired"),
@@ -103,7 +103,8 @@ def _update_sessions(store: Store, calls: DataFrame) -> None:
     reopened = spans.limit(0)
     if "sessions" in store:
         reach = calls.groupBy("email").agg((F.min("started_at") - SESSION_GAP).alias("since"))
-        reopened = materialize(store.table("sessions").join(reach, "email").where(F.col("ended_at") > F.col("since")))
+        own = store.table("sessions", narrowing_to(calls, "email"))
+        reopened = materialize(own.join(reach, "email").where(F.col("ended_at") > F.col("since")))
     sessions = merge_sessions(spans.unionByName(reopened.drop("since")))
     with store.transaction() as pending:
         pending.merge("sessions", _SESSION_KEY, sessions, gone=reopened.join(sessions, _SESSION_KEY, "left_anti"))

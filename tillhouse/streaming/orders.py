@@ -17,12 +17,12 @@ from tillhouse.jobs.fulfilment import EventBatch, applying_events
 from tillhouse.jobs.reports import publish_category_report
 from tillhouse.operators import history, lifecycle, settlement, statistics
 from tillhouse.plans.lineage import materialize
-from tillhouse.plans.skew import lookup
-from tillhouse.sources.schemas import CATALOG_TABLES
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store, Transaction
 from tillhouse.sources.tables import constant_table, read_table
 from tillhouse.streaming.inbox import Inbox, replay_inbox
+from tillhouse.streaming.state import adopt_sorted
 
 PICK_UP_WITHIN = timedelta(hours=24)
 
@@ -83,7 +83,7 @@ def courier_queue_stream(
         shop = Shop(store.table)
         paid = shop.escrows.select(F.col("order_id").alias("id"), "paid")
         queue = history.orders_to_deliver(shop).join(paid, "id", "left").fillna(False)
-        store.publish("courier_queue", queue.withColumn("paid_at", F.lit(None).cast("timestamp_ntz")))
+        store.publish("courier_queue", queue.withColumn("paid_at", F.lit(None).cast("timestamp_ntz")).orderBy("id"))
     track_orders(store, inbox, update_courier_queue)
     return store.table("courier_queue")
 
@@ -92,7 +92,8 @@ def update_courier_queue(store: Store, batch: EventBatch) -> None:
     """Apply the batch's payments and pick-ups to the work list."""
     moved = lifecycle.milestones(batch.verdicts).withColumnRenamed("order_id", "id")
     picked_up = F.col("pick_up").isNotNull()
-    paid = store.table("courier_queue").join(moved.where(F.col("pay").isNotNull() & ~picked_up), "id")
+    payments = moved.where(F.col("pay").isNotNull() & ~picked_up)
+    paid = store.table("courier_queue", narrowing_to(payments, "id")).join(payments, "id")
     marked = paid.withColumns({"paid": F.lit(True), "paid_at": F.col("pay.ts")})
     batch.pending.merge("courier_queue", ["id"], marked, gone=moved.where(picked_up))
 
@@ -101,7 +102,8 @@ def category_statistics_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: Inbox | None = None
 ) -> DataFrame:
     """Keep the category ranking live as deliveries are confirmed. ``gained`` is what the stream has added."""
-    store, inbox = _open(spark, data_dir, store_dir, inbox, "order_lines", *CATALOG_TABLES)
+    store, inbox = _open(spark, data_dir, store_dir, inbox, "order_lines")
+    adopt_sorted(store, data_dir, "product_id", "products", "product_categories").adopt(data_dir, "categories")
     if "category_ranking" not in store:
         totals = statistics.category_totals(Shop(store.table))
         with store.transaction() as pending:
@@ -112,8 +114,10 @@ def category_statistics_stream(
 
 def update_category_ranking(store: Store, batch: EventBatch) -> None:
     """Add the units of the batch's deliveries to their categories and publish the new ranking."""
-    shop = Shop(store.table)
-    lines = lookup(shop.order_lines, _deliveries(batch), ["order_id"], "left_semi")
+    deliveries = _deliveries(batch)
+    lines = store.table("order_lines", narrowing_to(deliveries, "order_id")).join(deliveries, "order_id", "left_semi")
+    lines = materialize(lines.select("product_id", "quantity"))
+    shop = Shop.narrowed(store, narrowing_to(lines, "product_id")).replacing(categories=store.table("categories"))
     gains = statistics.sold_by_category(shop, lines).toDF("name", "gain")
     totals = store.table("category_ranking").join(gains, "name", "left")
     raised = [(F.col(name) + F.zeroifnull("gain")).alias(name) for name in ("completed", "gained")]
@@ -148,21 +152,25 @@ def update_late_pickups(store: Store, batch: EventBatch) -> None:
         "order_id", "ts", F.col("ts") + PICK_UP_WITHIN, F.lit(True)
     )
     pick_ups = accepted.where(lifecycle.is_event(lifecycle.PICK_UP)).select("order_id", F.col("ts").alias("picked_at"))
-    watched = store.table("awaited_pickups").withColumn("just_paid", F.lit(False)).union(payments)
     deadline, picked_up = F.col("deadline"), F.col("picked_at").isNotNull()
     overdue, in_time = deadline < F.lit(clock).cast("timestamp_ntz"), is_true(F.col("picked_at") <= deadline)
-    has_news = F.col("just_paid") | picked_up | (overdue & (deadline >= before))
-    news = materialize(watched.join(pick_ups, "order_id", "left").where(has_news))
+    falls_due = overdue & (deadline >= before)
+    # The deadline is part of the key, so that both kinds of news can be looked up without reading the rest.
+    fallen_due = store.table("awaited_pickups", lambda rows: rows.where(falls_due))
+    fetched = store.table("awaited_pickups", narrowing_to(pick_ups, "order_id")).where(~is_true(falls_due))
+    watched = fallen_due.union(fetched).withColumn("just_paid", F.lit(False)).union(payments)
+    news = materialize(watched.join(pick_ups, "order_id", "left").where(F.col("just_paid") | picked_up | falls_due))
 
     waiting, withdrawn = news.where(F.col("just_paid") & ~picked_up), news.where(in_time & (deadline < before))
-    batch.pending.merge("awaited_pickups", ["order_id"], waiting, gone=news.where(picked_up & ~F.col("just_paid")))
+    collected = news.where(picked_up & ~F.col("just_paid"))
+    batch.pending.merge("awaited_pickups", ["order_id", "deadline"], waiting, gone=collected)
     batch.pending.merge("late_pickups", ["order_id"], news.where(overdue & ~in_time), gone=withdrawn)
 
 
 def _open(
     spark: SparkSession, data_dir: str, store_dir: str | None, inbox: Inbox | None, *more_tables: str
 ) -> tuple[Store, Inbox]:
-    store = Store(spark, store_dir).adopt(data_dir, "shop_orders", "escrows", *more_tables)
+    store = adopt_sorted(Store(spark, store_dir), data_dir, "order_id", "shop_orders", "escrows", *more_tables)
     return store, inbox or replay_inbox(store, read_table(spark, data_dir, "order_events"))
 
 

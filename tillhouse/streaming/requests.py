@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.catalog import apply_uploads
 from tillhouse.operators import accounts, orders
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.sources.schemas import CATALOG_TABLES
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.inbox import Inbox, replay_inbox
+from tillhouse.streaming.state import adopt_sorted
 
 
 def order_intake_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: Inbox | None = None
 ) -> DataFrame:
     """Validate and price order requests as they arrive, sending accepted and refused ones to separate tables."""
-    store = Store(spark, store_dir).adopt(data_dir, "products")
+    store = adopt_sorted(Store(spark, store_dir), data_dir, "product_id", "products")
     inbox = inbox or replay_inbox(store, read_table(spark, data_dir, "order_requests"), "json")
 
     def on_batch(requests: DataFrame, _: int) -> None:
@@ -53,12 +55,14 @@ def account_requests_stream(
     """Handle sign-ups and deletions as they arrive, keeping one live account per email."""
     store = Store(spark, store_dir)
     if "live_emails" not in store:
-        store.publish("live_emails", read_table(spark, data_dir, "shop_users").select(_email()).distinct())
+        emails = read_table(spark, data_dir, "shop_users").select(_email()).distinct()
+        store.publish("live_emails", emails.orderBy("email"))
     inbox = inbox or replay_inbox(store, accounts.mask_passwords(read_table(spark, data_dir, "request_log")))
 
     def on_batch(log: DataFrame, _: int) -> None:
         requests = accounts.mask_passwords(log.where(accounts.is_sign_up() | accounts.is_deletion()))
-        shop = Shop.empty(spark).replacing(shop_users=store.table("live_emails"))
+        concerned = narrowing_to(requests.select(F.lower(accounts.concerned_email()).alias("email")), "email")
+        shop = Shop.empty(spark).replacing(shop_users=store.table("live_emails", concerned))
         verdicts = accounts.replay_account_requests(shop, store.unseen(requests, "request_id", "account_decisions"))
         verdicts = materialize(verdicts.select("request_id", "route", _email(), "accepted", "message"))
         ends_live = F.max_by(accounts.is_sign_up(), "request_id")

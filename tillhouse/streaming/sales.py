@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.warehouse import merge_units
 from tillhouse.operators import statistics
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 from tillhouse.streaming.inbox import Inbox, replay_inbox
+from tillhouse.streaming.state import adopt_sorted
 
 
 def product_statistics_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: Inbox | None = None
 ) -> DataFrame:
     """Keep the product report live as order lines arrive, updating only the products that they touch."""
-    shop, store = Shop.open(spark, data_dir), Store(spark, store_dir)
-    inbox = inbox or replay_inbox(store, shop.order_lines)
+    store = adopt_sorted(Store(spark, store_dir), data_dir, "order_id", "shop_orders")
+    adopt_sorted(store, data_dir, "product_id", "products")
+    inbox = inbox or replay_inbox(store, Shop.open(spark, data_dir).order_lines)
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        units = statistics.units_by_product(lines, shop.shop_orders)
-        merge_units(store, "live_product_report", batch_id, units, shop.products)
+        units = statistics.units_by_product(lines, store.table("shop_orders", narrowing_to(lines, "order_id")))
+        touched = narrowing_to(lines, "product_id")
+        merge_units(store, "live_product_report", batch_id, units, store.table("products", touched), touched)
 
     inbox.run(store, "product sales", inbox.read(spark, "order_lines"), on_batch)
     return statistics.totals_by_name(store.table("live_product_report"))
