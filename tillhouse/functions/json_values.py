@@ -1,19 +1,17 @@
 """Loosely typed JSON, read as variants so that ``0``, ``"0"`` and ``false`` stay apart."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import parse_integer
 
+# With these settings the last of an object's repeated keys wins, where Spark would refuse the whole document.
+REPEATED_KEYS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # How a variant prints the values that count as "not given".
 _EMPTY_VALUES = ("null", "false", '""', "[]", "{}", "0", "0.0", "-0.0")
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys win, where Spark would refuse the whole document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def parse_document(text: Column) -> Column:
     """The JSON value that makes up the whole of ``text``, or null."""
     # The parser ignores whatever follows the first value. Inside an object it has to read on, and it

@@ -27,8 +27,8 @@ def as_total(amount: Column | str) -> Column:
 
 
 def whole_units(price: Column) -> Column:
-    """What a payment deposits: the price without its fraction."""
-    return price.cast("bigint")
+    """What a payment deposits: the price without its fraction. Null if that is more than an escrow can hold."""
+    return price.try_cast("bigint")
 
 
 def integer_divide(dividend: Column, divisor: Column | int) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.money import TOTAL
 from tillhouse.operators import orders
 from tillhouse.plans.lineage import materialize, scratch_path
 from tillhouse.sources.schemas import ORDER_TABLES
@@ -53,7 +54,11 @@ def apply_order_requests(store: Store, requests: DataFrame, owner_address: str |
 
 
 def add_orders(pending: Transaction, placement: orders.Placement) -> None:
-    """Enlarge the three order tables. A new escrow replaces a stray one that has its order's id."""
+    """Enlarge the three order tables. A new escrow replaces a stray one that has its order's id.
+
+    ``shop_orders.price`` is widened to hold any total. Spark reads the earlier files with the wider type.
+    """
+    pending.listings["shop_orders"].columns["price"] = TOTAL
     pending.append("shop_orders", placement.shop_orders)
     pending.append("order_lines", placement.order_lines)
     pending.merge("escrows", ["order_id"], placement.escrows)

@@ -149,7 +149,7 @@ def _payment_refusal(taken: Taken) -> Column:
         *_names_order_that_is(CREATED, taken),
         *_is_signed_by_customer(),
         (F.col("paid") | taken[PAY], ALREADY_PAID),
-        (~F.col("funds_ok"), NO_FUNDS),
+        (~F.col("funds_ok") | whole_units(F.col("price")).isNull(), NO_FUNDS),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import (
-    allow_repeated_keys,
+    REPEATED_KEYS_ALLOWED,
     as_integer,
     elements,
     is_missing,
@@ -14,12 +14,14 @@ from tillhouse.functions.json_values import (
     parse_document,
     string_content,
 )
-from tillhouse.functions.money import PRICE, TOTAL
+from tillhouse.functions.money import TOTAL
 from tillhouse.functions.rules import first_failure, is_true
 from tillhouse.functions.text import is_wallet
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.plans.ordering import largest, with_preceding
-from tillhouse.plans.sizing import narrowed
+from tillhouse.plans.skew import lookup
+from tillhouse.session import changed_settings
 from tillhouse.sources.schemas import CREATED
 from tillhouse.sources.shop import Shop
 
@@ -34,6 +36,9 @@ ITEM_SUFFIX = " for request number %d."
 NO_ADDRESS = "Field address is missing."
 WRONG_ADDRESS = "Invalid address."
 
+# The all-zero address. It stands in for the owner's wallet in a new shop that has not named one.
+UNSET_OWNER = "0x" + "0" * 40
+
 _REQUEST_COLUMNS = ("email", "address", "address_fault")
 
 
@@ -54,10 +59,11 @@ def validate_orders(shop: Shop, requests: DataFrame, on_sale: Column | None = No
     quantity, unit_price)``. Spark computes only the columns that a caller goes on to use. ``on_sale`` is an
     optional further condition on a product's columns and the request's ``ts``.
     """
-    allow_repeated_keys(requests.sparkSession)
-    items = _read_items(requests.dropDuplicates(["request_id"]))
-    catalog = narrowed(shop.products, items, "product_id").withColumnRenamed("price", "unit_price")
-    items = items.join(catalog, "product_id", "left")
+    with changed_settings(requests.sparkSession, REPEATED_KEYS_ALLOWED):
+        items = materialize(_read_items(requests.dropDuplicates(["request_id"])))
+    catalog = shop.products.drop("product_name").transform(narrowing_to(items, "product_id"))
+    catalog = catalog.withColumnRenamed("price", "unit_price")
+    items = lookup(items, catalog, ["product_id"], "left", deal_by=["request_id", "item_no"])
     known = F.col("unit_price").isNotNull() & (F.lit(True) if on_sale is None else on_sale)
     fault = F.coalesce("item_fault", F.when(~known, UNKNOWN_PRODUCT))
     item_message = F.concat(fault, F.format_string(ITEM_SUFFIX, "item_no"))
@@ -106,11 +112,12 @@ def place_orders(shop: Shop, validated: DataFrame, owner_address: str | None = N
     """Turn each accepted request into a CREATED order, one line per item and an unpaid escrow.
 
     Ids count on from the largest stored ones, by request and item. The escrows' owner defaults to that of
-    the newest stored escrow. A total too large for ``shop_orders.price`` is null there and exact in ``placed``.
+    the newest stored escrow, or else to ``UNSET_OWNER``. The new orders' ``price`` is wide enough for any total.
     """
-    accepted = validated.where("accepted").select("request_id", "email", "ts", "price", "address", "items")
-    before = {"orders_before": (F.sum, F.lit(1)), "lines_before": (F.sum, F.size("items"))}
-    numbered = with_preceding(accepted, [], ["request_id"], before).withColumn(
+    accepted = validated.where("accepted")
+    before = {"orders_before": (F.sum, F.lit(1)), "lines_before": (F.sum, F.col("item_count"))}
+    counts = with_preceding(accepted.select("request_id", "item_count"), [], ["request_id"], before)
+    numbered = accepted.join(counts, "request_id").withColumn(
         "first_line_id", largest(shop.order_lines, "line_id") + F.zeroifnull("lines_before") + 1
     )
 
@@ -130,24 +137,19 @@ def place_orders(shop: Shop, validated: DataFrame, owner_address: str | None = N
             F.transform("items", as_line).alias("lines"),
         )
     )
-    orders = placed.select(
-        "order_id",
-        F.col("price").try_cast(PRICE).alias("price"),
-        "status",
-        "created_at",
-        "email",
-        F.lit(None).cast("string").alias("contract"),
-    )
+    contract = F.lit(None).cast("string").alias("contract")
+    orders = placed.select("order_id", "price", "status", "created_at", "email", contract)
     lines = placed.select("order_id", F.inline("lines")).select("line_id", "product_id", "order_id", "quantity")
     return Placement(placed, orders, lines, _unpaid_escrows(shop, placed, owner_address))
 
 
 def _unpaid_escrows(shop: Shop, placed: DataFrame, owner_address: str | None) -> DataFrame:
     newest_owner = shop.escrows.orderBy(F.desc("order_id")).limit(1).select("owner_address").scalar()
+    owner = F.lit(owner_address) if owner_address else F.coalesce(newest_owner, F.lit(UNSET_OWNER))
     return placed.select(
         "order_id",
         "customer_address",
-        (F.lit(owner_address) if owner_address else newest_owner).alias("owner_address"),
+        owner.alias("owner_address"),
         F.lit(None).cast("string").alias("courier_address"),
         *[F.lit(False).alias(flag) for flag in ("paid", "picked", "delivered")],
         F.lit(0).cast("bigint").alias("amount"),
