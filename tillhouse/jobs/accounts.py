@@ -40,9 +40,11 @@ def replay_account_requests(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def change_accounts(pending: Transaction, changes: accounts.AccountChanges) -> None:
-    """Merge new and erased accounts into both account tables."""
-    pending.merge("shop_users", ["user_id"], changes.new_users, gone=changes.erased_users)
-    pending.merge("user_roles", ["link_id"], changes.new_roles, gone=changes.erased_roles)
+    """Write both account tables anew, so that none of their current files holds an erased account."""
+    users = pending.table("shop_users").join(changes.erased_users, "user_id", "left_anti")
+    roles = pending.table("user_roles").join(changes.erased_roles, "link_id", "left_anti")
+    pending.replace("shop_users", users.unionByName(changes.new_users))
+    pending.replace("user_roles", roles.unionByName(changes.new_roles))
 
 
 def user_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

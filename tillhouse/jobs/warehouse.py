@@ -16,26 +16,36 @@ from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
+_OPEN_MONTH = "open month of sales"
+
 
 def sales_table_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, month: date | None = None
 ) -> DataFrame:
     """Keep a table of order lines with their order, product and categories, in one folder per month.
 
-    The first run loads every month. Each run then loads ``month`` again, by default the latest one, whose
-    orders still change. Lines with an unknown order or product go to ``sales_quarantine``.
+    A run loads every month that the table lacks. It then loads again the latest month, whose orders still
+    change, and the one that was the latest at the run before. Given a ``month``, a later run loads only that
+    one again. Lines with an unknown order or product go to ``sales_quarantine``.
     """
     shop, store = Shop.open(spark, data_dir), Store(spark, store_dir)
     orders = customer_orders(shop).withColumn("month", month_of("created_at"))
     cards = materialize(product_cards(shop))
+    months = {row.month.isoformat() for row in orders.select("month").distinct().collect()}
+    latest = max(months, default=None)
     if "sales" not in store:
         with store.transaction() as pending:
             pending.replace("sales", sales_lines(shop.order_lines, orders, cards), partition_by="month")
-    month = month.replace(day=1) if month else orders.select(F.max("month")).first()[0]
+            pending.progress[_OPEN_MONTH] = latest
+    loaded = {folder.rpartition("=")[2] for folder in store.listings["sales"].folders}
     with store.transaction() as pending:
-        if month is not None:
-            reloaded = sales_lines(shop.order_lines, orders.where(F.col("month") == month), cards)
-            pending.replace_partition("sales", month.isoformat(), reloaded)
+        if month:
+            due = {month.replace(day=1).isoformat()}
+        else:
+            due = (months - loaded | {latest, store.progress.get(_OPEN_MONTH)}) - {None}
+            pending.progress[_OPEN_MONTH] = latest
+        reloaded = sales_lines(shop.order_lines, orders.where(F.col("month").cast("string").isin(*due)), cards)
+        pending.replace_partitions("sales", due, reloaded)
         pending.replace("sales_quarantine", _orphan_lines(shop))
     return store.table("sales")
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import first_failure, is_blank, is_true, translate
 from tillhouse.functions.text import is_email
-from tillhouse.plans.lineage import materialize
+from tillhouse.plans.lineage import materialize, materialize_measuring
 from tillhouse.plans.narrowing import narrowing_to
-from tillhouse.plans.ordering import largest, with_preceding
+from tillhouse.plans.ordering import largest, number_rows, with_preceding
 from tillhouse.plans.skew import find_hot_keys
 from tillhouse.sources.schemas import COURIER, CUSTOMER, ROLE_CODES
 from tillhouse.sources.shop import Shop
@@ -106,16 +106,12 @@ def delete_users(shop: Shop, log: DataFrame) -> DataFrame:
 def account_changes(shop: Shop, verdicts: DataFrame) -> AccountChanges:
     """Give accepted sign-ups their ids, counting on from the largest, and find the rows to erase."""
     creates, erases = F.col("accepted") & is_sign_up(), F.col("accepted") & ~is_sign_up()
-    counted = with_preceding(verdicts, [], ["request_id"], {"created_before": (F.sum, creates.cast("int"))})
-    number = F.when(creates, F.zeroifnull("created_before") + 1)
-    numbered = materialize(
-        counted.select(
-            *verdicts.columns,
-            F.lower("email").alias("email_key"),
-            (largest(shop.shop_users, "user_id") + number).alias("user_id"),
-            (largest(shop.user_roles, "link_id") + number).alias("link_id"),
-        )
+    verdicts, measured = materialize_measuring(
+        verdicts.withColumn("email_key", F.lower("email")), creations=F.count_if(creates)
     )
+    numbered = verdicts.where(~creates).withColumns(dict.fromkeys(("user_id", "link_id"), F.lit(None).cast("bigint")))
+    if measured["creations"]:
+        numbered = numbered.unionByName(_with_ids(shop, verdicts.where(creates)))
 
     account = F.struct("request_id", "user_id", "email", "forename", "surname", "link_id", "role")
     last_accepted = numbered.where("accepted").groupBy("email_key").agg(F.max(account).alias("last"))
@@ -123,15 +119,14 @@ def account_changes(shop: Shop, verdicts: DataFrame) -> AccountChanges:
 
     first_erasures = numbered.where(erases).groupBy("email_key").agg(F.min("request_id").alias("request_id"))
     stored = shop.shop_users.select("user_id", F.lower("email").alias("email_key"))
-    erased = stored.join(first_erasures, "email_key").select("request_id", "user_id")
+    erased = materialize(stored.join(first_erasures, "email_key").select("request_id", "user_id"))
     # Role rows left behind by a vanished user must not pass to a new account that gets the same id.
     stripped = erased.select("user_id").union(numbered.where(creates).select("user_id"))
 
-    link_counts = shop.user_roles.groupBy("user_id").count()
     erasures = (
-        erased.join(link_counts, "user_id", "left")
+        erased.join(shop.user_roles, "user_id", "left")
         .groupBy("request_id")
-        .agg(F.min("user_id").alias("erased_id"), F.sum("count").alias("links_removed"))
+        .agg(F.min("user_id").alias("erased_id"), F.count("link_id").alias("links_removed"))
     )
     recorded = numbered.join(erasures, "request_id", "left").select(
         "request_id",
@@ -166,6 +161,12 @@ def roles_by_email(shop: Shop) -> DataFrame:
     return held.groupBy("email").agg(F.collect_set("role").alias("roles"))
 
 
+def _with_ids(shop: Shop, creations: DataFrame) -> DataFrame:
+    tables = {"user_id": shop.shop_users, "link_id": shop.user_roles}
+    ids = {column: largest(table, column) + F.col("number") for column, table in tables.items()}
+    return materialize(number_rows(creations, "number", ["request_id"]).withColumns(ids).drop("number"))
+
+
 def _screen(log: DataFrame) -> DataFrame:
     """Apply the checks that need no other row. The password is dropped here, before any shuffle or write."""
     signup = F.when(is_sign_up(), F.col("signup"))

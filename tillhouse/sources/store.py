@@ -182,11 +182,10 @@ class Transaction:
         self.listings[name] = Listing(dict(rows.dtypes), [], file_format, partition_by)
         self.append(name, rows)
 
-    def replace_partition(self, name: str, value: str, rows: DataFrame) -> None:
-        """Exchange one partition of a table for ``rows``, which may be none."""
+    def replace_partitions(self, name: str, values: set[str], rows: DataFrame) -> None:
+        """Exchange some partitions of a table for ``rows``, which may be none."""
         listing = self.listings[name]
-        suffix = f"/{listing.partition_by}={value}"
-        listing.folders[:] = [folder for folder in listing.folders if not folder.endswith(suffix)]
+        listing.folders[:] = [folder for folder in listing.folders if folder.rpartition("=")[2] not in values]
         self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
