@@ -77,7 +77,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchases(shop: Shop) -> DataFrame:
     """Per product: its buyers, those who came back, and the lower median of the days between their purchases."""
-    lines = lookup(shop.order_lines, customer_orders(shop).select("order_id", "email", "created_at"), ["order_id"])
+    orders = customer_orders(shop).select("order_id", "email", "created_at")
+    lines = lookup(shop.order_lines, orders, ["order_id"], deal_by=["product_id"])
     purchases = lines.select("product_id", "email", day_of("created_at").alias("day")).distinct()
     # Both windows are bounded by the calendar: one row per day of purchase, and one per length of gap.
     by_day = Window.partitionBy("product_id", "email").orderBy("day")
@@ -111,7 +112,8 @@ def reorder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphaned_orders(shop: Shop) -> DataFrame:
     """Totals for each customer who has orders but no account."""
     users = shop.shop_users.select(F.lower("email").alias("email"))
-    orders = lookup(customer_orders(shop), users, ["email"], "left_anti").join(shop.escrows, "order_id", "left")
+    orphaned = lookup(customer_orders(shop), users, ["email"], "left_anti", deal_by=["order_id"])
+    orders = orphaned.join(shop.escrows, "order_id", "left")
     return orders.groupBy("email").agg(
         F.count("*").alias("order_count"),
         F.count_if(F.col("status") != COMPLETE).alias("open_orders"),

@@ -34,7 +34,7 @@ def wallet_clusters(links: DataFrame) -> DataFrame:
     links = materialize(links)
     # Every user of a wallet is tied to its first user only: a star, however widely the wallet is shared.
     holders = materialize(links.groupBy("wallet").agg(F.min("email").alias("holder")))
-    components = connected_components(links.join(holders, "wallet").select("email", "holder").toDF("node", "other"))
+    components = connected_components(lookup(links, holders, ["wallet"]).drop("wallet").toDF("node", "other"))
     wallets_held = links.select("email", F.lit(0).alias("wallets")).union(holders.select("holder", F.lit(1)))
     members = materialize(
         wallets_held.groupBy("email")

@@ -28,7 +28,8 @@ MIN_CATEGORY_MEMBERS = 5
 
 def mismatched_totals(shop: Shop) -> DataFrame:
     """The orders that have no line, a line without a price, or a total more than ten cents from their lines'."""
-    priced = lookup(shop.order_lines, shop.products.select("product_id", "price"), ["product_id"], "left")
+    prices = shop.products.select("product_id", "price")
+    priced = lookup(shop.order_lines.drop("line_id"), prices, ["product_id"], "left")
     summed = priced.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("price").isNull()).alias("unpriced_lines"),
@@ -56,7 +57,7 @@ def integrity_checks(shop: Shop) -> dict[str, dict[str, DataFrame]]:
 
     def dangling(table: str, target: str) -> DataFrame:
         key = id_column(target)
-        return lookup(shop[table], shop[target].select(key), [key], "left_anti")
+        return lookup(shop[table], shop[target].select(key), [key], "left_anti", deal_by=shop[table].columns[:1])
 
     def repeated(table: str, *keys: Column | str) -> DataFrame:
         row_id = id_column(table)

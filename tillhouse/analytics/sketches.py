@@ -31,7 +31,7 @@ MAX_FREQUENT_TERMS = 250
 def category_buyers(shop: Shop) -> DataFrame:
     """Per category and month: its order lines, and estimates of its distinct customers then and to date."""
     orders = shop.shop_orders.select("order_id", month_of("created_at").alias("month"), _customer().alias("customer"))
-    lines = lookup(shop.order_lines, orders, ["order_id"])
+    lines = lookup(shop.order_lines.select("order_id", "product_id"), orders, ["order_id"])
     lines = lookup(lines, materialize(product_labels(shop)), ["product_id"], hot=shop.order_lines)
     # Plain counting first removes a customer's repeats before the slower sketch aggregate sees them.
     per_customer = lines.groupBy("category_name", "month", "customer").count()

@@ -80,8 +80,8 @@ def product_statistics_merge(
     recent = statistics.units_by_product(shop.order_lines, shop.shop_orders.where(~is_old))
     deliveries = lifecycle.replay_order_events(shop, shop.order_events).where(lifecycle.is_event(lifecycle.DELIVER))
     completed = deliveries.where("accepted").select("order_id")
-    delivered = statistics.sold_by_product(lookup(shop.order_lines, completed, ["order_id"], "left_semi"))
-    moved = delivered.withColumn("waiting", -F.col("sold"))
+    delivered = lookup(shop.order_lines.drop("line_id"), completed, ["order_id"], "left_semi")
+    moved = statistics.sold_by_product(delivered).withColumn("waiting", -F.col("sold"))
     for load, units in ((1, old), (2, recent), (3, moved), (2, recent)):
         merge_units(store, "product_report", load, units, shop.products)
     return store.table("product_report")

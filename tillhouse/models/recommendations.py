@@ -14,7 +14,7 @@ from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import number_rows, top_k
 from tillhouse.plans.sizing import spread
-from tillhouse.plans.skew import lookup
+from tillhouse.plans.skew import find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
@@ -43,9 +43,9 @@ def recommend(store: Store, purchases: DataFrame, count: int = RECOMMENDATIONS)
     """
     owned = materialize(purchases.groupBy("email", "product_id").agg(F.count("*").alias("times")))
     evidence = F.col("times") * F.ceil(F.col("confidence") * _SCORE_PARTS)
+    best_sellers = find_hot_keys(owned, ["product_id"], fan_out=COMPANIONS)
     related = (
-        spread(owned)
-        .join(store.table("product_companions"), "product_id")
+        lookup(spread(owned), store.table("product_companions"), ["product_id"], hot=best_sellers)
         .groupBy("email", F.col("other_product_id").alias("product_id"))
         .agg((F.sum(evidence) / _SCORE_PARTS).alias("score"))
     )
@@ -68,7 +68,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, store_dir: str |
     """Learn from orders aged 60 days or more which ten new products each customer is likely to order next."""
     shop, store = Shop.open(spark, data_dir), Store(spark, store_dir)
     orders = with_age(customer_orders(shop)).where(F.col("age") >= HELD_BACK_DAYS)
-    lines = lookup(shop.order_lines, shop.products.select("product_id"), ["product_id"], "left_semi")
+    lines = shop.order_lines.select("order_id", "product_id")
+    lines = lookup(lines, shop.products.select("product_id"), ["product_id"], "left_semi")
     lines = lookup(lines, orders.select("order_id", "email"), ["order_id"], hot=shop.order_lines)
     purchases = materialize(lines.select("order_id", "email", "product_id"))
     learn_recommendations(store, purchases)

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import is_true
-from tillhouse.functions.text import parse_integer
 from tillhouse.operators import accounts, catalog, lifecycle, orders
 from tillhouse.operators.access import token_fault
 from tillhouse.plans.concurrency import side_by_side
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import number_rows, with_preceding
+from tillhouse.plans.skew import lookup
 from tillhouse.sources.schemas import COURIER, CUSTOMER
 from tillhouse.sources.shop import Shop
 
@@ -129,7 +129,7 @@ def _admit(log: DataFrame, timeline: DataFrame, role: Column) -> DataFrame:
 def _blind_to_later_orders(events: DataFrame, placed: DataFrame) -> DataFrame:
     """An event that names an order before it is placed names no order."""
     times = placed.select("order_id", "created_at")
-    named = events.join(times, parse_integer(F.col("order_ref")) == F.col("order_id"), "left")
+    named = lookup(events.select("*", lifecycle.named_order()), times, ["order_id"], "left", deal_by=["seq"])
     order_ref = F.when(F.col("ts") < F.col("created_at"), "not yet placed").otherwise(F.col("order_ref"))
     return named.withColumn("order_ref", order_ref).select(*events.columns)
 

@@ -35,7 +35,7 @@ def search_categories(shop: Shop, searches: Sequence[Search]) -> DataFrame:
     by_name = _numbers(_passes("product_name", search.name) for search in searches)
     by_category = _numbers(_passes("category_name", search.category) for search in searches)
     products = shop.products.select("product_id", by_name.alias("found_by")).where(F.size("found_by") > 0)
-    links = lookup(shop.product_categories, products, ["product_id"])
+    links = lookup(shop.product_categories.drop("link_id"), products, ["product_id"])
     stocked = links.select(F.explode("found_by").alias("search_no"), "category_id").distinct()
     matching = shop.categories.select(
         F.explode(by_category).alias("search_no"), "category_id", F.col("category_name").alias("name")

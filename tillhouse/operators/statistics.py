@@ -17,7 +17,7 @@ def units_by_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
     delivered, quantity = F.col("delivered"), F.col("quantity")
     states = orders.select("order_id", (F.col("status") == COMPLETE).alias("delivered"))
     return (
-        lookup(lines, states, ["order_id"])
+        lookup(lines.drop("line_id"), states, ["order_id"])
         .groupBy("product_id")
         .agg(sum_if(delivered, quantity).alias("sold"), sum_if(~delivered, quantity).alias("waiting"))
     )
@@ -26,7 +26,7 @@ def units_by_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def delivered_lines(shop: Shop) -> DataFrame:
     """The lines of delivered orders, each with its order's ``created_at``."""
     orders = shop.shop_orders.where(F.col("status") == COMPLETE)
-    return lookup(shop.order_lines, orders.select("order_id", "created_at"), ["order_id"])
+    return lookup(shop.order_lines.drop("line_id"), orders.select("order_id", "created_at"), ["order_id"])
 
 
 def sold_by_product(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +52,7 @@ def sold_by_category(shop: Shop, lines: DataFrame, by: Sequence[str] = ()) -> Da
     """
     sold = sold_by_product(lines, by).join(shop.products, "product_id", "left_semi")
     return (
-        lookup(shop.product_categories, sold, ["product_id"])
+        lookup(shop.product_categories.drop("link_id"), sold, ["product_id"])
         .groupBy("category_id", *by)
         .agg(F.sum("sold").alias("sold"))
         .join(shop.categories, "category_id")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.patterns import filter_regex, is_plain, literal_runs
 from tillhouse.plans.lineage import materialize
-from tillhouse.plans.sizing import facing_exploded, spread
+from tillhouse.plans.sizing import fits_broadcast, spread
+from tillhouse.plans.skew import counted_hot_keys, lookup
 
 # Lengths of the pieces of text that are indexed. A filter uses the longest that its literal text allows.
 GRAM_SIZES = (6, 3, 2, 1)
@@ -32,7 +33,13 @@ def match_filters(filters: DataFrame, names: DataFrame) -> DataFrame:
             "filter", "rarest.gram", F.when(~is_plain(F.col("filter")), filter_regex(F.col("filter"))).alias("regex")
         )
     )
-    candidates, text = postings.join(facing_exploded(anchors), "gram"), F.col("text")
+    if fits_broadcast(anchors):
+        candidates = postings.join(F.broadcast(anchors), "gram")
+    else:
+        # Spark sizes the postings like the few names they came from, and would otherwise broadcast them.
+        common = counted_hot_keys(frequencies, ["gram"], "count")
+        candidates = lookup(postings, anchors.hint("merge"), ["gram"], hot=common)
+    text = F.col("text")
     fits = F.when(F.col("regex").isNull(), text.contains(F.col("filter"))).otherwise(F.rlike(text, "regex"))
     return candidates.join(names, "id").where(fits).select("filter", *names.columns)
 
