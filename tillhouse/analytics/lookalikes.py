@@ -6,20 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fingerprints import set_fingerprint
-from tillhouse.functions.money import integer_divide
 from tillhouse.functions.text import wallet_key
 from tillhouse.operators.history import customer_orders
 from tillhouse.plans.components import connected_components
 from tillhouse.plans.copies import pairs_of_members
 from tillhouse.plans.lineage import materialize
-from tillhouse.plans.ordering import number_rows
 from tillhouse.plans.sizing import spread
 from tillhouse.plans.skew import find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
 MIN_PRODUCTS = 5
 MIN_SIMILARITY = Fraction(1, 2)
-# How many other sets a rare product is expected to lead to, when looking for products that lead to too many.
+# MinHash bands, and the minima in each. A pair at exactly the threshold shares no band with a chance of 1%.
+BANDS, BAND_MINIMA = 72, 4
+# How many other sets a bucket is expected to lead to, when looking for buckets that lead to too many.
 _EXPECTED_PARTNERS = 100
 
 
@@ -53,9 +53,13 @@ def wallet_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return wallet_clusters(wallet_links(Shop.open(spark, data_dir)))
 
 
-def similar_customers(shop: Shop, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
-    """Every pair of customers with five or more products whose sets have this Jaccard similarity or more."""
-    lines = lookup(shop.order_lines, customer_orders(shop).select("order_id", "email"), ["order_id"])
+def similar_customers(shop: Shop) -> DataFrame:
+    """Pairs of customers with five or more products whose sets have a Jaccard similarity of a half or more.
+
+    The similarity is exact. Up to about one pair in a hundred is missed, but never one with equal sets.
+    """
+    orders = customer_orders(shop).select("order_id", "email")
+    lines = lookup(shop.order_lines.select("order_id", "product_id"), orders, ["order_id"])
     owned = materialize(lines.select("email", "product_id").distinct())
     customers = owned.groupBy("email").agg(set_fingerprint("product_id").alias("products"))
     customers = materialize(customers.where(F.col("products.size") >= MIN_PRODUCTS))
@@ -63,7 +67,8 @@ def similar_customers(shop: Shop, min_similarity: Fraction = MIN_SIMILARITY) ->
     sets = customers.groupBy("products").agg(F.min("email").alias("email"), F.count("*").alias("copies"))
     sets = materialize(sets.withColumns({"id": F.monotonically_increasing_id(), "size": F.col("products.size")}))
 
-    pairs = _similar_sets(owned.join(sets, "email").select("id", "size", "product_id"), min_similarity)
+    items = materialize(lookup(owned, sets.select("email", "id", "size"), ["email"]).drop("email"))
+    pairs = _verified(candidate_pairs(items), items)
     equal = sets.where(F.col("copies") > 1).select("id", "id", "size", F.lit(1.0)).toDF(*pairs.columns)
     members = customers.join(sets.select("products", "id"), "products").select("id", F.col("email").alias("member"))
     return pairs_of_members(pairs.union(equal), members).withColumnsRenamed({"one": "email", "other": "other_email"})
@@ -74,54 +79,41 @@ def similar_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_customers(Shop.open(spark, data_dir))
 
 
-def _similar_sets(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Prefix filtering (Wang, Li and Feng, SIGMOD 2012) on rows ``(id, size, product_id)``. It misses no pair.
+def candidate_pairs(items: DataFrame) -> DataFrame:
+    """``(id, size, other_id, other_size)`` for the sets in rows ``(id, size, product_id)`` that share a band.
 
-    With every set listed from its rarest product on, two sets that overlap enough must already agree near
-    the start of both lists. Sets therefore meet on rare products and not on the best-sellers they all hold.
+    Sets meet only if all minima of a band agree, which a few best-sellers in common hardly ever bring about.
     """
-    items = materialize(items)
-    weighed = items.join(materialize(items.groupBy("product_id").count()), "product_id")
-    listed = number_rows(weighed, "place", ["count", "product_id"], ["id"]).select("product_id", "id", "size", "place")
-
-    size, other_size = F.col("size"), F.col("other_size")
-    overlap_share = threshold / (1 + threshold)
-    starts = materialize(listed.where(_near_start("place", size, _ceil(size, threshold))))
-    smaller = starts.where(_near_start("place", size, _ceil(size * 2, overlap_share)))
-    larger = starts.toDF("product_id", "other_id", "other_size", "other_place")
-    needed = _ceil(size + other_size, overlap_share)
-    candidates = (
-        lookup(spread(larger), smaller, ["product_id"], hot=find_hot_keys(larger, ["product_id"], _EXPECTED_PARTNERS))
-        .where((size < other_size) | ((size == other_size) & (F.col("id") < F.col("other_id"))))
-        .where((needed <= size) & _near_start("place", size, needed) & _near_start("other_place", other_size, needed))
-        .groupBy("id", "other_id", "size", "other_size")
-        .count()
-        .where(F.col("count") >= F.least(_early_matches(needed), needed))
+    minima = [F.min(F.xxhash64("product_id", "band", F.lit(place))) for place in range(BAND_MINIMA)]
+    entries = materialize(
+        items.hint("rebalance", "id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .groupBy("id", "size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
-    others = items.select(F.col("id").alias("other_id"), "product_id")
-    shared = F.col("shared_products")
+    others = entries.toDF("other_id", "other_size", "bucket")
+    met = lookup(entries, others, ["bucket"], hot=find_hot_keys(entries, ["bucket"], _EXPECTED_PARTNERS))
+    sizes_allow = _is_similar(F.least("size", "other_size"))
+    return met.where((F.col("id") < F.col("other_id")) & sizes_allow).drop("bucket").distinct()
+
+
+def _verified(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    others, shared = items.select(F.col("id").alias("other_id"), "product_id"), F.col("shared_products")
     return (
         spread(candidates)
         .join(items.drop("size"), "id")
         .join(others, ["other_id", "product_id"], "left_semi")
         .groupBy("id", "other_id", "size", "other_size")
         .agg(F.count("*").alias("shared_products"))
-        .where(shared >= needed)
-        .select("id", "other_id", shared, (shared / (size + other_size - shared)).alias("similarity"))
+        .where(_is_similar(shared))
+        .select("id", "other_id", shared, (shared / _union_size(shared)).alias("similarity"))
     )
 
 
-def _near_start(place: str, size: Column, overlap: Column) -> Column:
-    return F.col(place) <= size - overlap + _early_matches(overlap)
-
-
-def _early_matches(overlap: Column) -> Column:
-    """How many products must agree near the start; any number is exact.
-
-    Asking for more spares large sets most full comparisons, but would make a small set reach its best-sellers.
-    """
-    return 1 + integer_divide(overlap + 8, 16)
+def _is_similar(shared: Column) -> Column:
+    return shared * MIN_SIMILARITY.denominator >= _union_size(shared) * MIN_SIMILARITY.numerator
 
 
-def _ceil(count: Column, share: Fraction) -> Column:
-    return integer_divide(count * share.numerator + share.denominator - 1, share.denominator)
+def _union_size(shared: Column) -> Column:
+    return F.col("size") + F.col("other_size") - shared
