@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.baskets import gather_baskets, pair_counts
+from tillhouse.plans.baskets import gather_baskets, pair_network
 from tillhouse.plans.lineage import materialize, materialize_measuring
-from tillhouse.plans.skew import lookup
+from tillhouse.plans.skew import HotKeys, find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
 MIN_EDGE_WEIGHT = 3
@@ -18,11 +18,12 @@ RESTING_ONE_IN = 5
 def louvain(edges: DataFrame) -> DataFrame:
     """``(node, strength, community)`` for edges ``(node, other, weight)`` that are given in both directions.
 
-    Weights are integers and ties go by id, so the result does not depend on how the rows are partitioned.
+    A loop counts only for its node's strength. Weights are integers and ties go by id, so the result does not
+    depend on how the rows are partitioned.
     """
     edges, measured = materialize_measuring(edges, weight=F.sum("weight"))
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
-    levels, gained = [], 0.0
+    edges, levels, gained = edges.where(F.col("node") != F.col("other")), [], 0.0
     while True:
         grouped, gain = _settle(nodes, edges, measured["weight"] or 1, gained)
         levels.append(grouped)
@@ -33,15 +34,16 @@ def louvain(edges: DataFrame) -> DataFrame:
 
     members = levels[0]
     for level in levels[1:]:
-        merged = members.join(level.select("node", "community").toDF("community", "merged"), "community")
+        merged = lookup(members, level.select("node", "community").toDF("community", "merged"), ["community"])
         members = merged.select("node", "strength", F.col("merged").alias("community"))
     return members
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of products that sell together, as candidates for new categories."""
-    edges = pair_counts(gather_baskets(Shop.open(spark, data_dir).order_lines), MIN_EDGE_WEIGHT)
-    members = materialize(louvain(edges.toDF("node", "other", "weight")).toDF("product_id", "strength", "group"))
+    products, edges = pair_network(gather_baskets(Shop.open(spark, data_dir).order_lines), MIN_EDGE_WEIGHT)
+    homes = materialize(louvain(edges).select("node", F.col("community").alias("group")))
+    members = materialize(lookup(products, homes, ["node"]).drop("node"))
     groups = members.groupBy("group").agg(F.min("product_id").alias("community"), F.count("*").alias("community_size"))
     return lookup(members, groups, ["group"]).drop("group")
 
@@ -49,29 +51,30 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def _settle(nodes: DataFrame, edges: DataFrame, total_strength: int, gained: float) -> tuple[DataFrame, float]:
     """Start each node alone and sweep. Returns the best grouping seen, and the modularity it adds to ``gained``."""
     groupings, gains = [nodes.withColumn("community", F.col("node"))], []
+    hubs = find_hot_keys(edges, ["node"])
     while len(gains) < 2 or gains[-1] - gains[-2] > MIN_GAIN * (gained + gains[-2]):
-        swept = _sweep(groupings[-1], edges, total_strength, salt=len(gains))
+        swept = _sweep(groupings[-1], edges, hubs, total_strength, salt=len(gains))
         swept, measured = materialize_measuring(swept, fit=F.sum("fit"))
         gains.append(round((measured["fit"] or 0) / total_strength, 9))
         groupings.append(swept.drop("fit"))
     return max(zip(groupings, gains), key=lambda rated: rated[1])
 
 
-def _sweep(nodes: DataFrame, edges: DataFrame, total_strength: int, salt: int) -> DataFrame:
+def _sweep(nodes: DataFrame, edges: DataFrame, hubs: HotKeys, total_strength: int, salt: int) -> DataFrame:
     """Move each node that is not resting to the neighbouring community where it adds the most modularity.
 
     ``fit`` is what a node added where it was, so its sum rates the grouping before the sweep.
     """
-    to_neighbours = edges.join(nodes.select(F.col("node").alias("other"), "community"), "other")
     ties = (
-        to_neighbours.select("node", "community", "weight")
+        lookup(edges, nodes.select("node", "community"), ["node"], hot=hubs)
+        .select(F.col("other").alias("node"), "community", "weight")
         .union(nodes.select("node", "community", F.lit(0)))
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("weight"))
     )
     communities = nodes.groupBy("community").agg(F.sum("strength").alias("mass"), F.count("*").alias("size"))
     options = lookup(ties, communities, ["community"], hot=nodes)
-    options = options.join(nodes.withColumnRenamed("community", "home"), "node")
+    options = lookup(options, nodes.withColumnRenamed("community", "home"), ["node"], hot=hubs)
 
     stays = F.col("community") == F.col("home")
     mass_of_others = F.col("mass") - F.when(stays, F.col("strength")).otherwise(0)
@@ -92,8 +95,7 @@ def _contract(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]
     """The network whose nodes are the communities of this one."""
     homes = nodes.select("node", "community")
     between = (
-        edges.join(homes, "node")
-        .join(homes.toDF("other", "other_community"), "other")
+        lookup(lookup(edges, homes, ["node"]), homes.toDF("other", "other_community"), ["other"], hot=edges)
         .where(F.col("community") != F.col("other_community"))
         .groupBy("community", "other_community")
         .agg(F.sum("weight"))

@@ -73,19 +73,70 @@ def pair_counts(baskets: Baskets, min_together: int, partners: int | None = None
 
     With ``partners``, only that many per product: its most frequent, ties by id, numbered by ``rank``.
     """
-    pairs = ascending_pairs(baskets.ordinary).groupBy(*PAIR).agg(F.count("*").alias("together"))
     if baskets.any_wide:
-        wide = baskets.members.where("wide").drop("wide")
-        pairs = _add_wide_baskets(materialize(pairs), wide, min_together, partners)
+        pairs = _expanded(_count_with_classes(baskets, min_together), partners)
     else:
-        pairs = _both_ways(pairs.where(F.col("together") >= min_together), PAIR)
+        pairs = _both_ways(_ordinary_pairs(baskets).where(F.col("together") >= min_together), PAIR)
     return pairs if partners is None else top_k(pairs, PAIR[:1], [F.desc("together"), PAIR[1]], partners)
 
 
-def _add_wide_baskets(ordinary: DataFrame, wide: DataFrame, min_together: int, partners: int | None) -> DataFrame:
+def pair_network(baskets: Baskets, min_together: int) -> tuple[DataFrame, DataFrame]:
+    """The network of ``pair_counts``, in which a class that wide baskets alone connect throughout is one node.
+
+    Returns ``(product_id, node, strength)`` for each product with an edge, and ``(node, other, weight)`` in both
+    directions. A node is named by its smallest product, and has the edges within it as a loop.
+    """
+    if not baskets.any_wide:
+        edges = materialize(pair_counts(baskets, min_together).toDF("node", "other", "weight"))
+        return edges.groupBy(F.col("node").alias("product_id"), "node").agg(F.sum("weight").alias("strength")), edges
+
+    counts = _count_with_classes(baskets, min_together)
+    cliques = counts.classes.where(F.col("class.size") >= min_together)
+    nodes = materialize(cliques.groupBy("class").agg(F.min("product_id").alias("node"), F.count("*").alias("size")))
+    members = materialize(lookup(cliques, nodes, ["class"]).select("product_id", "node"))
+    partners = F.col("other_size") - (F.col("node") == F.col("other")).cast("int")
+    blocks = materialize(
+        counts.frequent.join(nodes, "class")
+        .join(nodes.toDF("other_class", "other", "other_size"), "other_class")
+        .select("node", "other", "size", (F.col("shared") * partners).alias("each"))
+        .where(F.col("each") > 0)
+    )
+    # The blocks hold what frequent pairs of classes share, so a listed pair adds only the rest.
+    rest = F.col("together") - F.when(F.col("shared") >= min_together, F.col("shared")).otherwise(0)
+    listed = lookup(lookup(counts.listed, members, PAIR[:1], "left"), members.toDF(PAIR[1], "other"), PAIR[1:], "left")
+    ends = [F.coalesce(end, product).alias(end) for end, product in zip(("node", "other"), PAIR)]
+    listed = materialize(listed.select("product_id", *ends, rest.alias("weight")))
+
+    from_blocks = lookup(members, blocks.groupBy("node").agg(F.sum("each").alias("weight")), ["node"])
+    strengths = listed.drop("other").unionByName(from_blocks).groupBy("product_id", "node")
+    edges = listed.drop("product_id").union(blocks.select("node", "other", F.col("size") * F.col("each")))
+    return (
+        strengths.agg(F.sum("weight").alias("strength")),
+        edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")),
+    )
+
+
+@dataclass(frozen=True)
+class _ClassCounts:
+    """The pairs in enough baskets, both ways round.
+
+    ``listed`` has those that share an ordinary basket, with the part of ``together`` that is ``shared`` in wide ones.
+    ``frequent`` has the pairs of ``classes`` that share enough wide baskets alone.
+    """
+
+    classes: DataFrame
+    listed: DataFrame
+    frequent: DataFrame
+
+
+def _ordinary_pairs(baskets: Baskets) -> DataFrame:
+    return ascending_pairs(baskets.ordinary).groupBy(*PAIR).agg(F.count("*").alias("together"))
+
+
+def _count_with_classes(baskets: Baskets, min_together: int) -> _ClassCounts:
+    ordinary, wide = materialize(_ordinary_pairs(baskets)), baskets.members.where("wide").drop("wide")
     classes = materialize(wide.groupBy("product_id").agg(set_fingerprint("order_id").alias("class")))
-    other_classes = classes.toDF(PAIR[1], "other_class")
-    classed = ordinary.join(classes, PAIR[0]).join(other_classes, PAIR[1])
+    classed = ordinary.join(classes, PAIR[0]).join(classes.toDF(PAIR[1], "other_class"), PAIR[1])
     classed = classed.withColumns({"class": F.least(*_CLASSES), "other_class": F.greatest(*_CLASSES)})
     members = materialize(wide.join(classes, "product_id").select("order_id", "class").distinct())
     needed = classed.select(*_CLASSES).union(_frequent_candidates(members, min_together)).distinct()
@@ -94,18 +145,24 @@ def _add_wide_baskets(ordinary: DataFrame, wide: DataFrame, min_together: int, p
     shared = looked_up.join(members.toDF("order_id", "other_class"), ["order_id", "other_class"], "left_semi")
     overlaps = materialize(shared.groupBy(*_CLASSES).agg(F.count("*").alias("shared")))
 
-    in_both_kinds = classed.join(overlaps, _CLASSES).select(*PAIR, F.col("together") + F.col("shared"))
-    listed = _both_ways(ordinary.union(in_both_kinds).where(F.col("together") >= min_together), PAIR)
-
+    in_both_kinds = classed.join(overlaps, _CLASSES).select(*PAIR, "shared")
+    together = F.col("together") + F.zeroifnull("shared")
+    listed = ordinary.join(in_both_kinds, PAIR, "left").where(together >= min_together).withColumn("together", together)
     frequent = _both_ways(overlaps.where(F.col("shared") >= min_together), _CLASSES).distinct()
+    return _ClassCounts(classes, materialize(_both_ways(listed, PAIR)), frequent)
+
+
+def _expanded(counts: _ClassCounts, partners: int | None) -> DataFrame:
+    other_classes = counts.classes.toDF(PAIR[1], "other_class")
     if partners is None:
-        reach = frequent.join(other_classes, "other_class")
+        reach = counts.frequent.join(other_classes, "other_class")
     else:
         # Wide baskets give a whole class the same partners. One spare allows for the product itself.
-        reach = frequent.join(top_k(other_classes, ["other_class"], PAIR[1:], partners + 1), "other_class")
+        reach = counts.frequent.join(top_k(other_classes, ["other_class"], PAIR[1:], partners + 1), "other_class")
         reach = top_k(reach, ["class"], [F.desc("shared"), PAIR[1]], partners + 1)
-    only_wide = lookup(classes, reach, ["class"]).where(F.col(PAIR[0]) != F.col(PAIR[1])).select(*PAIR, "shared")
-    return listed.union(only_wide).groupBy(*PAIR).agg(F.max("together").alias("together"))
+    only_wide = lookup(counts.classes, reach, ["class"]).where(F.col(PAIR[0]) != F.col(PAIR[1]))
+    both_kinds = counts.listed.drop("shared").union(only_wide.select(*PAIR, "shared"))
+    return both_kinds.groupBy(*PAIR).agg(F.max("together").alias("together"))
 
 
 def _frequent_candidates(members: DataFrame, min_together: int) -> DataFrame:
