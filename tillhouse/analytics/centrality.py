@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.baskets import Baskets, gather_baskets
-from tillhouse.plans.lineage import materialize_measuring
+from tillhouse.plans.lineage import LoopState, materialize_measuring
 from tillhouse.plans.skew import HotKeys, find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
@@ -37,10 +37,11 @@ def page_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOL
     state = state.withColumn("residual", teleport - (1 - damping) * strength * flow)
     state = state.withColumn("direction", residual / strength)
     best_sellers = find_hot_keys(baskets.members, ["product_id"])
+    latest = LoopState()
     for _ in range(MAX_ITERATIONS):
         # If no residual exceeds e times this allowance, no score is off by more than e * (1 + least_flow / flow).
         allowance = teleport + (1 - damping) * least_flow * strength
-        state, sums = materialize_measuring(
+        state, sums = latest.advance(
             _with_image(baskets, state, damping, best_sellers),
             residual=F.sum(residual * residual / strength),
             mixed=F.sum(residual * image / strength),

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.lineage import materialize, materialize_measuring
+from tillhouse.plans.lineage import LoopState, materialize
 from tillhouse.plans.skew import lookup
 
 # A star of any size collapses in two passes with the same hashes. Fresh ones then keep chains shrinking.
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass each node merges into the neighbour with the smallest hash. That shrinks a chain of any
     length by about half, so the passes grow with the logarithm of the longest chain.
     """
-    merges = []
+    merges, remaining = [], LoopState()
     for turn in itertools.count():
-        edges, measured = materialize_measuring(_both_ways(edges), edges=F.count("*"))
+        edges, measured = remaining.advance(_both_ways(edges), edges=F.count("*"))
         if not measured["edges"]:
             break
         salt = turn // _PASSES_PER_HASH

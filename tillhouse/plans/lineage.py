@@ -2,7 +2,7 @@
 
 import functools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,18 +18,35 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path on shared storage. It lasts until the enclosing ``scratch_scope``, or the application, ends."""
-    return f"{_scope_folder.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the intermediate results of a block when it ends, so that an endless job does not pile them up."""
-    with files.temporary_folder(spark.sparkContext, _scratch_root(spark), "scope") as folder:
-        token = _scope_folder.set(folder)
-        try:
+    folder, remove = files.create_removable_folder(spark.sparkContext, _current_folder(spark), "scope")
+    try:
+        with _writing_to(folder):
             yield
-        finally:
-            _scope_folder.reset(token)
+    finally:
+        remove()
+
+
+class LoopState:
+    """Holds the latest state of a loop. Each new state is written down, and the one before it is then released."""
+
+    def __init__(self) -> None:
+        self._release: Callable[[], object] = lambda: None
+
+    def advance(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """``materialize_measuring``. What the previous call returned can no longer be read afterwards."""
+        spark = rows.sparkSession
+        folder, remove = files.create_removable_folder(spark.sparkContext, _current_folder(spark), "state")
+        with _writing_to(folder):
+            state = materialize_measuring(rows, **aggregates)
+        self._release()
+        self._release = remove
+        return state
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,8 +73,17 @@ def shared_folder(spark: SparkSession) -> str:
     return checkpoints or spark.conf.get("spark.sql.warehouse.dir")
 
 
-def _scratch_root(spark: SparkSession) -> str:
-    return _application_folder(spark.sparkContext, shared_folder(spark))
+@contextmanager
+def _writing_to(folder: str) -> Iterator[None]:
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
 
 
 @functools.cache

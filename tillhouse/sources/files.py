@@ -1,8 +1,7 @@
 """Small metadata operations on any file system that Spark can read. Table data never passes here."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -69,14 +68,10 @@ def create_transient_folder(context: SparkContext, parent: str, prefix: str) ->
     return path.toString()
 
 
-@contextmanager
-def temporary_folder(context: SparkContext, parent: str, prefix: str) -> Iterator[str]:
-    """Make a new folder with a random name under ``parent``. It is removed when the block ends."""
+def create_removable_folder(context: SparkContext, parent: str, prefix: str) -> tuple[str, Callable[[], object]]:
+    """Make a new folder with a random name under ``parent``, and give a function that removes it again."""
     file_system, path = _create_random_folder(context, parent, prefix)
-    try:
-        yield path.toString()
-    finally:
-        file_system.delete(path, True)
+    return path.toString(), lambda: file_system.delete(path, True)
 
 
 def _create_random_folder(context: SparkContext, parent: str, prefix: str) -> tuple[JavaObject, JavaObject]:
