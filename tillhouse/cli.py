@@ -15,6 +15,7 @@ from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.search import Search
 from tillhouse.session import build_session
 from tillhouse.sources.store import Store
 
@@ -26,15 +27,17 @@ _READERS = {
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM:SS"),
     Mapping[str, str]: (lambda path: json.loads(Path(path).read_text(encoding="utf-8")), "JSON_FILE"),
+    Sequence[str]: (lambda text: text.split(","), "A,B,..."),
+    Sequence[Search]: (lambda text: [Search(*filters) for filters in json.loads(text)], "JSON_PAIRS"),
     int: (int, "N"),
     str: (str, "TEXT"),
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. A job is a public function whose first parameters are ``spark`` and ``data_dir``."""
     jobs = {}
-    for package in map(importlib.import_module, JOB_PACKAGES):
+    for package in map(importlib.import_module, packages):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
@@ -43,9 +46,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
     """Run one job and print the start of its result. A job that writes nothing itself has its result saved."""
-    jobs = all_jobs()
+    jobs = all_jobs(packages)
     options = vars(_parser(jobs).parse_args(arguments))
     name = options["job"]
     parameters = {parameter: _value(parameter, kind, options) for parameter, kind in _parameters(jobs[name]).items()}
@@ -89,17 +92,19 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("--store-dir", help="the store that receives the output")
         command.add_argument("--compact", action="store_true", help="then rewrite changed tables as plain Parquet")
         for parameter, kind in _parameters(job).items():
+            is_needed = inspect.signature(job).parameters[parameter].default is inspect.Parameter.empty
             if dataclasses.is_dataclass(kind):
                 for part in dataclasses.fields(kind):
-                    _add_option(command, f"{parameter}_{part.name}", _without_none(part.type))
+                    is_part_needed = is_needed and part.default is dataclasses.MISSING
+                    _add_option(command, f"{parameter}_{part.name}", _without_none(part.type), is_part_needed)
             elif parameter not in ("data_dir", "store_dir"):
-                _add_option(command, parameter, kind)
+                _add_option(command, parameter, kind, is_needed)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, kind: type) -> None:
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, required: bool) -> None:
     reader, shape = _READERS[kind]
-    command.add_argument(f"--{name.replace('_', '-')}", type=reader, metavar=shape)
+    command.add_argument(f"--{name.replace('_', '-')}", type=reader, metavar=shape, required=required)
 
 
 def _parameters(job: Callable) -> dict[str, type]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.upload_files import Arrivals, new_arrivals
 from tillhouse.operators import catalog, categories, search
 from tillhouse.operators.search import Search
 from tillhouse.plans.lineage import materialize, scratch_path
@@ -10,7 +11,7 @@ from tillhouse.sources.schemas import CATALOG_TABLES
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store, Transaction
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.uploads import read_upload_folder, write_upload_folder
+from tillhouse.sources.uploads import read_files, with_receipts, write_upload_folder
 
 # What the search jobs run when given no filter: each kind of filter, and each wildcard, once.
 STANDING_SEARCHES = (
@@ -28,18 +29,20 @@ def catalog_import(
 ) -> DataFrame:
     """Import a folder of CSV catalogs, accepting or refusing each file whole, and list the new products.
 
-    Without ``uploads_dir`` the archived ``catalog_uploads`` are unpacked into such a folder first.
+    Files named ``<upload_id>.csv`` are taken by that number, and then all others by name. One that is not UTF-8
+    goes to ``quarantined_files``. Without ``uploads_dir`` the archived ``catalog_uploads`` are unpacked first.
     """
     if uploads_dir is None:
         uploads_dir = scratch_path(spark, "uploads")
-        write_upload_folder(read_table(spark, data_dir, "catalog_uploads"), uploads_dir)
+        write_upload_folder(Shop.open(spark, data_dir).catalog_uploads, uploads_dir)
     store = Store(spark, store_dir).adopt(data_dir, *CATALOG_TABLES)
-    apply_uploads(store, materialize(read_upload_folder(spark, uploads_dir)))
+    arrivals = new_arrivals(store, read_files(spark, uploads_dir))
+    apply_uploads(store, with_receipts(arrivals.uploads, uploads_dir), arrivals)
     return store.table("imported_products")
 
 
-def apply_uploads(store: Store, uploads: DataFrame) -> None:
-    """Commit the verdicts on the uploads that have none yet, together with all that they add."""
+def apply_uploads(store: Store, uploads: DataFrame, arrivals: Arrivals | None = None) -> None:
+    """Commit the verdicts on the uploads that have none yet, with all that they add and the files they came in."""
     imported = catalog.load_catalog(Shop(store.table), store.unseen(uploads, "upload_id", "upload_verdicts"))
     category_ids = imported.product_categories.groupBy("product_id").agg(
         F.sort_array(F.collect_list(F.struct("link_id", "category_id")))["category_id"].alias("category_ids")
@@ -51,6 +54,8 @@ def apply_uploads(store: Store, uploads: DataFrame) -> None:
         add_to_catalog(pending, imported)
         pending.append("upload_verdicts", imported.verdicts)
         pending.append("imported_products", listing)
+        if arrivals:
+            arrivals.record(pending)
 
 
 def add_to_catalog(pending: Transaction, imported: catalog.CatalogImport) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.catalog import apply_uploads
+from tillhouse.jobs.upload_files import new_arrivals
 from tillhouse.operators import accounts, orders
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.narrowing import narrowing_to
@@ -16,6 +17,7 @@ from tillhouse.sources.store import Store
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.inbox import Inbox, replay_inbox
 from tillhouse.streaming.state import adopt_sorted
+from tillhouse.streaming.uploads import with_empty_files
 
 
 def order_intake_stream(
@@ -41,11 +43,22 @@ def order_intake_stream(
 def catalog_import_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: Inbox | None = None
 ) -> DataFrame:
-    """Import uploads as they arrive, checking each against the catalog as earlier ones have left it."""
+    """Import uploads as they arrive, checking each against the catalog as earlier ones have left it.
+
+    An inbox with the format "csv" holds the uploaded files themselves, as the folder of ``catalog_import`` does.
+    """
     store = Store(spark, store_dir).adopt(data_dir, *CATALOG_TABLES)
     inbox = inbox or replay_inbox(store, read_table(spark, data_dir, "catalog_uploads"))
-    uploads = inbox.read(spark, "catalog_uploads")
-    inbox.run(store, "catalog imports", uploads, lambda batch, _: apply_uploads(store, batch))
+
+    def on_files(batch: DataFrame, _: int) -> None:
+        arrivals = new_arrivals(store, with_empty_files(batch, inbox))
+        apply_uploads(store, arrivals.uploads, arrivals)
+
+    if inbox.file_format == "csv":
+        inbox.run(store, "catalog files", inbox.read_files(spark), on_files)
+    else:
+        uploads = inbox.read(spark, "catalog_uploads")
+        inbox.run(store, "catalog imports", uploads, lambda batch, _: apply_uploads(store, batch))
     return store.table("upload_verdicts")
 
 
