@@ -14,6 +14,7 @@ from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import with_preceding
 from tillhouse.sources.tables import FRAGMENT_OPTIONS, stack
 
+_ENTRY_COLUMNS = ("subject", "place", "entry")
 # The low bits of ``monotonically_increasing_id`` count the rows of a task.
 _ROWS_PER_TASK = 1 << 33
 
@@ -31,7 +32,7 @@ def document_fragments(kind: str, subjects: DataFrame, lists: Mapping[str, DataF
         # Spark encodes only lists and objects, so an entry is encoded as a list of one and unwrapped.
         encoded = F.regexp_replace(F.to_json(F.array("entry")), r"\A\[|\]\z", "")
         fragments.append(subjects.select("subject", F.lit(2 * number), F.lit(None), opening))
-        fragments.append(entries.select("subject", F.lit(2 * number + 1), "place", encoded))
+        fragments.append(entries.toDF(*_ENTRY_COLUMNS).select("subject", F.lit(2 * number + 1), "place", encoded))
     fragments.append(subjects.select("subject", F.lit(2 * len(lists)), F.lit(None), F.lit("]}}")))
 
     order = ["subject", "part", "place"]
