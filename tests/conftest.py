@@ -12,7 +12,7 @@ from tillhouse.session import build_session, changed_settings
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--shops",
-        default="odd-1",
+        default="hot-1",
         help="the data on which every job is compared with its SQL: a comma-separated list of odd-<seed>,"
         " hot-<seed>, empty and folders in TEST_DATA_DIR",
     )
@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny plans run once each, so the optimizing compiler would only cost time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.stage.maxConsecutiveAttempts": "50",

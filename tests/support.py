@@ -1,6 +1,7 @@
 """Building small data folders, and comparing results with SQL."""
 
 import itertools
+import json
 import math
 import os
 from collections.abc import Iterator, Sequence
@@ -114,6 +115,11 @@ def files_of(store: Store, table: str) -> list[Path]:
     return [path for folder in folders for path in sorted(folder.glob("part-*"))]
 
 
+def json_lines(store: Store, table: str) -> list:
+    """The values on the lines of a table's files, in the order of the files."""
+    return [json.loads(line) for path in files_of(store, table) for line in path.read_bytes().splitlines()]
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

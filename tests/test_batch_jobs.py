@@ -10,7 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_shop import odd_tables
-from tests.support import START, assert_equals_sql, files_of, rows_of, stopping_before_commit_of, wallet, write_data
+from tests.support import (
+    START,
+    assert_equals_sql,
+    files_of,
+    json_lines,
+    rows_of,
+    stopping_before_commit_of,
+    wallet,
+    write_data,
+)
 from tillhouse.analytics.quality import store_integrity_audit
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.jobs import accounts, catalog, close, fulfilment, orders, reports, setup, warehouse
@@ -67,6 +76,60 @@ def test_import_takes_only_the_files_it_has_not_seen(spark, tmp_path):
     ]
 
 
+def test_import_gives_empty_and_oddly_named_files_a_verdict(spark, tmp_path):
+    data_dir, uploads = write_data(tmp_path / "data"), tmp_path / "uploads"
+    uploads.mkdir()
+    deliveries = [
+        {"2.csv": b"", "spring.csv": b"A,Hoe,1", "9.csv": b"A,Hoe,2", "latin.csv": b"A,cr\xe8me,1"},
+        {"a+b %41": b"", "09.csv": b"A,Rake,3"},
+    ]
+    for delivery in deliveries:
+        for name, content in delivery.items():
+            (uploads / name).write_bytes(content)
+        catalog.catalog_import(spark, data_dir, tmp_path / "store", str(uploads))
+    store = Store(spark, tmp_path / "store")
+    verdicts = rows_of(store.table("upload_verdicts").join(store.table("upload_files"), "upload_id"), "upload_id", "file_name", "accepted")
+    assert [verdict[1:] for verdict in verdicts] == [
+        ("2.csv", True), ("9.csv", True), ("spring.csv", False), ("09.csv", True), ("a+b %41", True)
+    ]
+    assert rows_of(store.table("quarantined_files"), "file_name", "content") == [("latin.csv", b"A,cr\xe8me,1")]
+
+
+def test_a_huge_total_is_stored_and_deposited_exactly_and_no_written_table_has_a_null(spark, tmp_path):
+    def request(product_id):
+        body = json.dumps({"requests": [{"id": product_id, "quantity": 2 * 10**9}], "address": wallet(1)})
+        return (product_id, "bo@shop.example", START, body)
+
+    data_dir = write_data(
+        tmp_path / "data",
+        products=[(1, "Yacht", "9000000.00"), (2, "Island", "9000000000000.00")],
+        shop_orders=[(0, "5.25", "CREATED", START, "al@shop.example")],
+        order_requests=[request(1), request(2)],
+        order_events=[(number, START, "bo@shop.example", "pay", str(number), wallet(1)) for number in (1, 2)],
+    )
+    close.shop_batch_close(spark, data_dir, tmp_path / "store")
+    store = Store(spark, tmp_path / "store")
+    assert rows_of(store.table("shop_orders"), "price") == [(5.25,), (18 * 10**15,), (18 * 10**21,)]
+    assert rows_of(store.table("escrows"), "order_id", "paid", "amount") == [(1, True, 18 * 10**15), (2, False, 0)]
+    assert rows_of(store.table("event_verdicts"), "seq", "message") == [(1, None), (2, "Insufficient funds.")]
+    for table in (*schemas.CATALOG_TABLES, *schemas.ORDER_TABLES):
+        assert not any(None in row for row in rows_of(store.table(table).drop("contract", "courier_address")))
+
+
+def test_no_current_file_holds_an_erased_account(spark, tmp_path):
+    data_dir = write_data(
+        tmp_path / "data",
+        shop_users=[(1, "Gone@shop.example", "G", "G"), (2, "stays@shop.example", "S", "S")],
+        user_roles=[(1, 1, 1), (2, 2, 1)],
+        request_log=[(1, START, "delete", "gone@shop.example")],
+    )
+    accounts.delete_users(spark, data_dir, tmp_path / "store")
+    store = Store(spark, tmp_path / "store")
+    for table in schemas.ACCOUNT_TABLES:
+        assert not store.listings[table].changes
+        assert rows_of(spark.read.parquet(*store.listings[table].folders), "user_id") == [(2,)]
+
+
 def test_placing_orders_enlarges_the_tables_and_replaces_a_stray_escrow(spark, tmp_path):
     body = json.dumps({"requests": [{"id": 7, "quantity": 2}], "address": wallet(1)})
     data_dir = write_data(
@@ -97,34 +160,41 @@ def test_a_close_resumes_at_the_stage_where_it_stopped(spark, tmp_path, odd_dir)
         tmp_path / "final", **contents(spark, tmp_path, *schemas.CATALOG_TABLES, *schemas.ORDER_TABLES)
     )
     assert_equals_sql(store.table("payouts"), equivalent_sql(reports.settle_orders), final_dir)
-    entries = store.table("product_statistics").select(F.inline("statistics"))
-    assert_equals_sql(entries, equivalent_sql(reports.product_statistics), final_dir)
+    assert_equals_sql(store.table("product_statistics"), equivalent_sql(reports.product_statistics), final_dir)
     names = f"SELECT list(name ORDER BY rank) AS statistics FROM ({equivalent_sql(reports.category_statistics)})"
     assert_equals_sql(store.table("category_statistics").select("statistics"), names, final_dir)
 
 
 def test_a_rerun_replaces_the_published_reports(spark, tmp_path, odd_dir):
-    def document(name):
-        (page,) = files_of(Store(spark, tmp_path / "out"), name)
-        return json.loads(page.read_text())["statistics"]
+    def lines_of(name):
+        return json_lines(Store(spark, tmp_path / "out"), name)
 
     products = rows_of(reports.product_statistics(spark, odd_dir, tmp_path / "out"))
     ranking = rows_of(reports.category_statistics(spark, odd_dir, tmp_path / "out"))
-    assert document("product_statistics") == [dict(zip(("name", "sold", "waiting"), row)) for row in products]
-    assert document("category_statistics") == [name for _, name, _ in ranking]
+    assert lines_of("product_statistics") == [dict(zip(("name", "sold", "waiting"), row)) for row in products]
+    assert lines_of("category_statistics") == [{"statistics": [name for _, name, _ in ranking]}]
     for job in (reports.product_statistics, reports.category_statistics):
         job(spark, write_data(tmp_path / "empty"), tmp_path / "out")
-        assert document(job.__name__) == []
+    assert (lines_of("product_statistics"), lines_of("category_statistics")) == ([], [{"statistics": []}])
+
+
+def test_long_reports_keep_their_form(spark, tmp_path, everything_hot):
+    names = [str(number) for number in range(1, 60_001)]
+    rows, store = spark.range(1, 60_001).select("id", F.col("id").cast("string")).toDF("rank", "name"), Store(spark, tmp_path)
+    with store.transaction() as pending:
+        reports.publish_category_report(pending, rows)
+        reports.publish_product_report(pending, rows)
+    assert json_lines(store, "category_statistics") == [{"statistics": names}]
+    assert [entry["name"] for entry in json_lines(store, "product_statistics")] == sorted(names)
 
 
-def test_each_customers_history_is_written_in_order(spark, tmp_path, odd_dir, everything_hot):
-    result = reports.order_history(spark, odd_dir, tmp_path)
-    assert_equals_sql(result, equivalent_sql(reports.order_history), odd_dir)
-    numbers = {}
-    for path in files_of(Store(spark, tmp_path), "order_history"):
-        for order in map(json.loads, path.read_text().splitlines()):
-            numbers.setdefault(order["email"], []).append(order["order_no"])
-    assert all(found == list(range(1, len(found) + 1)) for found in numbers.values())
+def test_each_customers_history_is_written_in_order_across_files(spark, tmp_path, everything_hot):
+    emails = ["A@shop.example", *["reseller@shop.example"] * 9]
+    placed = [(-number, "1.00", "CREATED", START, emails[number % 10]) for number in range(250_000)]
+    reports.order_history(spark, write_data(tmp_path / "data", shop_orders=placed), tmp_path / "out")
+    store = Store(spark, tmp_path / "out")
+    assert len(files_of(store, "order_history")) > 1
+    assert [order["order_no"] for order in json_lines(store, "order_history")] == [*range(1, 25_001), *range(1, 225_001)]
 
 
 def test_search_takes_its_filters_as_parameters(spark, tmp_path):
@@ -171,6 +241,18 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
     assert rows_of(quarantine, "line_id", "has_order", "has_product") == [(1, False, True), (4, True, False)]
 
 
+def test_a_late_run_loads_the_months_it_missed_and_closes_the_one_that_was_open(spark, tmp_path):
+    def data_dir(status, last_month):
+        months = range(1, last_month + 1)
+        placed = [(month, "1.00", status, datetime(2025, month, 9), "a@shop.example") for month in months]
+        lines = [(month, 7, month, 1) for month in months]
+        return write_data(tmp_path / status, products=[(7, "Rake", "9.00")], shop_orders=placed, order_lines=lines)
+
+    warehouse.sales_table_load(spark, data_dir("CREATED", 2), tmp_path / "store")
+    sales = warehouse.sales_table_load(spark, data_dir("COMPLETE", 4), tmp_path / "store")
+    assert rows_of(sales, "line_id", "status") == [(1, "CREATED"), (2, "COMPLETE"), (3, "COMPLETE"), (4, "COMPLETE")]
+
+
 def test_setup_of_an_empty_store_seeds_roles_and_owner(spark, tmp_path):
     setup.store_setup(spark, None, tmp_path, "Boss@shop.example", "Ada", "Boss")
     setup.store_setup(spark, None, tmp_path, "BOSS@shop.example")
@@ -199,6 +281,11 @@ def test_an_export_that_lacks_rows_is_not_committed(spark, tmp_path, odd_dir, mo
     assert Store(spark, tmp_path).version == 0
 
 
+def test_the_account_tables_can_be_exported(spark, tmp_path, odd_dir):
+    setup.database_export(spark, odd_dir, tmp_path, tables=schemas.ACCOUNT_TABLES)
+    assert contents(spark, tmp_path) == {table: sorted(odd_tables(0)[table]) for table in schemas.ACCOUNT_TABLES}
+
+
 def test_refused_calls_and_offending_rows_are_written_apart(spark, tmp_path, odd_dir):
     decisions = rows_of(accounts.authorize_requests(spark, odd_dir, tmp_path), "request_id", "outcome")
     store_integrity_audit(spark, odd_dir, tmp_path)

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tests.support import START, at, database, rows_of, shop_of, wallet
-from tillhouse.analytics import abuse, centrality, communities, sketches
+from tillhouse.analytics import abuse, centrality, communities, lookalikes, sketches
+from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.plans.baskets import gather_baskets
 from tillhouse.session import changed_settings
 from tillhouse.sources.tables import read_table
@@ -105,6 +106,13 @@ def test_centrality_solves_the_page_rank_equations(spark, any_dir):
     assert sum(row[2] for row in found) == pytest.approx(exact.sum(), abs=1e-9)
 
 
+def test_similar_customers_are_exact_and_nearly_complete(spark, any_dir):
+    found = set(rows_of(lookalikes.similar_customers_approx(spark, any_dir)))
+    exact = set(database(any_dir).sql(equivalent_sql(lookalikes.similar_customers)).fetchall())
+    assert found <= exact and len(found) >= 0.95 * len(exact)
+    assert all(similarity < 1 for *_, similarity in exact - found)
+
+
 def test_communities_stay_within_connected_products(spark, any_dir):
     edges = database(any_dir).execute(EDGES, [3]).fetchall()
     found = rows_of(communities.product_communities(spark, any_dir))

@@ -187,3 +187,17 @@ def test_forecast_follows_last_years_season_and_growth(spark):
     )
     actual, predicted = zip(*rows_of(forecast.backtest_demand(shop), "actual_units", "forecast_units"))
     assert predicted == pytest.approx(actual, rel=0.06)
+
+
+def test_forecast_learns_from_all_earlier_history(spark):
+    days = pd.date_range("2021-01-01", "2025-06-30").to_pydatetime()
+    busy_sundays_long_ago = [(day, 500 if day.year < 2023 and day.weekday() == 6 else 100) for day in days]
+    shop = shop_of(
+        spark,
+        categories=[(1, "Garden")],
+        product_categories=[(1, 1, 1)],
+        shop_orders=[(number, "1.00", "CREATED", day, "a@shop.example") for number, day in enumerate(days)],
+        order_lines=[(number, 1, number, units) for number, (_, units) in enumerate(busy_sundays_long_ago)],
+    )
+    by_weekday = {day.weekday(): units for _, day, _, units in rows_of(forecast.backtest_demand(shop))}
+    assert by_weekday[6] > 2 * by_weekday[0]

@@ -1,14 +1,17 @@
 """Properties of the physical plans that small results cannot reveal."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tillhouse.analytics import sales
+from tillhouse.analytics import customers, sales
 from tillhouse.operators import accounts, catalog, history, lifecycle, orders, search, statistics
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.session import changed_settings
-from tillhouse.sources.bucketed import open_bucketed, save_bucketed
 from tillhouse.sources.shop import Shop
+from tillhouse.sources.store import Store
 
 
 @pytest.fixture
@@ -39,7 +42,9 @@ def test_operators_stay_in_the_jvm_and_join_only_on_keys(spark, shop, plan_of):
             accounts.replay_account_requests(shop, shop.request_log),
         ):
             plan = plan_of(rows)
-            assert not [word for word in ("Python", "Cartesian", "Broadcast", "SinglePartition") if word in plan]
+            assert not [word for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition") if word in plan]
+            # Only a batch's keys, which have been counted, are broadcast.
+            assert set(re.findall(r"BroadcastExchange \(\d+\)\W+(?:Filter \(\d+\)\W+)?(\w+)", plan)) <= {"LocalTableScan"}
 
 
 def test_reports_read_only_the_rows_and_columns_they_need(shop, plan_of):
@@ -56,32 +61,44 @@ def test_top_lists_are_trimmed_before_the_shuffle(shop, plan_of):
     assert "row_number(), 10, Partial" in plan_of(sales.best_sellers(shop))
 
 
-def test_a_giant_order_is_split_when_lines_meet_orders(spark, plan_of):
+def test_a_giant_order_is_salted_when_lines_meet_orders(spark, everything_hot):
     number = F.col("id")
-    lines = spark.range(90_000).select(
-        F.when(number % 3 > 0, number).otherwise(0).alias("order_id"),
-        F.hash(number).alias("product_id"),
-        number.alias("quantity"),
-    )
-    placed = spark.range(90_000).select(number.alias("order_id"), F.lit("COMPLETE").alias("status"))
-    as_on_a_cluster = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    }
-    with changed_settings(spark, as_on_a_cluster):
-        units = statistics.units_by_product(lines, placed)
-        units.toArrow()
-        assert "skew=true" in plan_of(units)
-
-
-def test_bucketed_order_tables_join_without_a_shuffle(spark, tmp_path, shop, plan_of):
-    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
-    save_bucketed(shop, "bucketed", buckets=4)
-    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        report = statistics.product_statistics(open_bucketed(spark, "bucketed"))
-        assert "hashpartitioning(order_id" in plan_of(statistics.product_statistics(shop))
-        assert "hashpartitioning(order_id" not in plan_of(report)
-        assert rows_of(report) == rows_of(statistics.product_statistics(shop))
+    order_id = F.when(number % 3 > 0, number).otherwise(0).alias("order_id")
+    lines = spark.range(90_000).select(order_id, number.alias("product_id"), F.lit(1).alias("quantity"))
+    placed = spark.range(90_000).select(number, F.lit("COMPLETE"), number).toDF("order_id", "status", "created_at")
+    with changed_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = statistics.delivered_lines(Shop.empty(spark).replacing(order_lines=lines, shop_orders=placed))
+        per_task = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    # Unsalted, one task would get the order's 30,000 lines on top of its 7,500 others.
+    assert per_task[-1][0] <= 20_000
+
+
+def test_salted_joins_read_only_the_columns_they_need(spark, odd_dir, shop, everything_hot, plan_of):
+    for rows, unneeded in (
+        (statistics.product_statistics(shop), "line_id"),
+        (customers.orders_without_account(spark, odd_dir), "contract"),
+        (orders.validate_orders(shop, shop.order_requests), "product_name"),
+    ):
+        plan = plan_of(rows)
+        assert "_salt" in plan and unneeded not in plan
+
+
+def test_the_history_shuffles_its_described_lines_once(shop, plan_of):
+    exchanges = re.findall(r"\) Exchange\nInput .*\nArguments: \w+", plan_of(history.order_history(shop)))
+    (wide,) = [exchange for exchange in exchanges if re.search(r"\b(line|products|categories)#", exchange)]
+    assert wide.endswith("rangepartitioning")
+
+
+def test_a_batch_filters_a_stored_table_before_its_changes_are_merged(spark, tmp_path, everything_hot, plan_of):
+    store = Store(spark, tmp_path)
+    store.publish("notes", spark.range(1_000).withColumn("turn", F.lit(0)))
+    for turn in (1, 2):
+        with store.transaction() as pending:
+            pending.merge("notes", ["id"], spark.range(0, 1_000, turn + 1).withColumn("turn", F.lit(turn)))
+    rows = store.table("notes", narrowing_to(spark.range(5, 9), "id"))
+    plan = plan_of(rows)
+    scans = plan.count(") Scan parquet")
+    assert "Window" in plan and "LeftAnti" in plan and scans == 3
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(id,5\)", plan)) == scans
+    assert len(re.findall(r"LeftSemi BuildRight \(\d+\)\W+Filter \(\d+\)\W+Scan parquet", plan)) == scans
+    assert rows_of(rows) == [(5, 0), (6, 2), (7, 0), (8, 1)]

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillhouse.analytics.baskets import frequent_sets
 from tillhouse.plans import ordering, skew
-from tillhouse.plans.baskets import gather_baskets, pair_counts
+from tillhouse.plans.baskets import gather_baskets, pair_counts, pair_network
 from tillhouse.plans.claims import losing_claimants
 from tillhouse.plans.components import connected_components
 from tillhouse.plans.edit_distance import close_pairs
-from tillhouse.plans.lineage import CHECKPOINT_SETTING, materialize
-from tillhouse.plans.sizing import narrowed
+from tillhouse.plans.lineage import CHECKPOINT_SETTING, LoopState, materialize
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.session import changed_settings
 
 
@@ -64,8 +65,16 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, everything_hot, lopsided):
 
 def test_a_large_table_is_narrowed_to_the_keys_of_a_small_batch(spark):
     batch, small, large = spark.range(-1, 3), spark.range(10), spark.range(5_000_000)
-    assert narrowed(small, batch, "id") is small
-    assert rows_of(narrowed(large, batch, "id")) == [(0,), (1,), (2,)]
+    assert narrowing_to(batch, "id")(small) is small and narrowing_to(large, "id")(large) is large
+    assert rows_of(narrowing_to(batch, "id")(large)) == [(0,), (1,), (2,)]
+    scattered = spark.range(-3, 70).select((F.col("id") * F.col("id") * F.col("id")).alias("id"))
+    assert rows_of(narrowing_to(scattered, "id")(large)) == [(number**3,) for number in range(70)]
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    loop = LoopState()
+    states = [loop.advance(spark.range(3, numPartitions=1), size=F.count("*"))[0].inputFiles() for _ in range(3)]
+    assert [Path.from_uri(file).exists() for (file,) in states] == [False, False, True]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -172,6 +181,27 @@ def test_pair_counts_with_wide_baskets(everything_hot, mixed_baskets, min_togeth
     assert rows_of(found, "product_id", "other_product_id", "together") == sorted(expected)
 
 
+@pytest.mark.parametrize("min_together", [3, 6])
+def test_the_network_of_classes_adds_up_to_that_of_products(mixed_baskets, min_together):
+    contents, baskets = mixed_baskets
+    counts = Counter(pair for products in contents for pair in itertools.permutations(products, 2))
+    products, edges = pair_network(baskets, min_together)
+    nodes, strengths, weights = dict(rows_of(products, "product_id", "node")), Counter(), Counter()
+    for (one, other), count in counts.items():
+        if count >= min_together:
+            strengths[one] += count
+            weights[nodes[one], nodes[other]] += count
+    assert dict(rows_of(products, "product_id", "strength")) == strengths
+    assert {(node, other): weight for node, other, weight in rows_of(edges)} == weights
+
+
+def test_three_orders_of_the_whole_catalog_are_one_node(spark):
+    lines = spark.range(300_000).select((F.col("id") % 3).alias("order_id"), F.expr("id div 3").alias("product_id"))
+    products, edges = pair_network(gather_baskets(lines), 3)
+    assert rows_of(edges) == [(0, 0, 3 * 100_000 * 99_999)]
+    assert rows_of(products.groupBy("node", "strength").count()) == [(0, 3 * 99_999, 100_000)]
+
+
 def test_frequent_sets_with_wide_baskets(mixed_baskets):
     contents, baskets = mixed_baskets
     counts = Counter(

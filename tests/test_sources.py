@@ -5,16 +5,19 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, files_of, frame, rows_of, shop_of, stopping_before_commit_of
-from tillhouse.sources.documents import publish_document
+from tillhouse.jobs.upload_files import new_arrivals
+from tillhouse.session import changed_settings
+from tillhouse.sources.documents import document_fragments, read_entries
 from tillhouse.sources.jdbc import in_process_database
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import JSON_WRITE_OPTIONS, read_json, read_table
-from tillhouse.sources.uploads import read_upload_folder, write_upload_folder
+from tillhouse.sources.uploads import read_files, with_receipts, write_upload_folder
 
 
 @pytest.fixture
@@ -36,22 +39,31 @@ def test_changes_apply_in_order(spark, tmp_path, notes):
 
 
 def test_many_small_commits_are_folded_and_can_be_compacted(spark, tmp_path, notes, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.store.MAX_FOLDERS", 3)
+    monkeypatch.setattr("tillhouse.sources.store.FOLDED_TOGETHER", 2)
     store = Store(spark, tmp_path)
-    store.publish("notes", notes(*[(number, "old") for number in range(8)]))
-    for number in range(1, 6):
+    store.publish("notes", notes(*[(number, "old") for number in range(11)]))
+    for number in range(1, 9):
         with store.transaction() as pending:
             pending.append("log", notes((number, "seen")))
             pending.merge("notes", ["id"], notes((0, f"turn {number}")), gone=notes((number,)))
-        assert len(store.listings["log"].folders) <= 3 and len(store.listings["notes"].changes) <= 3
-    expected = [(0, "turn 5"), (6, "old"), (7, "old")]
-    assert rows_of(store.table("log"), "id") == [(number,) for number in range(1, 6)]
+    # After the first folder come one with four commits, one with two and the newest. Only equals are folded.
+    for folders in (store.listings["log"].folders, store.listings["notes"].changes):
+        assert [folder[-1] for folder in folders] == ["0", "2", "1", "0"]
+    expected = [(0, "turn 8"), (9, "old"), (10, "old")]
+    assert rows_of(store.table("log"), "id") == [(number,) for number in range(1, 9)]
     assert rows_of(store.table("notes")) == expected
 
     store.compact()
     in_use = [*store.listings["notes"].folders, *store.listings["log"].folders]
     assert rows_of(spark.read.parquet(in_use[0])) == expected
-    assert sorted(in_use + store.unused_folders()) == sorted(f"file:{path}" for path in tmp_path.glob("*/commit=*"))
+    assert sorted(in_use + store.unused_folders()) == sorted(f"file:{path}" for path in tmp_path.glob("*/*/commit=*"))
+
+
+def test_a_plain_reader_cannot_mix_the_versions_of_a_table(spark, tmp_path, notes):
+    for _ in range(2):
+        Store(spark, tmp_path).publish("notes", notes((1, "a")))
+    assert spark.read.schema("id bigint").parquet(str(tmp_path / "notes")).count() == 0
+    assert pq.read_table(tmp_path / "notes").num_rows == 0
 
 
 def test_tables_change_together_or_not_at_all(spark, tmp_path, notes):
@@ -91,18 +103,27 @@ def test_a_store_can_be_read_and_adopted_like_a_data_folder(spark, tmp_path, odd
     assert rows_of(Store(spark, tmp_path / "two").adopt(store.root, "categories").table("categories")) == expected
 
 
-@pytest.mark.parametrize(
-    ("names", "pages"),
-    [([], [[]]), (['say "hi"', "it's", "a\\b\n"], [['say "hi"', "it's"], ["a\\b\n"]]), (["b", "a"], [["b", "a"]])],
-)
-def test_each_page_of_a_report_is_one_json_document(spark, tmp_path, names, pages):
+def test_each_document_is_one_line_of_json_however_its_file_is_split(spark, tmp_path, everything_hot):
+    awkward = ['say "hi"', "a\\b\n\t", '{"kind":[', "]}}", "雑貨\u2028", ""]
+    documents = {subject: {"first": [], "second": []} for subject in awkward}
+    documents["long"] = {"first": [{"text": text} for text in awkward * 2_000], "second": [{"text": "last"}]}
+    documents["short"] = {"first": [], "second": [{"text": "b"}, {"text": "a"}]}
+    lists = {
+        name: [(subject, *placed) for subject, document in documents.items() for placed in enumerate(document[name])]
+        for name in ("first", "second")
+    }
+    subjects = frame(spark, "subject string", [(subject,) for subject in documents])
+    entries = {name: frame(spark, "s string, p int, e struct<text:string>", rows[::-1]) for name, rows in lists.items()}
     store = Store(spark, tmp_path)
-    with store.transaction() as pending:
-        ranked = frame(spark, "rank bigint, name string", list(enumerate(names, start=1)))
-        publish_document(pending, "report", ranked, "statistics", F.col("name"), page_entries=2)
-    assert [json.loads(path.read_text()) for path in files_of(store, "report")] == [
-        {"statistics": page} for page in pages
-    ]
+    store.publish("documents", document_fragments("test", subjects, entries), "text")
+
+    lines = [line for path in files_of(store, "documents") for line in path.read_bytes().splitlines()]
+    expected = [{"kind": "test", "subject": subject, "document": documents[subject]} for subject in sorted(documents)]
+    assert list(map(json.loads, lines)) == expected
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        read = read_entries(spark, store.listings["documents"].folders, "text string").where("is_entry")
+    found = read.orderBy("member", "subject", "place").select("subject", "entry.text").collect()
+    assert found == [(subject, entry["text"]) for rows in lists.values() for subject, _, entry in rows]
 
 
 def test_uploads_survive_a_folder_of_files(spark, tmp_path):
@@ -111,7 +132,8 @@ def test_uploads_survive_a_folder_of_files(spark, tmp_path):
     folder = tmp_path / "with space"
     write_upload_folder(shop_of(spark, catalog_uploads=uploads).catalog_uploads, str(folder))
     assert (folder / "3.csv").read_bytes() == texts[4].encode()
-    assert rows_of(read_upload_folder(spark, str(folder))) == uploads
+    arrivals = new_arrivals(Store(spark), read_files(spark, str(folder)))
+    assert rows_of(with_receipts(arrivals.uploads, str(folder)).drop("file_name")) == uploads
 
 
 def test_requests_survive_json_files(spark, tmp_path, odd_dir):

@@ -2,6 +2,8 @@
 
 import contextlib
 import json
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,11 +23,18 @@ from tests.support import (
 )
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.jobs.accounts import replay_account_requests
+from tillhouse.jobs.catalog import catalog_import
 from tillhouse.plans.lineage import scratch_path
-from tillhouse.streaming import activity, orders, requests, sales
+from tillhouse.sources.store import Store
+from tillhouse.streaming import activity, orders, requests, sales, uploads
 from tillhouse.streaming.inbox import Inbox
 
 
+def put(path: Path, content: bytes, days_old=0):
+    path.write_bytes(content)
+    os.utime(path, (time.time() - days_old * 86_400,) * 2)
+
+
 class Feed:
     """Delivers rows to a job's inbox as JSON files and runs the job on them."""
 
@@ -34,10 +43,10 @@ class Feed:
         self.run = lambda: job(spark, data_dir, self.store_dir, Inbox(str(self.inbox)))
         self.inbox.mkdir()
 
-    def deliver(self, rows):
+    def deliver(self, rows, days_old=0):
         records = arrow_table(self.table, rows).to_pylist()
         lines = [json.dumps(record, default=lambda moment: moment.isoformat()) for record in records]
-        (self.inbox / f"{len(list(self.inbox.iterdir()))}.json").write_text("\n".join(lines))
+        put(self.inbox / f"{len(list(self.inbox.iterdir()))}.json", "\n".join(lines).encode(), days_old)
         return self.run()
 
 
@@ -57,11 +66,11 @@ class Feed:
         (activity.user_sessions_stream, "request_log", "sessions"),
     ],
 )
-def test_a_committed_batch_that_comes_again_counts_once(spark, tmp_path, odd_dir, job, table, written_table):
+def test_an_old_file_whose_batch_comes_again_counts_once(spark, tmp_path, odd_dir, job, table, written_table):
     rows, feed = odd_tables(0)[table], Feed(spark, tmp_path, job, table, odd_dir)
     feed.deliver(rows[: len(rows) // 3])
     with stopping_after_commit_of(written_table):
-        feed.deliver(rows[len(rows) // 3 :])
+        feed.deliver(rows[len(rows) // 3 :], days_old=400)
     assert_equals_sql(feed.run(), equivalent_sql(job), odd_dir)
 
 
@@ -79,6 +88,47 @@ def test_a_batch_that_is_stopped_before_its_commit_is_not_lost(spark, tmp_path,
     assert_equals_sql(feed.run(), equivalent_sql(job), odd_dir)
 
 
+def test_a_stopped_replay_resumes_and_leaves_the_session_as_it_was(spark, tmp_path, odd_dir):
+    settings = spark.conf.getAll
+    with stopping_before_commit_of("refused_requests", passed=1):
+        requests.order_intake_stream(spark, odd_dir, tmp_path)
+    result = requests.order_intake_stream(spark, odd_dir, tmp_path)
+    assert_equals_sql(result, equivalent_sql(requests.order_intake_stream), odd_dir)
+    assert len(Store(spark, tmp_path).listings["refused_requests"].folders) == 3 and spark.conf.getAll == settings
+
+
+def test_raw_files_are_registered_once_under_any_name_and_can_be_imported(spark, tmp_path):
+    def run():
+        return uploads.upload_inbox_stream(spark, data_dir, tmp_path / "store", inbox=Inbox(str(folder)))
+
+    data_dir, folder = write_data(tmp_path / "data", products=[(1, "Rake", "9.00")]), tmp_path / "in box"
+    folder.mkdir()
+    put(folder / "prices+1%20(new) [a].txt", "A,Crème,1\r\n".encode())
+    put(folder / "7.csv", b"A,RAKE,1")
+    put(folder / "latin", b"A,Cr\xe8me,1")
+    with stopping_after_commit_of("trial_verdicts"):
+        run()
+    put(folder / "empty+%41 é", b"", days_old=400)
+    assert rows_of(run()) == [
+        ("7.csv", 8, "A,RAKE,1", False, 0, "Product RAKE already exists."),
+        ("empty+%41 é", 0, "", True, None, None),
+        ("prices+1%20(new) [a].txt", 12, "A,Crème,1\r\n", True, None, None),
+    ]
+    store = Store(spark, tmp_path / "store")
+    assert rows_of(store.table("quarantined_files"), "file_name") == [("latin",)]
+    assert len(set(rows_of(store.table("catalog_uploads").dropna(), "upload_id"))) == 3
+    assert rows_of(catalog_import(spark, store.root), "product_id", "name") == [(2, "Crème")]
+
+
+def test_the_import_stream_reads_a_folder_of_csv_files(spark, tmp_path):
+    for name, content in {"1.csv": b"A,Hoe,1", "2.csv": b"", "spring.csv": b"A,HOE,1"}.items():
+        put(tmp_path / name, content)
+    verdicts = requests.catalog_import_stream(spark, write_data(tmp_path / "_data"), None, Inbox(str(tmp_path), "csv"))
+    assert [row[1:] for row in rows_of(verdicts, "upload_id", "accepted", "products_added")] == [
+        (True, 1), (True, 0), (False, 0)
+    ]
+
+
 def test_an_empty_inbox_gives_an_empty_table_and_reserves_the_store(spark, tmp_path, odd_dir):
     feed = Feed(spark, tmp_path, requests.order_intake_stream, "order_requests", odd_dir)
     result = feed.run()

@@ -19,7 +19,8 @@ def product_statistics_stream(
     adopt_sorted(store, data_dir, "product_id", "products")
     inbox = inbox or replay_inbox(store, Shop.open(spark, data_dir).order_lines)
 
-    def on_batch(lines: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.dropDuplicates(["line_id"])
         units = statistics.units_by_product(lines, store.table("shop_orders", narrowing_to(lines, "order_id")))
         touched = narrowing_to(lines, "product_id")
         merge_units(store, "live_product_report", batch_id, units, store.table("products", touched), touched)
