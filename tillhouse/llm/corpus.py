@@ -11,9 +11,9 @@ from tillhouse.sources.tables import table_path
 _WORTH_DEALING = range(4 * MB, 128 * MB)
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A data folder's ``documents``, ``labels``, ``benchmark`` or ``embeddings``, with all its columns."""
-    return spark.read.parquet(table_path(data_dir, table))
+    return spark.read.parquet(table_path(folder, table))
 
 
 def whole_text() -> Column:
