@@ -4,11 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 works on all that the stage before it kept. Every stage but the last returns rows of ``docs``, unchanged.
 """
 
+import argparse
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import decontamination, jobs, mixing, near_duplicates, quality
 from tillhouse.llm.corpus import read_corpus_table
 from tillhouse.plans.lineage import scratch_path, scratch_scope
+from tillhouse.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +56,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each stage's result is written as Parquet and read again, and its own intermediate results are then released.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    output_dir = output_dir or scratch_path(spark, "tokens")
-    for name, stage in STAGES:
+    *filters, (last_name, encode) = STAGES
+    encode = functools.partial(encode, output_dir=output_dir or scratch_path(spark, "tokens"))
+    for name, stage in [*filters, (last_name, encode)]:
         written = scratch_path(spark, name)
         with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir, output_dir) if stage is write_token_ids else stage(spark, docs, sf_dir)
+            result = stage(spark, docs, sf_dir)
             result.write.parquet(written)
         docs = spark.read.schema(result.schema).parquet(written)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token files")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output_dir).show()
