@@ -35,7 +35,9 @@ def test_words_and_terms_follow_their_definitions(texts):
 def test_shingles_have_equal_hashes_exactly_if_they_are_equal(texts, width):
     split = words.spaced_words(pa.array(texts))
     spelled = [
-        tuple(own[start : start + width]) for own in listed(split) if own for start in range(max(len(own) - width + 1, 1))
+        tuple(own[start : start + width])
+        for own in filter(None, listed(split))
+        for start in range(max(len(own) - width + 1, 1))
     ]
     hashes = words.shingles(split.offsets, split.hashes(), width)[1].tolist()
     assert len(set(zip(spelled, hashes, strict=True))) == len(set(spelled)) == len(set(hashes))

@@ -33,7 +33,8 @@ def test_recall_over_shards_and_tiles_and_no_false_link(spark, everything_hot):
     dice = np.random.default_rng(14)
     lone = unit(dice.normal(size=(700, 32)))
     dense = turned(dice, np.tile(lone[0], (500, 1)), 0.99)
-    points = np.vstack([lone, turned(dice, lone[:150], 0.935), turned(dice, lone[150:300], 0.925), dense, lone[[5] * 40]])
+    just_linked, just_not = turned(dice, lone[:150], 0.935), turned(dice, lone[150:300], 0.925)
+    points = np.vstack([lone, just_linked, just_not, dense, lone[[5] * 40]])
     labels = (np.arange(len(points)) % 50 == 7).astype(int)
     is_link = (points @ points.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(points), dtype=bool)
     exact, firsts = is_link.sum(axis=1), smallest_ids(range(len(points)), np.argwhere(is_link))
@@ -47,7 +48,8 @@ def test_recall_over_shards_and_tiles_and_no_false_link(spark, everything_hot):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2 + [([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1)]
+    alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2
+    alone += [([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1)]
     linked = [(40, [1.0, 0.0], 1), (40, [1.0, 0.0], 1), (41, [1e300, 1e299], 1), (None, [1e-300, 0.0], 1)]
     found = groups(spark, [(number, *row) for number, row in enumerate(alone)] + linked + [(42, [-1.0, 0.0], 1)])
     expected = [(number, 0, number, True) for number in [*range(len(alone)), 42]]

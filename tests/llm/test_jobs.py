@@ -15,6 +15,9 @@ from tillhouse.llm import jobs
 from tillhouse.llm.corpus import read_corpus_table
 from tillhouse.llm.token_files import read_token_files
 
+# The credentials are made up for the test.
+LEAKY_TEXT = f"😀token={'a' * 32} db://u:madeup@h"
+
 
 def exact(job, documents, benchmark):
     connection = duckdb.connect()
@@ -62,7 +65,7 @@ def test_classifiers_are_accurate_on_labels_they_never_see(spark, tmp_path, job,
 @pytest.mark.parametrize(
     ("job", "text", "counts", "base", "more"),
     [
-        (jobs.secret_findings, f"😀token={'a' * 32} db://u:madeup@h", (1, 0, 1), "assign:1:39,hex:7:39", ",url_password:42:54"),
+        (jobs.secret_findings, LEAKY_TEXT, (1, 0, 1), "assign:1:39,hex:7:39", ",url_password:42:54"),
         (jobs.personal_data_findings, "😀 1.2.3.4@x.example", (1, 1, 0, 0), "email:2:19,ip:2:9", ""),
     ],
 )
@@ -95,7 +98,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, samp
     assert inputs[2].where("doc_id < 1000").groupBy("text").count().where("count > 1").isEmpty()
     taken = [doc_id for (doc_id,) in rows_of(encoded, "doc_id") if doc_id in raw]
     assert raw > good > distinct > clean > set(taken) and len(taken) > len(set(taken))
-    assert rows_of(read_token_files(spark, str(tmp_path / "tokens")).drop("tokens")) == rows_of(encoded.drop("ids_crc32"))
+    written = read_token_files(spark, str(tmp_path / "tokens"))
+    assert rows_of(written.drop("tokens")) == rows_of(encoded.drop("ids_crc32"))
 
 
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):

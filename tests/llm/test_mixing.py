@@ -24,7 +24,8 @@ def reshared(sizes, weights):
 def rows():
     dice = random.Random(12)
     sources = ["hot"] * 700 + ["Zed"] * 90 + ["é"] * 60 + [None] * 120 + ["", "rare", "rare", "null"] * 8
-    return [(number, "w " * dice.randrange(200), source) for number, source in enumerate(sources)] + [(-1, None, "void")]
+    filled = [(number, "w " * dice.randrange(200), source) for number, source in enumerate(sources)]
+    return [*filled, (-1, None, "void")]
 
 
 def test_a_flight_keeps_both_totals_and_every_chance():
@@ -72,7 +73,9 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark, rows):
     assert set(mixed) <= set(documents.collect()) and {row.source for row in mixed} == {"hot", "odd", None}
 
 
-@pytest.mark.parametrize(("few", "plan"), [([], []), ([(1, None, None)], [(1, 0, 0, 0, 0)]), ([(1, "a b", "s")], [(1, 2, 2, 2, 1)])])
+@pytest.mark.parametrize(
+    ("few", "plan"), [([], []), ([(1, None, None)], [(1, 0, 0, 0, 0)]), ([(1, "a b", "s")], [(1, 2, 2, 2, 1)])]
+)
 def test_tiny_corpora(spark, few, plan):
     documents = documents_of(spark, few, ", source string")
     assert rows_of(plan_mix(documents, cyclic_weights(documents, (1, 2, 3)))) == plan

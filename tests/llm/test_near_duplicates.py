@@ -11,15 +11,19 @@ from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, min_
 
 
 def all_pairs(rows, width):
-    split = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, 1)) if own} for own in split]
+    def shingles(text):
+        own = (text or "").encode().lower().split()
+        return {tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, 1)) if own}
+
+    sets = [shingles(text) for _, text in rows]
     links = [
         (one, other)
         for one, other in itertools.combinations(range(len(rows)), 2)
         if sets[one] and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other])
     ]
     ids = [doc_id for doc_id, _ in rows]
-    return [(doc_id, len(own), first, doc_id == first) for doc_id, own, first in zip(ids, sets, smallest_ids(ids, links))]
+    firsts = smallest_ids(ids, links)
+    return [(doc_id, len(own), first, doc_id == first) for doc_id, own, first in zip(ids, sets, firsts)]
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +33,8 @@ def rows():
     for _ in range(40):
         chain.append(edited(dice, chain[-1], 3))
     texts = [edited(dice, base, dice.randint(0, 12)) for _ in range(150)] + chain + [ten, ten[:9], ten[3:]]
-    texts += [[*boilerplate, *prose(dice, dice.randint(5, 30))] for _ in range(50)] + [["Word"], ["wORD "], ["É"], ["é"]]
-    texts += [base] * 60 + [prose(dice, 5_000)] * 2
+    texts += [[*boilerplate, *prose(dice, dice.randint(5, 30))] for _ in range(50)]
+    texts += [base] * 60 + [prose(dice, 5_000)] * 2 + [["Word"], ["wORD "], ["É"], ["é"]]
     return [*zip(dice.sample(range(1_000), len(texts)), map(" ".join, texts)), *ODD_ROWS]
 
 
@@ -57,7 +61,8 @@ def test_signatures_are_unbiased_and_vary_less_than_independent_minima():
     trials, hashes = 4_000, 16
     unions = np.random.default_rng(9).integers(2**64, size=(trials, 6), dtype=np.uint64)
     one, other = (
-        min_max_signatures(np.arange(trials + 1) * 5, sets.ravel(), hashes // 2) for sets in (unions[:, :5], unions[:, 1:])
+        min_max_signatures(np.arange(trials + 1) * 5, sets.ravel(), hashes // 2)
+        for sets in (unions[:, :5], unions[:, 1:])
     )
     estimates, similarity = (one == other).mean(axis=1), 4 / 6
     assert estimates.mean() == pytest.approx(similarity, abs=0.01)

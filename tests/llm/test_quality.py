@@ -55,7 +55,8 @@ def test_features_approximate_the_gaussian_kernel():
 
 
 @pytest.mark.parametrize(
-    ("few", "marks", "score"), [([], [(1, 0)], None), (ODD_ROWS, [], 1), (ODD_ROWS, [(9005, 0)], 0), ([(1, None)], [(1, 1)], 1)]
+    ("few", "marks", "score"),
+    [([], [(1, 0)], None), (ODD_ROWS, [], 1), (ODD_ROWS, [(9005, 0)], 0), ([(1, None)], [(1, 1)], 1)],
 )
 def test_without_two_classes_all_get_the_same_score(spark, few, marks, score):
     found = quality.score_quality(documents_of(spark, few), frame(spark, "doc_id bigint, quality int", marks))

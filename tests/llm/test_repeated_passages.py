@@ -67,9 +67,11 @@ def test_exactly_the_repeated_bytes_go(spark, everything_hot, passages):
     def noise(size):
         return dice.randbytes(size).hex()[:size]
 
-    base, hot, exact, short, split = prose(dice, 600), noise(3 * length), noise(length), noise(length - 1), noise(length)
+    base, hot = prose(dice, 600), noise(3 * length)
+    exact, short, split = noise(length), noise(length - 1), noise(length)
     texts = [" ".join(edited(dice, base, 4)) for _ in range(6)] + [noise(70) + hot + noise(90) for _ in range(40)]
-    texts += [f"<{exact}>", exact, f"({short})", f"[{short}]", split, noise(length) + split[:9], split[9:] + noise(length)]
+    texts += [f"<{exact}>", exact, f"({short})", f"[{short}]"]
+    texts += [split, noise(length) + split[:9], split[9:] + noise(length)]
     texts += ["y" * length, "z" * (length + 1), "ab" * length + noise(length), noise(9) + noise(length + 5) * 2]
     texts += [f"é{short[::-1]}é", f"©{short[::-1]}è", *[noise(2 * length)] * 30, noise(50_000)]
     rows = [*enumerate(texts), *ODD_ROWS, *[(None, noise(length))] * 2, (0, noise(length))]

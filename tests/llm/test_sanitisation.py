@@ -31,7 +31,7 @@ def by_definition(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    found = [(kind, *hit.span()) for kind, pattern, holds in kinds for hit in re.finditer(pattern, text) if holds(hit[0])]
+    found = [(kind, *hit.span()) for kind, shape, holds in kinds for hit in re.finditer(shape, text) if holds(hit[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -41,7 +41,8 @@ def test_identifiers_follow_the_definitions(spark):
     harmless = [*ODD_ROWS, (2_000, "a" * 300_000 + " @"), (2_001, "7" * 300_000 + ".1.1.1 " + "7" * 300_000)]
     found = find_personal_data(documents_of(spark, rows + harmless)).collect()
     expected = [(doc_id, by_definition(text)) for doc_id, text in rows] + [(doc_id, []) for doc_id, _ in harmless]
-    assert ordered((row.doc_id, [span[:3] for span in row.spans if span.kind != "term"]) for row in found) == ordered(expected)
+    identifiers = [(row.doc_id, [span[:3] for span in row.spans if span.kind != "term"]) for row in found]
+    assert ordered(identifiers) == ordered(expected)
     assert {span[0] for _, spans in expected for span in spans} == {"email", "ip", "card", "phone"}
 
 

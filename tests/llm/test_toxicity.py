@@ -43,7 +43,9 @@ def test_the_index_finds_exactly_the_nearest_rows(rows, levels, monkeypatch):
 @pytest.mark.parametrize("max_examples", [30_000, 350])
 def test_held_out_texts_are_told_apart_with_evidence(spark, max_examples):
     dice = random.Random(4)
-    texts = [prose(dice, dice.randint(10, 300)) + dice.choices(INSULTS, k=3 * (number % 6 == 0)) for number in range(600)]
+    texts = [
+        prose(dice, dice.randint(10, 300)) + dice.choices(INSULTS, k=3 * (number % 6 == 0)) for number in range(600)
+    ]
     # Forty near copies of one toxic text must not make its harmless words look toxic.
     texts += [edited(dice, texts[0][:-3], 1) + texts[0][-3:] for _ in range(40)]
     is_toxic = [any(word in INSULTS for word in text) for text in texts]
@@ -62,7 +64,8 @@ def test_held_out_texts_are_told_apart_with_evidence(spark, max_examples):
 
 
 @pytest.mark.parametrize(
-    ("rows", "labels", "score"), [([], [(1, 1)], None), (ODD_ROWS, [], 0), (ODD_ROWS, [(9005, 1)], 1), (ODD_ROWS, [(9001, 0)], 0)]
+    ("rows", "labels", "score"),
+    [([], [(1, 1)], None), (ODD_ROWS, [], 0), (ODD_ROWS, [(9005, 1)], 1), (ODD_ROWS, [(9001, 0)], 0)],
 )
 def test_without_two_classes_all_get_the_same_score(spark, rows, labels, score):
     found = score_toxicity(documents_of(spark, rows), frame(spark, "doc_id bigint, toxic int", labels)).collect()
