@@ -88,8 +88,8 @@ def test_import_gives_empty_and_oddly_named_files_a_verdict(spark, tmp_path):
             (uploads / name).write_bytes(content)
         catalog.catalog_import(spark, data_dir, tmp_path / "store", str(uploads))
     store = Store(spark, tmp_path / "store")
-    verdicts = rows_of(store.table("upload_verdicts").join(store.table("upload_files"), "upload_id"), "upload_id", "file_name", "accepted")
-    assert [verdict[1:] for verdict in verdicts] == [
+    verdicts = store.table("upload_verdicts").join(store.table("upload_files"), "upload_id")
+    assert [verdict[1:] for verdict in rows_of(verdicts, "upload_id", "file_name", "accepted")] == [
         ("2.csv", True), ("9.csv", True), ("spring.csv", False), ("09.csv", True), ("a+b %41", True)
     ]
     assert rows_of(store.table("quarantined_files"), "file_name", "content") == [("latin.csv", b"A,cr\xe8me,1")]
@@ -180,7 +180,8 @@ def test_a_rerun_replaces_the_published_reports(spark, tmp_path, odd_dir):
 
 def test_long_reports_keep_their_form(spark, tmp_path, everything_hot):
     names = [str(number) for number in range(1, 60_001)]
-    rows, store = spark.range(1, 60_001).select("id", F.col("id").cast("string")).toDF("rank", "name"), Store(spark, tmp_path)
+    rows = spark.range(1, 60_001).select("id", F.col("id").cast("string")).toDF("rank", "name")
+    store = Store(spark, tmp_path)
     with store.transaction() as pending:
         reports.publish_category_report(pending, rows)
         reports.publish_product_report(pending, rows)
@@ -194,7 +195,8 @@ def test_each_customers_history_is_written_in_order_across_files(spark, tmp_path
     reports.order_history(spark, write_data(tmp_path / "data", shop_orders=placed), tmp_path / "out")
     store = Store(spark, tmp_path / "out")
     assert len(files_of(store, "order_history")) > 1
-    assert [order["order_no"] for order in json_lines(store, "order_history")] == [*range(1, 25_001), *range(1, 225_001)]
+    numbers = [order["order_no"] for order in json_lines(store, "order_history")]
+    assert numbers == [*range(1, 25_001), *range(1, 225_001)]
 
 
 def test_search_takes_its_filters_as_parameters(spark, tmp_path):

@@ -44,7 +44,8 @@ def test_operators_stay_in_the_jvm_and_join_only_on_keys(spark, shop, plan_of):
             plan = plan_of(rows)
             assert not [word for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition") if word in plan]
             # Only a batch's keys, which have been counted, are broadcast.
-            assert set(re.findall(r"BroadcastExchange \(\d+\)\W+(?:Filter \(\d+\)\W+)?(\w+)", plan)) <= {"LocalTableScan"}
+            broadcast = re.findall(r"BroadcastExchange \(\d+\)\W+(?:Filter \(\d+\)\W+)?(\w+)", plan)
+            assert set(broadcast) <= {"LocalTableScan"}
 
 
 def test_reports_read_only_the_rows_and_columns_they_need(shop, plan_of):

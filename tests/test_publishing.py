@@ -20,7 +20,7 @@ def test_every_search_and_customer_gets_a_whole_document_and_a_rerun_replaces_th
         products=[(2, NAME, "9.50"), (1, "Oak lamp", "5.00")],
         categories=[(1, "Tools"), (2, "Garden")],
         product_categories=[(1, 2, 1), (2, 2, 2)],
-        shop_orders=[(8, "0.00", "CREATED", START, "al@shop.example"), (7, "19.00", "PENDING", START, "AL@shop.example")],
+        shop_orders=[(8, "0", "CREATED", START, "al@shop.example"), (7, "19", "PENDING", START, "AL@shop.example")],
         order_lines=[(1, 2, 7, 2)],
         shop_users=[(1, "New@shop.example", "N", "N"), (2, "courier@shop.example", "C", "C")],
         user_roles=[(1, 1, 1), (2, 2, 3)],

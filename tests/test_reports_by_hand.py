@@ -70,8 +70,9 @@ def test_user_profiles(report):
 
 
 def test_access_review(report):
-    calls = [("update", AL.upper(), []), ("search", AL, ["customer"]), ("pay", BO, ["customer"]), ("status", None, None)]
-    log = [(number, START, *call) for number, call in enumerate([*calls, ("delete", AL, [])])]
+    calls = [("update", AL.upper(), []), ("search", AL, ["customer"]), ("pay", BO, ["customer"])]
+    calls += [("status", None, None), ("delete", AL, [])]
+    log = [(number, START, *call) for number, call in enumerate(calls)]
     assert report(accounts.access_review, request_log=log * 2, shop_users=[(1, AL)], user_roles=[(1, 1, 2)]) == [
         (0, AL, "owner", True, True, False),
         (1, AL, "customer", True, False, True),
@@ -114,13 +115,14 @@ def test_upload_errors(report):
 def test_price_orders(report):
     requests = [request(1, (2.9, "3"), (True, 1), (2, 1))] * 2 + [request(2, (1, 1), (404, 1))]
     found = report(orders.price_orders, order_requests=requests, products=priced("0.99", "2.50"))
-    total = Decimal("10.99"), 10
-    assert found == [(1, 0, 2, 3, 2.5, 7.5, *total), (1, 1, 1, 1, *[Decimal("0.99")] * 2, *total), (1, 2, 2, 1, 2.5, 2.5, *total)]
+    items = [(0, 2, 3, 2.5, 7.5), (1, 1, 1, Decimal("0.99"), Decimal("0.99")), (2, 2, 1, 2.5, 2.5)]
+    assert found == [(1, *item, Decimal("10.99"), 10) for item in items]
 
 
 def test_repeated_keys_and_the_limits_of_the_json_parser(report):
     body = request(0, (1, 1))[3]
-    extras = ['"requests": []', f'"note": {"[" * 900}{"]" * 900}', f'"note": {"[" * 1100}{"]" * 1100}', f'"n": {"1" * 1100}']
+    nested = [f'"note": {"[" * depth}{"]" * depth}' for depth in (900, 1_100)]
+    extras = ['"requests": []', *nested, f'"note": {"1" * 1_100}']
     requests = [(number, AL, START, f"{{{extra}, {body[1:]}") for number, extra in enumerate(extras)]
     messages = [row[2] for row in report(orders.validate_orders, order_requests=requests, products=priced("1.00"))]
     assert messages == [None, None, "Field requests is missing.", "Field requests is missing."]
@@ -166,7 +168,8 @@ def test_escrow_reconciliation(report):
 def test_order_total_reconciliation(report):
     placed = [order(number, price) for number, price in enumerate(["6.10", "5.90", "6.11", "5.89", "0.00", "6.00"])]
     ordered = lines(*[(number, 1, 2) for number in (0, 1, 2, 3, 5, 404)], (5, 404, 1))
-    assert report(quality.order_total_reconciliation, shop_orders=placed, order_lines=ordered, products=priced("3")) == [
+    found = report(quality.order_total_reconciliation, shop_orders=placed, order_lines=ordered, products=priced("3"))
+    assert found == [
         (2, 1, 0, Decimal("6.11"), 6, Decimal("0.11")),
         (3, 1, 0, Decimal("5.89"), 6, Decimal("-0.11")),
         (4, 0, 0, 0, 0, 0),
@@ -190,7 +193,7 @@ def test_double_submitted_orders(report):
 
 
 def test_price_outliers(report):
-    shelved = links(*[(product_id, 1) for product_id in range(1, 7)], *[(product_id, 2) for product_id in (1, 3, 4, 6, 6)])
+    shelved = links(*[(product, 1) for product in range(1, 7)], *[(product, 2) for product in (1, 3, 4, 6, 6)])
     tables = {"categories": [(1, "Six"), (2, "Four")], "product_categories": shelved}
     assert report(quality.price_outliers, products=priced("0.99", "1", "10", "50", "100", "100.01"), **tables) == [
         ("Six", 1, Decimal("0.99"), 10, "low"),
@@ -259,7 +262,8 @@ def test_search_log_results(report):
 def test_search_to_order_attribution(report):
     log = [search(1, "early", minutes=-30, microseconds=-1), search(2, "first", minutes=-30), search(3, "tied")]
     log += [search(4, "Last", email=AL.upper()), search(5, "late", microseconds=1), search(6, "nobody", email=None)]
-    found = report(searches.search_to_order_attribution, request_log=log * 2, order_requests=[request(1), request(2, email=BO)])
+    requests = [request(1), request(2, email=BO)]
+    found = report(searches.search_to_order_attribution, request_log=log * 2, order_requests=requests)
     assert found == [(1, 3, 4, "Last", None), (2, 0, None, None, None)]
 
 
@@ -350,8 +354,8 @@ def test_customer_value(report):
 
 
 def test_cohort_retention(report):
-    placed = [order(1, days=-31), order(2, "2", email=BO, days=-61), order(3, "4", "CREATED", AL.upper()), order(4, "8")]
-    assert report(customers.cohort_retention, shop_orders=[*placed, order(5, "16", email=CY)]) == [
+    placed = [order(1, days=-31), order(2, "2", email=BO, days=-61), order(3, "4", "CREATED", AL.upper())]
+    assert report(customers.cohort_retention, shop_orders=[*placed, order(4, "8"), order(5, "16", email=CY)]) == [
         (MAY, 0, 2, 2, 3, 1.0),
         (MAY, 1, 2, 0, 0, 0.0),
         (MAY, 2, 2, 1, 12, 0.5),

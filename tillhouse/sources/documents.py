@@ -51,11 +51,12 @@ def read_entries(spark: SparkSession, folders: Sequence[str], entry_schema: str)
     """
     text = F.ltrim(F.col("value"), F.lit("\n,"))
     opens_document, opens_list = text.startswith('{"kind":') & text.endswith("["), text.endswith("[")
+    envelope = F.from_json(F.concat(text, F.lit("]}}")), "kind string, subject string")
     fragments = materialize(
         spark.read.options(**FRAGMENT_OPTIONS).text(list(folders)).where(text != "]}}").select(
             F.xxhash64("_metadata.file_path").alias("file"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
-            F.when(opens_document, F.from_json(F.concat(text, F.lit("]}}")), "kind string, subject string")).alias("of"),
+            F.when(opens_document, envelope).alias("of"),
             F.when(opens_list, F.regexp_extract(text, r'"(\w+)":\[\z', 1)).alias("member"),
             F.when(~opens_list, F.from_json(text, entry_schema)).alias("entry"),
         )

@@ -6,7 +6,7 @@ from tillhouse.sources.store import Store
 
 
 def adopt_sorted(store: Store, data_dir: str, key: str, *tables: str) -> Store:
-    """Start each of ``tables`` that the store lacks from ``data_dir``. A large one is copied once, sorted by ``key``."""
+    """Start each of ``tables`` that the store lacks from ``data_dir``. A large one is copied in ``key`` order."""
     shop = Shop.open(store.spark, data_dir)
     with store.transaction() as pending:
         for table in (table for table in tables if table not in store):
