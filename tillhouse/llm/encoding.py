@@ -3,6 +3,7 @@
 import itertools
 import os
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ _TRIAL_TEXTS = [
 ]
 # The library is fastest on texts of about this many words.
 _PIECES_PER_CALL = 128
+_ID_LISTS = pa.list_(pa.int32())
+# The cache is also full once its words have this many bytes on average.
+_BYTES_PER_WORD = 32
 
 
 class Encoder:
@@ -35,9 +39,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cached_words = cached_words
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._cache = _WordCache(cached_words)
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         trial = pa.array(_TRIAL_TEXTS)
         self.by_words = self._encode_by_words(trial).equals(self._encode_whole(trial))
@@ -66,24 +68,16 @@ class Encoder:
         for text in texts.to_pylist():
             (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
             ids.append(np.array([*encoding.ids, self._end_id], np.int32))
-        return pa.array(ids, self._known_ids.type)
+        return pa.array(ids, _ID_LISTS)
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
         pieces = _pieces(texts)
         vocabulary, codes = pieces.coded()
-        ids = pa.concat_arrays([self._ids_of(vocabulary), pa.array([[self._end_id]], self._known_ids.type)])
+        end = pa.array([[self._end_id]], _ID_LISTS)
+        ids = pa.concat_arrays([self._cache.ids_of(vocabulary, self._encode_words), end])
         spelled = ids.take(np.insert(codes, pieces.offsets[1:], len(vocabulary)))
         return arrays.to_lists(spelled.offsets.to_numpy()[pieces.offsets + np.arange(len(texts) + 1)], spelled.values)
 
-    def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
-        merged = pa.concat_arrays([self._known, vocabulary]).dictionary_encode()
-        places = merged.indices[len(self._known) :]
-        known_ids = pa.concat_arrays([self._known_ids, self._encode_words(merged.dictionary[len(self._known) :])])
-        # The words seen first are the frequent ones, so a full cache keeps those.
-        if len(self._known) < self._cached_words and self._known.nbytes < 32 * self._cached_words:
-            self._known, self._known_ids = merged.dictionary, known_ids
-        return known_ids.take(places)
-
     def _encode_words(self, new_words: pa.Array) -> pa.ListArray:
         """Encode many words as one text, and tell their ids apart by the tokens' places in it."""
         ids, counts = [], []
@@ -96,6 +90,31 @@ class Encoder:
         return arrays.to_lists(arrays.offsets_of(np.concatenate([empty, *counts])), np.concatenate([empty, *ids]))
 
 
+class _WordCache:
+    """The ids of the first ``capacity`` words seen, which include the frequent ones. Words are found by their hash."""
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        # The empty word, with the largest hash, ends every search and equals no other word.
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([[]], _ID_LISTS)
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, vocabulary: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words. Those that are not in the cache, letter for letter, go to ``encode``."""
+        hashes = words.hash_words(vocabulary)
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places, spelled = self._places[slots], vocabulary.take(order)
+        new = pc.indices_nonzero(pc.not_equal(self._words.take(places), spelled)).to_numpy()
+        places[new] = len(self._ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode(spelled.take(new))])
+        if len(self._words) < self._capacity and self._words.nbytes < _BYTES_PER_WORD * self._capacity:
+            self._words, self._ids = pa.concat_arrays([self._words, spelled.take(new)]), ids
+            self._hashes = np.insert(self._hashes, slots[new], hashes[order[new]])
+            self._places = np.insert(self._places, slots[new], places[new])
+        return ids.take(places[np.argsort(order)])
+
+
 def _pieces(texts: pa.Array) -> words.Words:
     """The texts, divided at ASCII white space and between a letter and the punctuation that follows it."""
     utf8 = words.Utf8.of(texts)
