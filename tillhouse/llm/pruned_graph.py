@@ -51,13 +51,18 @@ def robust_prune(
     return edges
 
 
-def greedy_search(points: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, beam: int) -> np.ndarray:
-    """Per query, the ``beam`` nearest points met by always expanding the nearest one not yet expanded."""
+def greedy_search(
+    points: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, beam: int, enough: float = np.inf
+) -> np.ndarray:
+    """Per query, the ``beam`` nearest points met by always expanding the nearest one not yet expanded.
+
+    A search also ends once it has met a point whose cosine is ``enough``.
+    """
     nodes, cosines = np.full((len(queries), beam), start), np.full((len(queries), beam), -np.inf, points.dtype)
     cosines[:, 0] = queries @ points[start]
     is_open, is_seen = np.isfinite(cosines), np.zeros((len(queries), len(points) + 1), bool)
     is_seen[:, [start, -1]] = True
-    while len(live := np.flatnonzero(is_open.any(axis=1))):
+    while len(live := np.flatnonzero(is_open.any(axis=1) & (cosines[:, 0] < enough))):
         best = is_open[live].argmax(axis=1)
         is_open[live, best] = False
         neighbours = graph[nodes[live, best]]
@@ -84,7 +89,7 @@ def range_search(
     is_seen = np.eye(len(points), dtype=bool) if queries is None else np.zeros((len(queries), len(points)), bool)
     queries, start, in_range = points if queries is None else queries, medoid(points), np.zeros_like(is_seen)
     for batch in _batches(np.arange(len(queries))):
-        is_seen[batch[:, None], greedy_search(points, graph, start, queries[batch], beam)] = True
+        is_seen[batch[:, None], greedy_search(points, graph, start, queries[batch], beam, min_cosine)] = True
         is_new = is_seen[batch]
         while len(batch):
             is_hit = at_least(queries[batch], points, is_new, min_cosine)

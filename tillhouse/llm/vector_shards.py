@@ -91,6 +91,8 @@ def _memberships(
     nearest = np.argsort(-cosines, axis=1)[:, :overlap]
     leads = cosines.max(axis=1, keepdims=True) - np.take_along_axis(cosines, nearest, axis=1)
     separations = np.sqrt(np.maximum(2 - 2 * centers @ centers.T, 0))[nearest[:, :1], nearest]
-    # Of two linked points on either side of a border, one is within half the linking distance of it.
-    rows, places = np.nonzero(leads <= separations * math.sqrt(2 - 2 * min_cosine) / 2)
+    # Of two linked points on either side of a border, one is within half their distance across it. That distance
+    # has a standard deviation of their whole distance over the root of the dimension, and ``overlap`` are allowed.
+    across = math.sqrt(2 - 2 * min_cosine) * min(1, overlap / math.sqrt(points.shape[1]))
+    rows, places = np.nonzero(leads <= separations * across / 2)
     return rows, nearest[rows, places]
