@@ -6,6 +6,7 @@ from tests.odd_shop import odd_tables
 from tests.support import assert_equals_sql, sample_data, write_data
 from tillhouse.cli import all_jobs
 from tillhouse.equivalent_sql import equivalent_sql, has_equivalent_sql
+from tillhouse.session import changed_settings
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if has_equivalent_sql(job)}
 
@@ -14,11 +15,18 @@ def pytest_generate_tests(metafunc):
     metafunc.parametrize("shop_name", metafunc.config.getoption("--shops").split(","))
 
 
+@pytest.fixture
+def few_tasks(spark):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def data_dir(request, shop_name, tmp_path):
     kind, _, seed = shop_name.partition("-")
     if kind == "hot":
         request.getfixturevalue("everything_hot")
+        request.getfixturevalue("few_tasks")
     if seed:
         return write_data(tmp_path, **odd_tables(int(seed)))
     return write_data(tmp_path) if kind == "empty" else sample_data(shop_name)
