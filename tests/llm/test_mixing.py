@@ -3,11 +3,12 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_ROWS, documents_of, ordered
 from tests.support import frame, rows_of
-from tillhouse.llm.mixing import Mix, Unit, cyclic_weights, fly, mix_sources, plan_mix
+from tillhouse.llm.mixing import Mix, cyclic_weights, fly, land, mix_sources, plan_mix
 
 
 def reshared(sizes, weights):
@@ -28,16 +29,20 @@ def rows():
     return [*filled, (-1, None, "void")]
 
 
-def test_a_flight_keeps_both_totals_and_every_chance():
-    dice, sizes, chances = random.Random(13), [90, 40, 40, 40, 12, 7, 3, 0], [0.2, 0.5, 0.9, 0.3, 0.5, 0.7, 0.1, 0.4]
-    means = [0.0] * len(sizes)
-    for _ in range(10_000):
-        units = [Unit(size, chance, dice.random()) for size, chance in zip(sizes, chances)]
-        assert len(fly(units)) == sum(1e-9 < unit.chance < 1 - 1e-9 for unit in units) <= 2
-        assert abs(sum(unit.chance for unit in units) - sum(chances)) < 1e-9
-        assert abs(sum(unit.size * (unit.chance - chance) for unit, chance in zip(units, chances))) < 1e-7
-        means = [mean + unit.chance / 10_000 for mean, unit in zip(means, units)]
-    assert means == pytest.approx(chances, abs=0.02)
+@pytest.mark.parametrize("sizes", [[90, 40, 40, 40, 12, 7, 3, 0], [5, 5, 5, 900, 5, 5, 5, 5], [0] * 8])
+def test_a_flight_keeps_both_totals_and_every_chance(sizes):
+    sizes, chances = np.array(sizes), np.array([0.2, 0.5, 0.9, 0.3, 0.5, 0.7, 0.1, 0.4])
+    flights = np.array([fly(sizes, chances, draws) for draws in np.random.default_rng(13).random((4_000, 8))])
+    assert (np.abs(flights - flights.round()) > 1e-9).sum(axis=1).max() <= 2
+    assert flights.sum(axis=1) == pytest.approx(chances.sum()) and flights @ sizes == pytest.approx(chances @ sizes)
+    assert flights.mean(axis=0) == pytest.approx(chances, abs=0.03)
+
+
+def test_a_very_long_document_is_decided_before_the_landing():
+    dice = np.random.default_rng(14)
+    sizes, chances = np.append(dice.lognormal(5.5, 1, 255).astype(int), 20_000), np.full(256, 0.5)
+    misses = [(land(sizes, fly(sizes, chances, draws)) - chances) @ sizes for draws in dice.random((30, 256))]
+    assert np.abs(misses).max() < 100
 
 
 def test_sources_reach_their_targets_in_words_and_documents(spark, rows, everything_hot):

@@ -13,6 +13,7 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +43,6 @@ class Mix:
     cell_documents: int = 256
 
 
-@dataclass(slots=True)
-class Unit:
-    """A document in the walk: its number of words, its current probability and a uniform random number."""
-
-    size: int
-    chance: float
-    draw: float
-
-
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources, in code point order with null last, take the values of ``cycle`` in turn."""
     numbered = number_rows(materialize(documents.select("source").distinct()), "place", [F.asc_nulls_last("source")])
@@ -79,32 +71,33 @@ def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> D
     return repeated.select("document.*")
 
 
-def fly(units: Sequence[Unit]) -> list[Unit]:
-    """Move the chances to 0 or 1, keeping their sum and their sum times size. Return the two at most that remain."""
-    flying: list[Unit] = []
-    for unit in filter(_is_undecided, units):
-        flying.append(unit)
-        if len(flying) == 3:
-            first, second, third = (member.size for member in flying)
-            # The cross product of the two constraints. Where sizes are equal, the constraints coincide.
-            direction = (1, -1, 0) if first == second == third else (third - second, first - third, second - first)
-            forward, backward = _room(flying, direction), _room(flying, [-pace for pace in direction])
-            step = forward if unit.draw * (forward + backward) < backward else -backward
-            for member, pace in zip(flying, direction):
-                member.chance += step * pace
-            flying = list(filter(_is_undecided, flying))
-    return flying
-
-
-def land(units: Sequence[Unit]) -> None:
+def fly(sizes: np.ndarray, chances: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Move all but two chances at most to 0 or 1, keeping their sum and their sum times size.
+
+    Each step uses up one of the uniform ``draws`` and decides at least one document. It moves the longest undecided
+    one most, while many others can still make up for it, so that short ones are left for the landing.
+    """
+    chances = chances.copy()
+    for draw in draws:
+        flying = np.flatnonzero(_is_undecided(chances))
+        if len(flying) <= 2:
+            break
+        direction = _balanced_direction(sizes[flying])
+        forward, backward = _room(chances[flying], direction), _room(chances[flying], -direction)
+        chances[flying] += direction * (forward if draw * (forward + backward) < backward else -backward)
+    return chances
+
+
+def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Round the last few chances so that the total of words, and then that of documents, is missed least."""
+    left, landed = np.flatnonzero(_is_undecided(chances)), chances.copy()
 
     def misses(rounding: tuple[int, ...]) -> tuple[float, float]:
-        errors = [choice - unit.chance for choice, unit in zip(rounding, units)]
-        return abs(sum(error * unit.size for error, unit in zip(errors, units))), abs(sum(errors))
+        errors = rounding - chances[left]
+        return abs(errors @ sizes[left]), abs(errors.sum())
 
-    for unit, choice in zip(units, min(itertools.product((0, 1), repeat=len(units)), key=misses)):
-        unit.chance = choice
+    landed[left] = min(itertools.product((0, 1), repeat=len(left)), key=misses)
+    return landed
 
 
 def _plan(documents: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
@@ -163,16 +156,14 @@ def _fly_in_cells(rows: DataFrame, level: int) -> DataFrame:
     """Run one flight per cell. A decided row has ``chance`` 0, and its extra copy, if any, added to ``copies``."""
 
     def run(cell: pa.Table) -> pa.Table:
-        # Long documents go first, so that short ones are likelier to be left for the landing.
-        cell = cell.sort_by([("size", "descending"), ("luck", "ascending")])
-        units = list(map(Unit, *(cell[name].to_pylist() for name in ("size", "chance", "draw"))))
-        remaining = fly(units)
+        cell = cell.sort_by("luck")
+        sizes, chances, draws = (cell[name].to_numpy() for name in ("size", "chance", "draw"))
+        chances = fly(sizes, chances, draws)
         if cell["cells"][0].as_py() == 1:
-            land(remaining)
-        extra = [unit.chance >= 1 - _TOLERANCE for unit in units]
+            chances = land(sizes, chances)
         changed = {
-            "copies": cell["copies"].to_numpy() + extra,
-            "chance": [unit.chance if _is_undecided(unit) else 0.0 for unit in units],
+            "copies": cell["copies"].to_numpy() + (chances >= 1 - _TOLERANCE),
+            "chance": np.where(_is_undecided(chances), chances, 0.0),
         }
         return pa.table({name: changed.get(name, cell[name]) for name in columns})
 
@@ -190,10 +181,22 @@ def _unit() -> Column:
     return row_key().withField("source_hash", F.xxhash64(_stratum())).alias("unit")
 
 
-def _is_undecided(unit: Unit) -> bool:
-    return _TOLERANCE < unit.chance < 1 - _TOLERANCE
+def _is_undecided(chances: np.ndarray) -> np.ndarray:
+    return (chances > _TOLERANCE) & (chances < 1 - _TOLERANCE)
+
+
+def _balanced_direction(sizes: np.ndarray) -> np.ndarray:
+    """The longest document's axis, projected on the null space of both constraints.
+
+    That leaves nothing if all others are equally long, and then the axis of one of those is taken.
+    """
+    deviations = sizes - sizes.mean()
+    place = sizes.argmax() if np.count_nonzero(sizes > sizes.min()) > 1 else sizes.argmin()
+    direction = -1 / len(sizes) - deviations * (deviations[place] / (deviations @ deviations or 1))
+    direction[place] += 1
+    return direction
 
 
-def _room(units: Sequence[Unit], direction: Sequence[int]) -> float:
+def _room(chances: np.ndarray, direction: np.ndarray) -> float:
     """How far the chances can move in ``direction`` until the first reaches 0 or 1."""
-    return min(((pace > 0) - unit.chance) / pace for unit, pace in zip(units, direction) if pace)
+    return 1 / (direction / ((direction > 0) - chances)).max()
