@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import identifiers, mixing, secrets, token_files
+from tillhouse.llm import identifiers, mixing, secret_scan, token_files
 from tillhouse.llm.corpus import read_corpus_table
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.embedding_duplicates import embedding_duplicate_groups
@@ -43,8 +43,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Locate the secrets in all documents, scanning only what the ledger has not seen."""
-    found = secrets.scan_for_secrets(_documents(spark, data_dir), ledger_dir)
-    return found.select("doc_id", *_span_summary([rule.kind for rule in secrets.GENERIC_RULES]), "blob")
+    found = secret_scan.scan_for_secrets(_documents(spark, data_dir), ledger_dir)
+    return found.select("doc_id", *_span_summary([rule.kind for rule in secret_scan.GENERIC_RULES]), "blob")
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
