@@ -123,8 +123,8 @@ def json_lines(store: Store, table: str) -> list:
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in schemas.TABLES:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
