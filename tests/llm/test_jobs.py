@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.texts import ODD_ROWS, documents_of, ordered
+from tests.llm.texts import ODD_ROWS, documents_of
 from tests.support import rows_of, sample_data
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.llm import jobs

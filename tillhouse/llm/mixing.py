@@ -6,7 +6,7 @@ random walk in the null space of two constraints, the source's total of words an
 they reach 0 or 1. The walk is a martingale, so every document keeps its probability.
 
 This *flight* runs in small cells and leaves at most two documents of each undecided. Those are pooled and fly again
-(Chauvet, Survey Methodology 2009), so that a source of any size ends with a *landing* of two documents.
+(Chauvet, 2009), so that a source of any size ends with a *landing* of two documents.
 """
 
 import itertools

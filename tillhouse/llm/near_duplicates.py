@@ -10,7 +10,6 @@ per member. Whatever that leaves open in a bucket is compared exactly, in tiles
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,6 @@ from tillhouse.llm.corpus import row_key, select_texts, with_verdicts
 from tillhouse.llm.groups import Forest, smallest_reachable
 from tillhouse.llm.tasks import map_texts
 from tillhouse.plans.lineage import materialize, materialize_measuring
-from tillhouse.plans.sizing import MB
 from tillhouse.plans.skew import lookup
 
 # A band holds the minimum and the maximum under this many permutations.

@@ -1,7 +1,7 @@
 """A quality classifier: kernel ridge regression over document statistics, with isotonic calibration.
 
 Random Fourier features (Rahimi and Recht, NIPS 2007) stand in for a Gaussian kernel, so the fit needs only the
-normal equations. Each partition sums its share of them, Spark adds the sums up, and the driver solves one system
+normal equations. Each partition sums its share of them, Spark adds the sums up, and that leaves one system
 whose size is fixed by the number of features. All labelled documents are used.
 """
 
@@ -44,7 +44,7 @@ STATISTICS = (
 _SHORT_WORD_BYTES, _PHRASE_WORDS = 3, 3
 # Statistics are cut off at this many standard deviations, so that an extreme text resembles the extreme examples.
 _REACH = 6.0
-# Calibration sees raw scores to this many decimal places, which bounds what the driver receives.
+# Calibration sees raw scores to this many decimal places, which bounds the histogram that is collected.
 _SCORE_DECIMALS = 3
 
 
