@@ -28,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Thousands of tiny plans run once each, so the optimizing compiler would only cost time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
