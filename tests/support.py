@@ -4,6 +4,7 @@ import itertools
 import json
 import math
 import os
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
@@ -65,6 +66,33 @@ def stopping_after_commit_of(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Drop all shuffle output, as the loss of an executor does, until a stage runs again. Repeat after growing pauses.
+
+    The block fails if no stage ran again, since it would then prove nothing.
+    """
+    environment, tracker = spark.sparkContext._jsc.env(), spark.sparkContext.statusTracker()
+    finished, retries = threading.Event(), []
+
+    def keep_dropping() -> None:
+        while not finished.wait(0.005):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            running = map(tracker.getStageInfo, tracker.getActiveStageIds())
+            if retried := [stage for stage in running if stage and stage.currentAttemptId]:
+                retries.append(retried)
+                finished.wait(0.3 * len(retries))
+
+    saboteur = threading.Thread(target=keep_dropping)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+    assert retries, "no stage had to run again"
+
+
 def at(**offset: float) -> datetime:
     """A time relative to ``START``."""
     return START + timedelta(**offset)

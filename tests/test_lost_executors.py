@@ -1,33 +1,14 @@
 """Jobs whose shuffle output keeps disappearing while they run, as it does when executors are lost."""
 
-import threading
-
 import pytest
 
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, losing_shuffle_output
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.jobs.orders import place_orders
 from tillhouse.jobs.reports import order_history
 
-LOSSES, SECONDS_BETWEEN_LOSSES = 20, 0.15
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment, finished = spark.sparkContext._jsc.env(), threading.Event()
-
-    def forget_all_map_output():
-        for _ in range(LOSSES):
-            finished.wait(SECONDS_BETWEEN_LOSSES)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=forget_all_map_output)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize("job", [place_orders, order_history])
-def test_numbering_stays_gapless_when_stages_are_recomputed(spark, odd_dir, everything_hot, losing_shuffle_output, job):
-    assert_equals_sql(job(spark, odd_dir), equivalent_sql(job), odd_dir)
+def test_numbering_stays_gapless_when_stages_are_recomputed(spark, odd_dir, everything_hot, job):
+    with losing_shuffle_output(spark):
+        assert_equals_sql(job(spark, odd_dir), equivalent_sql(job), odd_dir)
