@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -44,6 +45,22 @@ def test_hot_keys_are_found_only_where_they_matter(spark, lopsided):
     assert rows_of(hot.split(lopsided)[1].select("key").distinct()) == [(None,), ("hot",)]
 
 
+def test_hot_keys_are_estimated_once_per_table_and_key(spark, tmp_path, everything_hot, lopsided):
+    def estimates_for(rows, key):
+        with mock.patch.object(skew, "_hottest", wraps=skew._hottest) as estimate:
+            assert skew.find_hot_keys(rows, [key]).split(rows)[1].count()
+        return estimate.call_count
+
+    folder = str(tmp_path / "rows")
+    lopsided.write.parquet(folder)
+    assert estimates_for(spark.read.parquet(folder), "key") == 1
+    assert estimates_for(spark.read.parquet(folder).select("turn", F.col("key").alias("renamed")), "renamed") == 0
+    assert estimates_for(spark.read.parquet(folder), "value") == 1
+    assert estimates_for(spark.read.parquet(folder).where("turn < 100"), "key") == 1
+    lopsided.write.parquet(folder, mode="append")
+    assert estimates_for(spark.read.parquet(folder), "key") == 1
+
+
 def test_the_number_of_hot_keys_grows_with_the_cluster(spark):
     rows = spark.range(15_000).select((F.col("id") % 3_000).alias("key"))
     with changed_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "5", "spark.sql.shuffle.partitions": "20000"}):
@@ -71,10 +88,11 @@ def test_a_large_table_is_narrowed_to_the_keys_of_a_small_batch(spark):
     assert rows_of(narrowing_to(scattered, "id")(large)) == [(number**3,) for number in range(70)]
 
 
-def test_a_loop_keeps_only_its_latest_state(spark):
-    loop = LoopState()
+@pytest.mark.parametrize(("keep", "present"), [(1, [False, False, True]), (2, [False, True, True])])
+def test_a_loop_keeps_only_its_latest_states(spark, keep, present):
+    loop = LoopState(keep)
     states = [loop.advance(spark.range(3, numPartitions=1), size=F.count("*"))[0].inputFiles() for _ in range(3)]
-    assert [Path.from_uri(file).exists() for (file,) in states] == [False, False, True]
+    assert [Path.from_uri(file).exists() for (file,) in states] == present
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.baskets import gather_baskets, pair_network
-from tillhouse.plans.lineage import materialize, materialize_measuring
+from tillhouse.plans.lineage import LoopState, materialize
 from tillhouse.plans.skew import HotKeys, find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
@@ -21,7 +21,8 @@ def louvain(edges: DataFrame) -> DataFrame:
     A loop counts only for its node's strength. Weights are integers and ties go by id, so the result does not
     depend on how the rows are partitioned.
     """
-    edges, measured = materialize_measuring(edges, weight=F.sum("weight"))
+    network = LoopState()
+    edges, measured = network.advance(edges, weight=F.sum("weight"))
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
     edges, levels, gained = edges.where(F.col("node") != F.col("other")), [], 0.0
     while True:
@@ -29,7 +30,10 @@ def louvain(edges: DataFrame) -> DataFrame:
         levels.append(grouped)
         if gain <= MIN_GAIN * gained:
             break
-        nodes, edges = _contract(grouped, edges)
+        nodes, between = _contract(grouped, edges)
+        edges, contracted = network.advance(between, edges=F.count("*"))
+        if not contracted["edges"]:
+            break
         gained += gain
 
     members = levels[0]
@@ -52,9 +56,11 @@ def _settle(nodes: DataFrame, edges: DataFrame, total_strength: int, gained: flo
     """Start each node alone and sweep. Returns the best grouping seen, and the modularity it adds to ``gained``."""
     groupings, gains = [nodes.withColumn("community", F.col("node"))], []
     hubs = find_hot_keys(edges, ["node"])
+    # Gains rise until the last sweep, so the best grouping is one of the two before the newest, which is not yet rated.
+    recent = LoopState(keep=3)
     while len(gains) < 2 or gains[-1] - gains[-2] > MIN_GAIN * (gained + gains[-2]):
         swept = _sweep(groupings[-1], edges, hubs, total_strength, salt=len(gains))
-        swept, measured = materialize_measuring(swept, fit=F.sum("fit"))
+        swept, measured = recent.advance(swept, fit=F.sum("fit"))
         gains.append(round((measured["fit"] or 0) / total_strength, 9))
         groupings.append(swept.drop("fit"))
     return max(zip(groupings, gains), key=lambda rated: rated[1])
@@ -101,4 +107,4 @@ def _contract(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]
         .agg(F.sum("weight"))
     )
     merged = nodes.groupBy("community").agg(F.sum("strength"))
-    return materialize(merged.toDF("node", "strength")), materialize(between.toDF("node", "other", "weight"))
+    return materialize(merged.toDF("node", "strength")), between.toDF("node", "other", "weight")

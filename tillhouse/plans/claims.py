@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.lineage import materialize, materialize_measuring
+from tillhouse.plans.lineage import LoopState, materialize, materialize_measuring
 from tillhouse.plans.skew import lookup
 
 WON, LOST, OPEN = "won", "lost", "open"
@@ -22,9 +22,9 @@ def losing_claimants(claims: DataFrame) -> DataFrame:
     of claimants, and every task follows the chains within its range. The first range is always decided
     in full, so there are never more passes than ranges, and usually two or three.
     """
-    losers = claims.select("claimant").limit(0)
+    losers, remaining = claims.select("claimant").limit(0), LoopState()
     while True:
-        contested, measured = materialize_measuring(_contested(claims), claims=F.count("*"))
+        contested, measured = remaining.advance(_contested(claims), claims=F.count("*"))
         if not measured["claims"]:
             return losers
         in_turn = contested.repartitionByRange("claimant").sortWithinPartitions("claimant")
@@ -39,7 +39,10 @@ def losing_claimants(claims: DataFrame) -> DataFrame:
         waiting = contested.join(undecided, "claimant", "left_semi")
         taken = contested.join(won, "claimant", "left_semi").select("item")
         losers = materialize(losers.union(waiting.join(taken, "item", "left_semi").select("claimant").distinct()))
-        claims = materialize(waiting.join(losers, "claimant", "left_anti").select("claimant", "item"))
+        still_open = waiting.join(losers, "claimant", "left_anti").select("claimant", "item")
+        claims, measured = remaining.advance(still_open, claims=F.count("*"))
+        if not measured["claims"]:
+            return losers
 
 
 def _contested(claims: DataFrame) -> DataFrame:

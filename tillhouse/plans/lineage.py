@@ -2,6 +2,7 @@
 
 import functools
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -33,19 +34,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 class LoopState:
-    """Holds the latest state of a loop. Each new state is written down, and the one before it is then released."""
+    """Holds the ``keep`` latest states of a loop. Each new state is written down, and the oldest is then released."""
 
-    def __init__(self) -> None:
-        self._release: Callable[[], object] = lambda: None
+    def __init__(self, keep: int = 1) -> None:
+        self._keep = keep
+        self._releases: deque[Callable[[], object]] = deque()
 
     def advance(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-        """``materialize_measuring``. What the previous call returned can no longer be read afterwards."""
+        """``materialize_measuring``. A state that this releases can no longer be read afterwards."""
         spark = rows.sparkSession
         folder, remove = files.create_removable_folder(spark.sparkContext, _current_folder(spark), "state")
         with _writing_to(folder):
             state = materialize_measuring(rows, **aggregates)
-        self._release()
-        self._release = remove
+        self._releases.append(remove)
+        if len(self._releases) > self._keep:
+            self._releases.popleft()()
         return state
 
 

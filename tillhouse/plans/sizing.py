@@ -18,6 +18,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
 
 
+def plan_hash(rows: DataFrame) -> int:
+    """A hash of how ``rows`` is computed. Column names, and columns that it does not need, make no difference."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

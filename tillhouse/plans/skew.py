@@ -4,13 +4,15 @@ Adaptive execution splits a skewed join only when both sides come straight from
 whole partition of the other side for every piece. ``lookup`` works for any two sides and repeats only the hot rows.
 """
 
+import functools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.sizing import fits_broadcast, input_bytes, task_count
+from tillhouse.plans.sizing import fits_broadcast, input_bytes, plan_hash, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -23,6 +25,7 @@ _HITS_AT_THRESHOLD = 100
 _TASKS_AT_THRESHOLD = 4
 # Files with less than this many bytes for each row that a task may take are too small to need an estimate.
 _BYTES_PER_ROW = 64
+_REMEMBERED_ESTIMATES = 32
 
 
 @dataclass(frozen=True)
@@ -49,20 +52,31 @@ class HotKeys:
         return marked.where(is_ordinary).drop("_tasks"), marked.where(~is_ordinary).drop("_tasks")
 
 
+@dataclass(frozen=True)
+class _KeyColumn:
+    """The hashed keys of a table. Two are equal if the same plan computes them from files of the same size."""
+
+    hashes: DataFrame = field(compare=False)
+    plan: int
+    size: int
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
-    """Estimate which keys are too much for one task, if each of their rows becomes ``fan_out`` rows."""
-    threshold = _threshold(rows, fan_out)
-    if input_bytes(rows) < threshold * _BYTES_PER_ROW:
+    """Estimate which keys are too much for one task, if each of their rows becomes ``fan_out`` rows.
+
+    The latest estimates are remembered, so several joins on the same key of the same table cost one scan.
+    """
+    spark, threshold, size = rows.sparkSession, _threshold(rows, fan_out), input_bytes(rows)
+    if size < threshold * _BYTES_PER_ROW:
         return HotKeys(keys)
-    fraction = min(1.0, _HITS_AT_THRESHOLD / threshold)
-    hits = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, seed=0).groupBy("_key_hash").count()
-    return _hottest(hits, keys, threshold * fraction)
+    hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
+    return _listed(spark, keys, _estimate(_KeyColumn(hashes, plan_hash(hashes), size), threshold, task_count(spark)))
 
 
 def counted_hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
     """The hot keys according to a table that has one row per key, with its number of rows in ``count``."""
     hits = counts.select(F.xxhash64(*keys).alias("_key_hash"), F.col(count).alias("count"))
-    return _hottest(hits, keys, _threshold(counts))
+    return _listed(counts.sparkSession, keys, _hottest(hits, _threshold(counts), task_count(counts.sparkSession)))
 
 
 def lookup(
@@ -96,14 +110,23 @@ def _threshold(rows: DataFrame, fan_out: int = 1) -> int:
     return max(2, int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))) // fan_out)
 
 
-def _hottest(hits: DataFrame, keys: Sequence[str], threshold: float) -> HotKeys:
-    spark = hits.sparkSession
-    tasks = F.least(F.ceil(F.col("count") * _TASKS_AT_THRESHOLD / threshold), F.lit(task_count(spark)))
-    hottest = (
+@functools.lru_cache(_REMEMBERED_ESTIMATES)
+def _estimate(column: _KeyColumn, threshold: int, all_tasks: int) -> pa.Table:
+    fraction = min(1.0, _HITS_AT_THRESHOLD / threshold)
+    hits = column.hashes.sample(fraction, seed=0).groupBy("_key_hash").count()
+    return _hottest(hits, threshold * fraction, all_tasks)
+
+
+def _hottest(hits: DataFrame, threshold: float, all_tasks: int) -> pa.Table:
+    tasks = F.least(F.ceil(F.col("count") * _TASKS_AT_THRESHOLD / threshold), F.lit(all_tasks))
+    return (
         hits.where(F.col("count") >= threshold)
         .orderBy(F.desc("count"))
-        .limit(task_count(spark) * _HOT_KEYS_PER_TASK)
+        .limit(all_tasks * _HOT_KEYS_PER_TASK)
         .select("_key_hash", tasks.cast("int").alias("_tasks"))
         .toArrow()
     )
+
+
+def _listed(spark: SparkSession, keys: Sequence[str], hottest: pa.Table) -> HotKeys:
     return HotKeys(keys, spark.createDataFrame(hottest) if hottest.num_rows else None)
