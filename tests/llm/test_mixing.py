@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, documents_of, ordered
 from tests.support import frame, rows_of
 from tillhouse.llm.mixing import Mix, cyclic_weights, fly, land, mix_sources, plan_mix
+from tillhouse.plans.skew import HOT_KEY_ROWS_SETTING
+from tillhouse.session import changed_settings
 
 
 def reshared(sizes, weights):
@@ -78,6 +81,17 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark, rows):
     assert set(mixed) <= set(documents.collect()) and {row.source for row in mixed} == {"hot", "odd", None}
 
 
+def test_a_much_repeated_row_is_copied_by_many_tasks_with_the_same_result(spark, rows):
+    documents = documents_of(spark, rows + [(5_000, "a b c", "Zed")] * 1_000, ", source string")
+    weights = frame(spark, "source string, weight double", [("hot", 4), ("Zed", 1)])
+    unsplit = rows_of(mix_sources(documents, weights), "doc_id")
+    with changed_settings(spark, {HOT_KEY_ROWS_SETTING: "100"}):
+        mixed = mix_sources(documents, weights).select("doc_id", F.spark_partition_id().alias("task")).toArrow()
+    per_task = Counter(task for doc_id, task in rows_of(mixed) if doc_id == 5_000)
+    assert rows_of(mixed, "doc_id") == unsplit
+    assert per_task.total() > 1_000 and max(per_task.values()) < 0.6 * per_task.total()
+
+
 @pytest.mark.parametrize(
     ("few", "plan"), [([], []), ([(1, None, None)], [(1, 0, 0, 0, 0)]), ([(1, "a b", "s")], [(1, 2, 2, 2, 1)])]
 )

@@ -23,7 +23,8 @@ from tillhouse.llm.corpus import row_key, select_texts
 from tillhouse.llm.tasks import map_texts
 from tillhouse.plans.lineage import materialize, materialize_measuring
 from tillhouse.plans.ordering import number_rows, with_preceding
-from tillhouse.plans.skew import counted_hot_keys, lookup
+from tillhouse.plans.sizing import task_count
+from tillhouse.plans.skew import HotKeys, counted_hot_keys, lookup
 from tillhouse.sources.tables import stack
 
 # Probabilities this close to 0 or 1 count as decided.
@@ -58,17 +59,16 @@ def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     ``max_copies`` times its source's size, and the excess is shared anew. A source misses its target by at
     most half of its longest document. The same rows and seed always give the same plan.
     """
-    planned = _plan(documents, weights, mix)
+    planned, _ = _plan(documents, weights, mix)
     return planned.select("doc_id", "size", "source_size", "target", "copies")
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The rows of ``documents``, each as many times as ``plan_mix`` takes it."""
-    planned = _plan(documents, weights, mix)
+    planned, much_repeated = _plan(documents, weights, mix)
     taken = planned.where(F.col("copies") > 0).groupBy("unit").agg(F.sum("copies").alias("copies"))
     distinct = documents.select(_unit(), F.struct("*").alias("document")).dropDuplicates(["unit"])
-    repeated = distinct.join(taken, "unit").select("document", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("document.*")
+    return _repeated(distinct.join(taken, "unit"), "copies", much_repeated).select("document.*")
 
 
 def fly(sizes: np.ndarray, chances: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -100,15 +100,16 @@ def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return landed
 
 
-def _plan(documents: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+def _plan(documents: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, HotKeys]:
+    """The ``copies`` of every row, and the units whose rows repeat too often for one task."""
     texts = select_texts(documents, "doc_id", _unit(), _stratum())
     sized = map_texts(texts, lambda batch: [words.count_spaced(batch)], "size bigint")
     units = materialize(sized.groupBy("unit", "stratum", "doc_id", "size").count())
     sources, most_documents = _targets(units, weights, mix)
-    hot = counted_hot_keys(sources, ["stratum"], "documents")
+    hot, much_repeated = counted_hot_keys(sources, ["stratum"], "documents"), counted_hot_keys(units, ["unit"], "count")
 
     # Rows that repeat are told apart by a number, so that each has its own random draws.
-    rows = lookup(units, sources, ["stratum"], hot=hot).withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    rows = _repeated(lookup(units, sources, ["stratum"], hot=hot), "count", much_repeated)
     rate = F.least(F.zeroifnull(F.try_divide("target", "source_size")), F.lit(mix.max_copies))
     cells = F.ceil(F.col("documents") / mix.cell_documents)
     luck = F.xxhash64(F.lit(mix.seed), "unit", "repeat")
@@ -121,11 +122,26 @@ def _plan(documents: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         flown = materialize(_fly_in_cells(undecided, level))
         decided.append(flown.where(F.col("chance") == 0))
         if most_documents <= mix.cell_documents * pooled_cells**level:
-            return stack(decided)
+            return stack(decided), much_repeated
         pooling = {"cells": F.ceil(F.col("cells") / pooled_cells), "cell": F.floor(F.col("cell") / pooled_cells)}
         undecided = flown.where(F.col("chance") > 0).withColumns(pooling)
 
 
+def _repeated(units: DataFrame, times: str, much_repeated: HotKeys) -> DataFrame:
+    """Each unit's row ``times`` times, numbered in ``repeat``. Those of a much-repeated unit are made by all tasks."""
+
+    def numbered(rows: DataFrame, first: Column, step: int) -> DataFrame:
+        return rows.select(*units.columns, F.explode(F.sequence(first, times, F.lit(step))).alias("repeat"))
+
+    if not much_repeated:
+        return numbered(units, F.lit(1), 1)
+    ordinary, crowded = much_repeated.split(units)
+    tasks = task_count(units.sparkSession)
+    shares = crowded.withColumn("share", F.explode(F.sequence(F.lit(1), F.least(times, F.lit(tasks)))))
+    dealt = shares.repartition(tasks, "unit", "share")
+    return numbered(ordinary, F.lit(1), 1).unionByName(numbered(dealt, F.col("share"), tasks))
+
+
 def _targets(units: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
     """``(stratum, documents, source_size, target)``, and the number of documents in the largest source."""
     positive = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
