@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_ROWS, documents_of, ordered, prose
+from tests.support import rows_of
 from tillhouse.llm.encoding import Encoder
 from tillhouse.llm.token_files import OrcLayout, read_token_files, with_checksums, write_token_files
 
@@ -58,6 +59,13 @@ def test_documents_come_back_as_one_gapless_stream_in_id_order(spark, tmp_path,
     assert len(parts) > 1 and pa.concat_tables(parts)["tokens"].to_pylist() == [row.tokens for row in found]
 
 
+def test_a_much_repeated_row_is_encoded_by_many_tasks(spark, tmp_path, everything_hot):
+    write_token_files(documents_of(spark, [(1, "a"), *[(2, "b c")] * 900, (3, "d")]), str(tmp_path), WORD_LEVEL, 1)
+    assert max(pyarrow.orc.ORCFile(path).nrows for path in tmp_path.glob("documents/*.orc")) < 450
+    expected = [(1, 0), *[(2, start) for start in range(2, 2_702, 3)], (3, 2_702)]
+    assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id", "start") == expected
+
+
 def test_files_have_stripes_and_a_lookup_skips_rows_by_index_and_bloom_filter(spark, tmp_path):
     documents = spark.range(0, 40_000, 2).select(F.col("id").alias("doc_id"), F.md5(F.hex("id")).alias("text"))
     layout = OrcLayout(stripe_bytes=64 << 10, bloom_error_rate=0.0001)

@@ -74,7 +74,9 @@ def write_token_files(
     names = StructType.fromDDL(_DOCUMENT_SCHEMA).names
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
     order = ["doc_id", F.xxhash64("text")]
-    parts = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    # Equal rows may come in any order, so a range may also end among them, by the task that read them.
+    ranged = texts.withColumn("reader", F.spark_partition_id()).repartitionByRange(*order, "reader").drop("reader")
+    parts = ranged.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     parts.mapInArrow(encode_part, _DOCUMENT_SCHEMA).write.options(**layout.options).orc(f"{folder}/documents")
 
     totals = (
