@@ -52,6 +52,14 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert ordered(row[:1] for row in kept.collect()) == ordered(row[:1] for row in expected)
 
 
+def test_repeated_rows_are_merged_before_texts_are_shuffled(spark, everything_hot, capsys):
+    kept = drop_near_duplicates(documents_of(spark, [(1, "a b c")] * 50))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("LeftSemi") < plan.index("Exchange hashpartitioning(row_key") < plan.index("partial_first")
+    assert [row.text for row in kept.collect()] == ["a b c"]
+
+
 @pytest.mark.parametrize("few", [[], [(1, None), (2, None)], [(2, "a b"), (1, "c d")]])
 def test_tables_without_links(spark, few):
     assert ordered(near_duplicate_groups(documents_of(spark, few)).collect()) == ordered(all_pairs(few, 5))

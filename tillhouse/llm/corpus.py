@@ -35,10 +35,14 @@ def select_texts(documents: DataFrame, *columns: Column | str, text: Column | No
     return texts.repartition(cores) if is_narrow else texts
 
 
+def packed(documents: DataFrame) -> DataFrame:
+    """``(row_key, document)``. All columns are packed in ``document``, so that none clashes in a join."""
+    return documents.select(row_key(), F.struct("*").alias("document"))
+
+
 def with_verdicts(documents: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join documents with a table that has ``row_key``. Their columns are packed as ``document``, so none clash."""
-    packed = documents.select(row_key(), F.struct("*").alias("document"))
-    return packed.join(verdicts, "row_key", how)
+    """Join ``packed`` documents with a table that has ``row_key``."""
+    return packed(documents).join(verdicts, "row_key", how)
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:

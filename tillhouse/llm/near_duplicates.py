@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, words
 from tillhouse.llm.bloom import BloomFilter
-from tillhouse.llm.corpus import row_key, select_texts, with_verdicts
+from tillhouse.llm.corpus import packed, row_key, select_texts
 from tillhouse.llm.groups import Forest, smallest_reachable
 from tillhouse.llm.tasks import map_texts
 from tillhouse.plans.lineage import materialize, materialize_measuring
@@ -74,7 +74,8 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
     candidates = _groups(documents, rule).where("kept")
     alone = F.when(F.col("group").isNull(), F.col("row_key"))
     keepers = materialize(candidates.groupBy("group", alone).agg(F.min("row_key").alias("row_key")).select("row_key"))
-    return with_verdicts(documents, keepers, "left_semi").dropDuplicates(["row_key"]).select("document.*")
+    # Repeated rows are merged first, so that each task sends a much-repeated one into the join only once.
+    return packed(documents).dropDuplicates(["row_key"]).join(keepers, "row_key", "left_semi").select("document.*")
 
 
 def min_max_signatures(offsets: np.ndarray, shingles: np.ndarray, permutations: int) -> np.ndarray:
