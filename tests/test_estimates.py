@@ -1,5 +1,6 @@
 """Sketches and network measures against exact answers."""
 
+import random
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -7,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.support import START, at, database, rows_of, shop_of, wallet
+from tests.support import START, at, database, rows_of, shop_of, wallet, write_data
 from tillhouse.analytics import abuse, centrality, communities, lookalikes, sketches
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.plans.baskets import gather_baskets
@@ -141,6 +142,25 @@ def test_communities_are_modular_and_repeatable(spark, sample_dir):
     assert inner / mass.total() - sum((part / mass.total()) ** 2 for part in mass.values()) >= 0.3
 
 
+def test_wide_orders_of_best_sellers_do_not_tie_them_together(spark, tmp_path, monkeypatch):
+    dice = random.Random(8)
+    # Five aisles of 60 products that sell together, and bulk orders across all of them.
+    orders = [dice.sample(range(number % 5, 300, 5), 30) for number in range(500)]
+    orders += [range(257)] * 3 + [range(20, 280)]
+    pairs = [(product, order) for order, products in enumerate(orders) for product in products]
+    folder = write_data(tmp_path, order_lines=[(line, *pair, 1) for line, pair in enumerate(pairs)])
+
+    found = rows_of(communities.product_communities(spark, folder))
+    home, mass, inner = {row[0]: row[2] for row in found}, Counter(), 0
+    for one, other, weight in database(folder).execute(EDGES, [3]).fetchall():
+        mass[home[one]] += weight
+        inner += weight * (home[one] == home[other])
+    assert inner / mass.total() - sum((part / mass.total()) ** 2 for part in mass.values()) >= 0.3
+
+    monkeypatch.setattr(communities, "gather_baskets", lambda lines: gather_baskets(lines, max_ordinary_lines=300))
+    assert rows_of(communities.product_communities(spark, folder)) == found
+
+
 def test_each_kind_of_abuse_outranks_an_ordinary_customer(spark):
     # The accounts and their misdeeds are made up for the test.
     buyers = [("plain", 1, True)] * 3 + [("debtor", 2, False)] * 6 + [(f"twin{number}", 3, True) for number in range(5)]

@@ -203,19 +203,25 @@ def test_pair_counts_with_wide_baskets(everything_hot, mixed_baskets, min_togeth
 def test_the_network_of_classes_adds_up_to_that_of_products(mixed_baskets, min_together):
     contents, baskets = mixed_baskets
     counts = Counter(pair for products in contents for pair in itertools.permutations(products, 2))
-    products, edges = pair_network(baskets, min_together)
+    products, edges, blocks = pair_network(baskets, min_together)
     nodes, strengths, weights = dict(rows_of(products, "product_id", "node")), Counter(), Counter()
     for (one, other), count in counts.items():
         if count >= min_together:
             strengths[one] += count
             weights[nodes[one], nodes[other]] += count
     assert dict(rows_of(products, "product_id", "strength")) == strengths
-    assert {(node, other): weight for node, other, weight in rows_of(edges)} == weights
+    found = Counter({(node, other): weight for node, other, weight in rows_of(edges)})
+    if blocks:
+        shared = {(one, other): count for one, other, count in blocks.overlaps.collect()}
+        for one, other in itertools.permutations(blocks.holdings.collect(), 2):
+            if count := shared.get((one["class"], other["class"])):
+                found[one.node, other.node] += one.held * other.held * count
+    assert dict(found) == weights
 
 
 def test_three_orders_of_the_whole_catalog_are_one_node(spark):
     lines = spark.range(300_000).select((F.col("id") % 3).alias("order_id"), F.expr("id div 3").alias("product_id"))
-    products, edges = pair_network(gather_baskets(lines), 3)
+    products, edges, _ = pair_network(gather_baskets(lines), 3)
     assert rows_of(edges) == [(0, 0, 3 * 100_000 * 99_999)]
     assert rows_of(products.groupBy("node", "strength").count()) == [(0, 3 * 99_999, 100_000)]
 

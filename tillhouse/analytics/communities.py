@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.baskets import gather_baskets, pair_network
-from tillhouse.plans.lineage import LoopState, materialize
+from tillhouse.plans.blocks import Blocks, BlockTies
+from tillhouse.plans.lineage import LoopState, materialize, materialize_measuring
 from tillhouse.plans.skew import HotKeys, find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
@@ -15,24 +16,26 @@ MIN_GAIN = 0.05
 RESTING_ONE_IN = 5
 
 
-def louvain(edges: DataFrame) -> DataFrame:
-    """``(node, strength, community)`` for edges ``(node, other, weight)`` that are given in both directions.
+def louvain(nodes: DataFrame, edges: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+    """Add ``community`` to ``(node, strength)``, for edges ``(node, other, weight)`` in both directions and ``blocks``.
 
     A loop counts only for its node's strength. Weights are integers and ties go by id, so the result does not
-    depend on how the rows are partitioned.
+    depend on how the rows are partitioned, nor on which weights are given as blocks.
     """
     network = LoopState()
-    edges, measured = network.advance(edges, weight=F.sum("weight"))
-    nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
-    edges, levels, gained = edges.where(F.col("node") != F.col("other")), [], 0.0
+    nodes, measured = materialize_measuring(nodes, weight=F.sum("strength"))
+    edges, _ = network.advance(edges.where(F.col("node") != F.col("other")), edges=F.count("*"))
+    levels, gained = [], 0.0
     while True:
-        grouped, gain = _settle(nodes, edges, measured["weight"] or 1, gained)
+        grouped, gain = _settle(nodes, edges, blocks, measured["weight"] or 1, gained)
         levels.append(grouped)
         if gain <= MIN_GAIN * gained:
             break
         nodes, between = _contract(grouped, edges)
         edges, contracted = network.advance(between, edges=F.count("*"))
-        if not contracted["edges"]:
+        if blocks:
+            blocks = blocks.contracted(grouped)
+        elif not contracted["edges"]:
             break
         gained += gain
 
@@ -45,28 +48,34 @@ def louvain(edges: DataFrame) -> DataFrame:
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of products that sell together, as candidates for new categories."""
-    products, edges = pair_network(gather_baskets(Shop.open(spark, data_dir).order_lines), MIN_EDGE_WEIGHT)
-    homes = materialize(louvain(edges).select("node", F.col("community").alias("group")))
+    products, edges, blocks = pair_network(gather_baskets(Shop.open(spark, data_dir).order_lines), MIN_EDGE_WEIGHT)
+    nodes = products.groupBy("node").agg(F.sum("strength").alias("strength"))
+    homes = materialize(louvain(nodes, edges, blocks).select("node", F.col("community").alias("group")))
     members = materialize(lookup(products, homes, ["node"]).drop("node"))
     groups = members.groupBy("group").agg(F.min("product_id").alias("community"), F.count("*").alias("community_size"))
     return lookup(members, groups, ["group"]).drop("group")
 
 
-def _settle(nodes: DataFrame, edges: DataFrame, total_strength: int, gained: float) -> tuple[DataFrame, float]:
+def _settle(
+    nodes: DataFrame, edges: DataFrame, blocks: Blocks | None, total_strength: int, gained: float
+) -> tuple[DataFrame, float]:
     """Start each node alone and sweep. Returns the best grouping seen, and the modularity it adds to ``gained``."""
     groupings, gains = [nodes.withColumn("community", F.col("node"))], []
     hubs = find_hot_keys(edges, ["node"])
+    unlisted = BlockTies(blocks) if blocks else None
     # Gains rise until the last sweep, so the best grouping is one of the two before the newest, which is not yet rated.
     recent = LoopState(keep=3)
     while len(gains) < 2 or gains[-1] - gains[-2] > MIN_GAIN * (gained + gains[-2]):
-        swept = _sweep(groupings[-1], edges, hubs, total_strength, salt=len(gains))
+        swept = _sweep(groupings[-1], edges, unlisted, hubs, total_strength, salt=len(gains))
         swept, measured = recent.advance(swept, fit=F.sum("fit"))
         gains.append(round((measured["fit"] or 0) / total_strength, 9))
         groupings.append(swept.drop("fit"))
     return max(zip(groupings, gains), key=lambda rated: rated[1])
 
 
-def _sweep(nodes: DataFrame, edges: DataFrame, hubs: HotKeys, total_strength: int, salt: int) -> DataFrame:
+def _sweep(
+    nodes: DataFrame, edges: DataFrame, unlisted: BlockTies | None, hubs: HotKeys, total_strength: int, salt: int
+) -> DataFrame:
     """Move each node that is not resting to the neighbouring community where it adds the most modularity.
 
     ``fit`` is what a node added where it was, so its sum rates the grouping before the sweep.
@@ -75,10 +84,12 @@ def _sweep(nodes: DataFrame, edges: DataFrame, hubs: HotKeys, total_strength: in
         lookup(edges, nodes.select("node", "community"), ["node"], hot=hubs)
         .select(F.col("other").alias("node"), "community", "weight")
         .union(nodes.select("node", "community", F.lit(0)))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
     )
     communities = nodes.groupBy("community").agg(F.sum("strength").alias("mass"), F.count("*").alias("size"))
+    if unlisted:
+        ties = unlisted.added_to(ties, nodes, communities)
+    else:
+        ties = ties.groupBy("node", "community").agg(F.sum("weight").alias("weight"))
     options = lookup(ties, communities, ["community"], hot=nodes)
     options = lookup(options, nodes.withColumnRenamed("community", "home"), ["node"], hot=hubs)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fingerprints import set_fingerprint
+from tillhouse.plans.blocks import Blocks
 from tillhouse.plans.lineage import materialize, materialize_measuring
 from tillhouse.plans.ordering import top_k
 from tillhouse.plans.sizing import spread
@@ -80,39 +81,41 @@ def pair_counts(baskets: Baskets, min_together: int, partners: int | None = None
     return pairs if partners is None else top_k(pairs, PAIR[:1], [F.desc("together"), PAIR[1]], partners)
 
 
-def pair_network(baskets: Baskets, min_together: int) -> tuple[DataFrame, DataFrame]:
-    """The network of ``pair_counts``, in which a class that wide baskets alone connect throughout is one node.
+def pair_network(baskets: Baskets, min_together: int) -> tuple[DataFrame, DataFrame, Blocks | None]:
+    """The network of ``pair_counts``, without listing the pairs that wide baskets alone connect.
 
-    Returns ``(product_id, node, strength)`` for each product with an edge, and ``(node, other, weight)`` in both
-    directions. A node is named by its smallest product, and has the edges within it as a loop.
+    Returns ``(product_id, node, strength)`` for each product with an edge, ``(node, other, weight)`` in both
+    directions, and the blocks, if any, whose weights come on top. Each product is a node, except that the members of
+    a class without an edge from an ordinary basket are one, since they all have the same edges. That node is named by
+    its smallest product, and has the edges within it as a loop.
     """
     if not baskets.any_wide:
         edges = materialize(pair_counts(baskets, min_together).toDF("node", "other", "weight"))
-        return edges.groupBy(F.col("node").alias("product_id"), "node").agg(F.sum("weight").alias("strength")), edges
+        strengths = edges.groupBy(F.col("node").alias("product_id"), "node")
+        return strengths.agg(F.sum("weight").alias("strength")), edges, None
 
     counts = _count_with_classes(baskets, min_together)
-    cliques = counts.classes.where(F.col("class.size") >= min_together)
-    nodes = materialize(cliques.groupBy("class").agg(F.min("product_id").alias("node"), F.count("*").alias("size")))
-    members = materialize(lookup(cliques, nodes, ["class"]).select("product_id", "node"))
-    partners = F.col("other_size") - (F.col("node") == F.col("other")).cast("int")
-    blocks = materialize(
-        counts.frequent.join(nodes, "class")
-        .join(nodes.toDF("other_class", "other", "other_size"), "other_class")
-        .select("node", "other", "size", (F.col("shared") * partners).alias("each"))
-        .where(F.col("each") > 0)
-    )
+    overlaps = materialize(counts.frequent)
+    sizes = counts.classes.groupBy(F.col("class").alias("other_class")).count()
+    partners = F.col("count") - (F.col("class") == F.col("other_class")).cast("int")
+    each = overlaps.join(sizes, "other_class").groupBy("class").agg(F.sum(F.col("shared") * partners).alias("weight"))
+    apart = counts.listed.select("product_id", F.col("product_id").alias("node")).distinct()
+    members = lookup(counts.classes, each.where(F.col("weight") > 0), ["class"]).join(apart, "product_id", "left")
+    members, in_blocks = materialize_measuring(members, count=F.count("*"))
+    firsts = materialize(members.where(F.isnull("node")).groupBy("class").agg(F.min("product_id").alias("first")))
+    members = lookup(members, firsts, ["class"], "left").withColumn("node", F.coalesce("node", "first"))
+    holdings = materialize(members.groupBy("node", "class").agg(F.count("*").alias("held")))
+
     # The blocks hold what frequent pairs of classes share, so a listed pair adds only the rest.
     rest = F.col("together") - F.when(F.col("shared") >= min_together, F.col("shared")).otherwise(0)
-    listed = lookup(lookup(counts.listed, members, PAIR[:1], "left"), members.toDF(PAIR[1], "other"), PAIR[1:], "left")
-    ends = [F.coalesce(end, product).alias(end) for end, product in zip(("node", "other"), PAIR)]
-    listed = materialize(listed.select("product_id", *ends, rest.alias("weight")))
-
-    from_blocks = lookup(members, blocks.groupBy("node").agg(F.sum("each").alias("weight")), ["node"])
-    strengths = listed.drop("other").unionByName(from_blocks).groupBy("product_id", "node")
-    edges = listed.drop("product_id").union(blocks.select("node", "other", F.col("size") * F.col("each")))
+    listed = counts.listed.select(*PAIR, rest).toDF("node", "other", "weight")
+    held = F.col("held")
+    loops = holdings.where(held > 1).select("node", "node", F.col("class.size") * held * (held - 1))
+    weights = members.select("product_id", "node", "weight").union(listed.select("node", "node", "weight"))
     return (
-        strengths.agg(F.sum("weight").alias("strength")),
-        edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")),
+        weights.groupBy("product_id", "node").agg(F.sum("weight").alias("strength")),
+        listed.union(loops),
+        Blocks(holdings, overlaps) if in_blocks["count"] else None,
     )
 
 
