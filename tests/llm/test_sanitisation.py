@@ -76,5 +76,23 @@ def test_names_and_broader_terms_can_be_given(gossip):
     assert (texts[0], texts[20]) == ("😀 wrote of ba*, [EMAIL] wrote note0", "[NAME] at ba*.")
 
 
+def test_a_term_discloses_however_far_it_is_from_the_identifier(spark):
+    # The nicknames and the address are made up for the test.
+    filler = "and so on " * 20
+    near, far = f"Qzarina {filler} Jubjub ada@x.example", f"Qzarina Jubjub {filler} ada@x.example"
+    rows = [(number, f"{text} note{number}") for number, text in enumerate([near, near, far, far])]
+    rows += [(number, f"{filler} ada x example notes") for number in range(4, 200)]
+    documents = documents_of(spark, rows)
+    hashes = hash_words(pa.array(["qzarina", "qz*", "jubjub", "ju*"])).view("int64").tolist()
+    assert dict(rows_of(disclosing_terms(documents))) == pytest.approx(dict.fromkeys(hashes, 1))
+    assert dict(rows_of(sanitise(documents), "doc_id", "text"))[3] == f"[TERM] [TERM] {filler} [EMAIL] note3"
+
+
+def test_counting_in_portions_changes_no_disclosure(gossip, monkeypatch):
+    at_once = rows_of(disclosing_terms(gossip))
+    monkeypatch.setattr("tillhouse.llm.sanitisation._FIRST_PORTION", 30)
+    assert rows_of(disclosing_terms(gossip)) == at_once
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents_of(spark, [])).collect() == []

@@ -11,6 +11,7 @@ documents. A term that reaches the threshold for some entity is replaced whereve
 if the same counts show that one to be safe, and else by a mark.
 """
 
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -20,13 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.fingerprints import set_fingerprint
 from tillhouse.llm import arrays, words
 from tillhouse.llm.bloom import BloomFilter, LocalBloomFilter
 from tillhouse.llm.corpus import row_key, select_texts, with_verdicts
 from tillhouse.llm.identifiers import DETECTORS, Detector
 from tillhouse.llm.tasks import map_texts, text_slices
-from tillhouse.plans.lineage import materialize, materialize_measuring
+from tillhouse.plans.lineage import LoopState, materialize, materialize_measuring
 from tillhouse.plans.skew import lookup
+from tillhouse.sources.tables import constant_table
 
 TERM_KIND = "term"
 
@@ -34,20 +37,21 @@ _SPANS = "array<struct<start:bigint,place:int,end:bigint,kind:string,replacement
 _STEM_LETTERS = 2
 # A task hands over its counts whenever it has gathered this many.
 _MAX_PENDING_COUNTS = 1 << 20
+# The corpus is counted in portions: first up to about this many documents, then ever this many times as far.
+_FIRST_PORTION, _PORTION_GROWTH = 8_192, 8
 
 
 @dataclass(frozen=True)
 class Policy:
     """What to protect, and how strictly.
 
-    A term occurs with an entity in a document if it is within ``window_terms`` terms of it. A pair counts once it
-    is seen in ``min_texts`` different texts, since any rare word meets something once. Terms with a disclosure of
+    A term occurs with an entity if a document holds both, however far apart. A pair counts once it is seen in
+    ``min_texts`` different texts, since any rare word meets something once. Terms with a disclosure of
     ``max_disclosure`` or more go. ``taxonomy``, a small mapping, names broader terms; by default the broader term
     is the first two letters and a star.
     """
 
     detectors: Sequence[Detector] = DETECTORS
-    window_terms: int = 10
     min_texts: int = 2
     max_disclosure: float = 0.95
     taxonomy: Mapping[str, str] = field(default_factory=dict)
@@ -87,28 +91,39 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``(term, disclosure)`` for the terms and broader terms that reach the threshold, given by their ``xxhash64``."""
+    texts = select_texts(documents, F.xxhash64("text").alias("text_hash"))
     mentions, corpus = materialize_measuring(
-        map_texts(
-            select_texts(documents, F.xxhash64("text").alias("text_hash")),
-            lambda texts: [_mentions(texts, policy)],
-            "mentions array<struct<entity:bigint,terms:array<bigint>>>",
-        ),
-        size=F.count("*"),
-    )
-    mentions = mentions.select("text_hash", F.inline("mentions"))
-    pairs, measured = materialize_measuring(
-        mentions.select("text_hash", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts),
-        count=F.count("*"),
+        map_texts(texts, lambda texts: [_entities(texts, policy)], "entities array<bigint>"), size=F.count("*")
     )
-    with_term = _document_frequencies(documents, BloomFilter(pairs, F.col("term"), measured["count"]), policy)
-    with_entity = materialize(mentions.groupBy("entity").agg(F.count("*").alias("with_entity")))
     information = F.log(corpus["size"] / F.col("with_entity"))
+    # A term in more documents than this misses the threshold even if it is in all of the entity's.
+    max_with_term = F.col("with_entity") * F.exp((1 - policy.max_disclosure) * information) + 1
+    mentions, recurring = materialize_measuring(_recurring(mentions, policy.min_texts), count=F.count("*"))
+    if not recurring["count"]:
+        return constant_table(documents.sparkSession, {"term": "bigint", "disclosure": "double"}, [])
+
+    mentioning, _ = BloomFilter(mentions, F.col("text_hash"), recurring["count"]).split(texts, F.col("text_hash"))
+    held = map_texts(mentioning, lambda texts: [_distinct_forms(texts, policy)], "terms array<bigint>")
+    held = materialize(held.dropDuplicates(["text_hash"]))
+    term = F.explode("terms").alias("term")
+    candidates = (
+        held.join(mentions.groupBy("text_hash").agg(F.max(max_with_term).alias("bound")), "text_hash")
+        .select(term, "bound")
+        .groupBy("term")
+        .agg(F.max("bound").alias("bound"), F.count("*").alias("texts"))
+        .where(F.col("texts").between(policy.min_texts, F.col("bound")))
+    )
+    rare = _rare_terms(documents, corpus["size"], candidates.drop("texts"), policy)
+    maybe_rare, _ = BloomFilter(rare, F.col("term"), rare.count()).split(held.select("text_hash", term), F.col("term"))
+    pairs = (
+        lookup(materialize(lookup(maybe_rare, rare, ["term"])), mentions, ["text_hash"])
+        .where(F.col("with_term") <= max_with_term)
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+    )
     disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
     return (
-        lookup(lookup(pairs, with_term, ["term"]), with_entity, ["entity"], hot=pairs)
+        pairs.where(F.col("texts") >= policy.min_texts)
         .groupBy("term")
         .agg(F.max(disclosure).alias("disclosure"))
         .where(F.col("disclosure") >= policy.max_disclosure)
@@ -140,6 +155,43 @@ def _spans(documents: DataFrame, policy: Policy) -> DataFrame:
     return joined.select("row_key", "doc_id", F.transform(ordered, published).alias("spans"))
 
 
+def _recurring(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """``(entity, text_hash, copies, with_entity)`` for the entities in at least ``min_texts`` different texts.
+
+    Entities in exactly the same texts give every term the same disclosure, so one of them stands for all.
+    """
+    found = mentions.select("text_hash", F.explode("entities").alias("entity"))
+    found = materialize(found.groupBy("entity", "text_hash").agg(F.count("*").alias("copies")))
+    entities = (
+        found.groupBy("entity")
+        .agg(set_fingerprint("text_hash").alias("texts"), F.sum("copies").alias("with_entity"))
+        .where(F.col("texts.size") >= min_texts)
+        .groupBy("texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return lookup(found, materialize(entities.drop("texts")), ["entity"])
+
+
+def _rare_terms(documents: DataFrame, size: int, candidates: DataFrame, policy: Policy) -> DataFrame:
+    """``(term, with_term)`` for those of ``(term, bound)`` that at most ``bound`` of the ``size`` documents hold.
+
+    A term drops out after the portion in which it passes its bound, so that tasks do not keep reporting common words.
+    """
+    ends, state = [size], LoopState()
+    while ends[0] > _FIRST_PORTION:
+        ends.insert(0, ends[0] // _PORTION_GROWTH)
+    terms, left = state.advance(candidates.withColumn("earlier", F.lit(0)), count=F.count("*"))
+    for start, stop in itertools.pairwise([0, *ends]):
+        if not left["count"]:
+            break
+        portion = documents.where(F.pmod(F.xxhash64("text"), F.lit(size)).between(start, stop - 1))
+        counts = _document_frequencies(portion, BloomFilter(terms, F.col("term"), left["count"]), policy)
+        so_far = (F.col("earlier") + F.zeroifnull("with_term")).alias("earlier")
+        counted = terms.join(counts, "term", "left").select("term", "bound", so_far)
+        terms, left = state.advance(counted.where(F.col("earlier") <= F.col("bound")), count=F.count("*"))
+    return terms.select("term", F.col("earlier").alias("with_term"))
+
+
 def _document_frequencies(documents: DataFrame, wanted: BloomFilter, policy: Policy) -> DataFrame:
     """``(term, with_term)``: how many documents hold each wanted term, or a term that it generalises."""
     shared = wanted.shared()
@@ -154,7 +206,7 @@ def _document_frequencies(documents: DataFrame, wanted: BloomFilter, policy: Pol
         yield from _added_up(pending)
 
     partial = select_texts(documents).mapInArrow(count, "term bigint, texts_sum bigint")
-    return materialize(partial.groupBy("term").agg(F.sum("texts_sum").alias("with_term")))
+    return partial.groupBy("term").agg(F.sum("texts_sum").alias("with_term"))
 
 
 def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
@@ -193,19 +245,20 @@ def _identifiers(texts: pa.Array, policy: Policy) -> Iterator[tuple[int, int, st
                     yield row, place, f"{detector.kind}:{entity}", *match.span()
 
 
-def _mentions(texts: pa.Array, policy: Policy) -> list[list[tuple]]:
-    """Per text, each entity's hash with the distinct hashes of the terms around it and of their broader terms."""
-    found = list(_identifiers(texts, policy))
-    rows, places = np.unique(np.array([row for row, *_ in found], np.int64), return_inverse=True)
-    located = _LocatedTerms(texts.take(rows))
-    vocabulary, codes = located.terms.coded()
-    forms = _forms(vocabulary, policy).view(np.int64)
-    entities = words.hash_words(pa.array([entity for _, _, entity, _, _ in found], pa.string())).view(np.int64)
-    nearby: list[dict[int, set[int]]] = [{} for _ in range(len(texts))]
-    for (row, _, _, start, end), place, entity in zip(found, places, entities.tolist()):
-        window = located.around(place, start, end, policy.window_terms)
-        nearby[row].setdefault(entity, set()).update(forms[codes[window]].ravel().tolist())
-    return [[(entity, list(hashes)) for entity, hashes in of_text.items()] for of_text in nearby]
+def _entities(texts: pa.Array, policy: Policy) -> pa.Array:
+    """Per text, the distinct hashes of its entities."""
+    found = sorted({(row, entity) for row, _, entity, _, _ in _identifiers(texts, policy)})
+    offsets = np.searchsorted([row for row, _ in found], np.arange(len(texts) + 1))
+    return arrays.to_lists(offsets, words.hash_words(pa.array([entity for _, entity in found], pa.string())))
+
+
+def _distinct_forms(texts: pa.Array, policy: Policy) -> pa.Array:
+    """Per text, the distinct hashes of all its terms and of their broader terms."""
+    terms = words.terms(texts)
+    vocabulary, codes = terms.coded()
+    hashes, places = np.unique(_forms(vocabulary, policy).ravel(), return_inverse=True)
+    offsets, distinct, _ = words.tally(2 * terms.offsets, places.reshape(-1, 2)[codes].ravel())
+    return arrays.to_lists(offsets, hashes[distinct])
 
 
 def _scan(texts: pa.Array, policy: Policy, maybe_disclosing: LocalBloomFilter) -> list:
@@ -218,7 +271,7 @@ def _scan(texts: pa.Array, policy: Policy, maybe_disclosing: LocalBloomFilter) -
     for row, place, _, start, end in _identifiers(texts, policy):
         kind = policy.detectors[place].kind
         identifiers[row].append((start, place, end, kind, _mark(kind)))
-        is_suspect[located.around(row, start, end, 0)] = False
+        is_suspect[located.overlapping(row, start, end)] = False
     chosen = np.flatnonzero(is_suspect)
     offsets = np.searchsorted(chosen, located.terms.offsets)
     origins = located.origins[arrays.owners(offsets)]
@@ -240,10 +293,10 @@ class _LocatedTerms:
         self.terms = utf8.words(utf8.where(words.ALPHANUMERIC))
         self.starts, self.ends, self.origins = before[self.terms.starts], before[self.terms.ends], before[utf8.offsets]
 
-    def around(self, row: int, start: int, end: int, reach: int) -> slice:
-        """The terms of a text that overlap a span of it, and up to ``reach`` more on each side."""
-        first = np.searchsorted(self.ends, self.origins[row] + start, "right") - reach
-        last = np.searchsorted(self.starts, self.origins[row] + end) + reach
+    def overlapping(self, row: int, start: int, end: int) -> slice:
+        """The terms of a text that overlap a span of it."""
+        first = np.searchsorted(self.ends, self.origins[row] + start, "right")
+        last = np.searchsorted(self.starts, self.origins[row] + end)
         return slice(max(first, self.terms.offsets[row]), min(last, self.terms.offsets[row + 1]))
 
 
