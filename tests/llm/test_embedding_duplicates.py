@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import ordered, smallest_ids
 from tests.support import frame
-from tillhouse.llm import pruned_graph
+from tillhouse.llm import embedding_duplicates, pruned_graph
 from tillhouse.llm.embedding_duplicates import GraphIndex, RecallTooLow, embedding_duplicate_groups
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -67,6 +67,26 @@ def test_a_failed_audit_widens_the_search(spark):
     assert np.mean([row.n_links for row in groups(spark, rows, shard_vectors=100, overlap=1)]) >= 0.95
 
 
+def test_the_audit_goes_on_until_it_meets_rare_links(spark, monkeypatch):
+    dice, search = np.random.default_rng(17), embedding_duplicates._search
+    lone = unit(dice.normal(size=(400, 32)))
+    points = np.vstack([lone, turned(dice, lone[:1], 0.95)])
+
+    def blind_until_widened(nodes, min_cosine, index):
+        return search(nodes, min_cosine, index).where(F.lit(index.overlap > GraphIndex().overlap))
+
+    monkeypatch.setattr(embedding_duplicates, "_search", blind_until_widened)
+    found = groups(spark, [(number, point, 0) for number, point in enumerate(points.tolist())], audited_vectors=20)
+    assert [(row.vec_id, row.component_id, row.audited_recall) for row in found if row.n_links] == [
+        (0, 0, 1),
+        (400, 0, 1),
+    ]
+
+
+def test_no_recall_is_claimed_without_a_link_to_measure(spark):
+    assert [row.audited_recall for row in groups(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)])] == [None, None]
+
+
 def test_pruning_drops_what_a_nearer_neighbour_covers():
     angles = np.radians([0, 10, 12, -20, 170])
     points = np.column_stack([np.cos(angles), np.sin(angles)])

@@ -3,8 +3,8 @@
 Equal vectors become one node. The nodes are divided into overlapping shards (``vector_shards``), each shard gets a
 graph (``pruned_graph``), and each node's edges from all its shards are united. Every node is then searched for in
 each of its shards, over the united edges, and what is found is verified in double precision. Links leave a task
-only as counts and a spanning forest. Finally a sample of nodes is compared with all rows, and the search is
-repeated more widely if it missed too many of their links.
+only as counts and a spanning forest. Finally nodes are drawn and compared with all rows until enough of them have
+links, and the search is repeated more widely if it missed too many of those.
 """
 
 from __future__ import annotations
@@ -22,18 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, pruned_graph
-from tillhouse.llm.corpus import bounded_sample
 from tillhouse.llm.groups import Forest, smallest_reachable
 from tillhouse.llm.tasks import share
 from tillhouse.llm.vector_shards import overlapping_shards, unit_vectors
-from tillhouse.plans.lineage import materialize
+from tillhouse.plans.lineage import LoopState, materialize
 from tillhouse.plans.skew import lookup
+from tillhouse.sources.tables import constant_table
 
 logger = logging.getLogger(__name__)
 
 # The search also passes through points at up to this many times the linking angle.
 _DETOUR = 1.25
 _AUDITED_AT_ONCE = 256
+# The audit's draws are broadcast. Each is twice the one before, up to this many times the first.
+_MAX_DRAW_GROWTH = 8
 
 
 class RecallTooLow(RuntimeError):
@@ -45,8 +47,9 @@ class GraphIndex:
     """The shape of the index, and the audit that it must pass.
 
     A shard has up to ``shard_vectors`` vectors, and a split puts a vector in up to ``overlap`` of them. A graph has
-    ``degree`` edges per node, pruned with ``alpha`` and searched with ``beam`` candidates. The audit takes up to
-    ``audited_vectors`` vectors, which on average must have ``min_recall`` of their links.
+    ``degree`` edges per node, pruned with ``alpha`` and searched with ``beam`` candidates. The audit draws about
+    ``audited_vectors`` vectors, and more until ``audited_linked`` of them have links or none is left. Those with
+    links must on average have ``min_recall`` of them.
     """
 
     shard_vectors: int = 2_048
@@ -57,6 +60,7 @@ class GraphIndex:
     audited_vectors: int = 2_000
     min_recall: float = 0.95
     attempts: int = 3
+    audited_linked: int = 100
 
     def widened(self) -> GraphIndex:
         """An index that costs more and misses less."""
@@ -69,7 +73,8 @@ def embedding_duplicate_groups(embeddings: DataFrame, min_cosine: float, index:
     Rows are linked if their labels are equal and not null, their vectors are equally long, and they are found with
     ``min_cosine`` or more. A vector that is null, empty, zero, or holds a null or non-finite value is linked with
     nothing. ``n_links`` counts other rows, repeated ones included. ``component_id`` is the smallest ``vec_id`` that
-    links lead to, the row's own included, and ``kept`` marks the rows that have it.
+    links lead to, the row's own included, and ``kept`` marks the rows that have it. ``audited_recall`` is null if
+    there is nothing to measure, because no two distinct vectors are near enough to be linked.
     """
     rows = embeddings.select("vec_id", _fingerprint(), _space(), F.col("embedding").alias("vector"))
     nodes = materialize(
@@ -78,14 +83,14 @@ def embedding_duplicate_groups(embeddings: DataFrame, min_cosine: float, index:
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    expected = _exact_link_counts(nodes, min_cosine, index.audited_vectors)
+    expected = _audit(nodes, min_cosine, index)
     for _ in range(index.attempts):
         found = materialize(_search(nodes, min_cosine, index))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         shares = expected.join(links, "node", "left").select(F.zeroifnull("links") / F.col("expected")).toDF("share")
-        recall = shares.select(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
-        logger.info("Audited recall %.4f with %s", recall, index)
-        if recall >= index.min_recall:
+        recall = shares.select(F.avg("share")).first()[0]
+        logger.info("Audited recall %s with %s", recall, index)
+        if recall is None or recall >= index.min_recall:
             break
         index = index.widened()
     else:
@@ -100,7 +105,7 @@ def embedding_duplicate_groups(embeddings: DataFrame, min_cosine: float, index:
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -193,10 +198,22 @@ def _leave_to_earlier_shards(pairs: np.ndarray, tile: pa.Table, asking: np.ndarr
     pairs[rows] &= is_member[asking[rows]] @ is_member[asked].T == 0
 
 
-def _exact_link_counts(nodes: DataFrame, min_cosine: float, sample_size: int) -> DataFrame:
+def _audit(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
+    """``(node, expected)`` for a random ``index.audited_linked`` or more of the nodes with links, or for all."""
+    total, state = nodes.count(), LoopState()
+    luck = F.pmod(F.xxhash64("fingerprint"), F.lit(total))
+    expected = constant_table(nodes.sparkSession, {"node": "bigint", "expected": "bigint"}, [])
+    drawn, linked, size = 0, 0, index.audited_vectors
+    while size and drawn < total and linked < index.audited_linked:
+        counts = _exact_link_counts(nodes, nodes.where(luck.between(drawn, drawn + size - 1)), min_cosine)
+        expected, measured = state.advance(expected.union(counts), linked=F.count("*"))
+        drawn, linked, size = drawn + size, measured["linked"], min(2 * size, _MAX_DRAW_GROWTH * index.audited_vectors)
+    return expected
+
+
+def _exact_link_counts(nodes: DataFrame, sample: DataFrame, min_cosine: float) -> DataFrame:
     """``(node, expected)`` for those of a sample of nodes that have links, by comparing them with all rows."""
-    sample = bounded_sample(nodes.select("fingerprint", "node", "space", "vector"), "fingerprint", sample_size)
-    audited = share(nodes.sparkSession, sample.drop("fingerprint").toArrow())
+    audited = share(nodes.sparkSession, sample.select("node", "space", "vector").toArrow())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = audited.value
@@ -212,4 +229,4 @@ def _exact_link_counts(nodes: DataFrame, min_cosine: float, sample_size: int) ->
         yield pa.record_batch({"node": probes["node"].to_numpy(), "expected": expected}).filter(expected > 0)
 
     partial = nodes.select("node", "space", "weight", "vector").mapInArrow(count, "node bigint, expected bigint")
-    return materialize(partial.groupBy("node").agg(F.sum("expected").alias("expected")))
+    return partial.groupBy("node").agg(F.sum("expected").alias("expected"))
