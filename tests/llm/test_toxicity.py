@@ -63,6 +63,18 @@ def test_held_out_texts_are_told_apart_with_evidence(spark, max_examples):
     assert all(is_toxic[shown.example_id] and shown.example_id % 5 != 1 for shown in by_id[6].evidence)
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    # 2,100 insults, made up for the test, in 21 sets that each fill eight toxic texts.
+    dice = random.Random(5)
+    insults = [[f"grumph{number:04}" for number in range(first, first + 100)] for first in range(0, 2_100, 100)]
+    toxic = [dice.sample(some, 100) for some in insults for _ in range(8)]
+    rows = [(number, " ".join(text)) for number, text in enumerate(toxic + [prose(dice, 20) for _ in range(1_000)])]
+    marks = frame(spark, "doc_id bigint, toxic int", [(number, int(number < len(toxic))) for number, _ in rows])
+    found = score_toxicity(documents_of(spark, rows), marks).collect()
+    assert len({term for row in found for term in row.terms}) == 2_100
+    assert {row.doc_id for row in found if row.score >= 0.5} == set(range(len(toxic)))
+
+
 @pytest.mark.parametrize(
     ("rows", "labels", "score"),
     [([], [(1, 1)], None), (ODD_ROWS, [], 0), (ODD_ROWS, [(9005, 1)], 1), (ODD_ROWS, [(9001, 0)], 0)],

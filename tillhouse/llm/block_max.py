@@ -1,5 +1,6 @@
 """Exact nearest neighbours of sparse unit vectors in a block-max inverted index (Ding and Suel, SIGIR 2011)."""
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +9,7 @@ from tillhouse.llm import arrays
 
 # A hit is one integer: its cosine in these many binary places, then its row, so that sorting also settles ties.
 _COSINE_BITS, _ROW_BITS = 36, 24
+_CELLS_AT_ONCE = 1 << 20
 
 
 class SparseVectors(NamedTuple):
@@ -23,6 +25,7 @@ class BlockMaxIndex:
 
     Those maxima bound what any row of a block can score. A search takes the blocks in the order of their bounds
     and stops at the first that cannot beat its k-th hit. That prunes best if similar rows are neighbours.
+    A term's part of a block is a cell. Only cells with postings are stored, so the vocabulary may be of any size.
     """
 
     def __init__(self, vectors: SparseVectors, vocabulary_size: int, block_rows: int = 32):
@@ -31,9 +34,10 @@ class BlockMaxIndex:
         cells = vectors.terms * self._blocks + rows // block_rows
         order = np.argsort(cells, kind="stable")
         self._places, self._weights = (rows % block_rows)[order], vectors.weights[order]
-        self._offsets = arrays.offsets_of(np.bincount(cells, minlength=vocabulary_size * self._blocks))
-        maxima = arrays.reduce_lists(np.maximum, self._offsets, self._weights, np.float64)
-        self._maxima = maxima.reshape(vocabulary_size, self._blocks)
+        self._offsets = arrays.run_offsets(cells[order])
+        self._cells = cells[order][self._offsets[:-1]]
+        self._maxima = arrays.reduce_lists(np.maximum, self._offsets, self._weights, np.float64)
+        self._term_offsets = np.searchsorted(self._cells, np.arange(vocabulary_size + 1) * self._blocks)
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the rows and cosines of its ``k`` best hits, the earlier row first among equals.
@@ -41,9 +45,7 @@ class BlockMaxIndex:
         Only rows that share a term are hits. Places without one have the cosine 0.
         """
         count = len(queries.offsets) - 1
-        dense = np.zeros((count, len(self._maxima)))
-        dense[arrays.owners(queries.offsets), queries.terms] = queries.weights
-        bounds = np.ceil(dense @ self._maxima * 2**_COSINE_BITS).astype(np.int64)
+        bounds = np.ceil(self._bounds(queries) * 2**_COSINE_BITS).astype(np.int64)
         hits, live = np.zeros((count, k), np.int64), np.arange(count)
         for blocks in np.argsort(-bounds, axis=1).T:
             live = live[bounds[live, blocks[live]] >= np.maximum(hits[live, 0] >> _ROW_BITS, 1)]
@@ -53,14 +55,28 @@ class BlockMaxIndex:
         cosines = (hits[:, ::-1] >> _ROW_BITS) / 2**_COSINE_BITS
         return np.where(cosines > 0, ~hits[:, ::-1] % 2**_ROW_BITS, 0), cosines
 
+    def _bounds(self, queries: SparseVectors) -> np.ndarray:
+        """Per query and block, a cosine that no row of the block exceeds."""
+        count, owners = len(queries.offsets) - 1, arrays.owners(queries.offsets)
+        firsts = self._term_offsets[queries.terms]
+        lengths = self._term_offsets[queries.terms + 1] - firsts
+        bounds = np.zeros(count * self._blocks)
+        for start, stop in itertools.pairwise(arrays.run_offsets(arrays.offsets_of(lengths)[:-1] // _CELLS_AT_ONCE)):
+            cells = arrays.ranges(firsts[start:stop], lengths[start:stop])
+            entries = np.repeat(np.arange(start, stop), lengths[start:stop])
+            targets = owners[entries] * self._blocks + self._cells[cells] % self._blocks
+            bounds += np.bincount(targets, queries.weights[entries] * self._maxima[cells], len(bounds))
+        return bounds.reshape(count, self._blocks)
+
     def _score(self, queries: SparseVectors, chosen: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The hits of each chosen query with all rows of its block."""
         term_counts = np.diff(queries.offsets)[chosen]
         entries = arrays.ranges(queries.offsets[chosen], term_counts)
         turn = np.repeat(np.arange(len(chosen)), term_counts)
         cells = queries.terms[entries] * self._blocks + blocks[turn]
-        lengths = self._offsets[cells + 1] - self._offsets[cells]
-        postings = arrays.ranges(self._offsets[cells], lengths)
+        starts, stops = self._offsets[np.searchsorted(self._cells, [cells, cells + 1])]
+        lengths = stops - starts
+        postings = arrays.ranges(starts, lengths)
         cosines = np.bincount(
             np.repeat(turn, lengths) * self._block_rows + self._places[postings],
             np.repeat(queries.weights[entries], lengths) * self._weights[postings],

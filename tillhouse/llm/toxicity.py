@@ -35,15 +35,14 @@ _QUERIES_PER_SEARCH = 1_024
 
 @dataclass(frozen=True)
 class Voting:
-    """How the classifier is built. The first two settings bound the index that every task holds.
+    """How the classifier is built. The first setting bounds the index that every task holds.
 
-    ``max_examples`` labelled documents at most are drawn, and ``max_terms`` terms at most selected. A term must
-    raise the odds of toxicity ``min_odds_ratio`` times, with a chance below ``significance`` of doing so by luck.
+    ``max_examples`` labelled documents at most are drawn. Every term is selected that raises the odds of toxicity
+    ``min_odds_ratio`` times, with a chance below ``significance`` of doing so by luck.
     ``neighbours`` examples vote, and the nearest ``shown`` of them are given as evidence.
     """
 
     max_examples: int = 30_000
-    max_terms: int = 2_000
     min_odds_ratio: float = 8.0
     significance: float = 1e-4
     neighbours: int = 15
@@ -160,8 +159,7 @@ def _examples_and_vocabulary(documents: DataFrame, labels: DataFrame, voting: Vo
         (rate * (1 - base_rate) >= voting.min_odds_ratio * (1 - rate) * base_rate)
         & (F.col("surprise") >= -math.log(voting.significance))
     )
-    best = telling.orderBy(F.desc("surprise"), "term").limit(voting.max_terms)
-    return examples, best.select("term").toArrow()["term"].combine_chunks().sort()
+    return examples, telling.select("term").toArrow()["term"].combine_chunks().sort()
 
 
 def _describe_examples(texts: pa.Array) -> list:
