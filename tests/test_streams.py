@@ -25,6 +25,7 @@ from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.jobs.accounts import replay_account_requests
 from tillhouse.jobs.catalog import catalog_import
 from tillhouse.plans.lineage import scratch_path
+from tillhouse.session import session_with
 from tillhouse.sources.store import Store
 from tillhouse.streaming import activity, orders, requests, sales, uploads
 from tillhouse.streaming.inbox import Inbox
@@ -120,6 +121,18 @@ def test_raw_files_are_registered_once_under_any_name_and_can_be_imported(spark,
     assert rows_of(catalog_import(spark, store.root), "product_id", "name") == [(2, "Crème")]
 
 
+def test_a_batch_of_raw_files_looks_at_no_other_file_of_the_inbox(spark, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    for days_old, name, content in [(3, "z", b"A,Hoe,1"), (2, "y", b""), (1, "x", b"")]:
+        put(folder / name, content, days_old)
+    compacting = session_with(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+    inbox = Inbox(str(folder), files_per_batch=1)
+    uploads.upload_inbox_stream(compacting, write_data(tmp_path / "data"), tmp_path / "store", inbox=inbox)
+    registered = rows_of(Store(spark, tmp_path / "store").table("catalog_uploads"), "upload_id", "file_name")
+    assert [name for _, name in registered] == ["z", "y", "x"]
+
+
 def test_the_import_stream_reads_a_folder_of_csv_files(spark, tmp_path):
     for name, content in {"1.csv": b"A,Hoe,1", "2.csv": b"", "spring.csv": b"A,HOE,1"}.items():
         put(tmp_path / name, content)

@@ -50,8 +50,8 @@ def catalog_import_stream(
     store = Store(spark, store_dir).adopt(data_dir, *CATALOG_TABLES)
     inbox = inbox or replay_inbox(store, read_table(spark, data_dir, "catalog_uploads"))
 
-    def on_files(batch: DataFrame, _: int) -> None:
-        arrivals = new_arrivals(store, with_empty_files(batch, inbox))
+    def on_files(batch: DataFrame, batch_id: int) -> None:
+        arrivals = new_arrivals(store, with_empty_files(store, batch, batch_id))
         apply_uploads(store, arrivals.uploads, arrivals)
 
     if inbox.file_format == "csv":
