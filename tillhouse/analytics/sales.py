@@ -10,6 +10,7 @@ from tillhouse.operators import statistics
 from tillhouse.operators.categories import product_cards, product_labels
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import top_k, with_preceding
+from tillhouse.plans.sizing import MB, broadcasts_up_to, small_tasks
 from tillhouse.plans.skew import lookup
 from tillhouse.sources.shop import Shop
 
@@ -18,6 +19,9 @@ IDLE_DAYS = 90
 # A product is in a class if the products before it have less than this percentage of all revenue.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
+# Lists of category names take many times more room in memory than in a file.
+_BROADCAST_CARD_BYTES = 2 * MB
+
 
 def orders_with_units(shop: Shop, orders: DataFrame) -> DataFrame:
     """Add ``units``, the quantity of all of an order's lines."""
@@ -27,16 +31,9 @@ def orders_with_units(shop: Shop, orders: DataFrame) -> DataFrame:
 
 def roll_up_categories(shop: Shop) -> DataFrame:
     """Delivered units, revenue and orders by category and month, by each alone, and in total."""
-    # Each line is also filed once under a null category, so that the subtotals count it exactly once.
     cards = materialize(product_cards(shop).drop("name"))
-    filed = lookup(statistics.delivered_lines(shop), cards, ["product_id"], hot=shop.order_lines)
-    filed = filed.withColumn("category_name", F.explode(F.array_append("categories", F.lit(None))))
-    per_order = filed.groupBy("category_name", month_of("created_at").alias("month"), "order_id").agg(
-        F.sum("quantity").alias("units"), F.sum(F.col("price") * F.col("quantity")).alias("revenue")
-    )
-    per_month = per_order.groupBy("category_name", "month").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.count("*").alias("order_count")
-    )
+    with small_tasks(shop.order_lines), broadcasts_up_to(cards.sparkSession, _BROADCAST_CARD_BYTES):
+        per_month = materialize(_monthly_sales(shop, cards))
     rolled_up = per_month.groupingSets([["category_name", "month"], ["category_name"]], "category_name", "month").agg(
         F.sum("units").alias("units"),
         as_total(F.sum("revenue")).alias("revenue"),
@@ -152,3 +149,15 @@ def products_idle_for(shop: Shop, days: int = IDLE_DAYS) -> DataFrame:
 def idle_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products not ordered for 90 days, and those never ordered, which the product report leaves out."""
     return products_idle_for(Shop.open(spark, data_dir))
+
+
+def _monthly_sales(shop: Shop, cards: DataFrame) -> DataFrame:
+    # Each line is also filed once under a null category, so that the subtotals count it exactly once.
+    filed = lookup(statistics.delivered_lines(shop), cards, ["product_id"], hot=shop.order_lines)
+    filed = filed.withColumn("category_name", F.explode(F.array_append("categories", F.lit(None))))
+    per_order = filed.groupBy("category_name", month_of("created_at").alias("month"), "order_id").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("price") * F.col("quantity")).alias("revenue")
+    )
+    return per_order.groupBy("category_name", "month").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.count("*").alias("order_count")
+    )
