@@ -6,8 +6,9 @@ from contextlib import contextmanager
 import pytest
 
 from tests.support import rows_of
-from tillhouse.analytics import sales
+from tillhouse.analytics import centrality, sales
 from tillhouse.plans import sizing
+from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
 from tillhouse.session import changed_settings
 from tillhouse.sources import schemas
@@ -70,3 +71,11 @@ def test_the_rollup_takes_more_tasks_for_more_lines(spark, shop, no_broadcasts,
         assert spark.conf.getAll == settings
     assert rows[-1] == ("total", LINES - 80, ORDERS - 10)
     assert {stage.numTasks() for stage in stages if stage.shuffleReadRecords() > ORDERS} == {20}
+
+
+def test_page_rank_shuffles_the_baskets_only_once(spark, shop, no_broadcasts):
+    baskets = gather_baskets(shop.order_lines.selectExpr("order_id", "product_id % 20 AS product_id"))
+    with recording_stages(spark) as stages:
+        scores = rows_of(centrality.page_rank(baskets), "score")
+    assert sum(score for (score,) in scores) == pytest.approx(1, rel=1e-3)
+    assert [rows for rows in shuffled_rows(stages) if rows >= ORDERS] == [ORDERS]

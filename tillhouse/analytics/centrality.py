@@ -2,16 +2,22 @@
 
 The network is never built. A product's weighted sum over its neighbours equals the totals of its baskets
 less its own part, so each iteration takes time in proportion to the order lines, whatever a basket's size.
+Ordinary baskets are dealt into blocks once and stay there. An iteration moves one number per product and block
+each way, and no order lines. Only wide baskets, which one task should not hold, are summed by joins.
 
 With ``flow = score / strength`` the PageRank equations are symmetric and positive definite. Conjugate
 gradients solve them in a fraction of the iterations that repeated multiplication needs.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.baskets import Baskets, gather_baskets
 from tillhouse.plans.lineage import LoopState, materialize_measuring
+from tillhouse.plans.sizing import small_tasks
 from tillhouse.plans.skew import HotKeys, find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 
@@ -21,28 +27,52 @@ TOLERANCE = 0.001
 MAX_ITERATIONS = 100
 # The bound on the error uses the current flows for the true ones, so it is held a little below the tolerance.
 _MARGIN = 0.9
+# A block of baskets lists about this many products at most, repeats counted.
+_BLOCK_MEMBERS = 3_000_000
+# Blocks are placed by their hash. With spare partitions, few of them have to share one.
+_PARTITIONS_PER_BLOCK = 3
 
 
 def page_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """``(product_id, strength, score)`` for every product that shares an order with another."""
-    sizes = baskets.parts.groupBy("order_id").agg((F.sum(F.size("products")) - 1).alias("total"))
-    nodes = _sum_over_baskets(baskets, sizes).toDF("product_id", "strength", "baskets").where(F.col("strength") > 0)
-    nodes, network = materialize_measuring(nodes.drop("baskets"), size=F.count("*"), strength=F.sum("strength"))
+    ordinary = baskets.ordinary.where(F.isnotnull("order_id") & (F.size("products") > 1))
+    (members,) = ordinary.select(F.zeroifnull(F.sum(F.size("products")))).first()
+    count = max(ordinary.sparkSession.sparkContext.defaultParallelism, members // _BLOCK_MEMBERS + 1)
+    blocks = ordinary.select(F.pmod(F.hash("order_id"), F.lit(count)).alias("block"), "products")
+    # Unlike a written copy, a cached one keeps its partitioning.
+    blocks = blocks.repartition(count * _PARTITIONS_PER_BLOCK, "block").persist()
+    try:
+        blocks.count()
+        return _solve(baskets, blocks, damping, tolerance)
+    finally:
+        blocks.unpersist()
+
+
+def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank products by how central they are in the network of products ordered together."""
+    lines = Shop.open(spark, data_dir).order_lines
+    with small_tasks(lines):
+        baskets = gather_baskets(lines)
+    return page_rank(baskets)
+
+
+def _solve(baskets: Baskets, blocks: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    nodes, network = materialize_measuring(_nodes(baskets, blocks), size=F.count("*"), strength=F.sum("strength"))
     if not network["size"]:
-        return nodes.withColumn("score", F.lit(0.0))
+        return nodes.drop("blocks").withColumn("score", F.lit(0.0))
 
     strength, flow, residual, direction, image = map(F.col, ("strength", "flow", "residual", "direction", "image"))
     teleport, least_flow = (1 - damping) / network["size"], 0.0
     state = nodes.withColumn("flow", F.lit(1 / network["strength"]))
     state = state.withColumn("residual", teleport - (1 - damping) * strength * flow)
     state = state.withColumn("direction", residual / strength)
-    best_sellers = find_hot_keys(baskets.members, ["product_id"])
+    best_sellers = find_hot_keys(baskets.members.where("wide"), ["product_id"])
     latest = LoopState()
     for _ in range(MAX_ITERATIONS):
         # If no residual exceeds e times this allowance, no score is off by more than e * (1 + least_flow / flow).
         allowance = teleport + (1 - damping) * least_flow * strength
         state, sums = latest.advance(
-            _with_image(baskets, state, damping, best_sellers),
+            _with_image(baskets, blocks, state, damping, best_sellers),
             residual=F.sum(residual * residual / strength),
             mixed=F.sum(residual * image / strength),
             image=F.sum(image * image / strength),
@@ -61,20 +91,49 @@ def page_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOL
     raise ArithmeticError(f"PageRank did not come within {tolerance} in {MAX_ITERATIONS} iterations")
 
 
-def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how central they are in the network of products ordered together."""
-    return page_rank(gather_baskets(Shop.open(spark, data_dir).order_lines))
+def _nodes(baskets: Baskets, blocks: DataFrame) -> DataFrame:
+    """``(product_id, strength, blocks)``: the products with an edge, and the blocks that list each."""
+    members = blocks.select("block", (F.size("products") - 1).alias("total"), F.explode("products").alias("product_id"))
+    shares = members.groupBy("block", "product_id").agg(F.sum("total").alias("total"))
+    if baskets.any_wide:
+        sizes = baskets.parts.where("wide").groupBy("order_id").agg((F.sum(F.size("products")) - 1).alias("total"))
+        shares = shares.unionByName(_sum_over_wide_baskets(baskets, sizes), allowMissingColumns=True)
+    nodes = shares.groupBy("product_id").agg(F.sum("total").alias("strength"), F.collect_list("block").alias("blocks"))
+    return nodes.where(F.col("strength") > 0)
 
 
-def _with_image(baskets: Baskets, state: DataFrame, damping: float, best_sellers: HotKeys) -> DataFrame:
+def _with_image(
+    baskets: Baskets, blocks: DataFrame, state: DataFrame, damping: float, best_sellers: HotKeys
+) -> DataFrame:
     """Add ``image``: ``direction`` multiplied by the matrix ``strength - damping * weights``."""
-    members = lookup(baskets.members, state.select("product_id", "direction"), ["product_id"], hot=best_sellers)
-    totals = members.groupBy("order_id").agg(F.sum("direction").alias("total"))
-    from_neighbours = F.col("total") - F.col("baskets") * F.col("direction")
+    sent = state.select(F.explode("blocks").alias("block"), "product_id", "direction")
+    sent = sent.repartition(blocks.rdd.getNumPartitions(), "block")
+    met = blocks.groupBy("block").cogroup(sent.groupBy("block"))
+    sums = met.applyInArrow(_sum_over_block, "product_id bigint, total double")
+    own_parts = F.lit(0)
+    if baskets.any_wide:
+        directions = state.select("product_id", "direction")
+        members = lookup(baskets.members.where("wide"), directions, ["product_id"], hot=best_sellers)
+        totals = members.groupBy("order_id").agg(F.sum("direction").alias("total"))
+        sums = sums.unionByName(_sum_over_wide_baskets(baskets, totals), allowMissingColumns=True)
+        own_parts = F.zeroifnull(F.sum("baskets"))
+    sums = sums.groupBy("product_id").agg(F.sum("total").alias("total"), own_parts.alias("own_parts"))
+    from_neighbours = F.col("total") - F.col("own_parts") * F.col("direction")
     image = F.col("strength") * F.col("direction") - damping * from_neighbours
-    return state.join(_sum_over_baskets(baskets, totals), "product_id").select(*state.columns, image.alias("image"))
+    return state.join(sums.hint("merge"), "product_id").select(*state.columns, image.alias("image"))
+
+
+def _sum_over_block(baskets: pa.Table, directions: pa.Table) -> pa.Table:
+    """For each product of a block, the ``total`` direction of the other products in its baskets there."""
+    products, ids = baskets["products"].combine_chunks(), directions["product_id"].combine_chunks()
+    basket = pc.list_parent_indices(products).to_numpy()
+    place = pc.index_in(products.flatten(), ids).to_numpy()
+    own = directions["direction"].to_numpy()[place]
+    others = np.bincount(basket, own)[basket] - own
+    return pa.table({"product_id": ids.cast(pa.int64()), "total": np.bincount(place, others, len(ids))})
 
 
-def _sum_over_baskets(baskets: Baskets, totals: DataFrame) -> DataFrame:
-    members = baskets.parts.join(totals, "order_id").select(F.explode("products").alias("product_id"), "total")
+def _sum_over_wide_baskets(baskets: Baskets, totals: DataFrame) -> DataFrame:
+    parts = baskets.parts.where("wide").join(totals, "order_id")
+    members = parts.select(F.explode("products").alias("product_id"), "total")
     return members.groupBy("product_id").agg(F.sum("total").alias("total"), F.count("*").alias("baskets"))
