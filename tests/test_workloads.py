@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import rows_of
-from tillhouse.analytics import centrality, sales
+from tests.support import START, rows_of, shop_of
+from tillhouse.analytics import centrality, sales, searches
 from tillhouse.plans import sizing
 from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
@@ -79,3 +79,13 @@ def test_page_rank_shuffles_the_baskets_only_once(spark, shop, no_broadcasts):
         scores = rows_of(centrality.page_rank(baskets), "score")
     assert sum(score for (score,) in scores) == pytest.approx(1, rel=1e-3)
     assert [rows for rows in shuffled_rows(stages) if rows >= ORDERS] == [ORDERS]
+
+
+def test_logged_searches_shuffle_neither_postings_nor_hits(spark, shop):
+    filters = ["l", "a", "m", "p", "la", "am", "mp", "lam", "amp", "lamp", "l%p", "l_m"]
+    log = [(number, START, "search", None, None, None, None, (name, None)) for number, name in enumerate(filters)]
+    logged = shop.replacing(request_log=shop_of(spark, request_log=log).request_log)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}), recording_stages(spark) as stages:
+        found = rows_of(searches.search_yields(logged), "product_count", "category_count")
+    assert found == [(PRODUCTS, 4)] * len(filters)
+    assert max(shuffled_rows(stages)) < PRODUCTS * len(filters) / 2

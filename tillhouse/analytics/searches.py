@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans.concurrency import side_by_side
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import with_preceding
-from tillhouse.plans.sizing import facing_exploded
+from tillhouse.plans.sizing import facing_exploded, small_tasks, spread
 from tillhouse.plans.text_index import match_filters
 from tillhouse.sources.shop import Shop
 
@@ -17,6 +17,8 @@ FILTERS = ["name_filter", "category_filter"]
 
 # At equal times a search lies inside the window: after its start, and before the order that ends it.
 _WINDOW_START, _SEARCH, _ORDER = 0, 1, 2
+# A name is indexed by many pieces and found by many filters, so its rows grow at least this many times.
+_NAME_FAN_OUT = 8
 
 
 def logged_searches(shop: Shop) -> DataFrame:
@@ -29,20 +31,8 @@ def search_yields(shop: Shop) -> DataFrame:
     """For each distinct pair of filters: how often it was sent, and how many products and categories it finds."""
     filters = [F.lower(F.coalesce(name, F.lit(""))).alias(name) for name in FILTERS]
     searches = materialize(logged_searches(shop).groupBy(*filters).agg(F.count("*").alias("searches")))
-    category_on = F.col("category_filter") != ""
-    hits, wanted = side_by_side(
-        searches.sparkSession,
-        [lambda: _hits_by_shelving(shop, searches), lambda: _wanted_categories(shop, searches.where(category_on))],
-    )
-
-    # Every hit counts for the search with no category filter, and for those whose filter matches one of its categories.
-    shelved = hits.withColumn("category_id", F.explode_outer("category_ids")).drop("category_ids")
-    found = shelved.withColumn("category_filter", F.lit("")).unionByName(
-        shelved.join(facing_exploded(wanted), ["name_filter", "category_id"])
-    )
-    products = found.drop("category_id").distinct().groupBy(*FILTERS).agg(F.sum("products").alias("product_count"))
-    categories = found.groupBy(*FILTERS).agg(F.count_distinct("category_id").alias("category_count"))
-    return searches.join(products, FILTERS, "left").join(categories, FILTERS, "left").fillna(0)
+    with small_tasks(shop.products, _NAME_FAN_OUT):
+        return materialize(_with_yields(shop, searches))
 
 
 def search_log_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,16 +76,33 @@ def search_to_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     return last_search_before_order(Shop.open(spark, data_dir))
 
 
+def _with_yields(shop: Shop, searches: DataFrame) -> DataFrame:
+    category_on = F.col("category_filter") != ""
+    hits, wanted = side_by_side(
+        searches.sparkSession,
+        [lambda: _hits_by_shelving(shop, searches), lambda: _wanted_categories(shop, searches.where(category_on))],
+    )
+
+    # Every hit counts for the search with no category filter, and for those whose filter matches one of its categories.
+    shelved = spread(hits).withColumn("category_id", F.explode_outer("category_ids")).drop("category_ids")
+    found = shelved.withColumn("category_filter", F.lit("")).unionByName(
+        shelved.join(facing_exploded(wanted), ["name_filter", "category_id"])
+    )
+    products = found.drop("category_id").distinct().groupBy(*FILTERS).agg(F.sum("products").alias("product_count"))
+    categories = found.groupBy(*FILTERS).agg(F.count_distinct("category_id").alias("category_count"))
+    return searches.join(products, FILTERS, "left").join(categories, FILTERS, "left").fillna(0)
+
+
 def _hits_by_shelving(shop: Shop, searches: DataFrame) -> DataFrame:
     """Count the products that match each name filter, per set of categories; the smallest id names the set."""
     links = shop.product_categories.join(shop.categories, "category_id", "left_semi")
     shelvings = links.groupBy("product_id").agg(F.sort_array(F.collect_set("category_id")).alias("category_ids"))
     names = shop.products.select(F.col("product_id").alias("id"), F.lower("product_name").alias("text"))
+    # Names bring their categories along, so that the far more numerous hits are counted without a join.
+    names = materialize(names.join(shelvings.withColumnRenamed("product_id", "id"), "id", "left"))
     hits = match_filters(searches.select("name_filter").distinct().toDF("filter"), names)
-    counted = (
-        hits.join(shelvings.withColumnRenamed("product_id", "id"), "id", "left")
-        .groupBy(F.col("filter").alias("name_filter"), "category_ids")
-        .agg(F.min("id").alias("shelving"), F.count("*").alias("products"))
+    counted = hits.groupBy(F.col("filter").alias("name_filter"), "category_ids").agg(
+        F.min("id").alias("shelving"), F.count("*").alias("products")
     )
     return materialize(counted)
 

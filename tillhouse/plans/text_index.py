@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.patterns import filter_regex, is_plain, literal_runs
 from tillhouse.plans.lineage import materialize
-from tillhouse.plans.sizing import fits_broadcast, spread
+from tillhouse.plans.sizing import facing_exploded, fits_broadcast, spread
 from tillhouse.plans.skew import counted_hot_keys, lookup
 
 # Lengths of the pieces of text that are indexed. A filter uses the longest that its literal text allows.
@@ -18,14 +18,13 @@ def match_filters(filters: DataFrame, names: DataFrame) -> DataFrame:
     ``names`` has a unique ``id``; filters and texts are in lower case. A name can match only if it contains
     every piece of the filter's literal text, so each filter meets just the names that hold its rarest piece.
     """
-    postings = spread(names.select("id", "text")).select("id", F.explode(_name_grams(F.col("text"))).alias("gram"))
+    postings = spread(names).withColumn("gram", F.explode(_name_grams(F.col("text"))))
     postings = postings.withColumn("gram", F.xxhash64("gram"))
     wanted = filters.withColumn("runs", literal_runs(F.col("filter")))
     wanted = wanted.select("filter", F.explode(_filter_grams()).alias("gram"))
-    wanted = wanted.withColumn("gram", F.xxhash64("gram"))
+    wanted = materialize(wanted.withColumn("gram", F.xxhash64("gram")))
 
-    asked_for = postings.join(wanted.select("gram").distinct(), "gram", "left_semi")
-    frequencies = materialize(asked_for.groupBy("gram").count())
+    frequencies = _frequencies(postings, materialize(wanted.select("gram").distinct()))
     rarest = F.min(F.struct(F.zeroifnull("count").alias("names"), "gram"))
     anchors = wanted.join(frequencies, "gram", "left").groupBy("filter").agg(rarest.alias("rarest"))
     anchors = materialize(
@@ -38,10 +37,18 @@ def match_filters(filters: DataFrame, names: DataFrame) -> DataFrame:
     else:
         # Spark sizes the postings like the few names they came from, and would otherwise broadcast them.
         common = counted_hot_keys(frequencies, ["gram"], "count")
-        candidates = lookup(postings, anchors.hint("merge"), ["gram"], hot=common)
+        candidates = lookup(postings.select("id", "gram"), anchors.hint("merge"), ["gram"], hot=common)
+        candidates = candidates.join(facing_exploded(names), "id")
     text = F.col("text")
     fits = F.when(F.col("regex").isNull(), text.contains(F.col("filter"))).otherwise(F.rlike(text, "regex"))
-    return candidates.join(names, "id").where(fits).select("filter", *names.columns)
+    return candidates.where(fits).select("filter", *names.columns)
+
+
+def _frequencies(postings: DataFrame, grams: DataFrame) -> DataFrame:
+    """How many names hold each of ``grams``. Postings are counted where they are made, so that only counts move."""
+    if fits_broadcast(grams):
+        return materialize(postings.join(F.broadcast(grams), "gram", "left_semi").groupBy("gram").count())
+    return materialize(postings.groupBy("gram").count().join(grams.hint("merge"), "gram"))
 
 
 def _grams(text: Column, size: int) -> Column:
