@@ -7,12 +7,14 @@ import pytest
 
 from tests.support import START, rows_of, shop_of
 from tillhouse.analytics import centrality, sales, searches
+from tillhouse.models import recommendations
 from tillhouse.plans import sizing
 from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
 from tillhouse.session import changed_settings
 from tillhouse.sources import schemas
 from tillhouse.sources.shop import Shop
+from tillhouse.sources.store import Store
 
 PRODUCTS, ORDERS, LINES = 200, 5_000, 40_000
 
@@ -89,3 +91,14 @@ def test_logged_searches_shuffle_neither_postings_nor_hits(spark, shop):
         found = rows_of(searches.search_yields(logged), "product_count", "category_count")
     assert found == [(PRODUCTS, 4)] * len(filters)
     assert max(shuffled_rows(stages)) < PRODUCTS * len(filters) / 2
+
+
+def test_recommending_shuffles_no_row_per_companion(spark, shop, request):
+    purchases = materialize(shop.order_lines.join(shop.shop_orders, "order_id"))
+    store = Store(spark)
+    recommendations.learn_recommendations(store, purchases)
+    with recording_stages(spark) as stages:
+        found = rows_of(recommendations.recommend(store, purchases))
+    assert len(found) == 997 * 10 and max(shuffled_rows(stages)) < 2 * LINES
+    request.getfixturevalue("everything_hot")
+    assert rows_of(recommendations.recommend(store, purchases)) == found

@@ -13,10 +13,11 @@ from tillhouse.operators.history import customer_orders
 from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
 from tillhouse.plans.ordering import number_rows, top_k
-from tillhouse.plans.sizing import spread
+from tillhouse.plans.sizing import small_tasks, spread
 from tillhouse.plans.skew import find_hot_keys, lookup
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
+from tillhouse.sources.tables import stack
 
 RECOMMENDATIONS = 10
 COMPANIONS = 10
@@ -42,18 +43,21 @@ def recommend(store: Store, purchases: DataFrame, count: int = RECOMMENDATIONS)
     Where companions do not fill a list, the most widely bought products follow, with negative scores.
     """
     owned = materialize(purchases.groupBy("email", "product_id").agg(F.count("*").alias("times")))
-    evidence = F.col("times") * F.ceil(F.col("confidence") * _SCORE_PARTS)
+    companions = materialize(_companion_lists(store.table("product_companions")))
     best_sellers = find_hot_keys(owned, ["product_id"], fan_out=COMPANIONS)
-    related = (
-        lookup(spread(owned), store.table("product_companions"), ["product_id"], hot=best_sellers)
-        .groupBy("email", F.col("other_product_id").alias("product_id"))
-        .agg((F.sum(evidence) / _SCORE_PARTS).alias("score"))
-    )
+    big_buyers = find_hot_keys(owned, ["email"], fan_out=COMPANIONS)
+    ordinary, crowded = big_buyers.split(owned) if big_buyers else (owned, None)
+    # One shuffle of whole lists serves the scoring and the ranking. Only big buyers are scored across tasks.
+    listed = [lookup(ordinary, companions, ["product_id"], "left", best_sellers).repartition("email")]
+    if big_buyers:
+        listed.append(lookup(spread(crowded), companions, ["product_id"], "left", best_sellers))
     best_first = [F.desc("score"), "product_id"]
-    picks = materialize(top_k(related.join(owned, ["email", "product_id"], "left_anti"), ["email"], best_first, count))
+    picks = materialize(stack(top_k(_new_products(rows), ["email"], best_first, count) for rows in listed))
 
     unfilled = owned.groupBy("email").count().join(picks.where(F.col("rank") == count), "email", "left_anti")
+    unfilled = materialize(unfilled)
     known = owned.select("email", "product_id").union(picks.select("email", "product_id"))
+    known = lookup(known, unfilled.select("email"), ["email"], "left_semi", big_buyers)
     fillers = (
         _places_up_to(unfilled.select("email", (F.col("count") + count).alias("last_place")))
         .join(store.table("product_popularity"), "place")
@@ -71,9 +75,31 @@ def product_recommendations(spark: SparkSession, data_dir: str, store_dir: str |
     lines = shop.order_lines.select("order_id", "product_id")
     lines = lookup(lines, shop.products.select("product_id"), ["product_id"], "left_semi")
     lines = lookup(lines, orders.select("order_id", "email"), ["order_id"], hot=shop.order_lines)
-    purchases = materialize(lines.select("order_id", "email", "product_id"))
-    learn_recommendations(store, purchases)
-    return recommend(store, purchases)
+    with small_tasks(shop.order_lines):
+        purchases = materialize(lines.select("order_id", "email", "product_id"))
+        learn_recommendations(store, purchases)
+        return recommend(store, purchases)
+
+
+def _companion_lists(companions: DataFrame) -> DataFrame:
+    """One row per product, with its companions in ``others`` and their confidences in ``parts``."""
+    parts = F.ceil(F.col("confidence") * _SCORE_PARTS).cast("int")
+    companion = F.struct(F.col("other_product_id").alias("others"), parts.alias("parts"))
+    lists = companions.groupBy("product_id").agg(F.sort_array(F.collect_list(companion)).alias("all"))
+    return lists.select("product_id", "all.others", "all.parts")
+
+
+def _new_products(listed: DataFrame) -> DataFrame:
+    """``(email, product_id, score)`` for the listed companions of a customer's products that are not among them."""
+    # The product itself joins its list without a confidence, which marks it as owned.
+    others = F.concat(F.coalesce("others", F.array()), F.array("product_id"))
+    offered = listed.withColumns({"others": others, "parts": F.coalesce("parts", F.array())})
+    offered = offered.select("email", "times", F.inline(F.arrays_zip("others", "parts")))
+    scored = offered.groupBy("email", F.col("others").alias("product_id")).agg(
+        (F.sum(F.col("times") * F.col("parts")) / _SCORE_PARTS).alias("score"),
+        F.every(F.isnotnull("parts")).alias("is_new"),
+    )
+    return scored.where("is_new").drop("is_new")
 
 
 def _places_up_to(customers: DataFrame) -> DataFrame:
