@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import START, rows_of, shop_of
+from tests.support import START, rows_of, shop_of, wallet
 from tillhouse.analytics import centrality, sales, searches
 from tillhouse.models import recommendations
+from tillhouse.operators import lifecycle
 from tillhouse.plans import sizing
 from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.ordering import number_rows
 from tillhouse.session import changed_settings
 from tillhouse.sources import schemas
 from tillhouse.sources.shop import Shop
@@ -102,3 +104,21 @@ def test_recommending_shuffles_no_row_per_companion(spark, shop, request):
     assert len(found) == 997 * 10 and max(shuffled_rows(stages)) < 2 * LINES
     request.getfixturevalue("everything_hot")
     assert rows_of(recommendations.recommend(store, purchases)) == found
+
+
+def test_numbering_a_table_shuffles_it_once(spark, shop, everything_hot):
+    with recording_stages(spark) as stages:
+        numbered = rows_of(number_rows(shop.order_lines, "place", ["line_id"]), "line_id", "place")
+    assert numbered == [(line, line + 1) for line in range(LINES)]
+    assert sum(shuffled_rows(stages)) < 1.1 * LINES
+
+
+def test_finished_orders_are_not_shuffled_to_find_the_changed_ones(spark, shop, no_broadcasts):
+    pick_ups = [(order, START, "a@shop.example", "pick_up", str(order), wallet(1)) for order in (1, 11)]
+    verdicts = materialize(lifecycle.replay_order_events(shop, shop_of(spark, order_events=pick_ups).order_events))
+    assert rows_of(verdicts, "seq", "message") == [(1, None), (11, lifecycle.WRONG_ORDER_ID)]
+    with recording_stages(spark) as stages:
+        changes = lifecycle.order_changes(shop, verdicts)
+        assert rows_of(changes.shop_orders, "order_id", "status") == [(1, "PENDING")]
+        assert rows_of(changes.escrows, "order_id", "picked") == [(1, True)]
+    assert sum(shuffled_rows(stages)) < 100

@@ -75,7 +75,7 @@ def replay_order_events(shop: Shop, events: DataFrame) -> DataFrame:
             "courier_address": F.when(is_event(PICK_UP), address),
         }
     )
-    stored = shop.shop_orders.join(shop.escrows, "order_id").select(
+    stored = _open_orders(shop).join(shop.escrows, "order_id").select(
         "order_id", "price", "status", "paid", "picked", "delivered", wallet_key("customer_address").alias("customer")
     )
 
@@ -129,10 +129,11 @@ def order_changes(shop: Shop, verdicts: DataFrame) -> OrderChanges:
     """The orders and escrows that the accepted events change, in their final state."""
     moved = milestones(verdicts)
     paid, picked, delivered = (F.col(step).isNotNull() for step in (PAY, PICK_UP, DELIVER))
-    orders = shop.shop_orders.join(moved.where(picked | delivered), "order_id").withColumn(
+    orders = _open_orders(shop).join(moved.where(picked | delivered), "order_id").withColumn(
         "status", F.when(delivered, COMPLETE).otherwise(PENDING)
     )
-    escrows = shop.escrows.join(moved, "order_id").withColumns(
+    is_finished = is_true(F.col("paid") & F.col("picked") & F.col("delivered"))
+    escrows = shop.escrows.where(~is_finished).join(moved, "order_id").withColumns(
         {
             "paid": F.col("paid") | paid,
             "picked": F.col("picked") | picked,
@@ -144,6 +145,11 @@ def order_changes(shop: Shop, verdicts: DataFrame) -> OrderChanges:
     return OrderChanges(orders.select(*shop.shop_orders.columns), escrows.select(*shop.escrows.columns))
 
 
+def _open_orders(shop: Shop) -> DataFrame:
+    """The orders that an event can move. One that names any other is refused just as if there were no such order."""
+    return shop.shop_orders.where(F.col("status").isin(CREATED, PENDING))
+
+
 def _payment_refusal(taken: Taken) -> Column:
     return first_failure(
         *_names_order_that_is(CREATED, taken),

@@ -16,7 +16,7 @@ from tillhouse.operators import accounts, catalog, lifecycle, orders
 from tillhouse.operators.access import token_fault
 from tillhouse.plans.concurrency import side_by_side
 from tillhouse.plans.lineage import materialize
-from tillhouse.plans.ordering import number_rows, with_preceding
+from tillhouse.plans.ordering import largest, number_rows, with_preceding
 from tillhouse.plans.skew import lookup
 from tillhouse.sources.schemas import COURIER, CUSTOMER
 from tillhouse.sources.shop import Shop
@@ -68,7 +68,7 @@ def replay_shop(shop: Shop, as_of: datetime | None = None, owner_address: str |
 
     shop = shop.replacing(
         shop_orders=shop.shop_orders.unionByName(placement.shop_orders),
-        escrows=shop.escrows.join(placement.escrows, "order_id", "left_anti").unionByName(placement.escrows),
+        escrows=_with_new_escrows(shop, placement.escrows),
     )
     timely = _blind_to_later_orders(events.where("admitted"), placement.shop_orders)
     decided = materialize(lifecycle.replay_order_events(shop, timely))
@@ -126,6 +126,13 @@ def _admit(log: DataFrame, timeline: DataFrame, role: Column) -> DataFrame:
     return in_force.where(F.col(key).isNotNull()).select(*log.columns, admitted.alias("admitted"))
 
 
+def _with_new_escrows(shop: Shop, new: DataFrame) -> DataFrame:
+    """New orders count on from the stored ones, so only the stray escrows beyond those can be replaced."""
+    is_stray = is_true(F.col("order_id") > largest(shop.shop_orders, "order_id"))
+    strays = shop.escrows.where(is_stray).join(new, "order_id", "left_anti")
+    return shop.escrows.where(~is_stray).unionByName(strays).unionByName(new)
+
+
 def _blind_to_later_orders(events: DataFrame, placed: DataFrame) -> DataFrame:
     """An event that names an order before it is placed names no order."""
     times = placed.select("order_id", "created_at")
