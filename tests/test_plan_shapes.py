@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillhouse.analytics import customers, sales
+from tillhouse.jobs.change_feed import table_changes
 from tillhouse.operators import accounts, catalog, history, lifecycle, orders, search, statistics
 from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.session import changed_settings
@@ -103,3 +104,8 @@ def test_a_batch_filters_a_stored_table_before_its_changes_are_merged(spark, tmp
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(id,5\)", plan)) == scans
     assert len(re.findall(r"LeftSemi BuildRight \(\d+\)\W+Filter \(\d+\)\W+Scan parquet", plan)) == scans
     assert rows_of(rows) == [(5, 0), (6, 2), (7, 0), (8, 1)]
+
+
+def test_unchanged_rows_are_dropped_before_their_differences_are_listed(shop, plan_of):
+    conditions = re.findall(r"Condition : .*", plan_of(table_changes(shop.order_lines, shop.order_lines)))
+    assert conditions and not [condition for condition in conditions if "array" in condition]

@@ -1,5 +1,8 @@
 """The differences between two snapshots of the store, as changes that a live database can apply."""
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +38,18 @@ def table_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     Rows match by their first column. Null equals only null, and numbers compare by value whatever their precision.
     """
     key, *columns = later.columns
-    before = earlier.select(key, F.struct(*columns).alias("before"))
-    after = later.select(key, F.struct(*columns).alias("after"))
-    differing = [F.when(~F.col("before")[name].eqNullSafe(F.col("after")[name]), name) for name in sorted(columns)]
-    change = F.when(F.col("before").isNull(), INSERT).when(F.col("after").isNull(), DELETE).otherwise(UPDATE)
-    changed_columns = F.when(change == UPDATE, F.array_compact(F.array(*differing))).otherwise(F.array())
+    was = [F.col(name).alias(f"_was_{name}") for name in columns]
+    before = earlier.select(key, *was, F.lit(True).alias("_before"))
+    after = later.withColumn("_after", F.lit(True))
+    differs = {name: ~F.col(f"_was_{name}").eqNullSafe(F.col(name)) for name in sorted(columns)}
+    change = F.when(F.isnull("_before"), INSERT).when(F.isnull("_after"), DELETE).otherwise(UPDATE)
+    differing = F.array_compact(F.array(*[F.when(holds, name) for name, holds in differs.items()]))
+    changed_columns = F.when(change == UPDATE, differing).otherwise(F.array())
+    # Most rows are unchanged. Plain comparisons drop them within the join, before any list is built.
     return (
         before.join(after, key, "full")
-        .select(key, "after.*", change.alias("change"), changed_columns.alias("changed_columns"))
-        .where((F.col("change") != UPDATE) | (F.size("changed_columns") > 0))
+        .where(functools.reduce(operator.or_, differs.values(), change != UPDATE))
+        .select(key, *columns, change.alias("change"), changed_columns.alias("changed_columns"))
     )
 
 
