@@ -8,7 +8,7 @@ import pytest
 from tests.support import START, rows_of, shop_of, wallet
 from tillhouse.analytics import centrality, sales, searches
 from tillhouse.models import recommendations
-from tillhouse.operators import lifecycle
+from tillhouse.operators import history, lifecycle
 from tillhouse.plans import sizing
 from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
@@ -122,3 +122,11 @@ def test_finished_orders_are_not_shuffled_to_find_the_changed_ones(spark, shop,
         assert rows_of(changes.shop_orders, "order_id", "status") == [(1, "PENDING")]
         assert rows_of(changes.escrows, "order_id", "picked") == [(1, True)]
     assert sum(shuffled_rows(stages)) < 100
+
+
+def test_the_unordered_history_has_the_same_rows_for_one_shuffle_less(spark, shop, no_broadcasts):
+    shop = shop.replacing(order_lines=shop.order_lines.where("order_id > 0"))
+    with recording_stages(spark) as stages:
+        unordered = rows_of(history.order_history(shop, in_order=False))
+    assert unordered == rows_of(history.order_history(shop))
+    assert len([rows for rows in shuffled_rows(stages) if rows > LINES / 2]) == 2

@@ -10,6 +10,7 @@ from tillhouse.jobs.catalog import STANDING_SEARCHES
 from tillhouse.operators import history, search
 from tillhouse.operators.search import Search
 from tillhouse.plans.concurrency import side_by_side
+from tillhouse.plans.sizing import small_tasks
 from tillhouse.sources.documents import document_fragments, read_entries
 from tillhouse.sources.schemas import CUSTOMER, ROLE_CODES
 from tillhouse.sources.shop import Shop
@@ -35,8 +36,8 @@ def response_documents(
     the last of them, and its ``details``, which are a search's categories or the products within a customer's orders.
     """
     shop, store = Shop.open(spark, data_dir), Store(spark, store_dir)
-    texts = side_by_side(spark, [lambda: search_documents(shop, searches), lambda: status_documents(shop, email)])
-    with store.transaction() as pending:
+    with small_tasks(shop.order_lines), store.transaction() as pending:
+        texts = side_by_side(spark, [lambda: search_documents(shop, searches), lambda: status_documents(shop, email)])
         for name, text in zip((SEARCH_DOCUMENTS, STATUS_DOCUMENTS), texts):
             pending.replace(name, text, "text")
 
@@ -74,5 +75,5 @@ def status_documents(shop: Shop, email: str | None = None) -> DataFrame:
     if email is not None:
         subjects = subjects.where(F.col("subject") == F.lower(F.lit(email)))
     order = F.struct("products", "price", "status", "timestamp")
-    orders = history.order_history(shop, email).select("email", "order_no", order)
+    orders = history.order_history(shop, email, in_order=False).select("email", "order_no", order)
     return document_fragments("status", subjects, {"orders": orders})

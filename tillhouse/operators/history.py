@@ -17,21 +17,31 @@ def customer_orders(shop: Shop) -> DataFrame:
     return shop.shop_orders.withColumn("email", F.lower("email"))
 
 
-def order_history(shop: Shop, email: str | None = None) -> DataFrame:
+def order_history(shop: Shop, email: str | None = None, in_order: bool = True) -> DataFrame:
     """Every order, or one customer's, with its lines nested and ``order_no`` counting each customer's orders.
 
     An order shows the total it was placed at, while its lines show today's catalog prices. The rows come by
     ``email`` and ``order_no``. One shuffle of the described lines serves both that order and the nesting.
+    Without ``in_order`` the same rows come in any order, and the lines need not carry their customer's email.
     """
     orders, lines = customer_orders(shop).drop("contract"), shop.order_lines
     if email is not None:
         orders = orders.where(F.col("email") == F.lower(F.lit(email)))
     orders = materialize(number_rows(orders, "order_no", ["order_id"], ["email"]))
-    placed = lookup(lines, orders.select("order_id", "email", "order_no"), ["order_id"]).drop("order_id")
-    described = lookup(placed, materialize(product_cards(shop)), ["product_id"], hot=lines, deal_by=["line_id"])
+    cards = materialize(product_cards(shop))
     line = F.struct("line_id", F.struct("categories", "name", "price", "quantity").alias("product"))
     head = F.struct("order_id", "price", "status", iso_seconds("created_at").alias("timestamp"))
     keys = ["email", "order_no"]
+    columns = ["head.order_id", *keys, "head.price", "head.status", "head.timestamp"]
+    if not in_order:
+        described = lookup(lines, cards, ["product_id"], deal_by=["line_id"])
+        # Lines move before they are nested, since as lists they would compress far worse.
+        by_order = described.repartition("order_id").groupBy("order_id")
+        nested = by_order.agg(F.sort_array(F.collect_list(line))["product"].alias("products"))
+        headed = orders.withColumn("head", head).join(nested.hint("merge"), "order_id", "left")
+        return headed.select(*columns, F.coalesce("products", F.array()).alias("products"))
+    placed = lookup(lines, orders.select("order_id", *keys), ["order_id"]).drop("order_id")
+    described = lookup(placed, cards, ["product_id"], hot=lines, deal_by=["line_id"])
     return (
         described.select(*keys, line.alias("line"))
         .unionByName(orders.select(*keys, head.alias("head")), allowMissingColumns=True)

@@ -36,7 +36,8 @@ def document_fragments(kind: str, subjects: DataFrame, lists: Mapping[str, DataF
     fragments.append(subjects.select("subject", F.lit(2 * len(lists)), F.lit(None), F.lit("]}}")))
 
     order = ["subject", "part", "place"]
-    arranged = materialize(stack(rows.toDF(*order, "text") for rows in fragments)).repartitionByRange("subject")
+    written = materialize(stack(rows.toDF(*order, "text") for rows in fragments), compression="zstd")
+    arranged = written.repartitionByRange("subject")
     follows_entry = F.lag("part").over(Window.partitionBy("subject").orderBy("part", "place")) == F.col("part")
     separated = arranged.withColumn("comma", F.when(follows_entry, ",")).sortWithinPartitions(*order)
     follows_document = (F.col("row") % _ROWS_PER_TASK > 0) & (F.col("part") == 0)
