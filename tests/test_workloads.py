@@ -12,6 +12,7 @@ from tillhouse.operators import history, lifecycle
 from tillhouse.plans import sizing
 from tillhouse.plans.baskets import gather_baskets
 from tillhouse.plans.lineage import materialize
+from tillhouse.plans.narrowing import narrowing_to
 from tillhouse.plans.ordering import number_rows
 from tillhouse.session import changed_settings
 from tillhouse.sources import schemas
@@ -130,3 +131,9 @@ def test_the_unordered_history_has_the_same_rows_for_one_shuffle_less(spark, sho
         unordered = rows_of(history.order_history(shop, in_order=False))
     assert unordered == rows_of(history.order_history(shop))
     assert len([rows for rows in shuffled_rows(stages) if rows > LINES / 2]) == 2
+
+
+def test_bulky_text_keys_are_not_fetched(spark, no_broadcasts):
+    names = spark.range(20_000).selectExpr("id", "repeat(md5(string(id)), 20) AS name")
+    assert narrowing_to(names, "name")(names) is names
+    assert rows_of(narrowing_to(names.where("id < 2"), "name")(names), "id") == [(0,), (1,)]
