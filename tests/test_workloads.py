@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import START, rows_of, shop_of, wallet
 from tillhouse.analytics import centrality, sales, searches
+from tillhouse.jobs.close import settle_and_report
 from tillhouse.models import recommendations
 from tillhouse.operators import history, lifecycle
 from tillhouse.plans import sizing
@@ -137,3 +138,14 @@ def test_bulky_text_keys_are_not_fetched(spark, no_broadcasts):
     names = spark.range(20_000).selectExpr("id", "repeat(md5(string(id)), 20) AS name")
     assert narrowing_to(names, "name")(names) is names
     assert rows_of(narrowing_to(names.where("id < 2"), "name")(names), "id") == [(0,), (1,)]
+
+
+def test_both_closing_reports_come_from_one_shuffle_of_the_lines(spark, shop, no_broadcasts):
+    store = Store(spark)
+    with store.transaction() as pending:
+        for name in (*schemas.CATALOG_TABLES, *schemas.ORDER_TABLES):
+            pending.replace(name, shop[name])
+    with recording_stages(spark) as stages:
+        settle_and_report(store)
+    assert shuffled_rows(stages).count(LINES) == 1
+    assert sum(sold for (sold,) in rows_of(store.table("product_statistics"), "sold")) == LINES - 80

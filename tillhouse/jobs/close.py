@@ -13,6 +13,7 @@ from tillhouse.jobs.orders import add_orders, apply_order_requests
 from tillhouse.jobs.reports import publish_category_report, publish_product_report, unsettled
 from tillhouse.operators import statistics
 from tillhouse.operators.replay import ACCESS_DENIED, replay_shop
+from tillhouse.plans.lineage import materialize
 from tillhouse.sources.schemas import CATALOG_TABLES, ORDER_TABLES, STORED_TABLES
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
@@ -36,29 +37,37 @@ def shop_batch_close(
         functools.partial(settle_and_report, store),
     )
     marker = f"stages closed of {data_dir}"
+    units = None
     for number, stage in enumerate(stages, start=1):
         if store.progress.get(marker, 0) < number:
-            stage()
+            units = stage()
             with store.transaction() as pending:
                 pending.progress[marker] = number
 
     shop = Shop(store.table)
+    if units is None:
+        units = statistics.units_by_product(shop.order_lines, shop.shop_orders)
     imported = store.table("imported_products").join(period.catalog_uploads, "upload_id", "left_semi")
     return (
         shop.products.select("product_id", F.col("product_name").alias("name"))
         .join(imported.select("product_id", F.lit(True).alias("is_new")), "product_id", "left")
-        .join(statistics.units_by_product(shop.order_lines, shop.shop_orders), "product_id", "left")
+        .join(units, "product_id", "left")
         .fillna({"is_new": False, "sold": 0, "waiting": 0})
     )
 
 
-def settle_and_report(store: Store) -> None:
-    """Commit the outstanding payouts and both of the owner's reports for the store's current tables."""
+def settle_and_report(store: Store) -> DataFrame:
+    """Commit the outstanding payouts and both of the owner's reports for the store's current tables.
+
+    Returns the units by product behind both reports, so that lines and orders are joined only once.
+    """
     shop = Shop(store.table)
+    units = materialize(statistics.units_by_product(shop.order_lines, shop.shop_orders))
     with store.transaction() as pending:
         pending.append("payouts", unsettled(store, shop.escrows))
-        publish_product_report(pending, statistics.product_statistics(shop))
-        publish_category_report(pending, statistics.category_statistics(shop))
+        publish_product_report(pending, statistics.product_statistics(shop, units))
+        publish_category_report(pending, statistics.category_statistics(shop, units))
+    return units
 
 
 def shop_point_in_time_replay(

@@ -34,9 +34,9 @@ def sold_by_product(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return lines.groupBy("product_id", *by).agg(F.sum("quantity").alias("sold"))
 
 
-def product_statistics(shop: Shop) -> DataFrame:
-    """``(name, sold, waiting)`` for every product that was ever ordered."""
-    units = units_by_product(shop.order_lines, shop.shop_orders)
+def product_statistics(shop: Shop, units: DataFrame | None = None) -> DataFrame:
+    """``(name, sold, waiting)`` for every product that was ever ordered, from its ``units_by_product`` if given."""
+    units = units_by_product(shop.order_lines, shop.shop_orders) if units is None else units
     return totals_by_name(units.join(shop.products.withColumnRenamed("product_name", "name"), "product_id"))
 
 
@@ -66,13 +66,14 @@ def rank_categories(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return number_rows(totals, "rank", [F.desc("completed"), "name"], by).select("rank", *totals.columns)
 
 
-def category_totals(shop: Shop) -> DataFrame:
+def category_totals(shop: Shop, units: DataFrame | None = None) -> DataFrame:
     """``(name, completed)``: the delivered units of every category name, also of those without sales."""
     names = shop.categories.select(F.col("category_name").alias("name")).distinct()
-    sold = sold_by_category(shop, delivered_lines(shop))
+    lines = delivered_lines(shop) if units is None else units.select("product_id", F.col("sold").alias("quantity"))
+    sold = sold_by_category(shop, lines)
     return names.join(sold, "name", "left").fillna(0, ["completed"])
 
 
-def category_statistics(shop: Shop) -> DataFrame:
-    """``(rank, name, completed)``: every category name, ranked by delivered units."""
-    return rank_categories(category_totals(shop))
+def category_statistics(shop: Shop, units: DataFrame | None = None) -> DataFrame:
+    """``(rank, name, completed)``: every category name by delivered units, from ``units_by_product`` if given."""
+    return rank_categories(category_totals(shop, units))
