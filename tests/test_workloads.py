@@ -1,9 +1,10 @@
 """How much the jobs shuffle, fetch and give to one task. All rows are made up for the tests."""
 
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import START, rows_of, shop_of, wallet
 from tillhouse.analytics import centrality, sales, searches
@@ -34,8 +35,16 @@ def recording_stages(spark):
         context.removeJobTag(tag)
     inner = context._jsc.sc()
     inner.listenerBus().waitUntilEmpty()
-    jobs = [context.statusTracker().getJobInfo(job) for job in inner.statusTracker().getJobIdsForTag(tag)]
-    stages.extend(map(inner.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    status, known = inner.statusStore(), {}
+    for job in inner.statusTracker().getJobIdsForTag(tag):
+        planned = set(context.statusTracker().getJobInfo(job).stageIds)
+        for stage in planned:
+            # A long session forgets skipped stages first. They did no work, but no stage that ran may be missing.
+            with suppress(Py4JJavaError):
+                known[stage] = status.lastStageAttempt(stage)
+        completed = sum(known[stage].status().name() == "COMPLETE" for stage in planned & known.keys())
+        assert completed >= status.job(job).numCompletedStages(), "Spark has forgotten a stage that ran"
+    stages.extend(known.values())
 
 
 def shuffled_rows(stages):
