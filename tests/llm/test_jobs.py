@@ -77,6 +77,21 @@ def test_findings_are_summed_up(spark, tmp_path, job, text, counts, base, more):
     ]
 
 
+def test_removed_passages_are_summed_up_beside_the_size_of_the_input(spark, tmp_path):
+    # The passages are made up for the test. Both have 80 words, and only the first reaches 400 bytes.
+    long = "".join(f"é{number:02} " for number in range(80))
+    short = long.replace("é", "ö").rstrip()
+    texts = [f"<{long}>", f"({long}|{long})", f"<{short}>", f"({short})", None]
+    sizes = [(402, 400, 1), (803, 800, 2), (401, 0, 0), (401, 0, 0), (0, 0, 0)]
+    kept = ["<>", "(|)", f"<{short}>", f"({short})", ""]
+
+    data_dir = folder_with(spark, tmp_path, documents_of(spark, list(enumerate(texts))))
+    found = jobs.repeated_passage_removal(spark, data_dir)
+    assert rows_of(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == [
+        (doc_id, *sizes[doc_id], hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in enumerate(kept)
+    ]
+
+
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, sample_dir, monkeypatch):
     odd = documents_of(spark, ODD_ROWS).withColumn("source", F.lit(None).cast("string"))
     documents = read_corpus_table(spark, sample_dir, "documents").unionByName(odd, allowMissingColumns=True)
